@@ -79,7 +79,8 @@ def ball_by_ball(fact: DataFrame) -> DataFrame:
 def partnerships(fact: DataFrame) -> DataFrame:
     """Every innings cut into numbered stands. A wicket ball belongs to the stand that it ends."""
     stand = F.col("wickets_after") - F.col("is_wicket").cast("int") + 1
-    return ball_by_ball(fact).groupBy(*INNINGS, stand.cast("int").alias("stand")).agg(
+    balls = ball_by_ball(fact.select("id", *POSITION, "total_runs", "is_wicket"))
+    return balls.groupBy(*INNINGS, stand.cast("int").alias("stand")).agg(
         scoring.balls().alias("balls"),
         scoring.runs().alias("runs"),
         F.min("over").alias("first_over"),

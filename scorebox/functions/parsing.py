@@ -35,11 +35,13 @@ def whole_or_fail(number: Column, what: str) -> Column:
 
 def parse_integer(text: Column, kind: DataType, what: str) -> Column:
     """Text such as ``4`` or ``4.0`` as an integer of the given type. Other non-null text fails the job."""
-    return F.coalesce(
-        text.try_cast(kind),
-        F.regexp_replace(text, r"\.0* *\z", "").try_cast(kind),
-        _fail_unless_null(text, f"{what} is not of type {kind.simpleString()}: "),
-    )
+
+    def unusual(odd: Column) -> Column:
+        whole = F.regexp_replace(odd, r"\.0* *\z", "").try_cast(kind)
+        return F.coalesce(whole, _fail_unless_null(odd, f"{what} is not of type {kind.simpleString()}: "))
+
+    # Inside a lambda the rare case adds no generated code, which for a wide file would outgrow the JIT.
+    return F.coalesce(text.try_cast(kind), F.transform(F.array(text), unusual)[0])
 
 
 def _fail_unless_null(value: Column, message: str) -> Column:

@@ -17,14 +17,19 @@ MISSING_MARKERS = (
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
-def is_marker(text: Column) -> Column:
-    """Whether the text is exactly a missing-value marker; a padded marker is ordinary text."""
-    return F.array_contains(F.split(F.lit(",".join(MISSING_MARKERS)), ","), text)
+def quoted(name: str) -> str:
+    """A column name as SQL. A raw file's header may hold spaces, or dots that Spark would take for fields."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def null_if_marker(text: Column) -> Column:
-    """The text, or null where it is a missing-value marker."""
-    return F.when(~is_marker(text), text)
+def is_marker(name: str) -> Column:
+    """Whether the named column holds exactly a missing-value marker; a padded marker is ordinary text."""
+    return F.expr(f"{quoted(name)} IN {MISSING_MARKERS}")
+
+
+def is_padded(text: Column) -> Column:
+    """Whether the text starts or ends with white space."""
+    return strip(text) != text
 
 
 def strip(text: Column) -> Column:

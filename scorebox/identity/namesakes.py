@@ -1,8 +1,9 @@
 """Several players under one name: the player dimension merges their careers.
 
 People are told apart by the company they keep. Line-ups of a team that share three names are taken to be
-the same squad, and a name's matches with one squad are a stint. Stints that follow one another are one
-player changing squads. If a name has stints at the same time, it is shared, and each stint is a player.
+the same squad, and a name's matches with one squad in one season are a stint. Stints that follow one another
+are one player changing squads. A name with two stints at the same time is shared, and then stands for a
+different player in each of its squads.
 """
 
 from __future__ import annotations
@@ -80,7 +81,7 @@ def tell_apart(played: DataFrame, min_matches: int = 3) -> DataFrame:
     Stints of fewer than ``min_matches`` dated matches are no evidence that a name is shared.
     """
     played = materialize(with_squads(materialize(played, "appearances")), "appearances")
-    stints = played.dropna(subset="date").groupBy("player_name", "squad").agg(
+    stints = played.dropna(subset="date").groupBy("player_name", "squad", F.year("date")).agg(
         F.min("date").alias("joined"), F.date_add(F.max("date"), 1).alias("left"), F.count("*").alias("matches")
     )
     moves = stints.where(F.col("matches") >= min_matches).unpivot("player_name", ["joined", "left"], "move", "date")

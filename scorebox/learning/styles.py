@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -39,18 +38,21 @@ def batting_styles(fact: DataFrame, styles: int = 4, min_balls: int = MIN_BALLS,
     Styles are numbered from the fewest dot balls to the most.
     """
     profiles = materialize(scoring_profiles(fact, list(STYLE_SHARES.values()), min_balls), "profiles")
-    centres = [np.zeros(len(STYLE_SHARES))]
-    if size := profiles.count():
-        # The seeding samples each partition in turn, so a layout set by the data alone makes it repeatable.
-        laid_out = profiles.repartition(size // BATTERS_PER_TASK + 1, "id").sortWithinPartitions("id")
-        vectors = laid_out.select(array_to_vector("point").alias("features"))
-        model = KMeans(k=styles, seed=seed, maxIter=100, tol=2e-4).fit(vectors)
-        centres = sorted(model.clusterCenters(), key=tuple)
-    distances = F.array(*map(_squared_distance, centres))
+    distances = F.array(*map(_squared_distance, sorted(_centres(profiles, styles, seed))))
     style = F.array_position(distances, F.array_min(distances)) - 1
     shares = (F.col("point")[index].alias(name) for index, name in enumerate(STYLE_SHARES))
     return profiles.select(F.col("id").alias("batsman_id"), *shares, style.cast("int").alias("style"))
 
 
-def _squared_distance(centre: np.ndarray) -> Column:
-    return sum((F.col("point")[index] - value) ** 2 for index, value in enumerate(centre.tolist()))
+def _centres(profiles: DataFrame, k: int, seed: int) -> list[list[float]]:
+    few = [row.point for row in profiles.select("point").distinct().take(k + 1)]
+    if len(few) <= k:
+        return few or [[0.0] * len(STYLE_SHARES)]
+    # The seeding samples each partition in turn, so a layout set by the data alone makes it repeatable.
+    laid_out = profiles.repartition(profiles.count() // BATTERS_PER_TASK + 1, "id").sortWithinPartitions("id")
+    model = KMeans(k=k, seed=seed, maxIter=100, tol=2e-4).fit(laid_out.select(array_to_vector("point").alias("features")))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def _squared_distance(centre: list[float]) -> Column:
+    return sum((F.col("point")[index] - value) ** 2 for index, value in enumerate(centre))

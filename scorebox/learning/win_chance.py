@@ -12,7 +12,7 @@ from scorebox.learning.linear import FIRST_SCORED_SEASON, fit_chance, load_chanc
 from scorebox.operators.joins import join_lookup
 from scorebox.operators.ordering import number_rows
 from scorebox.schemas import Star
-from scorebox.storage import child, materialize
+from scorebox.storage import child
 
 SETTING, CHASING = 1, 2
 
@@ -88,7 +88,7 @@ def player_impacts(star: Star, model_dir: str) -> DataFrame:
         F.sum(F.when(bats, 0).otherwise(-F.col("swing"))).alias("bowling_impact"),
     )
     players = star.player.join(totals, "player_id")
-    players = materialize(players.withColumn("win_impact", F.col("batting_impact") + F.col("bowling_impact")), "impacts")
+    players = players.withColumn("win_impact", F.col("batting_impact") + F.col("bowling_impact"))
     placed = number_rows(players.withColumn("behind", -F.col("win_impact")), "place", ["behind", "player_id"])
     return placed.select("place", *players.columns)
 

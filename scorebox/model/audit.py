@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.functions.text import is_marker, strip
+from scorebox.functions.text import is_marker, is_padded, strip
 from scorebox.model import cleaning
 from scorebox.model.cleaning import BALL_PLAYERS, BALL_REQUIRED, BALL_TEAMS, MATCH_TEAMS, is_complete
-from scorebox.model.dimensions import player_names, team_names
+from scorebox.model.dimensions import team_names
 from scorebox.operators.frames import column, columns_of, stack
-from scorebox.operators.joins import join_lookup, replace_values
+from scorebox.operators.joins import join_lookup, replace_values, translate
 from scorebox.operators.profiling import profile_columns, rows_where, value_counts
 from scorebox.schemas import LINE_NO, TEXT, Raw
+from scorebox.session import side_by_side
 from scorebox.storage import materialize
 
 
@@ -38,16 +41,12 @@ def rejected_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     The reasons are ``no_match_id``, ``no_batter``, ``no_bowler``, ``repeat`` and ``orphan``. A repeat has
     the record that it repeats in ``first_line_no``.
     """
-    keyed = deliveries.withColumn("_record", F.struct(*columns_of(deliveries, LINE_NO)))
-    repeated = (
-        deliveries.where(is_complete())
-        .groupBy(*columns_of(deliveries, LINE_NO))
-        .agg(F.min(LINE_NO).alias("_first"), F.count("*").alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .select(F.struct(*columns_of(deliveries, LINE_NO)).alias("_record"), "_first")
-    )
-    judged = _with_known_match(join_lookup(keyed, materialize(repeated, "repeated"), "_record", "left"), matches)
-    is_repeat = F.col(LINE_NO) > F.col("_first")
+    keyed = deliveries.select(LINE_NO, F.struct(*columns_of(deliveries, LINE_NO)).alias("_record"))
+    records = keyed.groupBy("_record").agg(F.min(LINE_NO).alias("_first"), F.count("*").alias("_copies"))
+    repeated = materialize(records.where(F.col("_copies") > 1).drop("_copies"), "repeated")
+    traced = join_lookup(keyed, repeated, "_record", "left").select(LINE_NO, "_record.*", "_first")
+    judged = _with_known_match(traced, matches)
+    is_repeat = is_complete() & (F.col(LINE_NO) > F.col("_first"))
     reason = F.coalesce(
         *(F.when(F.col(name).isNull(), f"no_{name}") for name in BALL_REQUIRED),
         F.when(is_repeat, "repeat"),
@@ -60,16 +59,28 @@ def rejected_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 def unresolved_names(raw: Raw) -> DataFrame:
     """``(column_name, raw_value, n_rows, repairable)`` for the names that get a null key in the star.
 
-    A name is repairable if it would be found once stripped. Names are counted before they are looked up,
-    so the joins see each spelling once.
+    A name is repairable if it would be found once stripped. Every ball's stripped names are members, so
+    only the few balls with a padded name can miss, and only those need their repeats dropped.
     """
-    balls = cleaning.loadable_deliveries(raw.deliveries, raw.matches).select(*BALL_PLAYERS, *BALL_TEAMS)
+    current = {f"_{team}": F.col(team) for team in BALL_TEAMS}
+    renamed = replace_values(raw.deliveries.withColumns(current), raw.aliases, list(current))
+    suspects = renamed.where(reduce(or_, (is_padded(F.col(name)) for name in (*BALL_PLAYERS, *current))))
+    balls = cleaning.loadable_deliveries(suspects, raw.matches).select(*BALL_PLAYERS, *BALL_TEAMS)
     matches = cleaning.first_matches(raw.matches).select(*MATCH_TEAMS)
-    uses = materialize(stack([value_counts(balls), value_counts(matches)]).dropna(), "uses")
+    uses, teams = side_by_side(
+        balls.sparkSession,
+        lambda: materialize(stack([value_counts(balls), value_counts(matches)]).dropna(), "uses"),
+        lambda: materialize(team_names(raw), "teams"),
+    )
+
     uses = uses.withColumns({"exact": F.col("value"), "tidy": strip(F.col("value"))})
     is_player = F.col("column_name").isin(*BALL_PLAYERS)
-    team_uses = replace_values(uses.where(~is_player), raw.aliases, ["exact", "tidy"])
-    return stack([_misses(uses.where(is_player), player_names(raw.deliveries)), _misses(team_uses, team_names(raw))])
+    lost_players = uses.where(is_player & is_padded(F.col("value"))).withColumn("repairable", F.col("tidy") != "")
+    lost_teams = replace_values(uses.where(~is_player), raw.aliases, ["exact", "tidy"])
+    lost_teams = join_lookup(lost_teams, teams.toDF("exact"), "exact", "left_anti")
+    lost_teams = translate(lost_teams, teams.withColumn("found", F.lit(True)), {"tidy": "repairable"})
+    lost = stack([lost_players, lost_teams]).fillna({"repairable": False})
+    return lost.select("column_name", F.col("value").alias("raw_value"), "n_rows", "repairable")
 
 
 def conflicting_matches(matches: DataFrame) -> DataFrame:
@@ -94,13 +105,13 @@ def raw_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     tables = {name: rows.drop(LINE_NO) for name, rows in tables.items()}
     texts = [f"{name}.{field.name}" for name, rows in tables.items() for field in rows.schema if field.dataType == TEXT]
     value = F.col("value")
-    real = ~is_marker(value)
+    real = ~is_marker("value")
     real_text = real & F.concat_ws(".", "table_name", "column_name").isin(texts)
     measures = [
         rows_where(value.isNull()).alias("n_null"),
-        rows_where(is_marker(value)).alias("n_marker"),
+        rows_where(is_marker("value")).alias("n_marker"),
         F.count_if(real).alias("n_distinct"),
-        rows_where(real & (strip(value) != value)).alias("n_padded"),
+        rows_where(real & is_padded(value)).alias("n_padded"),
         F.max(F.when(real_text, F.length(value))).alias("max_length"),
     ]
     return profile_columns(tables, measures)
@@ -110,14 +121,6 @@ def _with_known_match(balls: DataFrame, matches: DataFrame) -> DataFrame:
     return join_lookup(balls, cleaning.match_ids(matches).withColumn("_known", F.lit(True)), "match_id", "left")
 
 
-def _misses(uses: DataFrame, members: DataFrame) -> DataFrame:
-    missed = join_lookup(uses, members.toDF("exact"), "exact", "left_anti")
-    retried = join_lookup(missed, members.toDF("tidy").withColumn("found", F.lit(True)), "tidy", "left")
-    return retried.select(
-        "column_name", F.col("value").alias("raw_value"), "n_rows", F.col("found").isNotNull().alias("repairable")
-    )
-
-
 def _varies(name: str) -> Column:
     """Aggregate: whether a column has two values, or a value and a null."""
     values = column(name)

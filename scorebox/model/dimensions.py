@@ -18,6 +18,7 @@ from scorebox.operators.frames import stack
 from scorebox.operators.joins import replace_values, translate
 from scorebox.operators.keys import assign_keys, distinct_values, keys_by_name, stripped_names
 from scorebox.schemas import LINE_NO, TABLES, Raw
+from scorebox.session import side_by_side
 
 
 def team_names(raw: Raw) -> DataFrame:
@@ -52,6 +53,12 @@ def venue_dimension(matches: DataFrame) -> DataFrame:
     return assign_keys(venues.select("venue_name", "city"), "venue_id", "venue_name")
 
 
+def ball_dimensions(raw: Raw) -> list[DataFrame]:
+    """The player and the team dimension, which are what the fact needs."""
+    spark = raw.deliveries.sparkSession
+    return side_by_side(spark, lambda: player_dimension(raw.deliveries), lambda: team_dimension(raw))
+
+
 def margins(strict: bool = True) -> dict[str, Column]:
     """``win_by_runs`` and ``win_by_wickets``: a match record's margin, filed under the kind of its result.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebox.model import audit, cleaning, dimensions, fact
+from scorebox.session import side_by_side
 from scorebox.sources.dataset import read_aliases, read_deliveries, read_matches, read_raw, read_table
 
 
@@ -36,14 +37,17 @@ def dim_venue(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match dimension: parsed date, derived season, team and venue keys, and the split margin."""
     raw = read_raw(spark, data_dir)
-    records = cleaning.clean_matches(raw.matches, raw.aliases)
-    return dimensions.match_dimension(records, dimensions.team_dimension(raw), dimensions.venue_dimension(raw.matches))
+    teams, venues = side_by_side(
+        spark, lambda: dimensions.team_dimension(raw), lambda: dimensions.venue_dimension(raw.matches)
+    )
+    return dimensions.match_dimension(cleaning.clean_matches(raw.matches, raw.aliases), teams, venues)
 
 
 def fact_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ball fact table, with resolved keys, no orphans and ids in source order."""
     raw = read_raw(spark, data_dir)
-    return fact.delivery_fact(raw, dimensions.player_dimension(raw.deliveries), dimensions.team_dimension(raw))
+    players, teams = dimensions.ball_dimensions(raw)
+    return fact.with_ids(fact.resolve_balls(fact.fact_records(raw), players, teams, raw.aliases))
 
 
 def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

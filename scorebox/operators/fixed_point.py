@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.operators.joins import join_lookup
-from scorebox.session import shuffle_partitions
-from scorebox.storage import cached, materialize
+from scorebox.session import session_like, shuffle_partitions, side_by_side
+from scorebox.storage import cached, materialize, reopened
 
-STEPS_PER_CYCLE = 8
+PASSES_PER_CYCLE = 8
 LINKS_PER_TASK = 50_000
 
+# wave0 is what the values do not explain yet. Each further wave is the one before, passed along the links.
+_WAVES = [f"wave{number}" for number in range(PASSES_PER_CYCLE + 1)]
+_PASSES = list(zip(_WAVES, _WAVES[1:]))
+
 
 def solve_fixed_point(
     constants: DataFrame, links: DataFrame, tolerance: float = 1e-9, max_cycles: int = 200
@@ -27,76 +31,81 @@ def solve_fixed_point(
     remainder (restarted GMRES), which needs a fraction of the passes. Only their inner products leave the
     cluster. It stops when no remainder exceeds ``tolerance``, relative to values above 1.
     """
-    state = materialize(constants.select("node", F.lit(0.0).alias("value"), F.col("value").alias("wave0")), "state")
-    wiring, hubs = _wiring(state, materialize(links, "links"))
-    waves = [f"wave{step}" for step in range(STEPS_PER_CYCLE + 1)]
+    spark = links.sparkSession
+    start = constants.select("node", F.lit(0.0).alias("value"), F.col("value").alias("wave0"))
+    state, stored = side_by_side(spark, lambda: materialize(start, "state"), lambda: materialize(links, "links"))
+    n_links = stored.count()
+    tasks = max(1, min(shuffle_partitions(spark), n_links // LINKS_PER_TASK))
+    # With a fixed number of partitions the links stay where they are, and a pass is a single shuffle.
+    solver = session_like(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": tasks})
+    state = reopened(state, solver)
+    wiring, hubs = _wiring(state, reopened(stored, solver), max(LINKS_PER_TASK, n_links // (2 * tasks)))
+
     remainder = float("inf")
     with cached(wiring):
         for _ in range(max_cycles):
-            for before, after in zip(waves, waves[1:]):
+            for before, after in _PASSES:
                 state = _pass_along(state, wiring, hubs, before, after)
-            state = materialize(state, "state")
-            mixed, plain = _advance(waves, _best_mix(state, waves)), _advance(waves, np.ones(STEPS_PER_CYCLE))
-            left_mixed, left_plain = state.agg(_largest_remainder(*mixed), _largest_remainder(*plain)).first()
-            # Plain passes always get there in the end, so they take over whenever mixing makes no headway.
-            chosen, remainder = (mixed, left_mixed) if left_mixed < min(remainder, left_plain) else (plain, left_plain)
-            state = state.select("node", chosen[0].alias("value"), chosen[1].alias("wave0"))
+            state, remainder = _advance(materialize(state, "state"), remainder)
             if remainder <= tolerance:
-                return state.select("node", "value")
+                return reopened(materialize(state.drop("wave0"), "solution"), spark)
     raise RuntimeError(f"No convergence in {max_cycles} cycles; the remainder is still {remainder:.3g}.")
 
 
-def _wiring(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def _wiring(nodes: DataFrame, links: DataFrame, fair_share: int) -> tuple[DataFrame, DataFrame | None]:
     """The links laid out for repeated joins, and the hubs whose links had to be split into ``shards``.
 
     Every node also gets a weightless link to itself, which carries its earlier waves through a pass.
     """
-    n_links = links.count()
-    tasks = max(1, min(shuffle_partitions(links.sparkSession), n_links // LINKS_PER_TASK))
-    fair_share = max(LINKS_PER_TASK, n_links // (2 * tasks))
     hubs = links.groupBy("source").agg(F.ceil(F.count("*") / fair_share).alias("shards")).where("shards > 1")
     stays = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
     wiring = links.unionByName(stays, allowMissingColumns=True)
     if hubs.isEmpty():
-        return wiring.repartition(tasks, "source"), None
+        return wiring.repartition("source"), None
     hubs = materialize(hubs, "hubs")
     shard = F.pmod(F.xxhash64("target"), F.coalesce("shards", F.lit(1)))
     wiring = join_lookup(wiring, hubs, "source", "left").withColumn("shard", shard).drop("shards")
-    return wiring.repartition(tasks, "source", "shard"), hubs
+    return wiring.repartition("source", "shard"), hubs
 
 
 def _pass_along(state: DataFrame, wiring: DataFrame, hubs: DataFrame | None, before: str, after: str) -> DataFrame:
     senders, keys = state.withColumnRenamed("node", "source"), ["source"]
     if hubs is not None:
-        shards = F.sequence(F.lit(0).cast("long"), F.coalesce("shards", F.lit(1)) - 1)
-        senders = join_lookup(senders, hubs, "source", "left").withColumn("shard", F.explode(shards))
-        keys.append("shard")
-    own = [F.sum(F.when(F.col("weight").isNull(), F.col(name))).alias(name) for name in state.columns[1:]]
-    received = F.coalesce(F.sum(F.col("weight") * F.col(before)), F.lit(0.0)).alias(after)
-    return wiring.join(senders.hint("shuffle_hash"), keys).groupBy(F.col("target").alias("node")).agg(*own, received)
-
-
-def _best_mix(state: DataFrame, waves: list[str]) -> np.ndarray:
-    """How much of each wave to add. Adding one takes it off the remainder and puts the next one on."""
-    scale = F.greatest(F.abs(sum(map(F.col, waves), F.col("value"))), F.lit(1.0))
-    vectors = [*(F.col(before) - F.col(after) for before, after in zip(waves, waves[1:])), F.col(waves[0])]
-    scaled = state.select(*((vector / scale).alias(f"v{index}") for index, vector in enumerate(vectors)))
+        shards = F.expr("explode(sequence(0L, coalesce(shards, 1) - 1))")
+        senders, keys = join_lookup(senders, hubs, "source", "left").withColumn("shard", shards), ["source", "shard"]
+    own = [f"sum(if(weight IS NULL, {name}, 0)) AS {name}" for name in state.columns[1:]]
+    received = f"coalesce(sum(weight * {before}), 0) AS {after}"
+    arrivals = wiring.join(senders.hint("shuffle_hash"), keys).groupBy(F.col("target").alias("node"))
+    return arrivals.agg(*map(F.expr, [*own, received]))
+
+
+def _advance(state: DataFrame, remainder: float) -> tuple[DataFrame, float]:
+    """Add a cycle's waves to the values. Returns the next state and its largest remainder."""
+    mixed, plain = _after_adding(_best_mix(state)), _after_adding(np.ones(PASSES_PER_CYCLE))
+    sizes = (f"coalesce(max(abs({rest}) / greatest(abs({value}), 1)), 0)" for value, rest in (mixed, plain))
+    left_mixed, left_plain = state.selectExpr(*sizes).first()
+    # Plain passes always get there in the end, so they take over whenever mixing makes no headway.
+    (value, rest), left = (mixed, left_mixed) if left_mixed < min(0.9 * remainder, left_plain) else (plain, left_plain)
+    return state.selectExpr("node", f"{value} AS value", f"{rest} AS wave0"), left
+
+
+def _best_mix(state: DataFrame) -> np.ndarray:
+    """How much of each wave to add, by least squares on the relative remainders."""
+    scale = f"greatest(abs(value + {' + '.join(_WAVES)}), 1)"
+    vectors = [*(f"{before} - {after}" for before, after in _PASSES), "wave0"]
+    scaled = state.selectExpr(*(f"({vector}) / {scale} AS v{index}" for index, vector in enumerate(vectors)))
     upper = np.triu_indices(len(vectors))
     products = np.zeros((len(vectors), len(vectors)))
     products[upper] = scaled.selectExpr(*(f"coalesce(sum(v{i} * v{j}), 0)" for i, j in zip(*upper))).first()
     products += np.triu(products, 1).T
     norms = np.sqrt(np.diag(products)[:-1]).clip(min=1e-150)
-    return np.linalg.lstsq(products[:-1, :-1] / np.outer(norms, norms), products[:-1, -1] / norms, rcond=1e-14)[0] / norms
-
-
-def _advance(waves: list[str], mix: np.ndarray) -> tuple[Column, Column]:
-    """The value and the remainder after adding the given amount of each wave."""
-    value, remainder = F.col("value"), F.col(waves[0])
-    for amount, before, after in zip(mix.tolist(), waves, waves[1:]):
-        value += amount * F.col(before)
-        remainder -= amount * (F.col(before) - F.col(after))
-    return value, remainder
+    mix, *_ = np.linalg.lstsq(products[:-1, :-1] / np.outer(norms, norms), products[:-1, -1] / norms, rcond=1e-14)
+    return mix / norms
 
 
-def _largest_remainder(value: Column, remainder: Column) -> Column:
-    return F.coalesce(F.max(F.abs(remainder) / F.greatest(F.abs(value), F.lit(1.0))), F.lit(0.0))
+def _after_adding(mix: np.ndarray) -> tuple[str, str]:
+    """SQL for the value and the remainder. Adding a wave takes it off the remainder and puts the next one on."""
+    amounts = [(f"({amount:.17e})", *waves) for amount, waves in zip(mix, _PASSES)]
+    value = " + ".join(f"{amount} * {wave}" for amount, wave, _ in amounts)
+    explained = " + ".join(f"{amount} * ({wave} - {following})" for amount, wave, following in amounts)
+    return f"value + {value}", f"wave0 - ({explained})"

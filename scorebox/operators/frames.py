@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scorebox.functions.text import quoted
+
 
 def column(name: str) -> Column:
-    """The column with exactly this name. A raw file's header may hold dots, which Spark takes for fields."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name, whatever characters it has."""
+    return F.col(quoted(name))
 
 
 def columns_of(frame: DataFrame, *but: str) -> list[Column]:

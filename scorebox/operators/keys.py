@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from scorebox.functions.text import stripped_name
 from scorebox.operators.ordering import number_rows
-from scorebox.storage import materialize
 
 
 def distinct_values(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
@@ -25,7 +24,7 @@ def stripped_names(spellings: DataFrame) -> DataFrame:
 
 def assign_keys(members: DataFrame, key: str, name: str) -> DataFrame:
     """Put a key in front of rows with distinct names: 1, 2, 3 and so on in code-point order of the name."""
-    return number_rows(materialize(members, name), key, [name]).select(key, *members.columns)
+    return number_rows(members, key, [name]).select(key, *members.columns)
 
 
 def keys_by_name(dimension: DataFrame) -> DataFrame:

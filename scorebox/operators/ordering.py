@@ -1,72 +1,70 @@
 """Row numbers, running totals and neighbouring rows for groups of any size, up to the whole table.
 
-A plain window sorts each group in one task. Here the ordered rows are first cut into slices of about
-equal size. Windows run inside the slices, and a group that crosses a cut carries its totals over. A row's
-slice depends on its values alone, so a task that is run again gives the same answer.
+A plain window sorts each group in one task. Here a large group is range-partitioned into slices, every
+slice is worked on by itself, and one row for each slice carries the totals over. Range boundaries are
+sampled, so the slices are written down before they are counted.
+
+``order`` always ascends with nulls first, and must tell the rows of a group apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from scorebox.operators.frames import named
 from scorebox.session import shuffle_partitions
 from scorebox.storage import materialize
 
-MIN_SLICE_ROWS = 10_000
-MAX_SLICES = 100_000
-SLICES_PER_TASK = 8
-SAMPLES_PER_SLICE = 16
+# A group of up to this many rows is never worth splitting.
+SMALL_GROUP = 10_000
+SLICES_PER_TASK = 4
 
+# monotonically_increasing_id() counts a task's rows in this many low bits, below the task's number.
+_COUNTER_BITS = 33
 
-def number_rows(
-    rows: DataFrame,
-    name: str,
-    order: Sequence[str],
-    by: Sequence[str] = (),
-    spread_like: DataFrame | None = None,
-) -> DataFrame:
-    """Number each group's rows from 1 without gaps, as a bigint. See :func:`running_totals`."""
-    return running_totals(rows, {name: F.lit(1)}, order, by, spread_like)
+
+def number_rows(rows: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows, or those of each group, from 1 without gaps, as a bigint."""
+    if by:
+        return running_totals(rows, {name: F.lit(1)}, order, by)
+    ordered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), "ordered")
+    task = F.shiftright(name, _COUNTER_BITS).cast("int")
+    sizes = dict(ordered.groupBy(task).count().collect())
+    starts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=1)
+    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[task]
+    return ordered.withColumn(name, start + F.col(name) % 2**_COUNTER_BITS)
 
 
 def running_totals(
-    rows: DataFrame,
-    amounts: Mapping[str, Column],
-    order: Sequence[str],
-    by: Sequence[str] = (),
-    spread_like: DataFrame | None = None,
+    rows: DataFrame, amounts: Mapping[str, Column], order: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
     """Add, for each amount, its sum over the group's rows up to and including this one. Nulls add 0.
 
-    ``order`` ascends with nulls first and must tell a group's rows apart. Choosing the cuts takes two
-    looks at the ``by`` and ``order`` columns; when ``rows`` is costly to compute, ``spread_like`` names a
-    cheaper frame with a similar spread of them.
+    The groups are counted first. Slices are only used if one of them is more than a task's fair share.
     """
     amounts = {name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()}
-    guide = rows if spread_like is None else spread_like
-    size = guide.count()
-    slices = min(size // MIN_SLICE_ROWS, SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    if slices < 2:
-        so_far = _so_far(by, order)
-        return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-
-    key = F.struct(*by, *order)
-    cuts = _cut_points(guide, key, size, slices)
-    sliced = _with_slice(rows, key, cuts, slices)
-    shared = ["_slice", *by]
-    carried = _carried_totals(sliced, amounts, by, cuts)
-    carried = carried.toDF(*(f"_carried_{name}" for name in carried.columns))
-    same = [F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in shared]
-    so_far = _so_far(shared, order)
+    tasks = shuffle_partitions(rows.sparkSession)
+    largest, size = rows.groupBy(*by).count().agg(F.max("count"), F.sum("count")).first()
+    if not size or largest <= max(SMALL_GROUP, size // tasks):
+        return _summed_so_far(rows, amounts, order, by)
+
+    ranged = rows.repartitionByRange(SLICES_PER_TASK * tasks, *by, *order)
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*(F.sum(F.sum(amount)).over(earlier).alias(name) for name, amount in amounts.items()))
+    continues = F.count("_slice").over(earlier) > 0
+    carries = sliced.groupBy("_slice", *by).agg(F.when(continues, carried).alias("_carried")).dropna(subset="_carried")
+    # Only a slice's first group can continue from the slice before, so there are no more carries than slices.
+    part = F.struct("_slice", *by)
+    carries = F.broadcast(carries.select(part.alias("_part"), "_carried"))
     return (
-        sliced.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-        .join(F.broadcast(carried), same, "left")
-        .withColumns({name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in amounts})
-        .drop("_slice", *carried.columns)
+        _summed_so_far(sliced, amounts, order, ["_slice", *by])
+        .join(carries, part == F.col("_part"), "left")
+        .withColumns({name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in amounts})
+        .drop("_slice", "_part", "_carried")
     )
 
 
@@ -82,42 +80,15 @@ def with_neighbours(
     ``number`` must count each group's rows without gaps. A group is handled in blocks of bounded size;
     rows near a block's edge are lent to the adjoining block and dropped from it afterwards.
     """
-    size = max(MIN_SLICE_ROWS, reach)
+    size = max(SMALL_GROUP, reach)
     before, home, after = (F.floor((F.col(number) + step) / size) for step in (-reach, 0, reach))
     lent = rows.withColumn("_block", F.explode(F.sequence(F.greatest(before, F.lit(0)), after)))
     window = Window.partitionBy(*by, "_block").orderBy(number)
     return lent.withColumns(dict(columns(window))).where(F.col("_block") == home).drop("_block")
 
 
-def _so_far(by: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _cut_points(guide: DataFrame, key: Column, size: int, slices: int) -> Column:
-    """An ascending array of about ``slices`` keys: every few of a sample whose size the slices fix."""
-    sample = guide.where(F.pmod(F.xxhash64(key), max(size // (slices * SAMPLES_PER_SLICE), 1)) == 0)
-    spacing = min(SAMPLES_PER_SLICE, size // slices)
-    cuts = F.filter(F.sort_array(F.collect_set(key)), lambda _, index: (index + 1) % spacing == 0)
-    return materialize(sample.agg(cuts.alias("cuts")), "cuts").scalar()
-
-
-def _with_slice(rows: DataFrame, key: Column, cuts: Column, slices: int) -> DataFrame:
-    """Add ``_slice``, the number of cuts below the row's key, found by halving."""
-    rows = rows.withColumn("_slice", F.lit(0))
-    for power in reversed(range((2 * slices).bit_length())):
-        further = F.col("_slice") + 2**power
-        rows = rows.withColumn("_slice", F.when(F.get(cuts, further - 1) < key, further).otherwise(F.col("_slice")))
-    return rows
-
-
-def _carried_totals(
-    sliced: DataFrame, amounts: Mapping[str, Column], by: Sequence[str], cuts: Column
+def _summed_so_far(
+    rows: DataFrame, amounts: Mapping[str, Column], order: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
-    """What each slice inherits. Only the group at a cut can cross it, so there is at most a row per slice."""
-    for name in by:
-        sliced = sliced.where(F.col(name).eqNullSafe(F.get(cuts, F.col("_slice"))[name]))
-    subtotals = sliced.groupBy("_slice", *by).agg(*named({name: F.sum(amounts[name]) for name in amounts}))
-    so_far = _so_far(by, ["_slice"])
-    return subtotals.select(
-        (F.col("_slice") + 1).alias("_slice"), *by, *(F.sum(name).over(so_far).alias(name) for name in amounts)
-    )
+    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scorebox.model.cleaning import BALL_PLAYERS
 from scorebox.model.dimensions import match_dimension
-from scorebox.model.fact import resolve_balls
+from scorebox.model.fact import BALL_COLUMNS, resolve_balls
 from scorebox.model.feed import current_balls, current_matches
 from scorebox.operators.frames import columns_of
 from scorebox.operators.joins import join_lookup
@@ -19,9 +19,19 @@ from scorebox.operators.keys import assign_keys, distinct_values, stripped_names
 from scorebox.operators.ordering import number_rows
 from scorebox.schemas import POSITION
 from scorebox.sources.parquet_table import ParquetTable
+from scorebox.sources.warehouse import ParquetWarehouse
 from scorebox.storage import materialize, temporary_tables
 
 
+def merge_feeds(warehouse: ParquetWarehouse, updates: DataFrame, events: DataFrame, aliases: DataFrame) -> None:
+    """Merge match updates and scoring events into a loaded warehouse, parents first."""
+    if not warehouse.version():
+        raise ValueError(f"There is no loaded warehouse in {warehouse.root}.")
+    star = warehouse.read()
+    merge_matches(warehouse.table("dim_match"), updates, star.team, star.venue, aliases)
+    merge_balls(warehouse.table("fact_deliveries"), warehouse.table("dim_player"), events, star.team, aliases)
+
+
 def merge_matches(
     match: ParquetTable, updates: DataFrame, teams: DataFrame, venues: DataFrame, aliases: DataFrame
 ) -> None:
@@ -54,13 +64,13 @@ def merge_balls(
     with temporary_tables(fact.spark):
         current = materialize(current_balls(events), "balls")
         _add_players(player, current)
-        balls = resolve_balls(current, "event_id", player.read(), teams, aliases).drop("event_id")
+        balls = resolve_balls(current, player.read(), teams, aliases).select(*BALL_COLUMNS)
         changes = materialize(_changed_balls(balls, fact.read(fact.partitions_of(current))), "changes")
         if changes.isEmpty():
             return
         added = number_rows(changes.where(F.col("id").isNull()).drop("id"), "id", POSITION)
         added = added.withColumn("id", F.col("id") + _greatest_id(fact))
-        fact.upsert(changes.dropna(subset="id").unionByName(added), POSITION, changed=changes)
+        fact.upsert(changes.dropna(subset="id").unionByName(added), POSITION)
 
 
 def _changed_balls(balls: DataFrame, stored: DataFrame) -> DataFrame:
@@ -78,7 +88,7 @@ def _add_players(player: ParquetTable, balls: DataFrame) -> int:
     names = stripped_names(distinct_values(balls, BALL_PLAYERS, "player_name"))
     greatest = _greatest_id(player)
     newcomers = assign_keys(names.join(player.read(), "player_name", "left_anti"), "player_id", "player_name")
-    if not newcomers.drop("player_id").isEmpty():
+    if not newcomers.isEmpty():
         player.append(newcomers.withColumn("player_id", F.col("player_id") + greatest))
     return greatest + 1
 

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebox.analytics.dashboard import match_totals
 from scorebox.model import audit, dimensions, fact, feed
 from scorebox.plans import extracts, seasons
-from scorebox.schemas import LINE_NO, RAW_DELIVERIES
+from scorebox.schemas import LINE_NO
 from scorebox.sources.dataset import read_deliveries, read_match_updates, read_matches, read_raw, read_star
 from scorebox.sources.parquet_table import store
-from scorebox.storage import materialize, scratch_path
+from scorebox.storage import scratch_path
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -43,9 +43,9 @@ def quarantine_deliveries(spark: SparkSession, data_dir: str, target: str | None
 def fact_deliveries_repaired(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build a fact that passes the row checks, keeping the balls beyond repair in a quarantine table."""
     raw = read_raw(spark, data_dir)
-    triaged = materialize(fact.triage(raw).select(LINE_NO, *RAW_DELIVERIES.names, "reason"), "triaged")
-    store(triaged.where("reason IS NOT NULL"), target or scratch_path(spark, "quarantine"))
-    return fact.repaired_fact(triaged, raw, dimensions.player_dimension(raw.deliveries), dimensions.team_dimension(raw))
+    repaired, set_aside = fact.repaired_fact(raw, *dimensions.ball_dimensions(raw))
+    store(set_aside, target or scratch_path(spark, "quarantine"))
+    return repaired
 
 
 def match_result_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+from typing import Any
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorebox.operators.joins import join_lookup
-from scorebox.operators.ordering import number_rows, running_totals
+from scorebox.operators.frames import from_rows, stack
 from scorebox.operators.profiling import write_counted
 from scorebox.storage import materialize, temporary_path
 
@@ -18,8 +21,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A chunk is the stretch of one file that a task reads from start to end.
-CHUNK = ("_file", "_block")
+# The most chunks whose offsets are broadcast: about 100 MB, and enough for 250 TB of text.
+MAX_BROADCAST_CHUNKS = 2_000_000
 
 
 def write_csv(rows: DataFrame, path: str, null: str = "") -> int:
@@ -31,42 +34,32 @@ def write_csv(rows: DataFrame, path: str, null: str = "") -> int:
 
 
 def pin_origin(scan: DataFrame) -> DataFrame:
-    """Store a file scan with each row's chunk and a ``_row`` that counts up through the chunk.
+    """Store a file scan with each row's ``_chunk``, the stretch of a ``_file`` that one task read from its
+    ``_block`` offset on, and a ``_row`` that counts up through the chunk.
 
     Storing it fixes the counter for good, and the text is parsed once however often the rows are used.
     """
-    origin = {
-        "_file": F.col("_metadata.file_path"),
-        "_block": F.col("_metadata.file_block_start"),
-        "_row": F.monotonically_increasing_id(),
-    }
+    file, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    origin = {"_file": file, "_block": block, "_chunk": F.xxhash64(file, block), "_row": F.monotonically_increasing_id()}
     return materialize(scan.withColumns(origin), "records")
 
 
-def number_in_file_order(pinned: DataFrame, name: str, file_order: Column, headers: bool = False) -> DataFrame:
+def number_in_file_order(
+    pinned: DataFrame, name: str, file_order: Callable[[str], Any] = unquote, headers: bool = False
+) -> DataFrame:
     """Number pinned rows from 1 through all files, without shuffling them.
 
-    Only the size of each chunk travels. ``file_order`` is an expression over ``_file``. With ``headers``
-    the first row of each file takes no number and gets null.
+    Files are sorted by ``file_order`` of their URLs. With ``headers`` the first row of each file takes no
+    number and gets null.
     """
-    chunks = pinned.groupBy(*CHUNK).agg(F.min("_row").alias("_first"), F.count("*").alias("_size"))
-    if headers:
-        header = (F.col("_block") == 0).cast("int")
-        chunks = chunks.withColumns({"_first": F.col("_first") + header, "_size": F.col("_size") - header})
-    chunks = chunks.withColumn("_order", file_order)
-    ends = running_totals(chunks, {"_end": F.col("_size")}, ["_order", *CHUNK])
-    starts = ends.select(*CHUNK, "_first", (F.col("_end") - F.col("_size") + 1).alias("_start"))
+    offsets, start = [], 1
+    for chunk in _chunks(pinned, file_order):
+        skipped = int(headers and chunk["_block"] == 0)
+        offsets.append((chunk["_chunk"], chunk["first"] + skipped, start))
+        start += chunk["size"] - skipped
     step = F.col("_row") - F.col("_first")
-    return (
-        join_lookup(pinned, materialize(starts, "chunks"), CHUNK)
-        .withColumn(name, F.when(step >= 0, F.col("_start") + step))
-        .drop("_block", "_row", "_first", "_start")
-    )
-
-
-def by_path() -> Column:
-    """File order: by path as it is written, rather than as a URL."""
-    return F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+    placed = _with_chunk_facts(pinned, offsets, "_first bigint, _start bigint")
+    return placed.withColumn(name, F.when(step >= 0, F.col("_start") + step))
 
 
 def split_at_records(spark: SparkSession, path: str) -> str:
@@ -74,35 +67,41 @@ def split_at_records(spark: SparkSession, path: str) -> str:
 
     Spark gives a whole file to one task when fields may span lines. Plain lines can be read in parallel,
     though, and a chunk of them starts inside a field exactly when an odd number of quotes came before it.
-    Such a chunk hands its lines up to the closing quote to the piece before. Pieces sort by path.
+    Such a chunk hands its lines back to the piece before, up to the end of that record. Pieces sort by path.
     """
     lines = pin_origin(spark.read.text(path, lineSep="\n"))
-    flips = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2
-    chunks = lines.groupBy(*CHUNK).agg(
-        F.min("_row").alias("first"),
-        F.sum(flips).alias("flips"),
-        F.min(F.when(flips == 1, F.col("_row"))).alias("first_flip"),
-    )
-    chunks = materialize(chunks.withColumn("path", by_path()), "chunks")
-    chunks = running_totals(chunks, {"flips_so_far": F.col("flips")}, ["_block"], ["_file"])
-    inside = (F.col("flips_so_far") - F.col("flips")) % 2 == 1
-    chunks = number_rows(chunks.withColumn("hand_back", F.when(inside, F.col("first_flip"))), "piece", ["path", "_block"])
-    chunks = materialize(chunks.select(*CHUNK, "first", "hand_back", "piece"), "pieces")
-
-    placed = join_lookup(lines, chunks, CHUNK)
-    is_header = (F.col("_block") == 0) & (F.col("_row") == F.col("first"))
-    handed_back = F.coalesce((F.col("_row") <= F.col("hand_back")).cast("int"), F.lit(0))
-    body = placed.where(~is_header).select((F.col("piece") - handed_back).alias("piece"), "_block", "_row", "value")
-    heads = join_lookup(chunks, placed.where(is_header).select("_file", "value"), "_file").select("piece", "value")
+    flips = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
+    chunks = _chunks(lines, unquote, F.count_if(flips).alias("flips"), F.min(F.when(flips, F.col("_row"))).alias("flip"))
+    routes, open_piece, inside = [], 0, False
+    for piece, chunk in enumerate(chunks):
+        inside = inside and chunk["_block"] > 0
+        piece = open_piece if inside and not chunk["flips"] else piece
+        routes.append((chunk["_chunk"], chunk["first"], chunk["flip"] if inside else -1, open_piece, piece))
+        open_piece, inside = piece, inside != (chunk["flips"] % 2 == 1)
+
+    routed = _with_chunk_facts(lines, routes, "first bigint, hand_back bigint, previous bigint, piece bigint")
+    opens_chunk = F.col("_row") == F.col("first")
+    is_header = opens_chunk & (F.col("_block") == 0)
+    piece = F.when(F.col("_row") <= F.col("hand_back"), F.col("previous")).otherwise(F.col("piece"))
+    body = routed.where(~is_header).select(piece.alias("piece"), "_block", "_row", "value")
+    header = F.max(F.when(is_header, F.col("value"))).over(Window.partitionBy("_file"))
+    heads = routed.where(opens_chunk).select("piece", header.alias("value")).distinct()
 
     folder = temporary_path(spark, "pieces")
-    (
-        body.unionByName(heads, allowMissingColumns=True)
-        .withColumn("piece", F.format_string("%012d", "piece"))
-        .repartition("piece")
-        .sortWithinPartitions("piece", "_block", "_row")
-        .select("piece", "value")
-        .write.partitionBy("piece")
-        .text(folder, lineSep="\n")
-    )
+    pieces = stack([body, heads]).withColumn("piece", F.lpad("piece", 12, "0")).repartition("piece")
+    in_order = pieces.sortWithinPartitions("piece", "_block", "_row").select("piece", "value")
+    in_order.write.partitionBy("piece").text(folder, lineSep="\n")
     return folder
+
+
+def _chunks(pinned: DataFrame, file_order: Callable[[str], Any], *measures: Column) -> list[Row]:
+    """One summary row for each chunk, in reading order. There are as many as Spark planned file splits."""
+    sizes = pinned.groupBy("_file", "_block", "_chunk").agg(
+        F.min("_row").alias("first"), F.count("*").alias("size"), *measures
+    )
+    return sorted(sizes.collect(), key=lambda chunk: (file_order(chunk["_file"]), chunk["_block"]))
+
+
+def _with_chunk_facts(pinned: DataFrame, facts: list[tuple], schema: str) -> DataFrame:
+    lookup = from_rows(pinned.sparkSession, facts, f"_chunk bigint, {schema}")
+    return pinned.join(F.broadcast(lookup) if len(facts) <= MAX_BROADCAST_CHUNKS else lookup, "_chunk")

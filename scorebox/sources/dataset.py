@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from scorebox import schemas
 from scorebox.schemas import Raw, Star
 from scorebox.sources.raw_csv import null_markers
+from scorebox.sources.warehouse import ParquetWarehouse
 from scorebox.storage import child
 
 # What each warehouse table is called in a data folder.
@@ -27,7 +28,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
-    """The standing warehouse."""
+    """The standing warehouse. The folder may also be one that the daily job loads."""
+    if (loaded := ParquetWarehouse(spark, data_dir)).version():
+        return loaded.read()
     return Star.of(lambda table: read_table(spark, data_dir, FILE_NAMES[table], schemas.TABLES[table]))
 
 

@@ -118,12 +118,9 @@ class ParquetTable:
             self.replace_partitions(combine(self.read(touched)))
         return touched
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], changed: DataFrame | None = None) -> list:
-        """Let each change replace all stored rows with its key, or add it. Returns the partitions touched.
-
-        ``changed`` may name a cheaper frame that has the same keys as the changes.
-        """
-        changed = (changes if changed is None else changed).select(*keys)
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> list:
+        """Let each change replace all stored rows with its key, or add it. Returns the partitions touched."""
+        changed = changes.select(*keys)
         return self.merge(changed, lambda old: join_lookup(old, changed, keys, "left_anti").unionByName(changes))
 
     def _write(self, rows: DataFrame, mode: str, gather: bool = False, **options: str) -> int:

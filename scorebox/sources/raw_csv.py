@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from scorebox.functions.parsing import parse_integer
-from scorebox.functions.text import null_if_marker
+from scorebox.functions.text import is_marker
 from scorebox.operators.frames import column
 from scorebox.operators.joins import join_lookup
 from scorebox.schemas import LINE_NO, TEXT
-from scorebox.sources.csv_files import DIALECT, by_path, number_in_file_order, pin_origin, split_at_records
+from scorebox.sources.csv_files import DIALECT, number_in_file_order, pin_origin, split_at_records
+from scorebox.storage import materialize
 
 SPLIT_ABOVE_BYTES = 512 * 1024 * 1024
 
+# How Spark words it when a file's header differs from the first file's.
+_OTHER_HEADER = "CSV header does not conform"
+
 
 class HeaderError(ValueError):
     """A raw file lacks a required column, or its columns are not those of the other files."""
@@ -25,7 +31,7 @@ class HeaderError(ValueError):
 def null_markers(rows: DataFrame) -> DataFrame:
     """Turn missing-value markers into null in every text column."""
     texts = [field.name for field in rows.schema if field.dataType == TEXT]
-    return rows.withColumns({name: null_if_marker(column(name)) for name in texts})
+    return rows.withColumns({name: F.when(~is_marker(name), column(name)) for name in texts})
 
 
 def require_columns(path: str, header: Sequence[str], required: StructType) -> None:
@@ -39,12 +45,11 @@ def text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, TEXT) for name in names])
 
 
-def typed(name: str, text: Column, required: StructType) -> Column:
-    """A raw field under its name: null for a marker, and a number where the required schema says so."""
-    value = null_if_marker(text)
-    if name in required.names and required[name].dataType != TEXT:
-        value = parse_integer(value, required[name].dataType, name)
-    return value.alias(name)
+def typed(texts: DataFrame, required: StructType) -> DataFrame:
+    """Raw text columns with markers as null, and as numbers where the required schema says so."""
+    numbers = [field for field in required if field.dataType != TEXT]
+    parsed = {field.name: parse_integer(F.col(field.name), field.dataType, field.name) for field in numbers}
+    return null_markers(texts).withColumns(parsed)
 
 
 def read_raw_csv(
@@ -61,33 +66,23 @@ def read_raw_csv(
     if not spark.read.format("binaryFile").load(path).where(F.col("length") > split_above).isEmpty():
         path = split_at_records(spark, path)
 
-    slots = [f"_field{index}" for index in range(len(names))]
-    scan = spark.read.options(mode="FAILFAST", recursiveFileLookup=True, **DIALECT).csv(path, text_schema(slots))
-    # Copying would-be headers into a column of their own lets us find them without reading the others.
-    maybe_header = F.when(F.lit(required.names[0]).isin(*map(F.col, slots)), _header_names(slots))
-    pinned = pin_origin(scan.withColumn("_header", maybe_header))
-    numbered = number_in_file_order(pinned, LINE_NO, by_path(), headers=True)
-    headers = numbered.where(F.col(LINE_NO).isNull()).select("_file", "_header")
-    records = numbered.where(F.col(LINE_NO).isNotNull()).drop("_header")
-
-    reordered = headers.where(~F.col("_header").eqNullSafe(F.lit(names)))
-    if reordered.isEmpty():
-        fields = [F.col(slot) for slot in slots]
-    else:
-        _require_same_columns(reordered, names)
-        records = join_lookup(records, headers, "_file")
-        fields = [F.elt(F.array_position("_header", name).cast("int"), *slots) for name in names]
-    # Spark may test a later filter before it drops the header rows, whose text would fail as a number.
-    texts = [F.when(F.col(LINE_NO).isNotNull(), field) for field in fields]
-    return records.select(LINE_NO, *(typed(name, text, required) for name, text in zip(names, texts)))
-
-
-def _header_names(slots: list[str]) -> Column:
-    """A record's fields as column names, calling a nameless column what Spark calls it."""
-    return F.array(*(F.coalesce(F.nullif(slot, F.lit("")), F.lit(f"_c{i}")) for i, slot in enumerate(slots)))
-
-
-def _require_same_columns(headers: DataFrame, names: list[str]) -> None:
-    stranger = headers.where(~F.sort_array("_header").eqNullSafe(F.sort_array(F.lit(names)))).first()
-    if stranger:
-        raise HeaderError(f"{stranger['_file']} does not have the columns {', '.join(names)}")
+    reader = spark.read.schema(text_schema(names)).options(mode="FAILFAST", recursiveFileLookup=True, **DIALECT)
+    try:
+        pinned = pin_origin(typed(reader.csv(path, header=True, enforceSchema=False), required))
+    except (Py4JJavaError, PySparkException) as failure:
+        if _OTHER_HEADER not in str(failure):
+            raise
+        return materialize(typed(_bound_by_file(reader.csv(path, header=False)), required), "records")
+    return number_in_file_order(pinned, LINE_NO).select(LINE_NO, *map(column, names))
+
+
+def _bound_by_file(scan: DataFrame) -> DataFrame:
+    """The slower way for files that disagree on column order: read headers as rows, and follow each one."""
+    fields = F.array(*map(column, scan.columns))
+    numbered = number_in_file_order(pin_origin(scan), LINE_NO, headers=True)
+    headers = materialize(numbered.where(F.col(LINE_NO).isNull()).select("_file", fields.alias("_header")), "headers")
+    if stranger := headers.where(F.sort_array("_header") != F.sort_array(F.lit(scan.columns))).first():
+        raise HeaderError(f"{stranger['_file']} does not have the columns {', '.join(scan.columns)}")
+    records = join_lookup(numbered.dropna(subset=LINE_NO), headers, "_file")
+    records = records.select(LINE_NO, F.map_from_arrays("_header", fields).alias("record"))
+    return records.select(LINE_NO, *(F.col("record")[name].alias(name) for name in scan.columns))

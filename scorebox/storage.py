@@ -9,7 +9,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,22 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a few words to a file, in place of what it said before."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, True)) as file:
+        file.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """What :func:`write_note` wrote, or None if the file is absent."""
+    system, location = locate(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach: ``spark.checkpoint.dir``.
 
@@ -88,6 +104,11 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def reopened(stored: DataFrame, spark: SparkSession) -> DataFrame:
+    """A table from :func:`materialize`, as seen by another session."""
+    return spark.read.schema(stored.schema).parquet(*stored.inputFiles())
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for the length of a block. Lost parts are computed again."""
