@@ -90,8 +90,10 @@ def team_records(star: Star, scope: Scope = ALL_SEASONS) -> DataFrame:
     """Every known team's ``games`` and ``wins``. A match without a winner is a game for both sides."""
     roles = scope.matches(star.match).unpivot(scope.keys, ["team1_id", "team2_id", "winner_id"], "role", "team_id")
     won = F.col("role") == "winner_id"
-    records = scope.spread(roles).groupBy("scope", "team_id")
-    return join_lookup(records.agg(F.count_if(~won).alias("games"), F.count_if(won).alias("wins")), star.team, "team_id")
+    records = scope.spread(roles).groupBy("scope", "team_id").agg(
+        F.count_if(~won).alias("games"), F.count_if(won).alias("wins")
+    )
+    return join_lookup(records, star.team, "team_id")
 
 
 def team_win_pct(star: Star, scope: Scope = ALL_SEASONS, min_games: int = 5) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from scorebox.analytics import breakdowns, dashboard, innings, players, sketches, teams, venues
 from scorebox.analytics.scope import ALL_AND_EACH, EACH_SEASON, Scope
 from scorebox.model import cleaning
-from scorebox.model.dimensions import calendar
+from scorebox.model.dimensions import match_days
 from scorebox.model.fact import with_fact_measures
-from scorebox.schemas import LINE_NO
 from scorebox.sources.dataset import read_deliveries, read_matches, read_star
 from scorebox.sources.parquet_table import store
 from scorebox.storage import scratch_path
@@ -81,10 +80,8 @@ def dashboard_one_season(spark: SparkSession, data_dir: str, season: str = "2024
 def raw_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline cards straight from raw records, modelling only the star columns that they need."""
     matches = read_matches(spark, data_dir)
-    firsts = cleaning.first_matches(matches.select(LINE_NO, "id", "date"))
-    match = firsts.withColumns({"match_id": F.col("id"), **calendar()})
     fact = with_fact_measures(cleaning.loadable_deliveries(read_deliveries(spark, data_dir), matches))
-    return dashboard.kpis(match, fact, ALL_AND_EACH)
+    return dashboard.kpis(match_days(matches), fact, ALL_AND_EACH)
 
 
 def innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scorebox.analytics.players import batting_scores
 from scorebox.analytics.scope import ALL_AND_EACH, Scope
 from scorebox.operators.frames import from_rows, stack
-from scorebox.operators.joins import join_lookup
+from scorebox.operators.joins import fits_broadcast, join_lookup
 from scorebox.operators.profiling import value_counts
 from scorebox.schemas import Star
 
@@ -23,8 +23,11 @@ def season_sketches(star: Star, precision: int = 14) -> DataFrame:
     At the default precision a sketch has at most 16 KB and a standard error of 0.8%.
     """
     balls = star.fact.dropna(subset=["batsman_id", "bowler_id"])
+    matches = star.match.select("match_id", "season")
+    if not fits_broadcast(matches):
+        balls = balls.select("match_id", "batsman_id", "bowler_id").distinct()
     counted = (F.col("batsman_id"), F.col("bowler_id"), F.xxhash64("batsman_id", "bowler_id"))
-    seasons = join_lookup(balls, star.match.select("match_id", "season"), "match_id").groupBy("season")
+    seasons = join_lookup(balls, matches, "match_id").groupBy("season")
     return seasons.agg(*(F.hll_sketch_agg(item, precision).alias(name) for name, item in zip(SKETCHES, counted)))
 
 

@@ -12,10 +12,13 @@ _TOGETHER = "(SELECT * REPLACE (0 AS season) FROM wh_match)"
 _BY_SEASON = "(FROM wh_match WHERE season IS NOT NULL)"
 
 
+def _place(order: str) -> str:
+    return f"(row_number() OVER (PARTITION BY season ORDER BY {order}))::INT AS place"
+
+
 def _top_run_scorers(matches: str) -> str:
     return f"""
-        SELECT season, (row_number() OVER (PARTITION BY season ORDER BY runs DESC NULLS FIRST, player_name))::INT AS place,
-               player_name, runs
+        SELECT season, {_place('runs DESC NULLS FIRST, player_name')}, player_name, runs
         FROM (SELECT season, player_name, sum(runs_scored)::BIGINT AS runs
               FROM wh_fact JOIN {matches} USING (match_id) JOIN wh_player ON batsman_id = player_id GROUP BY ALL)
         QUALIFY place <= 10"""
@@ -23,8 +26,7 @@ def _top_run_scorers(matches: str) -> str:
 
 def _bowling_economy(matches: str, min_balls: int) -> str:
     return f"""
-        SELECT season, (row_number() OVER (PARTITION BY season ORDER BY economy NULLS LAST, player_name))::INT AS place,
-               player_name, economy, balls
+        SELECT season, {_place('economy NULLS LAST, player_name')}, player_name, economy, balls
         FROM (SELECT season, player_name, {rounded('6 * sum(total_runs)', 'count(*)', 2)} AS economy, count(*) AS balls
               FROM wh_fact JOIN {matches} USING (match_id) JOIN wh_player ON bowler_id = player_id GROUP BY 1, 2)
         WHERE balls >= {min_balls} QUALIFY place <= 10"""
@@ -32,8 +34,7 @@ def _bowling_economy(matches: str, min_balls: int) -> str:
 
 def _team_win_pct(matches: str) -> str:
     return f"""
-        SELECT season, (row_number() OVER (PARTITION BY season ORDER BY win_pct DESC, team_name, team_id))::INT AS place,
-               team_name, win_pct, games
+        SELECT season, {_place('win_pct DESC, team_name, team_id')}, team_name, win_pct, games
         FROM (SELECT season, team_id, team_name, {count('team1_id = team_id')} + {count('team2_id = team_id')} AS games,
                      {rounded('100 * ' + count('winner_id = team_id'), 'games', 1)} AS win_pct
               FROM {matches} JOIN wh_team ON team_id IN (team1_id, team2_id, winner_id) GROUP BY 1, 2, 3)
@@ -42,8 +43,7 @@ def _team_win_pct(matches: str) -> str:
 
 def _venue_scoring(matches: str) -> str:
     return f"""
-        SELECT season, (row_number() OVER (PARTITION BY season ORDER BY avg_runs DESC NULLS FIRST, venue_name))::INT AS place,
-               venue_name, avg_runs
+        SELECT season, {_place('avg_runs DESC NULLS FIRST, venue_name')}, venue_name, avg_runs
         FROM (SELECT season, venue_name, {rounded('sum(runs)', 'count(runs)', 0)} AS avg_runs
               FROM (SELECT match_id, sum(total_runs) AS runs FROM wh_fact GROUP BY 1)
               JOIN {matches} USING (match_id) JOIN wh_venue USING (venue_id) GROUP BY 1, 2 HAVING count(*) >= 5)
@@ -66,7 +66,8 @@ VENUE_SCORING_SEASON = _venue_scoring(_BY_SEASON)
 
 
 def _scoped(together: str, by_season: str) -> str:
-    return f"(SELECT 'All' AS scope, * FROM ({together}) UNION ALL SELECT season::VARCHAR, * EXCLUDE (season) FROM ({by_season}))"
+    return f"""(SELECT 'All' AS scope, * FROM ({together})
+                UNION ALL SELECT season::VARCHAR, * EXCLUDE (season) FROM ({by_season}))"""
 
 
 _CARD_LABELS = "unnest([1, 2, 3, 4]) AS place, unnest(['matches', 'runs', 'wickets', 'sixes']) AS label"
@@ -139,7 +140,8 @@ BOWLING_CAREERS = f"""
     SELECT player_id, player_name, {total('bowled')} AS balls, {total('conceded')} AS runs, {total('taken')} AS wickets,
            {total('dots')} AS dot_balls, 6 * runs / balls AS economy, runs / nullif(wickets, 0) AS runs_per_wicket,
            max(taken) AS best_wickets, first(conceded ORDER BY taken DESC, conceded) AS best_runs
-    FROM (SELECT bowler_id, count(*) AS bowled, {RUNS} AS conceded, {WICKETS} AS taken, {count('total_runs = 0')} AS dots
+    FROM (SELECT bowler_id, count(*) AS bowled, {RUNS} AS conceded, {WICKETS} AS taken,
+                 {count('total_runs = 0')} AS dots
           FROM wh_fact WHERE match_id IS NOT NULL AND inning IS NOT NULL GROUP BY bowler_id, match_id, inning)
     JOIN wh_player ON bowler_id = player_id GROUP BY 1, 2
 """
@@ -155,7 +157,8 @@ BATTER_VS_BOWLER = f"""
 BATTER_FORM = f"""
     SELECT batsman_id, match_id, date, row_number() OVER career AS match_no, runs,
            (sum(runs) OVER career)::BIGINT AS career_runs, avg(runs) OVER (career ROWS 4 PRECEDING) AS last5_average,
-           (sum(runs) OVER (PARTITION BY batsman_id ORDER BY date RANGE INTERVAL 364 DAYS PRECEDING))::BIGINT AS runs_365_days
+           (sum(runs) OVER (PARTITION BY batsman_id ORDER BY date RANGE INTERVAL 364 DAYS PRECEDING))::BIGINT
+               AS runs_365_days
     FROM (SELECT batsman_id, match_id, date, {BAT_RUNS} AS runs FROM wh_fact JOIN wh_match USING (match_id)
           WHERE batsman_id IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2, 3)
     WINDOW career AS (PARTITION BY batsman_id ORDER BY date, match_id)
@@ -163,15 +166,18 @@ BATTER_FORM = f"""
 
 OFFICIAL_ECONOMY = f"""{TRANSFORM_STEPS}
     SELECT player_name, count(*) AS balls, {count('NOT illegal')} AS legal_balls, 6 * {RUNS} / balls AS simple_economy,
-           6 * ({total('batsman_runs')} + {total('extra_runs * illegal::INT')}) / nullif(legal_balls, 0) AS official_economy
-    FROM (SELECT *, {strip('bowler')} AS player_name, (extras_type IN ('wides', 'noballs')) IS TRUE AS illegal FROM loadable)
+           6 * ({total('batsman_runs')} + {total('extra_runs * illegal::INT')}) / nullif(legal_balls, 0)
+               AS official_economy
+    FROM (SELECT *, {strip('bowler')} AS player_name, (extras_type IN ('wides', 'noballs')) IS TRUE AS illegal
+          FROM loadable)
     WHERE player_name <> '' GROUP BY 1 HAVING balls >= 500
 """
 
 _SIDES = """
     fixtures AS (FROM wh_match WHERE team1_id <> team2_id
                  AND team1_id IN (SELECT team_id FROM wh_team) AND team2_id IN (SELECT team_id FROM wh_team)),
-    sides AS (SELECT *, unnest([team1_id, team2_id]) AS team_id, unnest([team2_id, team1_id]) AS opponent_id FROM fixtures)
+    sides AS (SELECT *, unnest([team1_id, team2_id]) AS team_id, unnest([team2_id, team1_id]) AS opponent_id
+              FROM fixtures)
 """
 
 HEAD_TO_HEAD = f"""
@@ -193,7 +199,7 @@ SEASON_STANDINGS = f"""
                {count('winner_id IS NULL')} AS no_results, 2 * wins + no_results AS points
         FROM sides WHERE season IS NOT NULL GROUP BY 1, 2)
     SELECT season, team_id,
-           (row_number() OVER (PARTITION BY season ORDER BY points DESC, scored - conceded DESC NULLS LAST, team_id))::INT AS place,
+           {_place('points DESC, scored - conceded DESC NULLS LAST, team_id')},
            games, wins, no_results, points, scored - conceded AS net_run_rate
     FROM records LEFT JOIN batting USING (season, team_id) LEFT JOIN bowling USING (season, team_id)
 """

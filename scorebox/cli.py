@@ -1,4 +1,4 @@
-"""The command line. Exit status 0 is success, 1 means that checks failed, and 2 that the input is unusable."""
+"""The command line. Exit status 0 is success, 1 means that checks failed, and 2 that the job could not be done."""
 
 from __future__ import annotations
 
@@ -6,16 +6,18 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
-from importlib import import_module
+from collections.abc import Sequence
 from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebox import schemas
 from scorebox.analytics.adhoc import run_sql
 from scorebox.analytics.dashboard import panels
 from scorebox.analytics.scope import ALL, Scope
+from scorebox.catalogue import named_queries
 from scorebox.model.star import Rules
 from scorebox.plans import merge, refresh
 from scorebox.quality.gate import ChecksFailed
@@ -24,7 +26,6 @@ from scorebox.session import build_session
 from scorebox.sources.catalog import CatalogWarehouse
 from scorebox.sources.jdbc import JdbcWarehouse
 from scorebox.sources.landing import MissingInput, read_alias_file
-from scorebox.sources.parquet_table import store
 from scorebox.sources.raw_csv import read_raw_csv
 from scorebox.sources.staged_csv import StagingIncomplete
 from scorebox.sources.warehouse import ParquetWarehouse, Warehouse
@@ -33,11 +34,6 @@ from scorebox.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
-_QUERY_MODULES = (
-    "analytics.queries", "model.queries", "quality.queries", "plans.queries", "ratings.queries", "identity.queries",
-    "learning.queries", "drilldown.transform", "drilldown.dashboard", "drilldown.checks",
-)
-
 # The streaming jobs that need nothing but the ball feed.
 _FEED_JOBS = {
     "archive": ingest.archive_feed,
@@ -61,12 +57,10 @@ _OPTIONS = {
     "--teams": dict(type=int, default=Expectations.teams, help="expected number of teams"),
     "--seasons": dict(type=int, default=Expectations.seasons, help="expected number of seasons"),
     "--run-range": dict(type=int, nargs=2, default=Expectations.run_range, help="fewest and most runs off the bat"),
-    "--database": dict(required=True, help="catalog database"),
-    "--location": dict(help="where a new database keeps its tables"),
     "--season": dict(default=ALL, help="All or a year"),
     "--data": dict(required=True, help="folder of Parquet tables, or a warehouse folder"),
     "--target": dict(help="where a query that stores a table or a model puts it"),
-    "--output": dict(help="write the result here as Parquet, replacing what is there, instead of printing it"),
+    "--output": dict(help="write the result to this new Parquet folder instead of printing it"),
     "--rows": dict(type=int, default=100, help="how many rows to print"),
     "--bind": dict(action="append", default=[], metavar="NAME=VALUE", help="value for a :NAME marker"),
     "--updates": dict(required=True, help="Parquet folder of match updates"),
@@ -77,6 +71,7 @@ _OPTIONS = {
     "--fact": dict(required=True, help="folder where Parquet files of fact rows land"),
     "--folder": dict(required=True, help="folder for the stream's tables and progress"),
     "--every": dict(help="keep running with this interval, such as '1 minute', instead of catching up once"),
+    "--tasks": dict(type=int, help="shuffle partitions of the stream, if not those of the session"),
     "job": dict(choices=_FEED_JOBS),
     "name": dict(help="a name from the list command"),
     "statement": dict(help="Spark SQL over the five warehouse tables"),
@@ -85,7 +80,7 @@ _TRANSFORM = ("--raw", "--staging", "--aliases", "--strip-lookups", "--missing-i
 _WAREHOUSE = ("--warehouse", "--jdbc-options")
 _EXPECTED = ("--teams", "--seasons", "--run-range")
 _RESULT = ("--output", "--rows")
-_STREAM = ("--folder", "--every")
+_STREAM = ("--folder", "--every", "--tasks")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -96,30 +91,19 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except ChecksFailed as failure:
         log.error("%s", failure)
         return 1
-    except (MissingInput, StagingIncomplete, ValueError) as problem:
+    except (MissingInput, StagingIncomplete, ValueError, PySparkException, Py4JJavaError) as problem:
         log.error("%s", problem)
         return 2
     return 0
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every query that runs on a data folder, by name."""
-    modules = [import_module(f"scorebox.{name}") for name in _QUERY_MODULES]
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _parser() -> argparse.ArgumentParser:
     commands = {
         "run": (_run, *_TRANSFORM, *_WAREHOUSE, *_EXPECTED),
         "transform": (_transform, *_TRANSFORM),
         "load": (_load, "--staging", *_WAREHOUSE, "--no-constraints"),
         "validate": (_validate, *_WAREHOUSE, *_EXPECTED),
-        "create-schema": (_create_schema, "--database", "--location"),
+        "create-schema": (_create_schema, *_WAREHOUSE),
         "merge": (_merge, "--warehouse", "--updates", "--events", "--aliases"),
         "dashboard": (_dashboard, *_WAREHOUSE, "--season", *_RESULT),
         "sql": (_sql, "statement", *_WAREHOUSE, "--bind", *_RESULT),
@@ -163,8 +147,8 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _create_schema(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Drop the five tables of a catalog database and create them empty."""
-    CatalogWarehouse(spark, args.database, args.location).recreate()
+    """Give the warehouse five empty, typed tables in place of any it has."""
+    _warehouse(spark, args).recreate()
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -252,12 +236,14 @@ def _expectations(args: argparse.Namespace) -> Expectations:
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
-        store(result, args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
 
 
 def _follow(job: StreamJob, args: argparse.Namespace) -> None:
+    if args.tasks:
+        job = job.with_tasks(args.tasks)
     if args.every:
         job.start(processingTime=args.every)
         job.result.spark.streams.awaitAnyTermination()

@@ -55,7 +55,8 @@ BALLS_WITH_BATTER = f"""
 BALLS_BY_PHASE = f"SELECT {PHASE} AS phase, count(*) AS balls FROM wh_fact GROUP BY 1"
 DISMISSAL_KINDS = "SELECT DISTINCT wicket_type FROM wh_fact WHERE wicket_type IS NOT NULL"
 STORED_RUNS = f"""
-    SELECT {total('runs_scored')} AS runs_scored, {total('extra_runs')} AS extra_runs, {RUNS} AS total_runs FROM wh_fact"""
+    SELECT {total('runs_scored')} AS runs_scored, {total('extra_runs')} AS extra_runs, {RUNS} AS total_runs
+    FROM wh_fact"""
 STORED_WICKETS_AND_SIXES = f"SELECT {WICKETS} AS wickets, {SIXES} AS sixes FROM wh_fact"
 SEASON_SHARES = """
     SELECT season, count(*) AS matches, (sum(count(*)) OVER ())::BIGINT AS all_matches FROM wh_match GROUP BY season"""

@@ -15,7 +15,8 @@ def strip(text: str) -> str:
 
 def day(text: str) -> str:
     """A year-month-day text as a date."""
-    return f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN TRY_CAST({text} AS DATE) END"
+    shape = "[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN TRY_CAST({text} AS DATE) END"
 
 
 def number(text: str) -> str:

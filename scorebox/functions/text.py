@@ -27,16 +27,19 @@ def is_marker(name: str) -> Column:
     return F.expr(f"{quoted(name)} IN {MISSING_MARKERS}")
 
 
+def strip(text: Column) -> Column:
+    """The text without white space at either end."""
+    # Trimming by a character set is slow, and nearly every name starts and ends in visible ASCII.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    plain_ends = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(plain_ends, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
 def is_padded(text: Column) -> Column:
     """Whether the text starts or ends with white space."""
     return strip(text) != text
 
 
-def strip(text: Column) -> Column:
-    """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
 def stripped_name(text: Column) -> Column:
     """The stripped text, or null where nothing is left."""
     return F.nullif(strip(text), F.lit(""))

@@ -1 +1 @@
-"""Who is who. A name is the only player key in the raw files, and it errs both ways."""
+"""Who is who. A name is the only key that the raw files have, and it errs both ways."""

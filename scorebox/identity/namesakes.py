@@ -8,21 +8,21 @@ different player in each of its squads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebox.functions import scoring
-from scorebox.functions.parsing import parse_date
 from scorebox.functions.text import stripped_name
-from scorebox.model.cleaning import first_matches, loadable_deliveries
+from scorebox.model.cleaning import loadable_deliveries
+from scorebox.model.dimensions import match_days
 from scorebox.operators.components import connected_components, links_within
 from scorebox.operators.joins import join_lookup, replace_values
 from scorebox.operators.ordering import number_rows
-from scorebox.schemas import LINE_NO, Raw
+from scorebox.schemas import Raw
 from scorebox.storage import materialize
 
 TALLIES = ("balls_faced", "runs", "balls_bowled")
-TRIOS_PER_LINE_UP = 24
+PICKS_PER_LINE_UP = 30
 
 
 def appearances(raw: Raw) -> DataFrame:
@@ -35,7 +35,8 @@ def appearances(raw: Raw) -> DataFrame:
         F.struct(F.lit(False).alias("bats"), F.col("bowler").alias("player_name"), F.col("bowling_team").alias("team")),
     )
     side = ["match_id", "inning", "bats"]
-    written = loadable_deliveries(raw.deliveries, raw.matches).select("match_id", "inning", "batsman_runs", F.inline(roles))
+    records = loadable_deliveries(raw.deliveries, raw.matches)
+    written = records.select("match_id", "inning", "batsman_runs", F.inline(roles))
     spells = written.groupBy(*side, "player_name", "team").agg(
         scoring.balls().alias("balls"), scoring.runs("batsman_runs").alias("runs")
     )
@@ -51,9 +52,7 @@ def appearances(raw: Raw) -> DataFrame:
         scoring.runs(F.when(bats, F.col("runs"))).alias("runs"),
         scoring.runs(F.when(~bats, F.col("balls"))).alias("balls_bowled"),
     )
-    dates = first_matches(raw.matches.select(LINE_NO, "id", "date"))
-    dates = dates.select(F.col("id").alias("match_id"), parse_date(F.col("date")).alias("date"))
-    return join_lookup(played, dates, "match_id", "left")
+    return join_lookup(played, match_days(raw.matches).drop("season"), "match_id", "left")
 
 
 def with_squads(played: DataFrame) -> DataFrame:
@@ -64,11 +63,13 @@ def with_squads(played: DataFrame) -> DataFrame:
     """
     played = played.withColumn("squad", F.xxhash64("match_id", "team"))
     name = F.xxhash64("player_name")
-    trios = [
-        F.array_sort(F.array(*(F.min_by(name, F.xxhash64(name, F.lit(3 * trio + pick))) for pick in range(3))))
-        for trio in range(TRIOS_PER_LINE_UP)
-    ]
-    picked = played.groupBy("squad", "team").agg(F.array(*trios).alias("trios"))
+    picks = F.array(*(F.min_by(name, F.xxhash64(name, F.lit(seed))) for seed in range(PICKS_PER_LINE_UP)))
+
+    def trio(_: Column, index: Column) -> Column:
+        # With these steps, no two trios have more than one pick in common.
+        return F.sort_array(F.array(*(F.col("picks")[(index + step) % PICKS_PER_LINE_UP] for step in (0, 1, 3))))
+
+    picked = played.groupBy("squad", "team").agg(picks.alias("picks")).withColumn("trios", F.transform("picks", trio))
     picked = picked.select("squad", "team", F.explode(F.array_distinct("trios")).alias("trio"))
     full = picked.where(F.size(F.array_distinct("trio")) == 3).select("squad", F.xxhash64("team", "trio").alias("trio"))
     squads = connected_components(links_within(materialize(full, "trios"), "trio", "squad"))
@@ -95,7 +96,8 @@ def tell_apart(played: DataFrame, min_matches: int = 3) -> DataFrame:
     borne = join_lookup(played, names, "player_name", "left").withColumn("bearer", bearer)
     debuts = borne.groupBy("player_name", "bearer").agg(F.min("date").alias("debut"), F.min("match_id").alias("opener"))
     numbers = number_rows(materialize(debuts, "bearers"), "namesake", ["debut", "opener", "bearer"], ["player_name"])
-    return join_lookup(borne, numbers.drop("debut", "opener"), ["player_name", "bearer"]).drop("squad", "shared", "bearer")
+    numbered = join_lookup(borne, numbers.drop("debut", "opener"), ["player_name", "bearer"])
+    return numbered.drop("squad", "shared", "bearer")
 
 
 def separate_careers(raw: Raw) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebox.identity import namesakes, spellings
-from scorebox.sources.dataset import read_deliveries, read_raw
+from scorebox.identity import namesakes, renames, spellings
+from scorebox.sources.dataset import read_deliveries, read_matches, read_raw
 
 
 def player_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +16,13 @@ def player_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Careers with players of the same name told apart by their teams, dates and team-mates."""
     return namesakes.separate_careers(read_raw(spark, data_dir))
+
+
+def venue_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings that probably mean one ground, each with the spelling to use instead."""
+    return spellings.venue_clusters(read_matches(spark, data_dir))
+
+
+def team_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The teams that seem to have changed their name, as proposals for the alias table."""
+    return renames.likely_renames(read_deliveries(spark, data_dir), read_matches(spark, data_dir))

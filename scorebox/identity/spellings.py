@@ -1,4 +1,4 @@
-"""One player under several spellings: the player dimension splits a career at every typing error."""
+"""One player or ground under several spellings: the dimensions split a record at every typing error."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from scorebox.functions.text import WHITE_SPACE, strip
 from scorebox.model.cleaning import BALL_PLAYERS
 from scorebox.operators.components import connected_components, links_within
 from scorebox.operators.joins import join_lookup, replace_values
+from scorebox.session import shuffle_partitions
 from scorebox.storage import materialize
 
 
@@ -30,21 +31,32 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     pattern exactly when one edit at that hole turns one into the other, so no pairs are compared.
     """
     form, start, width = F.col("form"), F.col("start"), F.col("width")
-    holes = forms.withColumn("width", F.explode(F.lit([0, 1])))
+    # A form grows thirtyfold here, which Spark cannot foresee when it sizes the tasks.
+    spread = forms.repartition(shuffle_partitions(forms.sparkSession), "form")
+    holes = spread.withColumn("width", F.explode(F.lit([0, 1])))
     holes = holes.withColumn("start", F.explode(F.sequence(F.lit(0), F.length(form) - width)))
     pattern = F.struct(F.left(form, start).alias("before"), F.substr(form, start + width + 1).alias("after"))
     return links_within(holes.select("form", pattern.alias("pattern")), "pattern", "form")
 
 
-def name_clusters(deliveries: DataFrame, min_length: int = 8) -> DataFrame:
-    """``(spelling, uses, canonical, cluster_size)`` for every batter's and bowler's name as it is written.
+def name_clusters(deliveries: DataFrame) -> DataFrame:
+    """The :func:`cluster_spellings` of every batter's and bowler's name as it is written."""
+    return cluster_spellings(deliveries.unpivot([], list(BALL_PLAYERS), "role", "spelling"), F.col("spelling"))
+
+
+def venue_clusters(matches: DataFrame) -> DataFrame:
+    """The :func:`cluster_spellings` of every venue. A town after a comma is not part of the ground's name."""
+    return cluster_spellings(matches.select(F.col("venue").alias("spelling")), F.substring_index("spelling", ",", 1))
+
+
+def cluster_spellings(written: DataFrame, name: Column, min_length: int = 8) -> DataFrame:
+    """``(spelling, uses, canonical, cluster_size)`` for a column ``spelling``, compared by the ``name`` in it.
 
     Spellings belong together if a chain of equal or one-edit plain forms connects them. Forms shorter than
     ``min_length`` must be equal, since short names are close by chance. The most used spelling is canonical.
     """
-    written = deliveries.unpivot([], list(BALL_PLAYERS), "role", "spelling").dropna()
-    uses = written.groupBy("spelling").agg(F.count("*").alias("uses"))
-    spellings = materialize(uses.withColumn("form", plain_form(F.col("spelling"))), "spellings").where("form <> ''")
+    uses = written.dropna(subset="spelling").groupBy("spelling").agg(F.count("*").alias("uses"))
+    spellings = materialize(uses.withColumn("form", plain_form(name)), "spellings").where("form <> ''")
     forms = spellings.where(F.length("form") >= min_length).select("form").distinct()
     clustered = replace_values(spellings, connected_components(one_edit_links(forms)), ["form"])
     clusters = clustered.groupBy("form").agg(

@@ -1,5 +1,5 @@
 """Forecasts and groupings learnt from the warehouse.
 
 Every forecast comes as a pair. ``train_*`` learns from the seasons before a cut-off and saves a model in a
-folder; its partner loads that folder and scores the later seasons, which the model has never seen.
+new folder; its partner loads that folder and scores the later seasons, which the model has never seen.
 """

@@ -76,4 +76,4 @@ def _fit(
     neutral = from_rows(spark, [([0.0] * len(features), value, 1e-3) for value in (0.0, 1.0)], examples.schema)
     with temporary_tables(spark):
         examples = materialize(examples.unionByName(neutral), "examples")
-        learner.fit(examples.withColumn("features", array_to_vector("features"))).write().overwrite().save(path)
+        learner.fit(examples.withColumn("features", array_to_vector("features"))).save(path)

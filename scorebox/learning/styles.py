@@ -50,7 +50,8 @@ def _centres(profiles: DataFrame, k: int, seed: int) -> list[list[float]]:
         return few or [[0.0] * len(STYLE_SHARES)]
     # The seeding samples each partition in turn, so a layout set by the data alone makes it repeatable.
     laid_out = profiles.repartition(profiles.count() // BATTERS_PER_TASK + 1, "id").sortWithinPartitions("id")
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=2e-4).fit(laid_out.select(array_to_vector("point").alias("features")))
+    vectors = laid_out.select(array_to_vector("point").alias("features"))
+    model = KMeans(k=k, seed=seed, maxIter=100, tol=2e-4).fit(vectors)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from scorebox.functions import scoring
 from scorebox.learning.linear import FIRST_SCORED_SEASON, fit_amount, load_amount
 from scorebox.operators.frames import from_rows
-from scorebox.operators.joins import join_lookup, translate
+from scorebox.operators.joins import translate
 from scorebox.ratings.players import duel_totals, scoring_effects
 from scorebox.schemas import Star
-from scorebox.sources.parquet_table import store
 from scorebox.storage import child, temporary_tables
 
 HALFWAY = scoring.OVERS_PER_INNINGS // 2
@@ -33,12 +32,13 @@ def halfway_scores(star: Star) -> DataFrame:
 def train_innings_total(star: Star, model_dir: str, before: int = FIRST_SCORED_SEASON) -> None:
     """Learn the runs of an innings' second half from its first, and from the drift of scoring over seasons."""
     history = halfway_scores(star).where(F.col("season") < before)
-    fit_amount(history, _halfway_features(), F.col("final_runs") - F.col("runs_at_half"), model_dir)
+    second_half = F.col("final_runs") - F.col("runs_at_half")
+    fit_amount(history, _halfway_features(), second_half, child(model_dir, "second_half"))
 
 
 def innings_total_forecasts(star: Star, model_dir: str, since: int = FIRST_SCORED_SEASON) -> DataFrame:
     """Each first innings' ``forecast`` total at the halfway mark, beside its ``final_runs``."""
-    to_come = F.greatest(load_amount(model_dir)(_halfway_features()), F.lit(0.0))
+    to_come = F.greatest(load_amount(child(model_dir, "second_half"))(_halfway_features()), F.lit(0.0))
     return halfway_scores(star).where(F.col("season") >= since).select(
         "match_id", "runs_at_half", "wickets_at_half", "final_runs", (F.col("runs_at_half") + to_come).alias("forecast")
     )
@@ -49,8 +49,8 @@ def train_matchups(star: Star, model_dir: str, before: int = FIRST_SCORED_SEASON
     spark = star.fact.sparkSession
     with temporary_tables(spark):
         mean, effects = scoring_effects(_duels(star, F.col("season") < before), tolerance=1e-3)
-        store(effects.select("player_role", "player_id", "effect"), child(model_dir, "effects"))
-    store(from_rows(spark, [(mean,)], "mean double"), child(model_dir, "mean"))
+        effects.select("player_role", "player_id", "effect").write.parquet(child(model_dir, "effects"))
+    from_rows(spark, [(mean,)], "mean double").write.parquet(child(model_dir, "mean"))
 
 
 def matchup_forecasts(star: Star, model_dir: str, since: int = FIRST_SCORED_SEASON) -> DataFrame:
@@ -76,4 +76,4 @@ def _halfway_features() -> list[Column]:
 
 
 def _duels(star: Star, seasons: Column) -> DataFrame:
-    return duel_totals(join_lookup(star.fact, star.match.where(seasons).select("match_id"), "match_id", "left_semi"))
+    return duel_totals(star.fact, star.match.where(seasons))

@@ -10,7 +10,6 @@ from scorebox.learning.linear import FIRST_SCORED_SEASON, fit_chance, load_chanc
 from scorebox.operators.joins import join_lookup, total_through
 from scorebox.ratings.players import DUEL
 from scorebox.schemas import Star
-from scorebox.sources.parquet_table import store
 from scorebox.storage import child, materialize, temporary_tables
 
 # A player's record starts with this many wickets that fell exactly as expected, which tames small samples.
@@ -35,9 +34,10 @@ def train_wicket_chance(star: Star, model_dir: str, before: int = FIRST_SCORED_S
                 fell.alias("fell"), F.sum(F.col("balls") * F.col("rate")).alias("due")
             )
             records = materialize(records, "records")
-            store(records.groupBy(role).agg(_risk(role, F.sum("fell"), F.sum("due"))), child(model_dir, role))
+            records.groupBy(role).agg(_risk(role, F.sum("fell"), F.sum("due"))).write.parquet(child(model_dir, role))
             elsewhere = (F.sum(name).over(Window.partitionBy(role)) - F.col(name) for name in ("fell", "due"))
-            examples = join_lookup(examples, records.select(role, "season", _risk(role, *elsewhere)), [role, "season"], "left")
+            risks = records.select(role, "season", _risk(role, *elsewhere))
+            examples = join_lookup(examples, risks, [role, "season"], "left")
         fit_chance(examples, _features(), F.col("is_wicket"), child(model_dir, "chance"), F.col("balls"), penalty=1e-4)
 
 

@@ -51,9 +51,8 @@ def train_win_chance(star: Star, inning: int, model_dir: str, before: int = FIRS
 def chase_chances(star: Star, model_dir: str, since: int = FIRST_SCORED_SEASON) -> DataFrame:
     """The chasing side's ``win_probability`` at the start of each over, beside whether it ``won``."""
     chance = load_chance(_model_path(model_dir, CHASING))(_over_features(CHASING))
-    return over_starts(star, CHASING).where(F.col("season") >= since).select(
-        "match_id", "over", (-F.col("lead")).alias("runs_needed"), "wickets_down", "won", chance.alias("win_probability")
-    )
+    states = over_starts(star, CHASING).where(F.col("season") >= since).withColumn("runs_needed", -F.col("lead"))
+    return states.select("match_id", "over", "runs_needed", "wickets_down", "won", chance.alias("win_probability"))
 
 
 def ball_swings(star: Star, model_dir: str) -> DataFrame:

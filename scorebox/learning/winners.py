@@ -15,7 +15,7 @@ from scorebox.analytics.teams import from_both_sides
 from scorebox.learning.linear import FIRST_SCORED_SEASON, fit_chance, load_chance
 from scorebox.operators.joins import join_lookup
 from scorebox.schemas import Star
-from scorebox.storage import materialize
+from scorebox.storage import child, materialize
 
 FORM_DAYS = 730
 VENUE_DAYS = 36_500
@@ -41,8 +41,8 @@ def pre_match_edges(star: Star) -> DataFrame:
         (_sign(F.col("first.batting_team_id"), "team_id", "opponent_id") * margin).alias("runs"),
     )
     results = materialize(results, "results")
-    matches = _with_edges(matches, _record_before(results, [], FORM_DAYS), [], {"wins": "form_wins", "runs": "form_runs"})
-    at_venue = _record_before(results, ["venue_id"], VENUE_DAYS)
+    form, at_venue = _record_before(results, [], FORM_DAYS), _record_before(results, ["venue_id"], VENUE_DAYS)
+    matches = _with_edges(matches, form, [], {"wins": "form_wins", "runs": "form_runs"})
     matches = _with_edges(matches, at_venue, ["venue_id"], {"wins": "venue_wins"})
     return matches.withColumn("toss", _sign(F.col("toss_winner_id"), "team1_id", "team2_id"))
 
@@ -51,12 +51,12 @@ def train_match_winner(edges: DataFrame, model_dir: str, before: int = FIRST_SCO
     """Learn from :func:`pre_match_edges`. There is no intercept, so it does not matter who is listed first."""
     history = edges.where((F.col("season") < before) & F.col("winner_id").isin(F.col("team1_id"), F.col("team2_id")))
     first_won = F.col("winner_id") == F.col("team1_id")
-    fit_chance(history, list(map(F.col, EDGES)), first_won, model_dir, penalty=0.05, intercept=False)
+    fit_chance(history, list(map(F.col, EDGES)), first_won, child(model_dir, "winner"), penalty=0.05, intercept=False)
 
 
 def match_winner_chances(edges: DataFrame, model_dir: str, since: int = FIRST_SCORED_SEASON) -> DataFrame:
     """Two rows for each match: a side's ``win_probability``, and whether it ``won`` (null if nobody did)."""
-    chance = load_chance(model_dir)(list(map(F.col, EDGES)))
+    chance = load_chance(child(model_dir, "winner"))(list(map(F.col, EDGES)))
     sides = from_both_sides(edges.where(F.col("season") >= since).withColumn("chance", chance))
     ours = F.when(F.col("team_id") == F.col("team1_id"), F.col("chance")).otherwise(1 - F.col("chance"))
     won = F.col("winner_id") == F.col("team_id")
@@ -76,7 +76,8 @@ def _record_before(results: DataFrame, keys: Sequence[str], days: int) -> DataFr
         return F.coalesce(until, F.lit(0)) - F.coalesce(expired, F.lit(0))
 
     games = recent(F.count_if(F.col("wins") != 0)) + PRIOR_GAMES
-    return results.groupBy("team_id", *keys, "date").agg(*((recent(F.sum(name)) / games).alias(name) for name in ("wins", "runs")))
+    per_game = [(recent(F.sum(name)) / games).alias(name) for name in ("wins", "runs")]
+    return results.groupBy("team_id", *keys, "date").agg(*per_game)
 
 
 def _with_edges(matches: DataFrame, record: DataFrame, keys: Sequence[str], names: dict[str, str]) -> DataFrame:

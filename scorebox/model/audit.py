@@ -23,10 +23,10 @@ from scorebox.storage import materialize
 
 def stage_counts(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """``(stage, n_rows)``: how many records are left after each cleaning step, from one pass over each file."""
-    copies = _with_known_match(deliveries.drop(LINE_NO).groupBy(*columns_of(deliveries, LINE_NO)).count(), matches)
-    ball_stages = copies.agg(
-        F.sum("count").alias("deliveries_read"),
-        F.sum(F.when(is_complete(), F.col("count"))).alias("deliveries_complete"),
+    records = deliveries.groupBy(*columns_of(deliveries, LINE_NO)).agg(F.count("*").alias("_copies"))
+    ball_stages = _with_known_match(records, matches).agg(
+        F.sum("_copies").alias("deliveries_read"),
+        F.sum(F.when(is_complete(), F.col("_copies"))).alias("deliveries_complete"),
         F.count_if(is_complete()).alias("deliveries_distinct"),
         F.count_if(is_complete() & F.col("_known")).alias("fact_deliveries"),
     )

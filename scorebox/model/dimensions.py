@@ -14,7 +14,7 @@ from scorebox.functions.parsing import parse_date, parse_number, whole_or_fail,
 from scorebox.functions.text import is_label
 from scorebox.model.cleaning import BALL_PLAYERS, BALL_TEAMS, MATCH_TEAMS, first_matches, is_complete
 from scorebox.operators.dedup import keep_first
-from scorebox.operators.frames import stack
+from scorebox.operators.frames import named, stack
 from scorebox.operators.joins import replace_values, translate
 from scorebox.operators.keys import assign_keys, distinct_values, keys_by_name, stripped_names
 from scorebox.schemas import LINE_NO, TABLES, Raw
@@ -80,6 +80,12 @@ def calendar(date_pattern: str | None = None) -> dict[str, Column]:
     return {"date": day, "season": F.year(day)}
 
 
+def match_days(matches: DataFrame) -> DataFrame:
+    """``(match_id, date, season)`` from raw match records: the part of ``dim_match`` that needs no lookups."""
+    firsts = first_matches(matches.select(LINE_NO, "id", "date"))
+    return firsts.select(F.col("id").alias("match_id"), *named(calendar()))
+
+
 def match_dimension(
     records: DataFrame, teams: DataFrame, venues: DataFrame, strict: bool = True, date_pattern: str | None = None
 ) -> DataFrame:

@@ -45,7 +45,8 @@ def result_history(updates: DataFrame) -> DataFrame:
     openers = compared.where(~outcome.eqNullSafe(F.col("before"))).drop("number", "before")
 
     versions = number_rows(materialize(openers, "versions"), "version", ["update_id"], by)
-    closed = with_neighbours(versions, "version", by, 1, lambda near: {"next": F.lead(F.struct("valid_from")).over(near)})
+    opening = F.struct("valid_from")
+    closed = with_neighbours(versions, "version", by, 1, lambda near: {"next": F.lead(opening).over(near)})
     return closed.select(
         "match_id",
         F.col("version").cast("int"),

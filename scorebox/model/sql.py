@@ -9,7 +9,9 @@ MATCH_TEXTS = (
     "toss_decision", "note",
 )
 BALL_NUMBERS = ("match_id", "inning", '"over"', "ball", "batsman_runs", "extra_runs", "total_runs", "is_wicket")
-BALL_TEXTS = ("batter", "bowler", "batting_team", "bowling_team", "dismissal_kind", "non_striker", "extras_type", "note")
+BALL_TEXTS = (
+    "batter", "bowler", "batting_team", "bowling_team", "dismissal_kind", "non_striker", "extras_type", "note",
+)
 BALL_COLUMNS = ", ".join(BALL_NUMBERS + BALL_TEXTS)
 
 
@@ -80,7 +82,8 @@ TRANSFORM_STEPS = f"""
     fact_deliveries AS ({fact_rows('loadable', IN_SOURCE_ORDER, 'dim_player', 'dim_team')})
 """
 
-CLEAN_MATCHES = f"{TRANSFORM_STEPS} SELECT {with_current_teams('team1', 'team2', 'toss_winner', 'winner')} FROM first_matches"
+CLEAN_MATCHES = f"""{TRANSFORM_STEPS}
+    SELECT {with_current_teams('team1', 'team2', 'toss_winner', 'winner')} FROM first_matches"""
 CLEAN_DELIVERIES = f"{TRANSFORM_STEPS} SELECT {with_current_teams('batting_team', 'bowling_team')} FROM unrepeated"
 DIM_TEAM = f"{TRANSFORM_STEPS} FROM dim_team"
 DIM_PLAYER = f"{TRANSFORM_STEPS} FROM dim_player"

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.operators.joins import join_lookup, replace_values
@@ -28,15 +26,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each pass every node merges into the neighbour that comes first in a fresh pseudo-random order. The
     graph shrinks by a constant factor whatever its shape, so even a long chain takes few passes.
     """
-    merges = []
-    links = _tidied(links)
-    for seed in count():
-        if merges and links.isEmpty():
-            break
-        first = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a")).otherwise(F.col("b"))
-        offers = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("component"))
-        chosen = offers.groupBy("node").agg(F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("component"))
-        merges.append(materialize(chosen, "merges"))
+    links, merges = _tidied(links), []
+    while not merges or not links.isEmpty():
+        merges.append(_first_neighbours(links, seed=len(merges)))
         links = _tidied(replace_values(links, merges[-1], ["a", "b"]))
     labels = merges.pop()
     while merges:
@@ -44,6 +36,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """``(node, component)``: whichever of a node and its neighbours comes first in the seed's order."""
+
+    def turn(name: str) -> Column:
+        return F.xxhash64(F.lit(seed), name)
+
+    first = F.when(turn("a") < turn("b"), F.col("a")).otherwise(F.col("b"))
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("offer"))
+    return materialize(offers.groupBy("node").agg(F.min_by("offer", turn("offer")).alias("component")), "merges")
+
+
 def _tidied(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "links")

@@ -22,9 +22,8 @@ def count_between(
     Points and interval ends are put on one line per group. An interval's count is then the running count
     at its end minus that at its start, so the work grows with their sum rather than their product.
     """
-    ends = [
-        F.struct(F.col(name).alias("_at"), F.lit(mark).alias("_mark")) for name, mark in ((start, _OPENS), (end, _CLOSES))
-    ]
+    edges = {start: _OPENS, end: _CLOSES}
+    ends = [F.struct(F.col(name).alias("_at"), F.lit(mark).alias("_mark")) for name, mark in edges.items()]
     marks = stack([
         intervals.select(group, key, F.inline(F.array(*ends))),
         points.groupBy(group, F.col(at).alias("_at")).agg(F.count("*").alias("_n"), F.lit(_POINT).alias("_mark")),

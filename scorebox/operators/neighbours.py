@@ -43,8 +43,10 @@ class Cells:
             part = parts.pop(node, ())
             if len(part):
                 axis[node] = part.var(axis=0).argmax()
-                cut[node] = np.median(part[:, axis[node]])
-                above = part[:, axis[node]] > cut[node]
+                values = part[:, axis[node]]
+                middle = np.median(values)
+                cut[node] = middle if middle < values.max() else values.mean()
+                above = values > cut[node]
                 parts[2 * node], parts[2 * node + 1] = part[~above], part[above]
         return cls(axis, cut)
 

@@ -26,11 +26,28 @@ SLICES_PER_TASK = 4
 _COUNTER_BITS = 33
 
 
+def sort_by_counter(rows: DataFrame, counter: str, source: DataFrame) -> DataFrame:
+    """Sort rows by a unique integer column whose values all come from the same column of ``source``.
+
+    To find its ranges, a plain sort computes the rows an extra time. If the source's values are close to
+    consecutive, equal ranges are known to be balanced and that pass is saved.
+    """
+    size, low, high = source.agg(F.count(counter), F.min(counter), F.max(counter)).first()
+    if not size or high - low > 2 * size:
+        return rows.orderBy(counter)
+    tasks = min(shuffle_partitions(rows.sparkSession), size // SMALL_GROUP + 1)
+    task = F.call_function("div", F.col(counter) - low, F.lit((high - low) // tasks + 1))
+    return rows.repartitionById(tasks, task.cast("int")).sortWithinPartitions(counter)
+
+
 def number_rows(rows: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Number the rows, or those of each group, from 1 without gaps, as a bigint."""
-    if by:
-        return running_totals(rows, {name: F.lit(1)}, order, by)
-    ordered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), "ordered")
+    return running_totals(rows, {name: F.lit(1)}, order, by) if by else number_sorted(rows.orderBy(*order), name)
+
+
+def number_sorted(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a frame that has just been sorted from 1 without gaps, as a bigint."""
+    ordered = materialize(rows.withColumn(name, F.monotonically_increasing_id()), "ordered")
     task = F.shiftright(name, _COUNTER_BITS).cast("int")
     sizes = dict(ordered.groupBy(task).count().collect())
     starts = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=1)

@@ -5,14 +5,20 @@ Each writes to ``target``, or to a new place in the shared folder, and answers f
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebox.analytics.dashboard import match_totals
+from scorebox.analytics.matches import match_sheets
 from scorebox.model import audit, dimensions, fact, feed
+from scorebox.operators.profiling import row_counts
 from scorebox.plans import extracts, seasons
 from scorebox.schemas import LINE_NO
+from scorebox.sources.catalog import CatalogWarehouse
 from scorebox.sources.dataset import read_deliveries, read_match_updates, read_matches, read_raw, read_star
 from scorebox.sources.parquet_table import store
+from scorebox.sources.staged_csv import read_staged, write_staged
 from scorebox.storage import scratch_path
 
 
@@ -61,3 +67,28 @@ def refresh_one_season(
     seasons.store_by_season(read_star(spark, data_dir), table)
     seasons.refresh_season(table, int(season))
     return seasons.season_summary(table)
+
+
+def stage_as_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the five tables as CSV, and count the rows in the files."""
+    staging = target or scratch_path(spark, "staging")
+    write_staged(read_star(spark, data_dir), staging)
+    return row_counts(read_staged(spark, staging, fact_has_id=True).tables())
+
+
+def restaged_match_sheets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stage the five tables twice and sum up each match from the files, to see that a rerun changes nothing."""
+    star, staging = read_star(spark, data_dir), target or scratch_path(spark, "staging")
+    for _ in range(2):
+        write_staged(star, staging)
+    return match_sheets(read_staged(spark, staging, fact_has_id=True))
+
+
+def copy_to_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Replace the five tables of the catalog database ``target``, or of a new one, and count their rows."""
+    if target:
+        warehouse = CatalogWarehouse(spark, target)
+    else:
+        warehouse = CatalogWarehouse(spark, f"scorebox_{uuid.uuid4().hex}", scratch_path(spark, "catalog"))
+    warehouse.replace(read_star(spark, data_dir))
+    return row_counts(warehouse.read().tables())

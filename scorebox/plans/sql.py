@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
-from scorebox.analytics.sql import PANELS
+from scorebox.analytics.sql import PANELS, WICKETS
+from scorebox.drilldown.sql import TABLE_SIZES
 from scorebox.functions.sql import count, strip, total
 from scorebox.model.sql import BALL_COLUMNS, IN_SOURCE_ORDER, TRANSFORM_STEPS, fact_rows
 
 DASHBOARD_REFRESH = PANELS
+STAGE_AS_CSV = TABLE_SIZES
+COPY_TO_CATALOG = TABLE_SIZES
+
+RESTAGED_MATCH_SHEETS = f"""
+    SELECT m.*, venue_name, team_name AS winner_name, count(id) AS balls, {WICKETS} AS wickets,
+           count(DISTINCT player_id) AS known_batters
+    FROM wh_match m LEFT JOIN wh_venue v ON m.venue_id = v.venue_id LEFT JOIN wh_team ON winner_id = team_id
+    LEFT JOIN wh_fact f ON m.match_id = f.match_id LEFT JOIN wh_player ON batsman_id = player_id GROUP BY ALL
+"""
 
 EXPORT_FLAT_DELIVERIES = """
     SELECT id, f.match_id, season, date, m.city, venue_name AS venue, won.team_name AS winner, inning, "over", ball,
@@ -33,7 +43,8 @@ _STRIPPED = ", ".join(f"{strip(name)} AS {name}" for name in ("batter", "bowler"
 FACT_DELIVERIES_REPAIRED = f"""{TRANSFORM_STEPS},
     tidy AS (SELECT * REPLACE ({_STRIPPED}) FROM loadable),
     usable AS (
-        FROM tidy WHERE batter IN (SELECT player_name FROM dim_player) AND bowler IN (SELECT player_name FROM dim_player)
+        FROM tidy WHERE batter IN (SELECT player_name FROM dim_player)
+        AND bowler IN (SELECT player_name FROM dim_player)
         AND coalesce(batsman_runs, 0) BETWEEN 0 AND 7)
     {fact_rows('usable', IN_SOURCE_ORDER, 'dim_player', 'dim_team', missing_wicket='false')}
 """
@@ -43,7 +54,8 @@ MATCH_RESULT_HISTORY = """
         FROM (SELECT DISTINCT *, [winner, result, result_margin] AS outcome FROM match_updates WHERE id IS NOT NULL)
         QUALIFY outcome IS DISTINCT FROM lag(outcome) OVER (PARTITION BY id ORDER BY update_id))
     SELECT id AS match_id, (row_number() OVER sent)::INT AS version, update_id, winner, result, result_margin,
-           changed_at AS valid_from, lead(changed_at) OVER sent AS valid_to, lead(update_id) OVER sent IS NULL AS is_current
+           changed_at AS valid_from, lead(changed_at) OVER sent AS valid_to,
+           lead(update_id) OVER sent IS NULL AS is_current
     FROM openers WINDOW sent AS (PARTITION BY id ORDER BY update_id)
 """
 

@@ -68,8 +68,8 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     for table in dict.fromkeys(measure.table for measure in measures):
         reports.append(_report(tables[table], (measure for measure in measures if measure.table == table)))
     for key in keys:
-        surplus = surplus_rows(tables[key.table], key.columns)
-        reports.append(surplus.select(F.lit(key.name).alias("check_name"), "value", is_zero(F.col("value")).alias("passed")))
+        surplus = surplus_rows(tables[key.table], key.columns).select(F.lit(key.name).alias("check_name"), "value")
+        reports.append(surplus.withColumn("passed", is_zero(F.col("value"))))
     if orphans:
         counts = foreign_key_counts(tables, list(dict.fromkeys(check.key for check in orphans)))
         reports.append(_report(counts, map(_orphan_measure, orphans)))

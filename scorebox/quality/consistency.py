@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebox.analytics.innings import both_innings
-from scorebox.functions.scoring import WICKETS_PER_INNINGS
+from scorebox.analytics.innings import INNINGS, both_innings
+from scorebox.functions.scoring import WICKETS_PER_INNINGS, wickets
 from scorebox.functions.text import is_label
+from scorebox.operators.frames import stack
 from scorebox.operators.joins import join_lookup
 from scorebox.schemas import Star
 
@@ -24,6 +25,9 @@ BALL_RULES: tuple[Rule, ...] = (
     ("team_plays_match", "batting_team_id <> team1_id AND batting_team_id <> team2_id"),
 )
 
+# The most that the laws of twenty-over cricket allow in one innings.
+INNINGS_LIMITS = {"wickets": WICKETS_PER_INNINGS, "batters": 11, "overs_per_bowler": 4}
+
 
 def rule_violations(star: Star, rules: Sequence[Rule]) -> DataFrame:
     """``(season, check_name, n_rows, value, passed)`` for row rules, all from one scan of the fact.
@@ -68,6 +72,20 @@ def broken_overs(fact: DataFrame) -> DataFrame:
     return overs.where((F.col("missing_balls") > 0) | (F.col("repeated_balls") > 0))
 
 
+def unlawful_innings(fact: DataFrame) -> DataFrame:
+    """``(match_id, inning, law, value, allowed)`` for each of the :data:`INNINGS_LIMITS` that an innings exceeds.
+
+    Every ball of such an innings can look fine by itself; the usual causes are repeats and misspelt names.
+    """
+    balls = fact.dropna(subset=INNINGS)
+    batting = balls.groupBy(*INNINGS).agg(wickets().alias("wickets"), F.count_distinct("batsman_id").alias("batters"))
+    spells = balls.dropna(subset="bowler_id").groupBy(*INNINGS, "bowler_id").agg(F.count_distinct("over").alias("n"))
+    bowling = spells.groupBy(*INNINGS).agg(F.max("n").alias("overs_per_bowler"))
+    measured = stack(figures.unpivot(INNINGS, None, "law", "value") for figures in (batting, bowling))
+    allowed = F.coalesce(*(F.when(F.col("law") == law, limit) for law, limit in INNINGS_LIMITS.items()))
+    return measured.withColumn("allowed", allowed).where(F.col("value") > F.col("allowed"))
+
+
 def disputed_results(star: Star) -> DataFrame:
     """The matches won by runs or wickets whose recorded winner or margin is not what their balls say."""
     by_runs, by_wickets = (is_label(F.col("result"), kind) for kind in ("runs", "wickets"))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebox.model.cleaning import BALL_REQUIRED
-from scorebox.quality import consistency
+from scorebox.quality import consistency, feed_health
 from scorebox.quality.checks import UniqueKey, not_null, run_checks
 from scorebox.quality.foreign_keys import foreign_key_counts
 from scorebox.quality.suites import health_checks
 from scorebox.schemas import POSITION, PRIMARY_KEYS, REQUIRED_NAMES
-from scorebox.sources.dataset import FILE_NAMES, read_deliveries, read_matches, read_star
+from scorebox.sources.dataset import FILE_NAMES, read_ball_feed, read_deliveries, read_matches, read_star
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +64,21 @@ def dq_result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.disputed_results(read_star(spark, data_dir))
 
 
+def dq_innings_laws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The innings with more wickets, batters or overs from one bowler than the laws allow."""
+    return consistency.unlawful_innings(read_star(spark, data_dir).fact)
+
+
+def dq_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's live events took to arrive, which tells how long the streams must wait for them."""
+    return feed_health.delays(read_ball_feed(spark, data_dir))
+
+
+def dq_feed_against_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each match on the live feed, what merging it would do to the stored balls and runs."""
+    return feed_health.against_fact(read_ball_feed(spark, data_dir), read_star(spark, data_dir).fact)
+
+
 def _raw_and_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     raw = {"raw_matches": read_matches(spark, data_dir), "raw_deliveries": read_deliveries(spark, data_dir)}
     return raw | read_star(spark, data_dir).tables()

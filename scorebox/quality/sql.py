@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from scorebox.analytics.sql import INNINGS_TOTALS
-from scorebox.functions.sql import MARKERS, count
+from scorebox.functions.sql import MARKERS, count, total
+
+_POSITION = 'match_id, inning, "over", ball'
 
 
 def health_report(team: str, player: str, match: str, fact: str) -> str:
@@ -14,7 +16,8 @@ def health_report(team: str, player: str, match: str, fact: str) -> str:
         UNION ALL SELECT 'team_count', count(*), count(*) = 15 FROM {team}
         UNION ALL SELECT 'season_count', count(DISTINCT season), count(DISTINCT season) = 17 FROM {match}
         UNION ALL SELECT 'orphan_match', count(*), count(*) = 0 FROM {fact} ANTI JOIN {match} USING (match_id)
-        UNION ALL SELECT 'orphan_batsman', count(*), count(*) = 0 FROM {fact} ANTI JOIN {player} ON batsman_id = player_id
+        UNION ALL SELECT 'orphan_batsman', count(*), count(*) = 0
+            FROM {fact} ANTI JOIN {player} ON batsman_id = player_id
         UNION ALL SELECT 'null_batsman', count(*), count(*) = 0 FROM {fact} WHERE batsman_id IS NULL
         UNION ALL SELECT 'null_bowler', count(*), count(*) = 0 FROM {fact} WHERE bowler_id IS NULL
         UNION ALL SELECT 'runs_range', count(*), count(*) = 0 FROM {fact} WHERE runs_scored NOT BETWEEN 0 AND 7"""
@@ -46,7 +49,7 @@ DQ_REPORT = health_report("wh_team", "wh_player", "wh_match", "wh_fact")
 DQ_PRIMARY_KEYS = _passing_at_zero([
     *(_surplus(f"wh_{member}", f"wh_{member}", f"{member}_id") for member in ("team", "venue", "player", "match")),
     *(_surplus(table, table, "id") for table in ("wh_fact", "raw_matches")),
-    *(_surplus(f"{table}_position", table, 'match_id, inning, "over", ball') for table in ("wh_fact", "raw_deliveries")),
+    *(_surplus(f"{table}_position", table, _POSITION) for table in ("wh_fact", "raw_deliveries")),
 ])
 
 DQ_NOT_NULL = _passing_at_zero([
@@ -77,7 +80,8 @@ DQ_CUSTOM_RULES = _passing_at_zero([
 
 DQ_BALL_SEQUENCE = """
     SELECT match_id, inning, "over", last_ball, last_ball - len(seen) AS missing_balls,
-           (SELECT min(n) FROM generate_series(1, last_ball) t(n) WHERE NOT list_contains(seen, n))::INT AS first_missing,
+           (SELECT min(n) FROM generate_series(1, last_ball) t(n)
+            WHERE NOT list_contains(seen, n))::INT AS first_missing,
            n_rows - len(seen) AS repeated_balls
     FROM (SELECT match_id, inning, "over", max(ball) AS last_ball, list(DISTINCT ball) AS seen, count(*) AS n_rows
           FROM wh_fact WHERE match_id IS NOT NULL AND inning IS NOT NULL AND "over" IS NOT NULL AND ball >= 1
@@ -88,10 +92,40 @@ DQ_BALL_SEQUENCE = """
 DQ_RESULT_RECONCILIATION = f"""
     WITH innings AS ({INNINGS_TOTALS})
     SELECT match_id, winner_id AS recorded_winner_id,
-           CASE sign(a.runs - b.runs) WHEN 1 THEN a.batting_team_id WHEN -1 THEN b.batting_team_id END AS derived_winner_id,
+           CASE sign(a.runs - b.runs) WHEN 1 THEN a.batting_team_id WHEN -1 THEN b.batting_team_id END
+               AS derived_winner_id,
            CASE lower(result) WHEN 'runs' THEN win_by_runs ELSE win_by_wickets END AS recorded_margin,
            CASE sign(a.runs - b.runs) WHEN 1 THEN a.runs - b.runs WHEN -1 THEN 10 - b.wickets END AS derived_margin
     FROM wh_match JOIN innings a USING (match_id) JOIN innings b USING (match_id)
     WHERE lower(result) IN ('runs', 'wickets') AND a.inning = 1 AND b.inning = 2
       AND (recorded_winner_id IS DISTINCT FROM derived_winner_id OR recorded_margin IS DISTINCT FROM derived_margin)
 """
+
+DQ_INNINGS_LAWS = f"""
+    FROM (SELECT match_id, inning, 'wickets' AS law, {count('is_wicket')} AS value, 10 AS allowed
+          FROM wh_fact GROUP BY 1, 2
+          UNION ALL SELECT match_id, inning, 'batters', count(DISTINCT batsman_id), 11 FROM wh_fact GROUP BY 1, 2
+          UNION ALL SELECT match_id, inning, 'overs_per_bowler', max(overs), 4
+          FROM (SELECT match_id, inning, count(DISTINCT "over") AS overs FROM wh_fact WHERE bowler_id IS NOT NULL
+                GROUP BY match_id, inning, bowler_id) GROUP BY 1, 2)
+    WHERE value > allowed AND match_id IS NOT NULL AND inning IS NOT NULL
+"""
+
+DQ_FEED_DELAYS = f"""
+    SELECT received_at::DATE AS received_date, count(*) AS n_events, {count('delay IS NULL')} AS undated,
+           {count('delay < 0')} AS early, {count('delay BETWEEN 0 AND 60')} AS within_minute,
+           {count('delay > 60 AND delay <= 3600')} AS within_hour, {count('delay > 3600')} AS later,
+           max(delay) AS slowest_seconds
+    FROM (SELECT DISTINCT event_id, received_at, epoch(received_at - bowled_at) AS delay FROM ball_feed) GROUP BY 1
+"""
+
+DQ_FEED_AGAINST_FACT = f"""
+    WITH current_balls AS (
+        SELECT {_POSITION}, arg_max_null(total_runs, event_id) AS fed FROM ball_feed
+        WHERE COLUMNS('^(match_id|inning|over|ball|batter|bowler)$') IS NOT NULL GROUP BY ALL),
+    kept AS (SELECT {_POSITION}, count(*) AS copies, {total('total_runs')} AS runs FROM wh_fact GROUP BY ALL)
+    SELECT match_id, {count('copies IS NULL')} AS new_balls, count(copies) AS known_balls,
+           {total('copies - 1')} AS repeats_removed, {count('coalesce(fed, 0) <> runs')} AS rescored_balls,
+           {total('fed')} - {total('runs')} AS run_change
+    FROM current_balls LEFT JOIN kept USING ({_POSITION}) GROUP BY 1
+"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from scorebox.functions import scoring
 from scorebox.operators.fixed_point import solve_fixed_point
-from scorebox.operators.joins import join_lookup
+from scorebox.operators.frames import named
+from scorebox.operators.joins import join_lookup, total_through
 from scorebox.operators.keys import distinct_values
 from scorebox.storage import materialize
 
@@ -36,10 +37,16 @@ def duel_rank(fact: DataFrame, damping: float = 0.85) -> DataFrame:
     return credit.select(F.col("node").alias("player_id"), (F.col("value") / total).alias("score"))
 
 
-def duel_totals(balls: DataFrame) -> DataFrame:
-    """``balls`` and ``runs`` off the bat for each batter and bowler, leaving out unknown and impossible runs."""
-    valid = balls.dropna(subset=DUEL).where(F.col("runs_scored").between(*scoring.RUN_RANGE))
-    return valid.groupBy(*DUEL).agg(scoring.balls().alias("balls"), scoring.runs("runs_scored").alias("runs"))
+def duel_totals(fact: DataFrame, matches: DataFrame | None = None) -> DataFrame:
+    """``balls`` and ``runs`` off the bat for each batter and bowler, in all matches or in the given ones.
+
+    Balls with unknown or impossible runs are left out.
+    """
+    valid = fact.dropna(subset=DUEL).where(F.col("runs_scored").between(*scoring.RUN_RANGE))
+    totals = {"balls": scoring.balls(), "runs": scoring.runs("runs_scored")}
+    if matches is None:
+        return valid.groupBy(*DUEL).agg(*named(totals))
+    return total_through(valid, matches.select("match_id"), "match_id", DUEL, totals)
 
 
 def scoring_effects(duels: DataFrame, prior_balls: float = 120, tolerance: float = 1e-9) -> tuple[float, DataFrame]:
@@ -55,16 +62,16 @@ def scoring_effects(duels: DataFrame, prior_balls: float = 120, tolerance: float
         F.struct(F.col(name).alias("player_id"), F.lit(name == "batsman_id").alias("bats")) for name in DUEL
     )
     sides = duels.select("balls", "runs", F.inline(F.array(_link(batter, bowler), _link(bowler, batter))))
-    players = sides.groupBy(F.col("target").alias("node")).agg(F.sum("balls").alias("balls"), F.sum("runs").alias("runs"))
-    players = materialize(players, "players")
+    totals = [F.sum(name).alias(name) for name in ("balls", "runs")]
+    players = materialize(sides.groupBy(F.col("target").alias("node")).agg(*totals), "players")
 
     evidence = F.col("balls") + prior_balls
     surplus = players.select("node", ((F.col("runs") - mean * F.col("balls")) / evidence).alias("value"))
     weighed = join_lookup(sides, players.select(F.col("node").alias("target"), evidence.alias("evidence")), "target")
     links = weighed.select("source", "target", (-F.col("balls") / F.col("evidence")).alias("weight"))
-    effects = players.join(solve_fixed_point(surplus, links, tolerance), "node")
+    effects = players.join(solve_fixed_point(surplus, links, tolerance).toDF("node", "effect"), "node")
     role = F.when(F.col("node.bats"), "batter").otherwise("bowler")
-    return mean, effects.select("node.player_id", role.alias("player_role"), "balls", "runs", F.col("value").alias("effect"))
+    return mean, effects.select("node.player_id", role.alias("player_role"), "balls", "runs", "effect")
 
 
 def adjusted_rates(fact: DataFrame, prior_balls: float = 120) -> DataFrame:

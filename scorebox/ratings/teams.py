@@ -73,7 +73,8 @@ def _fit_season(records: pd.DataFrame) -> pd.DataFrame:
     """Newton's method on the logarithms of the strengths."""
     teams = records.groupby(["season", "team_id"], as_index=False)[["games", "wins"]].sum()
     games = np.zeros((len(teams), len(teams)))
-    games[tuple(np.searchsorted(teams["team_id"], records[side]) for side in ("team_id", "opponent_id"))] = records["games"]
+    ours, theirs = (np.searchsorted(teams["team_id"], records[side]) for side in ("team_id", "opponent_id"))
+    games[ours, theirs] = records["games"]
     level = np.zeros(len(teams))
     for _ in range(MAX_NEWTON_STEPS):
         beats, draws = 1 / (1 + np.exp(level[None] - level[:, None])), 1 / (1 + np.exp(-level))

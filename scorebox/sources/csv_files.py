@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scorebox.operators.frames import from_rows, stack
 from scorebox.operators.profiling import write_counted
-from scorebox.storage import materialize, temporary_path
+from scorebox.storage import materialize, require_replaceable, temporary_path
 
 # Quotes inside a quoted field are doubled, a field may span lines, and padding is part of the value.
 DIALECT = {
@@ -30,6 +30,7 @@ def write_csv(rows: DataFrame, path: str, null: str = "") -> int:
 
     Reading the files in name order gives the rows in the frame's order.
     """
+    require_replaceable(rows.sparkSession, path)
     return write_counted(rows, lambda to: to.options(header=True, nullValue=null, **DIALECT).csv(path, "overwrite"))
 
 
@@ -40,8 +41,8 @@ def pin_origin(scan: DataFrame) -> DataFrame:
     Storing it fixes the counter for good, and the text is parsed once however often the rows are used.
     """
     file, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    origin = {"_file": file, "_block": block, "_chunk": F.xxhash64(file, block), "_row": F.monotonically_increasing_id()}
-    return materialize(scan.withColumns(origin), "records")
+    chunked = scan.withColumns({"_file": file, "_block": block, "_chunk": F.xxhash64(file, block)})
+    return materialize(chunked.withColumn("_row", F.monotonically_increasing_id()), "records")
 
 
 def number_in_file_order(
@@ -71,12 +72,13 @@ def split_at_records(spark: SparkSession, path: str) -> str:
     """
     lines = pin_origin(spark.read.text(path, lineSep="\n"))
     flips = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
-    chunks = _chunks(lines, unquote, F.count_if(flips).alias("flips"), F.min(F.when(flips, F.col("_row"))).alias("flip"))
+    first_flip = F.min(F.when(flips, F.col("_row")))
+    chunks = _chunks(lines, unquote, F.count_if(flips).alias("flips"), first_flip.alias("first_flip"))
     routes, open_piece, inside = [], 0, False
     for piece, chunk in enumerate(chunks):
         inside = inside and chunk["_block"] > 0
         piece = open_piece if inside and not chunk["flips"] else piece
-        routes.append((chunk["_chunk"], chunk["first"], chunk["flip"] if inside else -1, open_piece, piece))
+        routes.append((chunk["_chunk"], chunk["first"], chunk["first_flip"] if inside else -1, open_piece, piece))
         open_piece, inside = piece, inside != (chunk["flips"] % 2 == 1)
 
     routed = _with_chunk_facts(lines, routes, "first bigint, hand_back bigint, previous bigint, piece bigint")

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from scorebox.operators.frames import column, from_rows
+from scorebox.operators.frames import columns_of, from_rows, stack
 from scorebox.operators.joins import join_lookup
 from scorebox.operators.profiling import write_counted
 from scorebox.schemas import INT
-from scorebox.storage import child, exists
+from scorebox.storage import child, exists, require_replaceable
 
 IDS_PER_BUCKET = 16_384
 BUCKETS = 1_024
@@ -77,6 +77,7 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> int:
         """Make these rows the whole table, and return their number."""
+        require_replaceable(self.spark, self.path)
         return self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> int:
@@ -90,26 +91,26 @@ class ParquetTable:
     def empty_partition(self, value: object) -> None:
         """Replace one partition's rows with none."""
         nothing = from_rows(self.spark, [], self.schema).drop(self.layout.name)
-        nothing.write.mode("overwrite").parquet(child(self.path, f"{self.layout.name}={value}"))
+        store(nothing, child(self.path, f"{self.layout.name}={value}"))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
         self._write(rows, "append", gather=True)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> list:
-        """Add the rows whose keys are not stored yet, which makes repeating the call harmless.
+    def not_yet_stored(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """The distinct rows that no stored row equals. Appending just these makes a repeated batch harmless.
 
-        Keys must be distinct among the rows and must decide the partition. Nulls are equal, but the first
-        key column must be filled: its range lets Parquet skip most stored rows. Returns the rows' partitions.
+        The rows may lack some of the table's columns. ``id_column`` must be filled: its range lets Parquet
+        skip most of what the rows' partitions hold.
         """
-        spans = rows.groupBy(self.layout.value).agg(F.min(keys[0]), F.max(keys[0])).collect()
+        spans = rows.groupBy(self.layout.value).agg(F.min(id_column), F.max(id_column)).collect()
         if not spans:
-            return []
-        touched, lows, highs = map(list, zip(*spans))
-        near = self.read(touched).where(F.col(keys[0]).between(min(lows), max(highs)))
-        key = F.struct(*map(column, keys))
-        self.append(rows.join(near.select(key.alias("_stored")), key == F.col("_stored"), "left_anti"))
-        return touched
+            return rows
+        touched, lows, highs = zip(*spans)
+        near = self.read(touched).where(F.col(id_column).between(min(lows), max(highs)))
+        both = stack([rows, near.select(*columns_of(rows), F.lit(True).alias("_stored"))])
+        tallied = both.groupBy(*columns_of(rows)).agg(F.count("_stored").alias("_stored"))
+        return tallied.where(F.col("_stored") == 0).drop("_stored")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list:
         """Replace the partitions that the changes touch with ``combine(their rows)``, and return them."""

@@ -63,6 +63,8 @@ def read_raw_csv(
     """
     names = spark.read.options(header=True, **DIALECT).csv(path).columns
     require_columns(path, names, required)
+    if LINE_NO in names:
+        raise HeaderError(f"{path} has a column {LINE_NO}, which is the name kept for a record's place.")
     if not spark.read.format("binaryFile").load(path).where(F.col("length") > split_above).isEmpty():
         path = split_at_records(spark, path)
 

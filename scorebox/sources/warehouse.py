@@ -7,6 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebox.operators.frames import from_rows
 from scorebox.schemas import TABLES, Star
 from scorebox.sources.parquet_table import ParquetTable, by_id_range
 from scorebox.storage import child, create_marker, list_names
@@ -21,6 +22,9 @@ class Warehouse(Protocol):
     def replace(self, star: Star) -> dict[str, int]:
         """Replace all five tables, parents first, and return the rows that each now holds."""
 
+    def recreate(self) -> None:
+        """Start over with five empty, typed tables. Safe to repeat."""
+
 
 def star_table(spark: SparkSession, folder: str, table: str) -> ParquetTable:
     """One of the five tables under a folder. Matches and balls are partitioned so that merges stay local."""
@@ -61,6 +65,10 @@ class ParquetWarehouse:
         create_marker(self.spark, child(self.root, "published", f"{version:010d}"))
         return counts
 
+    def recreate(self) -> None:
+        """Switch readers over to five empty tables."""
+        self.replace(Star.of(lambda table: from_rows(self.spark, [], TABLES[table])))
+
     def write_table(self, folder: str, table: str, rows: DataFrame) -> int:
         """Write one table of the idle copy, and return its number of rows."""
         return star_table(self.spark, folder, table).replace(rows)

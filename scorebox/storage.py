@@ -14,6 +14,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# What Spark leaves in a table's folder: data files, partition folders and its own bookkeeping.
+_TABLE_ENTRY = re.compile(r"part-\d|\w+=|_SUCCESS|_temporary|_started|_committed|\.spark-staging")
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -42,6 +45,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to let a table be written over anything but an earlier table, so a wrong path destroys nothing."""
+    if strangers := [name for name in list_names(spark, path) if not _TABLE_ENTRY.match(name)]:
+        raise ValueError(f"Will not write a table over {path}: {strangers[0]} is not part of one.")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if someone else has already done so."""
     system, location = locate(spark, path)

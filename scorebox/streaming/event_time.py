@@ -48,7 +48,9 @@ def scoring_windows(events: DataFrame, folder: str, length: str = "30 minutes",
 
 def play_sessions(events: DataFrame, folder: str, gap: str = "15 minutes") -> StreamJob:
     """Each match's unbroken spells of play. A pause longer than ``gap`` ends one."""
-    once = _by_playing_time(events).dropDuplicates(["event_id", "played"])
+    # Unlike dropDuplicates, an aggregation thins out an event's redeliveries before the shuffle.
+    deliveries = _by_playing_time(events).groupBy("match_id", "event_id", "played")
+    once = deliveries.agg(F.min("bowled_at").alias("bowled_at"))
     sessions = once.groupBy("match_id", F.session_window("played", gap)).agg(
         F.min("bowled_at").alias("first_ball_at"),
         F.max("bowled_at").alias("last_ball_at"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,6 +22,13 @@ class StreamJob:
     writers: Mapping[str, DataStreamWriter]
     tuning: Mapping[str, str] = field(default_factory=dict)
 
+    def with_tasks(self, tasks: int) -> StreamJob:
+        """The job with its own number of shuffle partitions, since a batch is far smaller than a full load.
+
+        A stateful job keeps the number that it was first started with.
+        """
+        return replace(self, tuning={**self.tuning, "spark.sql.shuffle.partitions": str(tasks)})
+
     def start(self, **trigger: object) -> list[StreamingQuery]:
         """Start the streams with a Spark trigger, such as ``processingTime="1 minute"``."""
         with settings(self.result.spark, self.tuning):
@@ -42,17 +49,15 @@ class StreamJob:
         return self.result.read()
 
 
-def each_batch(
-    stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], apply: Callable[[DataFrame], object]
-) -> DataStreamWriter:
-    """Reduce every batch once and hand it to ``apply``.
+def each_batch(stream: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
+    """Hand every batch to ``apply``, which may use it several times without reading it again.
 
     After a failure Spark offers the last batch again, so applying one twice must change nothing.
     """
 
     def handle(batch: DataFrame, _number: int) -> None:
-        with temporary_tables(batch.sparkSession), cached(reduce(batch)) as reduced:
-            apply(reduced)
+        with temporary_tables(batch.sparkSession), cached(batch):
+            apply(batch)
 
     return stream.writeStream.outputMode("update").foreachBatch(handle)
 

@@ -77,7 +77,7 @@ def live_season_kpis(fact: DataFrame, match: DataFrame, folder: str) -> StreamJo
         per_match.upsert(changed, ["match_id"])
         kpis.replace(totals())
 
-    return StreamJob(folder, kpis, {"kpis": each_batch(running, lambda batch: batch, apply)})
+    return StreamJob(folder, kpis, {"kpis": each_batch(running, apply)})
 
 
 def _versions(events: DataFrame) -> DataFrame:
@@ -100,10 +100,10 @@ def _ball_table(events: DataFrame, folder: str) -> ParquetTable:
 def _track_balls(events: DataFrame, balls: ParquetTable, then: Callable[[DataFrame], object]) -> DataStreamWriter:
     """Merge each batch into the table of current balls, then pass on the balls of the buckets it touched."""
 
-    def apply(newest: DataFrame) -> None:
-        then(balls.read(balls.merge(newest, lambda stored: _newest(stored.unionByName(newest)))))
+    def apply(batch: DataFrame) -> None:
+        then(balls.read(balls.merge(batch, lambda stored: _newest(stored.unionByName(batch)))))
 
-    return each_batch(_versions(events), _newest, apply)
+    return each_batch(_versions(events), apply)
 
 
 def _scoreboard(current: DataFrame) -> DataFrame:

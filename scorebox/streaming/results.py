@@ -30,12 +30,11 @@ def balls_to_results(updates: DataFrame, events: DataFrame, folder: str, hours:
     support = ParquetTable(spark, child(folder, "results"), StructType.fromDDL(_SUPPORT), play.layout)
 
     def apply(batch: DataFrame) -> None:
-        play.append_new(batch.dropna(subset="event_id").select(*balls.columns), ["event_id"])
+        play.append(play.not_yet_stored(batch.dropna(subset="event_id").select(*balls.columns), "event_id"))
         touched = support.partitions_of(batch)
         announced = stack([support.read(touched), batch.dropna(subset="update_id")]).select(*results.columns)
         spans = announced.distinct().withColumn("since", F.col("changed_at") - F.expr(f"INTERVAL {hours} HOURS"))
         counted = count_between(spans, "update_id", "since", "changed_at", play.read(touched), "bowled_at", "match_id")
         support.replace_partitions(counted.withColumnsRenamed({"n_points": "n_events", "last_point": "last_ball_at"}))
 
-    writer = each_batch(stack([results, balls]), lambda batch: batch.distinct(), apply)
-    return StreamJob(folder, support, {"results": writer})
+    return StreamJob(folder, support, {"results": each_batch(stack([results, balls]), apply)})

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import os
 from pathlib import Path
 from types import ModuleType
@@ -13,6 +12,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from scorebox.catalogue import queries_in
+
 
 def data_dir(name: str) -> str:
     """One of the data sets under ``TEST_DATA_DIR``. Only the one with odd rows is optional."""
@@ -35,15 +36,16 @@ def queries_with_sql(queries: ModuleType, sql: ModuleType) -> list:
     """Test parameters for the functions of a module that have an SQL constant of the same name."""
     return [
         pytest.param(function, getattr(sql, name.upper()), id=name)
-        for name, function in vars(queries).items()
-        if inspect.isfunction(function) and function.__module__ == queries.__name__ and hasattr(sql, name.upper())
+        for name, function in queries_in(queries).items()
+        if hasattr(sql, name.upper())
     ]
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ in their last digits."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda f: pa.types.is_floating(f.type))]
     actual, expected = actual.sort_by(order), expected.sort_by(order)

@@ -26,7 +26,7 @@ def test_bowlers_need_500_balls_overall_and_120_in_a_season(spark):
 
 def test_economy_ranks_on_the_figure_shown_with_unknown_last(spark):
     conceded = {1: 202, 2: 201}
-    balls = [{"bowler_id": bowler, "total_runs": int(n < runs)} for bowler, runs in conceded.items() for n in range(1200)]
+    balls = [{"bowler_id": key, "total_runs": int(n < runs)} for key, runs in conceded.items() for n in range(1200)]
     balls += [{"bowler_id": 3}] * 500
     star = star_of(spark, players="BCA", matches=[{}], balls=[{"match_id": 1, **ball} for ball in balls])
     assert rows(dashboard.bowling_economy(star), "place", "player_name", "economy") == [

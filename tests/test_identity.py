@@ -6,16 +6,20 @@ import random
 import unicodedata
 from collections import Counter
 
+import pytest
 from pyspark.sql.types import StructField, StructType
 
 from scorebox.identity import namesakes, spellings
+from scorebox.identity.queries import team_alias_candidates
 from scorebox.operators.frames import from_rows
 from scorebox.schemas import LINE_NO, LONG, RAW_DELIVERIES, RAW_MATCHES, TEAM_ALIASES, Raw
+from tests.compare import ask_duckdb, assert_same_rows, data_dir
 from tests.rows import rows, table
 
 
 def linked(one: str, other: str) -> bool:
-    one, other = sorted((" ".join(unicodedata.normalize("NFC", name).lower().split()) for name in (one, other)), key=len)
+    plain = (" ".join(unicodedata.normalize("NFC", name).lower().split()) for name in (one, other))
+    one, other = sorted(plain, key=len)
     if one == other or len(one) < 8:
         return one == other
     if len(one) == len(other):
@@ -26,7 +30,8 @@ def linked(one: str, other: str) -> bool:
 def test_clusters_are_the_chains_that_comparing_all_pairs_finds(spark):
     draw = random.Random(9)
     names = ["".join(draw.choices("ab🏏", weights=[6, 6, 1], k=draw.randrange(7, 11))) for _ in range(150)]
-    names += ["JK Émond", unicodedata.normalize("NFD", "jk  émond\t"), "JK Émodn", "Al Roy", "Al Rey", "al roy", " ", None]
+    names += ["JK Émond", unicodedata.normalize("NFD", "jk  émond\t"), "JK Émodn"]
+    names += ["Al Roy", "Al Rey", "al roy", " ", None]
     records = [(draw.choice(names), name) for name in names]
     uses = Counter(name for record in records for name in record if name and name.strip())
     clusters = []
@@ -68,3 +73,15 @@ def test_namesakes_are_split_and_a_player_who_leaves_and_returns_is_not(spark):
         ("Mover", 1, "Ants", 18, 90),
     ]
     assert {name for name, namesake, *_ in careers if namesake > 1} == {"Common"}
+
+
+def test_a_ground_is_one_venue_with_or_without_its_town(spark):
+    venues = ["North Park", "North Park", "north park, Alpha", " Nort Park", "East Oval", None]
+    clusters = spellings.venue_clusters(from_rows(spark, [(venue,) for venue in venues], "venue string"))
+    assert rows(clusters, "canonical", "uses") == [("East Oval", 1), *[("North Park", n) for n in (1, 1, 2)]]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_the_known_renames_are_found_without_the_alias_table(spark, name):
+    known = ask_duckdb(data_dir(name), "FROM team_aliases WHERE old_name IN (SELECT team1 FROM raw_matches)")
+    assert_same_rows(team_alias_candidates(spark, data_dir(name)).select("old_name", "new_name"), known)

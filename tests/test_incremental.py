@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import date, datetime
 
@@ -42,7 +43,8 @@ def test_merging_changes_only_what_the_feeds_name_and_only_once(spark, tmp_path)
 
     star, merged_files = warehouse.read(), files_under(tmp_path)
     assert rows(star.match, "match_id", "date", "city", "team1_id", "venue_id", "win_by_runs") == [
-        (1, date(2024, 5, 1), None, 1, None, 7), (2, None, None, None, 1, None), (FAR_MATCH, None, "Far", None, None, None),
+        (1, date(2024, 5, 1), None, 1, None, 7), (2, None, None, None, 1, None),
+        (FAR_MATCH, None, "Far", None, None, None),
     ]
     assert rows(star.player) == [(1, "Bo"), (2, "Bo"), (3, "Al"), (4, "Zed")]
     assert rows(star.fact, "id", "ball", "batsman_id", "batting_team_id", "runs_scored", "is_wicket") == [
@@ -75,7 +77,7 @@ def test_refreshing_a_season_leaves_the_other_files_alone(spark, tmp_path):
     balls += [{"match_id": match, **ball} for match in (1, 2, 9) for ball in (wrong, impossible)]
     stored = seasons.season_table(spark, str(tmp_path))
     seasons.store_by_season(star_of(spark, matches=[{"season": n} for n in (2024, 2023, 2022)], balls=balls), stored)
-    others = {name: at for name, at in files_under(tmp_path).items() if not name.startswith(("season=2024", "season=2022"))}
+    others = {name: at for name, at in files_under(tmp_path).items() if not re.match("season=202[24]", name)}
     for season in (2024, 2024, 2022):
         seasons.refresh_season(stored, season)
     assert rows(seasons.season_summary(stored)) == [(None, 2, 10, 1), (2023, 2, 10, 1), (2024, 2, 7, 0)]

@@ -25,7 +25,8 @@ CHASES = f"""
 
 HALVES = f"""
     SELECT match_id, season, coalesce(sum(total_runs) FILTER ("over" < 10), 0)::BIGINT AS runs_at_half,
-           count(*) FILTER ("over" < 10 AND is_wicket) AS wickets_at_half, coalesce(sum(total_runs), 0)::BIGINT AS final_runs
+           count(*) FILTER ("over" < 10 AND is_wicket) AS wickets_at_half,
+           coalesce(sum(total_runs), 0)::BIGINT AS final_runs
     FROM {BALLS} WHERE inning = 1 AND winner_id IS NOT NULL GROUP BY 1, 2 HAVING max("over") >= 10"""
 
 
@@ -88,7 +89,8 @@ def test_wicket_chances(star, folder, tmp_path):
     judged = f'FROM {BALLS} WHERE "over" IS NOT NULL AND is_wicket IS NOT NULL'
     wickets.train_wicket_chance(star, str(tmp_path))
     chances = wickets.wicket_chances(star, str(tmp_path))
-    assert_same_rows(chances.drop("probability"), ask_duckdb(folder, f"SELECT id, is_wicket {judged} AND season >= 2022"))
+    expected = ask_duckdb(folder, f"SELECT id, is_wicket {judged} AND season >= 2022")
+    assert_same_rows(chances.drop("probability"), expected)
     found, usual = chances.toPandas(), training_mean(folder, "is_wicket", judged)
     assert found.probability.between(0, 1, inclusive="neither").all()
     assert log_loss(found.probability, found.is_wicket) < 0.996 * log_loss(usual, found.is_wicket)
@@ -106,7 +108,8 @@ def test_matchup_forecasts(star, folder, tmp_path):
     assert_same_rows(forecasts.drop("forecast"), ask_duckdb(folder, f"{pairs} GROUP BY 1, 2"))
     found, usual = forecasts.toPandas(), training_mean(folder, "runs_scored", valid)
     assert found.forecast.between(0, 7).all()
-    assert (found.balls * (found.forecast - found.actual) ** 2).sum() < (found.balls * (usual - found.actual) ** 2).sum()
+    ours, plain = ((found.balls * (guess - found.actual) ** 2).sum() for guess in (found.forecast, usual))
+    assert ours < plain
 
 
 def test_impacts_cancel_out_and_follow_the_play(spark, tmp_path):
@@ -140,7 +143,8 @@ def test_match_winner_chances_find_the_stronger_side_from_earlier_days_only(spar
         day, (first, second) = date(2019, 1, 1) + timedelta(days=number), draw.sample(range(1, 7), 2)
         winner = first if draw.random() < first**2 / (first**2 + second**2) else second
         sides = {"team1_id": first, "team2_id": second, "toss_winner_id": draw.choice([first, second, None])}
-        matches.append({"season": day.year, "date": day, "venue_id": draw.choice([1, 2, None]), "winner_id": winner} | sides)
+        occasion = {"season": day.year, "date": day, "venue_id": draw.choice([1, 2, None])}
+        matches.append(occasion | sides | {"winner_id": winner})
     unplayed = matches[-1] | {"winner_id": None}
     edges = winners.pre_match_edges(star_of(spark, matches=[*matches, unplayed, {}]))
     winners.train_match_winner(edges, str(tmp_path))

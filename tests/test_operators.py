@@ -16,7 +16,7 @@ from scorebox.operators.frames import from_rows
 from scorebox.operators.intervals import count_between
 from scorebox.operators.joins import join_lookup, replace_values, total_through
 from scorebox.operators.keys import assign_keys, stripped_names
-from scorebox.operators.ordering import number_rows, running_totals, with_neighbours
+from scorebox.operators.ordering import number_rows, number_sorted, running_totals, sort_by_counter, with_neighbours
 from scorebox.operators.profiling import profile_columns, surplus_rows
 from tests.rows import rows
 
@@ -45,9 +45,17 @@ def test_numbers_have_no_gaps_whatever_the_ids(spark, either_size):
     assert rows(numbered, "n", "id") == list(enumerate(sorted(ids), start=1))
 
 
+@pytest.mark.parametrize("gap", [1, 10**15], ids=["consecutive", "scattered"])
+def test_sorting_by_a_counter(spark, either_size, gap):
+    source = spark.range(-50 * gap, 251 * gap, gap).repartition(3)
+    numbered = number_sorted(sort_by_counter(source.where("id % 7 <> 0"), "id", source), "n")
+    assert rows(numbered, "n", "id") == list(enumerate((n * gap for n in range(-50, 251) if n % 7), start=1))
+
+
 def test_running_totals_carry_over_slices(spark, either_size):
     draw = random.Random(2)
-    data = [(draw.choice([None, None, "hot", "hot", "hot", str(n % 40)]), n, draw.choice([None, -1, 4])) for n in range(900)]
+    big_groups = [None, None, "hot", "hot", "hot"]
+    data = [(draw.choice([*big_groups, str(n % 40)]), n, draw.choice([None, -1, 4])) for n in range(900)]
     totals, expected = Counter(), []
     for group, n, amount in data:
         totals[group] += amount or 0
@@ -99,7 +107,8 @@ def test_points_in_intervals(spark, either_size):
         inside = [at for owner, at in points if owner == group and start <= at <= end]
         expected.append((key, group, end, len(inside), max(inside, default=None)))
     intervals = from_rows(spark, spans, "key int, g int, lo int, hi int")
-    assert rows(count_between(intervals, "key", "lo", "hi", from_rows(spark, points, "g int, at int"), "at", "g")) == expected
+    counted = count_between(intervals, "key", "lo", "hi", from_rows(spark, points, "g int, at int"), "at", "g")
+    assert rows(counted) == expected
 
 
 def test_components_of_a_chain_a_star_and_a_pair(spark):

@@ -49,8 +49,8 @@ def test_nothing_is_broadcast_unchecked_or_sent_through_python(spark, as_if_larg
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, as_if_large, plan_of):
-    rows = spark.range(0, 60_000, numPartitions=8).withColumn("k", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
-    rows = rows.withColumn("k", F.nullif("k", F.lit(1)))
+    key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") > 1, F.col("id"))
+    rows = spark.range(0, 60_000, numPartitions=8).withColumn("k", key)
     joined = join_lookup(rows, rows.groupBy("k").count(), "k", "left").groupBy("k").agg(F.max("id"), F.max("count"))
     scaled_down = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

@@ -74,5 +74,5 @@ def test_holes_in_overs_of_any_length(spark):
         if missing or repeated:
             first = next((n for n in range(1, max(valid)) if n not in valid), None)
             expected.append((1, 1, over, max(valid), missing, first, repeated))
-    balls = [{"match_id": 1, "inning": 1, "over": over, "ball": n} for over, numbers in enumerate(overs) for n in numbers]
+    balls = [{"match_id": 1, "inning": 1, "over": over, "ball": n} for over, seen in enumerate(overs) for n in seen]
     assert rows(consistency.broken_overs(star_of(spark, balls=balls).fact)) == expected

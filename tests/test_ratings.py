@@ -79,7 +79,8 @@ def test_adjusted_rates_are_the_exact_ridge_solution(spark, balls):
 
 
 def test_strengths_explain_every_team_s_wins(spark, matches):
-    found = {(row.season, row.team_id): row for row in teams.team_strength(star_of(spark, matches=matches).match).collect()}
+    strengths = teams.team_strength(star_of(spark, matches=matches).match)
+    found = {(row.season, row.team_id): row for row in strengths.collect()}
     games = defaultdict(list)
     for match, team, opponent in sides(matches):
         games[match["season"], team].append((found[match["season"], opponent].strength, match["winner_id"] == team))

@@ -42,7 +42,8 @@ def raw(spark, landing):
 @pytest.fixture(scope="module")
 def first_run(spark, landing, raw, tmp_path_factory):
     """The staging folder, the warehouse and the failure of a run with the default expectations."""
-    staging, warehouse = str(tmp_path_factory.mktemp("staging")), ParquetWarehouse(spark, str(tmp_path_factory.mktemp("wh")))
+    output = tmp_path_factory.mktemp("run")
+    staging, warehouse = str(output / "staging"), ParquetWarehouse(spark, str(output / "warehouse"))
     with pytest.raises(ChecksFailed) as failure:
         refresh.run_daily(spark, landing, staging, warehouse, raw.aliases)
     return staging, warehouse, failure.value
@@ -81,14 +82,16 @@ def test_the_dashboard(first_run):
 
 def test_the_steps_run_alone_from_the_command_line(spark, landing, tmp_path, capsys):
     staging, warehouse = ["--staging", str(tmp_path / "staging")], ["--warehouse", str(tmp_path / "wh")]
-    assert main(["transform", "--raw", landing, "--aliases", f"{landing}/aliases.csv", "--strip-lookups", *staging], spark) == 0
+    sources = ["--raw", landing, "--aliases", f"{landing}/aliases.csv"]
+    assert main(["transform", *sources, "--strip-lookups", *staging], spark) == 0
     assert main(["load", *staging, *warehouse], spark) == 0
     assert main(["validate", *warehouse], spark) == 1
     assert main(["validate", *warehouse, "--teams", "4", "--seasons", "2"], spark) == 0
     assert main(["dashboard", *warehouse, "--season", "2020/21"], spark) == 2
     assert main(["query", "top_run_scorers", "--data", warehouse[1], "--output", str(tmp_path / "top")], spark) == 0
     assert rows(spark.read.parquet(str(tmp_path / "top"))) == [(1, "Ann", 15), (2, "de Cy", 1)]
-    assert main(["sql", "SELECT city FROM dim_match WHERE season = :year", "--bind", "year=2021", *warehouse], spark) == 0
+    statement = "SELECT city FROM dim_match WHERE season = :year"
+    assert main(["sql", statement, "--bind", "year=2021", *warehouse], spark) == 0
     assert main(["list"], spark) == 0
     printed = capsys.readouterr().out
     assert "Alpha" in printed and "bowling_economy" in printed
@@ -121,7 +124,9 @@ def test_records_beyond_repair_are_set_aside_whole(raw):
     }
     damaged = replace(raw, deliveries=raw.deliveries.withColumns(damage))
     repaired, set_aside = fact.repaired_fact(damaged, *dimensions.ball_dimensions(damaged))
-    assert rows(set_aside, "line_no", "reason", "batter") == [(1, "blank_bowler", "Ann"), (4, "runs_out_of_range", "Ann")]
+    assert rows(set_aside, "line_no", "reason", "batter") == [
+        (1, "blank_bowler", "Ann"), (4, "runs_out_of_range", "Ann"),
+    ]
     assert rows(repaired, "id", "batsman_id", "runs_scored") == [(1, 1, 6), (2, 1, 6), (3, 1, None), (4, 4, 1)]
 
 

@@ -21,13 +21,14 @@ from scorebox.session import settings
 from scorebox.sources.catalog import CatalogWarehouse
 from scorebox.sources.jdbc import JdbcWarehouse
 from scorebox.sources.landing import MissingInput, manifest, require_inputs
-from scorebox.sources.parquet_table import ParquetTable, by_id_range
+from scorebox.sources.parquet_table import ParquetTable, by_id_range, store
 from scorebox.sources.raw_csv import HeaderError, read_raw_csv
 from scorebox.sources.staged_csv import StagingIncomplete, read_staged, with_row_ids, write_staged
 from tests.rows import files_under, rows, star_of, write_files
 
 AWKWARD_TEXTS = [
-    " padded ", " ", "a,b", '"', 'say "hi"', "back\\slash\\", "two\nlines", "a\r\nb", "#hash", " NA", "雨 🏏", "x" * 9_000,
+    " padded ", " ", "a,b", '"', 'say "hi"', "back\\slash\\", "two\nlines", "a\r\nb", "#hash", " NA", "雨 🏏",
+    "x" * 9_000,
 ]
 
 
@@ -55,7 +56,8 @@ def as_csv(records, line_end="\n") -> str:
 
 
 def test_raw_values_survive_and_markers_become_null(spark, tmp_path, required):
-    records = [("extra.col", "name", "id"), *(("n/a", text, n) for n, text in enumerate(AWKWARD_TEXTS)), ("x", "", "NA")]
+    awkward = [("n/a", text, n) for n, text in enumerate(AWKWARD_TEXTS)]
+    records = [("extra.col", "name", "id"), *awkward, ("x", "", "NA")]
     read = read_raw_csv(spark, write_files(tmp_path, only="\N{BYTE ORDER MARK}" + as_csv(records)), required)
     assert read.columns == ["line_no", "extra.col", "name", "id"]
     assert rows(read) == [*((n + 1, None, text, n) for n, text in enumerate(AWKWARD_TEXTS)), (13, "x", None, None)]
@@ -144,7 +146,7 @@ def test_changes_touch_only_their_own_partitions(spark, tmp_path, required):
 
     assert table.upsert(from_rows(spark, [(2, "B"), (3, "C")], required), ["id"]) == [0]
     for _ in range(2):
-        table.append_new(from_rows(spark, [(3, "ignored"), (4, None)], required), ["id"])
+        table.append(table.not_yet_stored(from_rows(spark, [(3, "C"), (4, None), (4, None)], required), "id"))
 
     assert rows(table.read()) == [(None, "none"), (1, "a"), (2, "B"), (3, "C"), (4, None), (10**6, "far")]
     assert rows(table.read([None])) == [(None, "none")]
@@ -152,6 +154,14 @@ def test_changes_touch_only_their_own_partitions(spark, tmp_path, required):
     assert len(untouched) == 2 and untouched.items() <= files_under(table.path).items()
 
 
+def test_a_table_is_never_written_over_other_files(spark, tmp_path):
+    write_files(tmp_path, precious="keep me")
+    for path in (tmp_path, tmp_path / "precious.csv"):
+        with pytest.raises(ValueError, match="precious.csv is not part of one"):
+            store(spark.range(1), str(path))
+    assert (tmp_path / "precious.csv").read_text() == "keep me"
+
+
 def test_the_catalog_schema_can_be_recreated_at_any_time(spark, tmp_path, awkward_star):
     warehouse = CatalogWarehouse(spark, "league", str(tmp_path / "it's here"))
     warehouse.recreate()
@@ -181,7 +191,21 @@ def test_loading_a_database_twice_changes_no_value(database, awkward_star):
     assert rows(season.match, "match_id") == rows(season.fact, "match_id") == [(2,)]
 
 
-def test_rows_that_a_rerun_task_inserted_twice_are_loaded_afresh(database, awkward_star, monkeypatch):
+def test_a_recreated_database_enforces_its_keys_and_can_be_reloaded(spark, database, awkward_star):
+    database.recreate()
+    for _ in range(2):
+        database.replace(awkward_star)
+    assert contents(database.read()) == contents(awkward_star)
+    with pytest.raises(Exception, match="violation of foreign key"):
+        database.replace(star_of(spark, balls=[{"match_id": 9}]))
+    database.recreate()
+    assert database.count("dim_team") == 0
+
+
+@pytest.mark.parametrize("with_keys", [False, True])
+def test_rows_that_a_rerun_task_sent_twice_are_loaded_afresh(database, awkward_star, monkeypatch, with_keys):
+    if with_keys:
+        database.recreate()
     honest, glitches = JdbcWarehouse._writer, [True]
 
     def doubling_once(self, frame, name):

@@ -107,7 +107,8 @@ def test_an_older_message_never_overwrites_a_newer_one(spark, updates, folder):
 
 
 def test_the_scoreboard_follows_corrections_in_any_order(feed, folder):
-    feed.land(event(8, ball=1, total_runs=4, is_wicket=0), event(2, total_runs=1), event(3, over=1, ball=1, is_wicket=0))
+    correction = event(8, ball=1, total_runs=4, is_wicket=0)
+    feed.land(correction, event(2, total_runs=1), event(3, over=1, ball=1, is_wicket=0))
     feed.land(event(9, ball=2, bowler=None))
     feed.land(event(1, ball=1, total_runs=6, is_wicket=1), event(2, total_runs=1))
     job = live.live_scoreboard(feed.stream, folder)
@@ -134,7 +135,8 @@ def test_season_totals_count_a_match_once_across_batches(spark, tmp_path, folder
 
 def test_windows_take_the_slowest_timely_event_after_the_fastest_clock(spark, feed, folder):
     feed.land(event(1, 0, total_runs=1), event(2, 10, total_runs=2), event(3, 65, delay=-5, match_id=2))
-    feed.land(event(4, 0, delay=60, ball=1, total_runs=6, batsman_runs=6), event(5, 0, delay=61), event(6, 70, delay=-6))
+    correction = event(4, 0, delay=60, ball=1, total_runs=6, batsman_runs=6)
+    feed.land(correction, event(5, 0, delay=61), event(6, 70, delay=-6))
     feed.land(event(7, 70, match_id=None), event(8, 70, bowled_at=None))
     send_heartbeat(spark, str(feed.folder), at(500))
     windows = event_time.scoring_windows(feed.stream, folder).catch_up()
