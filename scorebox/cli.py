@@ -25,9 +25,8 @@ from scorebox.quality.suites import Expectations
 from scorebox.session import build_session
 from scorebox.sources.catalog import CatalogWarehouse
 from scorebox.sources.jdbc import JdbcWarehouse
-from scorebox.sources.landing import MissingInput, read_alias_file
+from scorebox.sources.landing import read_alias_file
 from scorebox.sources.raw_csv import read_raw_csv
-from scorebox.sources.staged_csv import StagingIncomplete
 from scorebox.sources.warehouse import ParquetWarehouse, Warehouse
 from scorebox.streaming import event_time, ingest, inputs, live, results
 from scorebox.streaming.job import StreamJob
@@ -91,7 +90,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except ChecksFailed as failure:
         log.error("%s", failure)
         return 1
-    except (MissingInput, StagingIncomplete, ValueError, PySparkException, Py4JJavaError) as problem:
+    except (FileNotFoundError, ValueError, PySparkException, Py4JJavaError) as problem:
         log.error("%s", problem)
         return 2
     return 0

@@ -6,6 +6,8 @@ feed again writes nothing.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +24,11 @@ from scorebox.sources.parquet_table import ParquetTable
 from scorebox.sources.warehouse import ParquetWarehouse
 from scorebox.storage import materialize, temporary_tables
 
+log = logging.getLogger(__name__)
+
 
 def merge_feeds(warehouse: ParquetWarehouse, updates: DataFrame, events: DataFrame, aliases: DataFrame) -> None:
     """Merge match updates and scoring events into a loaded warehouse, parents first."""
-    if not warehouse.version():
-        raise ValueError(f"There is no loaded warehouse in {warehouse.root}.")
     star = warehouse.read()
     merge_matches(warehouse.table("dim_match"), updates, star.team, star.venue, aliases)
     merge_balls(warehouse.table("fact_deliveries"), warehouse.table("dim_player"), events, star.team, aliases)
@@ -39,10 +41,14 @@ def merge_matches(
 
     One bad message must not hold up the rest, so an impossible margin is stored as null.
     """
+    match.recover()
     with temporary_tables(match.spark):
         rows = match_dimension(current_matches(updates, aliases), teams, venues, strict=False)
         stored = match.read(match.partitions_of(updates.select(F.col("id").alias("match_id"))))
-        match.upsert(materialize(rows.subtract(stored), "changes"), ["match_id"])
+        changes = materialize(rows.subtract(stored), "changes")
+        if changed := changes.count():
+            match.upsert(changes, ["match_id"])
+    log.info("merged %d new or revised matches", changed)
 
 
 def merge_players(player: ParquetTable, events: DataFrame) -> int:
@@ -61,16 +67,17 @@ def merge_balls(
 
     A replaced position keeps its smallest id. New positions get consecutive ids after the greatest one.
     """
+    fact.recover()
     with temporary_tables(fact.spark):
         current = materialize(current_balls(events), "balls")
         _add_players(player, current)
         balls = resolve_balls(current, player.read(), teams, aliases).select(*BALL_COLUMNS)
         changes = materialize(_changed_balls(balls, fact.read(fact.partitions_of(current))), "changes")
-        if changes.isEmpty():
-            return
-        added = number_rows(changes.where(F.col("id").isNull()).drop("id"), "id", POSITION)
-        added = added.withColumn("id", F.col("id") + _greatest_id(fact))
-        fact.upsert(changes.dropna(subset="id").unionByName(added), POSITION)
+        if changed := changes.count():
+            added = number_rows(changes.where(F.col("id").isNull()).drop("id"), "id", POSITION)
+            added = added.withColumn("id", F.col("id") + _greatest_id(fact))
+            fact.upsert(changes.dropna(subset="id").unionByName(added), POSITION)
+    log.info("merged %d new or corrected balls", changed)
 
 
 def _changed_balls(balls: DataFrame, stored: DataFrame) -> DataFrame:
@@ -88,8 +95,9 @@ def _add_players(player: ParquetTable, balls: DataFrame) -> int:
     names = stripped_names(distinct_values(balls, BALL_PLAYERS, "player_name"))
     greatest = _greatest_id(player)
     newcomers = assign_keys(names.join(player.read(), "player_name", "left_anti"), "player_id", "player_name")
-    if not newcomers.isEmpty():
+    if added := newcomers.count():
         player.append(newcomers.withColumn("player_id", F.col("player_id") + greatest))
+    log.info("merged %d new players", added)
     return greatest + 1
 
 

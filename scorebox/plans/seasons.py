@@ -33,7 +33,7 @@ def repair_runs(balls: DataFrame) -> DataFrame:
 
 def refresh_season(table: ParquetTable, season: int, repair: Callable[[DataFrame], DataFrame] = repair_runs) -> None:
     """Replace one season's rows with their repaired form. No other season's files are read or written."""
-    if table.replace_partitions(repair(table.read([season]))) == 0:
+    if table.rewrite([season], repair) == 0:
         table.empty_partition(season)
 
 

@@ -14,11 +14,14 @@ from scorebox.operators.frames import columns_of, from_rows, stack
 from scorebox.operators.joins import join_lookup
 from scorebox.operators.profiling import write_counted
 from scorebox.schemas import INT
-from scorebox.storage import child, exists, require_replaceable
+from scorebox.storage import child, exists, read_note, require_replaceable, write_note
 
 IDS_PER_BUCKET = 16_384
 BUCKETS = 1_024
 
+# Readers of a table skip folders that start with an underscore.
+_PENDING, _UNAPPLIED = "_pending", "unapplied"
+
 
 class Layout(NamedTuple):
     """The name of a table's partition column, and its value for a row. It must have few values."""
@@ -83,8 +86,7 @@ class ParquetTable:
     def replace_partitions(self, rows: DataFrame) -> int:
         """Make these rows the content of the partitions they fall in, and return their number.
 
-        All other files are left alone. Spark swaps the new ones in after every task has finished, so the
-        rows may come from this very table.
+        All other files are left alone. For rows that come from this very table, use :meth:`rewrite`.
         """
         return self._write(rows, "overwrite", gather=True, partitionOverwriteMode="dynamic")
 
@@ -112,11 +114,31 @@ class ParquetTable:
         tallied = both.groupBy(*columns_of(rows)).agg(F.count("_stored").alias("_stored"))
         return tallied.where(F.col("_stored") == 0).drop("_stored")
 
+    def rewrite(self, partitions: Sequence, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace some partitions with ``change(their rows)``, and return the number of new rows.
+
+        Spark swaps partitions in one by one, and dying halfway could lose one. So the new rows are first
+        written in full beside the table's own, from where :meth:`recover` can finish the swap.
+        """
+        self.recover()
+        self._pending().replace(change(self.read(partitions)))
+        write_note(self.spark, child(self.path, _PENDING, "state"), _UNAPPLIED)
+        return self.recover()
+
+    def recover(self) -> int:
+        """Finish a :meth:`rewrite` that was cut short, if any. A writer does this before it reads the table."""
+        state = child(self.path, _PENDING, "state")
+        if read_note(self.spark, state) != _UNAPPLIED:
+            return 0
+        written = self.replace_partitions(self._pending().read())
+        write_note(self.spark, state, "applied")
+        return written
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list:
-        """Replace the partitions that the changes touch with ``combine(their rows)``, and return them."""
+        """Rewrite the partitions that the changes touch with ``combine(their rows)``, and return them."""
         touched = self.partitions_of(changes)
         if touched:
-            self.replace_partitions(combine(self.read(touched)))
+            self.rewrite(touched, combine)
         return touched
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> list:
@@ -124,6 +146,9 @@ class ParquetTable:
         changed = changes.select(*keys)
         return self.merge(changed, lambda old: join_lookup(old, changed, keys, "left_anti").unionByName(changes))
 
+    def _pending(self) -> ParquetTable:
+        return ParquetTable(self.spark, child(self.path, _PENDING, "rows"), self.schema)
+
     def _write(self, rows: DataFrame, mode: str, gather: bool = False, **options: str) -> int:
         rows, partition_by = rows.select(*self.schema.names), None
         if self.layout:

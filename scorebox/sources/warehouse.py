@@ -13,6 +13,10 @@ from scorebox.sources.parquet_table import ParquetTable, by_id_range
 from scorebox.storage import child, create_marker, list_names
 
 
+class NotLoaded(FileNotFoundError):
+    """No refresh of this warehouse has been completed."""
+
+
 class Warehouse(Protocol):
     """A home for the five tables: a Parquet folder, a catalog database or a relational database."""
 
@@ -51,11 +55,11 @@ class ParquetWarehouse:
 
     def table(self, table: str) -> ParquetTable:
         """One live table, for merges."""
-        return star_table(self.spark, self._copy(self.version()), table)
+        return star_table(self.spark, self._live(), table)
 
     def read(self) -> Star:
-        """The live tables; empty ones before the first refresh."""
-        live = self._copy(self.version())
+        """The live tables."""
+        live = self._live()
         return Star.of(lambda table: star_table(self.spark, live, table).read())
 
     def replace(self, star: Star) -> dict[str, int]:
@@ -73,5 +77,10 @@ class ParquetWarehouse:
         """Write one table of the idle copy, and return its number of rows."""
         return star_table(self.spark, folder, table).replace(rows)
 
+    def _live(self) -> str:
+        if version := self.version():
+            return self._copy(version)
+        raise NotLoaded(f"No warehouse has been loaded into {self.root}.")
+
     def _copy(self, version: int) -> str:
         return child(self.root, "blue" if version % 2 else "green")

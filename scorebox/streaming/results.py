@@ -29,12 +29,15 @@ def balls_to_results(updates: DataFrame, events: DataFrame, folder: str, hours:
     play = ParquetTable(spark, child(folder, "play"), balls.schema, by_id_range("match_id"))
     support = ParquetTable(spark, child(folder, "results"), StructType.fromDDL(_SUPPORT), play.layout)
 
+    def supported(announced: DataFrame, played: DataFrame) -> DataFrame:
+        spans = announced.select(*results.columns).dropna().distinct()
+        spans = spans.withColumn("since", F.col("changed_at") - F.expr(f"INTERVAL {hours} HOURS"))
+        counted = count_between(spans, "update_id", "since", "changed_at", played, "bowled_at", "match_id")
+        return counted.withColumnsRenamed({"n_points": "n_events", "last_point": "last_ball_at"})
+
     def apply(batch: DataFrame) -> None:
         play.append(play.not_yet_stored(batch.dropna(subset="event_id").select(*balls.columns), "event_id"))
-        touched = support.partitions_of(batch)
-        announced = stack([support.read(touched), batch.dropna(subset="update_id")]).select(*results.columns)
-        spans = announced.distinct().withColumn("since", F.col("changed_at") - F.expr(f"INTERVAL {hours} HOURS"))
-        counted = count_between(spans, "update_id", "since", "changed_at", play.read(touched), "bowled_at", "match_id")
-        support.replace_partitions(counted.withColumnsRenamed({"n_points": "n_events", "last_point": "last_ball_at"}))
+        if touched := support.partitions_of(batch):
+            support.rewrite(touched, lambda stored: supported(stack([stored, batch]), play.read(touched)))
 
     return StreamJob(folder, support, {"results": each_batch(stack([results, balls]), apply)})

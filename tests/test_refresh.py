@@ -97,6 +97,12 @@ def test_the_steps_run_alone_from_the_command_line(spark, landing, tmp_path, cap
     assert "Alpha" in printed and "bowling_economy" in printed
 
 
+@pytest.mark.parametrize("command", [["dashboard"], ["validate"], ["load", "--staging", "nowhere"]])
+def test_a_mistyped_folder_is_an_error_not_an_empty_league(spark, tmp_path, command):
+    assert main([*command, "--warehouse", str(tmp_path / "typo")], spark) == 2
+    assert not (tmp_path / "typo").exists()
+
+
 def test_loading_again_never_doubles_rows(spark, first_run, tmp_path):
     warehouse = ParquetWarehouse(spark, str(tmp_path))
     for _ in range(3):

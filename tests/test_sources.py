@@ -154,6 +154,22 @@ def test_changes_touch_only_their_own_partitions(spark, tmp_path, required):
     assert len(untouched) == 2 and untouched.items() <= files_under(table.path).items()
 
 
+def test_a_rewrite_that_dies_in_the_swap_is_finished_by_the_next(spark, tmp_path, required, monkeypatch):
+    table = ParquetTable(spark, str(tmp_path), required, by_id_range("id"))
+    table.replace(from_rows(spark, [(1, "kept"), (2, "old")], required))
+
+    def dies_with_the_partition_gone(self, _rows):
+        self.empty_partition(0)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ParquetTable, "replace_partitions", dies_with_the_partition_gone)
+        table.upsert(from_rows(spark, [(2, "new")], required), ["id"])
+    assert rows(table.read()) == []
+    table.upsert(from_rows(spark, [(3, "next")], required), ["id"])
+    assert rows(table.read()) == [(1, "kept"), (2, "new"), (3, "next")]
+
+
 def test_a_table_is_never_written_over_other_files(spark, tmp_path):
     write_files(tmp_path, precious="keep me")
     for path in (tmp_path, tmp_path / "precious.csv"):
