@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scorebox.analytics.scope import ALL, ALL_SEASONS, Scope
 from scorebox.functions import scoring
 from scorebox.functions.arithmetic import rounded_ratio
-from scorebox.operators.frames import from_rows, stack
+from scorebox.operators.frames import named, stack
 from scorebox.operators.joins import join_lookup, prune_by, total_through
 from scorebox.operators.ranking import leaders, with_place
 from scorebox.schemas import Star
@@ -35,20 +35,16 @@ def match_totals(match: DataFrame, fact: DataFrame, scope: Scope = ALL_SEASONS)
     matches = scope.matches(match)
     if scope.year is not None:
         fact = prune_by(fact, matches.select("match_id"), "match_id")
-    totals = fact.groupBy("match_id").agg(
-        scoring.balls().alias("balls"),
-        F.sum("total_runs").alias("runs"),
-        scoring.wickets().alias("wickets"),
-        scoring.hits(6).alias("sixes"),
-    )
+    totals = fact.groupBy("match_id").agg(scoring.balls().alias("balls"), *named(_ball_cards()))
     return matches.join(totals, "match_id", "left")
 
 
 def kpis(match: DataFrame, fact: DataFrame, scope: Scope = ALL_SEASONS) -> DataFrame:
     """The headline cards. Matches count with or without balls, and a figure is 0 when nothing counts."""
-    counted = scope.spread(match_totals(match, fact, scope).withColumn("matches", F.lit(1)))
-    requested = from_rows(match.sparkSession, [(label,) for label in scope.requested], "scope string")
-    rows = stack([counted.select("scope", *CARDS), requested])
+    matches = scope.matches(match).select("match_id", *scope.keys)
+    played = total_through(fact, matches, "match_id", scope.keys, _ball_cards())
+    listed = matches.groupBy(*scope.keys).agg(F.count("*").alias("matches"))
+    rows = scope.with_requested(scope.spread(stack([played, listed])))
     return rows.groupBy("scope").agg(*(F.coalesce(F.sum(card), F.lit(0)).alias(card) for card in CARDS))
 
 
@@ -134,6 +130,10 @@ def panels(star: Star, scope: Scope) -> DataFrame:
     ])
 
 
+def _ball_cards() -> dict[str, Column]:
+    return {"runs": F.sum("total_runs"), "wickets": scoring.wickets(), "sixes": scoring.hits(6)}
+
+
 def _by_player_name(star: Star, scope: Scope, role: str, totals: Mapping[str, Column]) -> DataFrame:
     """Totals over the balls of known matches and players. Ids that share a name merge."""
     matches = scope.matches(star.match).select("match_id", *scope.keys)

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebox.operators.frames import from_rows, stack
+
 ALL = "All"
 
 
@@ -38,11 +40,6 @@ class Scope:
         year = parse_season(season)
         return cls(together=year is None, by_season=year is not None, year=year)
 
-    @property
-    def requested(self) -> list[str]:
-        """The scope labels that are wanted even if no match falls under them."""
-        return [ALL] if self.together else [] if self.year is None else [str(self.year)]
-
     @property
     def keys(self) -> list[str]:
         """The match columns that subtotals must keep apart."""
@@ -59,6 +56,11 @@ class Scope:
         labels = [F.lit(ALL)] * self.together + [F.col(key).cast("string") for key in self.keys]
         return subtotals.withColumn("scope", F.explode(F.array(*labels))).where(F.col("scope").isNotNull())
 
+    def with_requested(self, scoped: DataFrame) -> DataFrame:
+        """Add a row of nulls for ``All`` or the year asked for, so that it shows even if nothing falls in it."""
+        labels = [ALL] if self.together else [] if self.year is None else [str(self.year)]
+        return stack([scoped, from_rows(scoped.sparkSession, [(label,) for label in labels], "scope string")])
+
 
 ALL_SEASONS = Scope(together=True, by_season=False)
 EACH_SEASON = Scope(together=False, by_season=True)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from scorebox.analytics.players import batting_scores
 from scorebox.analytics.scope import ALL_AND_EACH, Scope
-from scorebox.operators.frames import from_rows, stack
 from scorebox.operators.joins import fits_broadcast, join_lookup
 from scorebox.operators.profiling import value_counts
 from scorebox.schemas import Star
@@ -33,8 +32,7 @@ def season_sketches(star: Star, precision: int = 14) -> DataFrame:
 
 def distinct_estimates(sketches: DataFrame, scope: Scope = ALL_AND_EACH) -> DataFrame:
     """Distinct counts from stored :func:`season_sketches` alone. Someone in several seasons counts once."""
-    requested = from_rows(sketches.sparkSession, [(label,) for label in scope.requested], "scope string")
-    scopes = stack([scope.spread(scope.matches(sketches)), requested]).groupBy("scope")
+    scopes = scope.with_requested(scope.spread(scope.matches(sketches))).groupBy("scope")
     return scopes.agg(*(F.hll_sketch_estimate(F.hll_union_agg(name, True)).alias(name) for name in SKETCHES))
 
 

@@ -32,7 +32,7 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     """
     form, start, width = F.col("form"), F.col("start"), F.col("width")
     # A form grows thirtyfold here, which Spark cannot foresee when it sizes the tasks.
-    spread = forms.repartition(shuffle_partitions(forms.sparkSession), "form")
+    spread = forms.repartition(shuffle_partitions(forms.sparkSession), F.xxhash64("form"))
     holes = spread.withColumn("width", F.explode(F.lit([0, 1])))
     holes = holes.withColumn("start", F.explode(F.sequence(F.lit(0), F.length(form) - width)))
     pattern = F.struct(F.left(form, start).alias("before"), F.substr(form, start + width + 1).alias("after"))

@@ -102,4 +102,4 @@ def _add_players(player: ParquetTable, balls: DataFrame) -> int:
 
 
 def _greatest_id(table: ParquetTable) -> int:
-    return table.read().agg(F.coalesce(F.max(table.schema.names[0]), F.lit(0))).first()[0]
+    return table.greatest(table.schema.names[0]) or 0

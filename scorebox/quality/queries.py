@@ -9,14 +9,18 @@ from scorebox.model.cleaning import BALL_REQUIRED
 from scorebox.quality import consistency, feed_health
 from scorebox.quality.checks import UniqueKey, not_null, run_checks
 from scorebox.quality.foreign_keys import foreign_key_counts
-from scorebox.quality.suites import health_checks
+from scorebox.quality.gate import ChecksFailed
+from scorebox.quality.suites import validate
 from scorebox.schemas import POSITION, PRIMARY_KEYS, REQUIRED_NAMES
 from scorebox.sources.dataset import FILE_NAMES, read_ball_feed, read_deliveries, read_matches, read_star
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine health checks of the warehouse, each with its value and verdict."""
-    return run_checks(read_star(spark, data_dir).tables(), health_checks())
+    """The nine health checks of the warehouse with their values, whether or not the validation passes."""
+    try:
+        return validate(read_star(spark, data_dir))
+    except ChecksFailed as failure:
+        return failure.report
 
 
 def dq_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:

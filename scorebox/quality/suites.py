@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions.scoring import RUN_RANGE, out_of_range
-from scorebox.quality.checks import Check, Measure, Orphans, UniqueKey, not_null
-from scorebox.schemas import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_NAMES, ForeignKey
+from scorebox.quality.checks import Check, Measure, Orphans, UniqueKey, not_null, run_checks
+from scorebox.quality.gate import enforce
+from scorebox.schemas import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_NAMES, ForeignKey, Star
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,11 @@ def health_checks(expected: Expectations = Expectations()) -> list[Check]:
     ]
 
 
+def validate(star: Star, expected: Expectations = Expectations(), extra: Sequence[Check] = ()) -> DataFrame:
+    """Run all health checks and log their report. Returns it, or raises :class:`ChecksFailed` with it."""
+    return enforce(run_checks(star.tables(), [*health_checks(expected), *extra]))
+
+
 def constraints() -> list[Check]:
     """What a relational database would enforce on write: primary keys, required names and foreign keys."""
     return [

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions import scoring
 from scorebox.operators.fixed_point import solve_fixed_point
 from scorebox.operators.frames import named
-from scorebox.operators.joins import join_lookup, total_through
+from scorebox.operators.joins import join_lookup, total_through, translate
 from scorebox.operators.keys import distinct_values
 from scorebox.storage import materialize
 
-DUEL = ["batsman_id", "bowler_id"]
+ROLES = {"batsman_id": "batter", "bowler_id": "bowler"}
+DUEL = list(ROLES)
 
 
 def duel_rank(fact: DataFrame, damping: float = 0.85) -> DataFrame:
     """``(player_id, score)``: weighted PageRank, where a wicket passes credit to the bowler and a six to the
     batter. Scores add up to 1.
 
-    A player whom nobody beat shares their credit equally among all. That only scales the solution, so it is
+    A player whom nobody ever beat shares their credit equally among all. That only scales the solution, so it is
     left out of the iteration and restored by the final division.
     """
     batter, bowler = map(F.col, DUEL)
@@ -58,20 +61,21 @@ def scoring_effects(duels: DataFrame, prior_balls: float = 120, tolerance: float
     """
     duels = materialize(duels, "duels")
     mean = duels.agg(F.coalesce(F.sum("runs") / F.sum("balls"), F.lit(0.0))).first()[0]
-    batter, bowler = (
-        F.struct(F.col(name).alias("player_id"), F.lit(name == "batsman_id").alias("bats")) for name in DUEL
-    )
-    sides = duels.select("balls", "runs", F.inline(F.array(_link(batter, bowler), _link(bowler, batter))))
-    totals = [F.sum(name).alias(name) for name in ("balls", "runs")]
-    players = materialize(sides.groupBy(F.col("target").alias("node")).agg(*totals), "players")
+    roles = duels.unpivot(["balls", "runs"], DUEL, "role", "player_id").groupBy("role", "player_id")
+    players = roles.agg(F.sum("balls").alias("balls"), F.sum("runs").alias("runs"))
+    players = materialize(players.withColumn("node", F.monotonically_increasing_id()), "players")
 
     evidence = F.col("balls") + prior_balls
+    for role, side in ROLES.items():
+        unknowns = players.where(F.col("role") == role).select("player_id", F.struct("node", evidence.alias("n")))
+        duels = translate(duels, unknowns, {role: side})
+    pulls = []
+    for source, target in permutations(map(F.col, ROLES.values())):
+        pulls.append(_link(source["node"], target["node"]).withField("weight", -F.col("balls") / target["n"]))
     surplus = players.select("node", ((F.col("runs") - mean * F.col("balls")) / evidence).alias("value"))
-    weighed = join_lookup(sides, players.select(F.col("node").alias("target"), evidence.alias("evidence")), "target")
-    links = weighed.select("source", "target", (-F.col("balls") / F.col("evidence")).alias("weight"))
-    effects = players.join(solve_fixed_point(surplus, links, tolerance).toDF("node", "effect"), "node")
-    role = F.when(F.col("node.bats"), "batter").otherwise("bowler")
-    return mean, effects.select("node.player_id", role.alias("player_role"), "balls", "runs", "effect")
+    solution = solve_fixed_point(surplus, duels.select(F.inline(F.array(*pulls))), tolerance)
+    effects = players.join(solution.toDF("node", "effect"), "node").replace(ROLES, subset="role")
+    return mean, effects.select("player_id", F.col("role").alias("player_role"), "balls", "runs", "effect")
 
 
 def adjusted_rates(fact: DataFrame, prior_balls: float = 120) -> DataFrame:

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spares the large side of a join its sort whenever the lookup's partitions turn out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One run of the daily job compiles several hundred classes; the default cache holds 100.
@@ -34,7 +36,8 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives a shuffle: the yardstick for splitting work."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

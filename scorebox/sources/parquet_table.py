@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from scorebox.operators.frames import columns_of, from_rows, stack
+from scorebox.operators.frames import column, columns_of, from_rows, stack
 from scorebox.operators.joins import join_lookup
 from scorebox.operators.profiling import write_counted
-from scorebox.schemas import INT
-from scorebox.storage import child, exists, read_note, require_replaceable, write_note
+from scorebox.session import session_like
+from scorebox.storage import child, list_names, read_note, require_replaceable, write_note
 
 IDS_PER_BUCKET = 16_384
 BUCKETS = 1_024
@@ -22,9 +23,11 @@ BUCKETS = 1_024
 # Readers of a table skip folders that start with an underscore.
 _PENDING, _UNAPPLIED = "_pending", "unapplied"
 
+_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": True}
+
 
 class Layout(NamedTuple):
-    """The name of a table's partition column, and its value for a row. It must have few values."""
+    """The name of a table's partition column, and its value for a row: one of few integers or dates."""
 
     name: str
     value: Column
@@ -61,18 +64,21 @@ class ParquetTable:
     layout: Layout | None = None
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """The stored rows, or those of some partitions only."""
-        if not exists(self.spark, self.path):
+        """The stored rows, or those of some partitions. The files of the others are then not even listed."""
+        present = set(list_names(self.spark, self.path))
+        if partitions is None:
+            folders = [self.path] if present else []
+        else:
+            folders = [child(self.path, name) for name in map(self._folder_of, partitions) if name in present]
+        if not folders:
             return from_rows(self.spark, [], self.schema)
-        stored = self.schema
-        if self.layout and self.layout.name not in stored.names:
-            stored = StructType([*stored, StructField(self.layout.name, INT)])
-        rows = self.spark.read.schema(stored).parquet(self.path)
-        if partitions is not None:
-            partition = F.col(self.layout.name)
-            known = partition.isin([value for value in partitions if value is not None])
-            rows = rows.where(known | partition.isNull() if None in partitions else known)
-        return rows.select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*map(column, self.schema.names))
+
+    def greatest(self, name: str) -> int | None:
+        """The greatest value of an integer column, from the statistics in the files' footers."""
+        footers = session_like(self.spark, _FROM_FOOTERS)
+        return replace(self, spark=footers).read().agg(F.max(name)).first()[0]
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that some rows belong in."""
@@ -90,10 +96,10 @@ class ParquetTable:
         """
         return self._write(rows, "overwrite", gather=True, partitionOverwriteMode="dynamic")
 
-    def empty_partition(self, value: object) -> None:
+    def empty_partition(self, value: int | date | None) -> None:
         """Replace one partition's rows with none."""
         nothing = from_rows(self.spark, [], self.schema).drop(self.layout.name)
-        store(nothing, child(self.path, f"{self.layout.name}={value}"))
+        store(nothing, child(self.path, self._folder_of(value)))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
@@ -146,11 +152,14 @@ class ParquetTable:
         changed = changes.select(*keys)
         return self.merge(changed, lambda old: join_lookup(old, changed, keys, "left_anti").unionByName(changes))
 
+    def _folder_of(self, value: int | date | None) -> str:
+        return f"{self.layout.name}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
     def _pending(self) -> ParquetTable:
         return ParquetTable(self.spark, child(self.path, _PENDING, "rows"), self.schema)
 
     def _write(self, rows: DataFrame, mode: str, gather: bool = False, **options: str) -> int:
-        rows, partition_by = rows.select(*self.schema.names), None
+        rows, partition_by = rows.select(*map(column, self.schema.names)), None
         if self.layout:
             rows, partition_by = rows.withColumn(*self.layout), self.layout.name
         if self.layout and gather:

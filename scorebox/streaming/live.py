@@ -25,7 +25,7 @@ _BALL = ("event_id", "batter", "runs_scored", "total_runs", "is_wicket")
 def live_scoreboard(events: DataFrame, folder: str) -> StreamJob:
     """Keep every innings' score and latest ball current, and count the balls that were ``corrected``."""
     balls = _ball_table(events, folder)
-    board = ParquetTable(balls.spark, child(folder, "scoreboard"), _scoreboard(balls.read()).schema, balls.layout)
+    board = ParquetTable(balls.spark, child(folder, "scoreboard"), _scoreboard(balls.read([])).schema, balls.layout)
     writer = _track_balls(events, balls, lambda current: board.replace_partitions(_scoreboard(current)))
     return StreamJob(folder, board, {"scoreboard": writer})
 
@@ -46,7 +46,7 @@ def live_top_run_scorers(events: DataFrame, folder: str, limit: int = 10) -> Str
         totals = names.groupBy("player_name").agg(F.sum("runs").alias("runs"), F.sum("balls").alias("balls"))
         return leaders(totals, [F.desc("runs"), "player_name"], limit).select("place", *totals.columns)
 
-    shape = subtotals(balls.read())
+    shape = subtotals(balls.read([]))
     batters = ParquetTable(balls.spark, child(folder, "batters"), shape.schema, by_column(balls.layout.name))
     top = ParquetTable(balls.spark, child(folder, "top_run_scorers"), leading(shape).schema)
 
@@ -60,22 +60,26 @@ def live_top_run_scorers(events: DataFrame, folder: str, limit: int = 10) -> Str
 def live_season_kpis(fact: DataFrame, match: DataFrame, folder: str) -> StreamJob:
     """Keep each season's matches seen, runs, wickets and sixes current as fact rows are appended.
 
-    The running state is one row for each match, which makes the count of matches exact.
+    The running state is one row for each match, which makes the count of matches exact. Seasons are summed
+    from subtotals for each bucket of matches, of which a batch renews only its own.
     """
-    spark = fact.sparkSession
+    spark, layout = fact.sparkSession, by_id_range("match_id")
     figures = {"runs": scoring.runs(), "wickets": scoring.wickets(), "sixes": scoring.hits(6)}
-    running = fact.dropna(subset="match_id").groupBy("match_id").agg(*named(figures))
-    per_match = ParquetTable(spark, child(folder, "matches"), running.schema, by_id_range("match_id"))
+    running = fact.dropna(subset="match_id").groupBy("match_id").agg(F.lit(1).alias("matches_seen"), *named(figures))
+    per_match = ParquetTable(spark, child(folder, "matches"), running.schema, layout)
+    sums = [F.sum(name).alias(name) for name in ("matches_seen", *figures)]
 
-    def totals() -> DataFrame:
-        seasons = per_match.read().join(match.select("match_id", "season"), "match_id").groupBy("season")
-        return seasons.agg(F.count("*").alias("matches_seen"), *(F.sum(name).alias(name) for name in figures))
+    def subtotals(matches: DataFrame) -> DataFrame:
+        dated = matches.join(match.select("match_id", "season"), "match_id")
+        return dated.withColumn(*layout).groupBy(layout.name, "season").agg(*sums)
 
-    kpis = ParquetTable(spark, child(folder, "kpis"), totals().schema)
+    shape = subtotals(per_match.read([]))
+    buckets = ParquetTable(spark, child(folder, "buckets"), shape.schema, by_column(layout.name))
+    kpis = ParquetTable(spark, child(folder, "kpis"), shape.drop(layout.name).schema)
 
     def apply(changed: DataFrame) -> None:
-        per_match.upsert(changed, ["match_id"])
-        kpis.replace(totals())
+        buckets.replace_partitions(subtotals(per_match.read(per_match.upsert(changed, ["match_id"]))))
+        kpis.replace(buckets.read().groupBy("season").agg(*sums))
 
     return StreamJob(folder, kpis, {"kpis": each_batch(running, apply)})
 

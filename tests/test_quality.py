@@ -5,12 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from scorebox.plans.refresh import validate
 from scorebox.quality import consistency
 from scorebox.quality.checks import Measure
 from scorebox.quality.foreign_keys import without_broken_rows
 from scorebox.quality.gate import ChecksFailed
-from scorebox.quality.suites import Expectations
+from scorebox.quality.suites import Expectations, validate
 from tests.rows import rows, star_of
 
 BALL = {"match_id": 1, "batsman_id": 1, "bowler_id": 1, "runs_scored": 0}

@@ -154,6 +154,15 @@ def test_changes_touch_only_their_own_partitions(spark, tmp_path, required):
     assert len(untouched) == 2 and untouched.items() <= files_under(table.path).items()
 
 
+def test_the_greatest_id_ignores_empty_files(spark, tmp_path, required):
+    table = ParquetTable(spark, str(tmp_path / "table"), required)
+    assert table.greatest("id") is None
+    table.replace(from_rows(spark, [], required))
+    assert table.greatest("id") is None
+    table.append(from_rows(spark, [(-7, "a"), (-3, "b")], required))
+    assert table.greatest("id") == -3
+
+
 def test_a_rewrite_that_dies_in_the_swap_is_finished_by_the_next(spark, tmp_path, required, monkeypatch):
     table = ParquetTable(spark, str(tmp_path), required, by_id_range("id"))
     table.replace(from_rows(spark, [(1, "kept"), (2, "old")], required))
