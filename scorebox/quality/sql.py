@@ -70,7 +70,7 @@ DQ_CUSTOM_RULES = _passing_at_zero([
     f"""SELECT season, '{name}' AS check_name, count(*) AS n_rows, {count(violated)} AS value
         FROM wh_fact LEFT JOIN wh_match USING (match_id) GROUP BY season"""
     for name, violated in {
-        "total_adds_up": "total_runs - extra_runs <> runs_scored",
+        "total_adds_up": "total_runs::BIGINT - extra_runs <> runs_scored",
         "over_range": '"over" < 0 OR "over" > 19',
         "wicket_has_kind": "is_wicket AND wicket_type IS NULL",
         "teams_differ": "batting_team_id = bowling_team_id",
