@@ -84,17 +84,20 @@ class ParquetTable:
         """The partitions that some rows belong in."""
         return [row[0] for row in rows.select(self.layout.value).distinct().collect()]
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make these rows the whole table, and return their number."""
+    def replace(self, rows: DataFrame, gather: bool = True) -> int:
+        """Make these rows the whole table, and return their number.
+
+        Without ``gather`` there is no shuffle, but each task may write a file into every partition.
+        """
         require_replaceable(self.spark, self.path)
-        return self._write(rows, "overwrite", partitionOverwriteMode="static")
+        return self._write(rows, "overwrite", gather, partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Make these rows the content of the partitions they fall in, and return their number.
 
         All other files are left alone. For rows that come from this very table, use :meth:`rewrite`.
         """
-        return self._write(rows, "overwrite", gather=True, partitionOverwriteMode="dynamic")
+        return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def empty_partition(self, value: int | date | None) -> None:
         """Replace one partition's rows with none."""
@@ -103,7 +106,7 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._write(rows, "append", gather=True)
+        self._write(rows, "append")
 
     def not_yet_stored(self, rows: DataFrame, id_column: str) -> DataFrame:
         """The distinct rows that no stored row equals. Appending just these makes a repeated batch harmless.
@@ -158,7 +161,7 @@ class ParquetTable:
     def _pending(self) -> ParquetTable:
         return ParquetTable(self.spark, child(self.path, _PENDING, "rows"), self.schema)
 
-    def _write(self, rows: DataFrame, mode: str, gather: bool = False, **options: str) -> int:
+    def _write(self, rows: DataFrame, mode: str, gather: bool = True, **options: str) -> int:
         rows, partition_by = rows.select(*map(column, self.schema.names)), None
         if self.layout:
             rows, partition_by = rows.withColumn(*self.layout), self.layout.name

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from scorebox.catalogue import queries_in
 
 
-def data_dir(name: str) -> str:
+def data_dir(name: str, or_else: str | None = None) -> str:
     """One of the data sets under ``TEST_DATA_DIR``. Only the one with odd rows is optional."""
     folder = Path(os.environ["TEST_DATA_DIR"]) / name
     if name == "odd" and not folder.exists():
-        pytest.skip("There is no data set with odd rows here.")
+        return data_dir(or_else) if or_else else pytest.skip("There is no data set with odd rows here.")
     return str(folder)
 
 

@@ -20,7 +20,7 @@ DRILL_DOWNS = pairs("drilldown", "transform", "dashboard", "checks")
 
 @pytest.mark.parametrize(("query", "sql"), REPORTS + DRILL_DOWNS)
 def test_on_odd_rows(spark, query, sql):
-    folder = data_dir("odd")
+    folder = data_dir("odd", or_else="sf0.001")
     assert_same_rows(query(spark, folder), ask_duckdb(folder, sql))
 
 
