@@ -10,7 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scorebox.session import settings
 from scorebox.sources.parquet_table import ParquetTable
-from scorebox.storage import cached, child, temporary_tables
+from scorebox.storage import cached, child, locate, temporary_tables
+
+# On a local disk Spark's default way of saving progress starts several shell commands for every file, and
+# writes checksums that Hadoop's local file system keeps anyway.
+_ON_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @dataclass(frozen=True, eq=False)
@@ -31,7 +40,9 @@ class StreamJob:
 
     def start(self, **trigger: object) -> list[StreamingQuery]:
         """Start the streams with a Spark trigger, such as ``processingTime="1 minute"``."""
-        with settings(self.result.spark, self.tuning):
+        system, _ = locate(self.result.spark, self.folder)
+        local = _ON_LOCAL_DISK if system.getScheme() == "file" else {}
+        with settings(self.result.spark, {**local, **self.tuning}):
             return [
                 writer.option("checkpointLocation", child(self.folder, "progress", name)).trigger(**trigger).start()
                 for name, writer in self.writers.items()
