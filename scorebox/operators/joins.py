@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.operators.frames import named
+from scorebox.operators.frames import columns_of, named
+from scorebox.session import shuffle_partitions
+
+# A hot key is split into shares so small that this many make up one task's work.
+SHARES_PER_TASK = 4
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -16,22 +22,55 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
     """Join rows to a lookup that has one row for each key. Null keys match nothing.
 
-    A lookup of checked size is broadcast. A larger one is shuffled, and adaptive execution splits the hot
-    keys over many tasks. It can only do so when the join has a shuffle of its own on both sides, which a
-    neighbouring aggregation on the same key would take away. Comparing with ``<=>`` hashes the key
-    differently from any aggregation, so the join always keeps its shuffles.
+    A lookup of checked size is broadcast. A larger one is shuffled, and rows with a null key stay spread out.
+    So do those of hot keys, if ``skewed_like`` is given: a cheap frame whose keys are as frequent as those of
+    the rows, such as the table they were read from.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    lookup = lookup.dropna(subset=keys)
+    small = fits_broadcast(lookup)
+    if not small:
+        rows, lookup = _salted(rows, lookup, keys, skewed_like)
+        keys = [*keys, "_salt"]
     theirs = {key: f"_lookup_{key}" for key in keys}
-    lookup = lookup.dropna(subset=keys).withColumnsRenamed(theirs)
-    if fits_broadcast(lookup):
-        lookup, equal = F.broadcast(lookup), [F.col(key) == F.col(theirs[key]) for key in keys]
+    lookup = lookup.withColumnsRenamed(theirs)
+    equal = [F.col(key) == F.col(theirs[key]) for key in keys]
+    return rows.join(F.broadcast(lookup) if small else lookup, equal, how).drop("_salt", *theirs.values())
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], skewed_like: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt`` to join on; the lookup row of a hot key is repeated for each of its salts.
+
+    A row's salt comes from the number of its task, which is the same when that task is run again.
+    """
+    task, keyless = F.spark_partition_id(), reduce(or_, (F.col(key).isNull() for key in keys))
+    if skewed_like is None:
+        ways = F.lit(1)
     else:
-        equal = [F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys]
-    return rows.join(lookup, equal, how).drop(*theirs.values())
+        hot, ways = F.broadcast(_hot_keys(skewed_like, keys)), F.coalesce("_ways", F.lit(1))
+        rows, lookup = (side.join(hot, keys, "left").select(*columns_of(side), "_ways") for side in (rows, lookup))
+    rows = rows.withColumn("_salt", F.when(keyless, task).otherwise(task % ways))
+    return rows.drop("_ways"), lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop("_ways")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that hold more than one share of the rows, of which there are fewer than shares, and the number
+    of ``_ways`` to split each.
+    """
+    shares = SHARES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    ways = F.ceil(F.col("count") * shares / rows.agg(F.count("*")).scalar()).cast("int")
+    return rows.dropna(subset=keys).groupBy(*keys).count().select(*keys, ways.alias("_ways")).where("_ways > 1")
 
 
 def prune_by(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
@@ -59,19 +98,23 @@ def total_through(
     return subtotals.groupBy(*by).agg(*(F.sum(name).alias(name) for name in totals))
 
 
-def translate(rows: DataFrame, pairs: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def translate(
+    rows: DataFrame, pairs: DataFrame, columns: Mapping[str, str], skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Look each source column up in a two-column ``(key, value)`` frame and add the value as its target.
 
     A miss gives null and keeps the row. ``columns`` maps source names to new target names.
     """
     for source, target in columns.items():
-        rows = join_lookup(rows, pairs.toDF(source, target), source, "left")
+        rows = join_lookup(rows, pairs.toDF(source, target), source, "left", skewed_like)
     return rows
 
 
-def replace_values(rows: DataFrame, pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
+def replace_values(
+    rows: DataFrame, pairs: DataFrame, columns: Sequence[str], skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Replace whole values by a two-column ``(old, new)`` frame, once; other values pass through."""
     for name in columns:
-        looked_up = translate(rows, pairs, {name: "_new"})
+        looked_up = translate(rows, pairs, {name: "_new"}, skewed_like)
         rows = looked_up.withColumn(name, F.coalesce("_new", name)).drop("_new")
     return rows

@@ -31,6 +31,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same in every process."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = locate(spark, path)
@@ -57,11 +63,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a few words to a file, in place of what it said before."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, in place of what it held before."""
     system, location = locate(spark, path)
     with closing(system.create(location, True)) as file:
-        file.write(text.encode())
+        file.write(content)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a few words to a file, in place of what it said before."""
+    write_bytes(spark, path, text.encode())
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
