@@ -9,6 +9,8 @@ import pyarrow as pa
 
 # Texts are worked on in slices of about this size, which bounds the temporary arrays of a task.
 SLICE_BYTES = 3 << 20
+# So many spans are hashed together, which keeps the work in the processor's cache.
+_SPANS_AT_ONCE = 8192
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -83,11 +85,15 @@ def integers_at(data: np.ndarray, dtype: str) -> np.ndarray:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, taken eight bytes at a time."""
-    lanes = (lengths + 7) // 8
-    span, lane = expand(lanes)
-    left = lengths[span] - 8 * lane
-    values = integers_at(data, "<u8")[starts[span] + 8 * lane] << (8 * np.maximum(8 - left, 0)).astype(np.uint64)
-    return segment_sums(mix(mix(values) + left.astype(np.uint64)), bounds_of(lanes))
+    integers, hashes = integers_at(data, "<u8"), np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _SPANS_AT_ONCE):
+        part = slice(first, first + _SPANS_AT_ONCE)
+        lanes = (lengths[part] + 7) // 8
+        span, lane = expand(lanes)
+        left = lengths[part][span] - 8 * lane
+        values = integers[starts[part][span] + 8 * lane] << (8 * np.maximum(8 - left, 0)).astype(np.uint64)
+        hashes[part] = segment_sums(mix(mix(values) + left.astype(np.uint64)), bounds_of(lanes))
+    return hashes
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -41,7 +41,8 @@ class BacktrackingEncoder:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-        self._spellings = [""] * (max(ranks.values()) + 1)
+        # The last entry stays empty. It is that of _NO_TOKEN, which stands before the first token of a piece.
+        self._spellings = [""] * (max(ranks.values()) + 2)
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for spelling, token in self._ranks.items():
             self._spellings[token] = spelling
@@ -61,7 +62,7 @@ class BacktrackingEncoder:
         for last, token in self._automaton.iter(text):
             longest[last + 1 - widths[token]] = token
 
-        tokens, dead_ends, position, token = [], set(), 0, longest[0]
+        tokens, dead_ends, position, token = [_NO_TOKEN], set(), 0, longest[0]
         while position < size:
             if token == _NO_TOKEN:
                 dead_ends.add(position)
@@ -70,7 +71,7 @@ class BacktrackingEncoder:
                 continue
             end = position + widths[token]
             fits = end not in dead_ends
-            if fits and tokens and (fits := compatible.get(pair := tokens[-1] * len(widths) + token)) is None:
+            if fits and (fits := compatible.get(pair := tokens[-1] * len(widths) + token)) is None:
                 fits = compatible[pair] = self._stay_apart(tokens[-1], token)
             if fits:
                 tokens.append(token)
@@ -79,7 +80,7 @@ class BacktrackingEncoder:
                 token = shorter[token]
         if len(compatible) > _REMEMBERED_PAIRS:
             compatible.clear()
-        return tokens
+        return tokens[1:]
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the bytes of two tokens, lowest rank first, gives these two again."""
@@ -94,7 +95,7 @@ class BacktrackingEncoder:
                 ranks[at - 1] = rank_of(parts[at - 1] + parts[at], _NO_RANK)
             if at < len(ranks):
                 ranks[at] = rank_of(parts[at] + parts[at + 1], _NO_RANK)
-        return parts == pair
+        return parts == list(filter(None, pair))
 
     def _longest_proper_prefix(self, spelling: str) -> int:
         prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))

@@ -46,6 +46,8 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Class names such as "has-sidebar" and "tag-cookies" describe an element without saying what it is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A number beyond all characters. The parser fails on one of thousands of digits.
+_OVERSIZE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _CHUNK_CHARS = 1 << 16
 
 
@@ -74,7 +76,7 @@ class Line:
 
 def read_page(html: str) -> tuple[list[Line], list[Element]]:
     """A page's lines and its elements, both in page order. Broken markup is read as far as it makes sense."""
-    reader = _LineReader()
+    reader, html = _LineReader(), _OVERSIZE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     for start in range(0, len(html), _CHUNK_CHARS):
         reader.feed(html[start : start + _CHUNK_CHARS])
     reader.close()

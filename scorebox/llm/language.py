@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from scorebox.llm.arrays import sigmoid, slices_of
 from scorebox.llm.kneser_ney import CharacterModels, count_grams, estimate
+from scorebox.llm.logistic import fit_logistic
 from scorebox.llm.tasks import annotate, ship_library, text_of
 from scorebox.operators.frames import column
 from scorebox.storage import materialize, temporary_tables
@@ -120,21 +121,10 @@ def _calibrate(cells: pd.DataFrame, models: CharacterModels) -> tuple[np.ndarray
     otherwise = max(medians.values(), default=_USUAL_BITS)
     usual = np.array([medians.get(language, otherwise) for language in cells["lang"]])
     evidence = _evidence(cells["bits"].to_numpy() - usual, cells["size"].to_numpy())
-    odds = _fit_odds(evidence, cells["right"].to_numpy(float), cells["count"].to_numpy(float))
+    odds = fit_logistic(evidence, cells["right"].to_numpy(), cells["count"].to_numpy(), _PRIOR_ODDS)
     return np.array([medians.get(language, otherwise) for language in models.languages]), odds
 
 
-def _fit_odds(evidence: np.ndarray, right: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Newton's method with bounded steps, drawn to the prior. With one kind of outcome only, the prior stands."""
-    odds = prior = np.array(_PRIOR_ODDS)
-    for _ in range(200 if 0 < right.sum() < len(right) else 0):
-        chances = sigmoid(evidence @ odds)
-        slope = evidence.T @ (counts * (right - chances)) + prior - odds
-        step = np.linalg.solve(evidence.T * (counts * chances * (1 - chances)) @ evidence + np.eye(2), slope)
-        odds = odds + step / (1 + np.abs(step).max())
-    return odds
-
-
 def _evidence(excess: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     trust = sizes / (sizes + _HALF_TRUST)
     return np.column_stack([trust, trust * excess])

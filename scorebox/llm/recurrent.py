@@ -76,12 +76,9 @@ def gradients(
         "output": (states.mT @ d_votes).sum(0),
         "offset": d_odds.sum(keepdims=True),
     }
-    return by_weights, add_rows(windows.ravel(), (d_projected @ weights["input"].mT).sum((0, 1)), len(inputs))
-
-
-def add_rows(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """A table of ``size`` rows, to which each of the values is added in the row that it names."""
-    return np.column_stack([np.bincount(rows, part, size) for part in values.T]).astype(values.dtype)
+    by_place = (d_projected @ weights["input"].mT).sum((0, 1))
+    by_inputs = np.column_stack([np.bincount(windows.ravel(), part, len(inputs)) for part in by_place.T])
+    return by_weights, by_inputs.astype(inputs.dtype)
 
 
 def _recur(weights: Weights, projected: np.ndarray, windows: np.ndarray, tape: list | None = None) -> np.ndarray:

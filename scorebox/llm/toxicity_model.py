@@ -1,12 +1,12 @@
 """The toxicity classifier and its training: word and character embeddings in front of :mod:`.recurrent`.
 
-A text is as toxic as its worst window. Labels belong to whole texts, so training alternates between finding each
-text's worst windows and learning from them.
+The network scores every window of a text, and the text is judged by its few worst ones. Labels belong to whole
+texts, so training alternates between finding each text's worst window and learning from those.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -14,17 +14,22 @@ import pyarrow as pa
 
 from scorebox.llm import recurrent
 from scorebox.llm.adam import Adam
-from scorebox.llm.arrays import bounds_of, expand, segment_sums, sigmoid
-from scorebox.llm.recurrent import PADDING, Weights, add_rows
+from scorebox.llm.arrays import bounds_of, sigmoid
+from scorebox.llm.logistic import fit_logistic
+from scorebox.llm.recurrent import PADDING, Weights
 from scorebox.llm.words import Words
 
 _EMBEDDING, _UNITS = 4, 8
-# A word or n-gram gets an embedding if at least so many texts have it, and at most so many of each kind do.
-_LEAST_TEXTS, _MOST_EMBEDDINGS = 3, 50_000
+# A word or n-gram gets an embedding if it was seen at least so often, and at most so many of each kind do.
+_LEAST_SIGHTINGS, _MOST_EMBEDDINGS = 3, 100_000
 _WINDOWS_AT_ONCE = 1024
-_ROUNDS, _STEPS, _BATCH, _RATE = 3, 100, 64, 0.02
-# Embeddings learn more slowly than the network, which keeps them from learning single texts by heart.
-_EMBEDDING_RATE = 0.004
+_ROUNDS, _STEPS, _BATCH, _RATE = 2, 100, 64, 0.03
+# Embeddings take plain gradient steps, so that a word moves only as far as attention blames it. Together with
+# noise on the inputs, that keeps the rare words of single texts from being learned by heart.
+_EMBEDDING_RATE, _NOISE = 0.5, 0.3
+# The verdict weighs so many of a text's worst windows, its shortness and a constant. Where the labels call for
+# nothing else, the worst window decides alone.
+_WORST, _PLAIN_VERDICT, _VERDICT_SPREAD = 3, (10.0, 0.0, 0.0, 0.0, -5.0), 3.0
 
 
 @dataclass(frozen=True)
@@ -35,59 +40,33 @@ class ToxicityModel:
     known_grams: pd.Index
     embeddings: Weights
     network: Weights
+    verdict: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The probability of each text's worst window; 0 for a text without words."""
+        """The probability that each text is toxic; 0 for one without words."""
         words = Words.of(texts)
         windows, text = words.windows()
-        worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, text, self.log_odds(self.spell(words), windows).astype(float))
-        return sigmoid(worst)
-
-    def spell(self, words: Words) -> Spellings:
-        """The embedding rows of distinct words, after those of the padding."""
-        rows, grams = self.known_words.get_indexer(words.hashes) + 1, self.known_grams.get_indexer(words.grams) + 1
-        return Spellings(np.insert(rows, PADDING, 0), grams, np.insert(words.gram_bounds, PADDING, 0))
-
-    def log_odds(self, spellings: Spellings, windows: np.ndarray) -> np.ndarray:
-        """The verdict on any number of windows."""
-        projected = recurrent.project(self.network, spellings.inputs(self.embeddings))
+        scores, summaries = np.zeros(len(texts)), _summaries(self.log_odds(self.spell(words), windows), text)
+        scores[np.unique(text)] = sigmoid((summaries * self.verdict).sum(1))
+        return scores
+
+    def spell(self, words: Words) -> np.ndarray:
+        """A column for the padding and for each distinct word: its own embedding row, then those of its n-grams."""
+        rows = [self.known_words.get_indexer(words.hashes), *map(self.known_grams.get_indexer, words.grams)]
+        return np.insert(np.array(rows, np.int32) + 1, PADDING, 0, axis=1)
+
+    def inputs(self, spellings: np.ndarray) -> np.ndarray:
+        """Each word's own embedding beside the maximum of those of its n-grams."""
+        characters = self.embeddings["gram"].take(spellings[1:], axis=0).max(0)
+        return np.hstack([self.embeddings["word"].take(spellings[0], axis=0), characters])
+
+    def log_odds(self, spellings: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """What the network makes of any number of windows."""
+        projected = recurrent.project(self.network, self.inputs(spellings))
         parts = np.array_split(windows, windows.shape[1] // _WINDOWS_AT_ONCE + 1, axis=1)
         return np.concatenate([recurrent.log_odds(self.network, projected, part) for part in parts])
 
 
-@dataclass(frozen=True)
-class Spellings:
-    """For each of some words, its row in the word embedding and its rows in the character embedding."""
-
-    rows: np.ndarray
-    grams: np.ndarray
-    bounds: np.ndarray
-
-    def take(self, words: np.ndarray) -> Spellings:
-        """The spellings of some of the words."""
-        sizes = self.bounds[words + 1] - self.bounds[words]
-        word, place = expand(sizes)
-        return Spellings(self.rows[words], self.grams[self.bounds[words][word] + place], bounds_of(sizes))
-
-    def inputs(self, embeddings: Weights) -> np.ndarray:
-        """Each word's own embedding beside the scaled sum of those of its n-grams."""
-        characters = segment_sums(embeddings["gram"].take(self.grams, axis=0), self.bounds) * self._scales()
-        return np.hstack([embeddings["word"].take(self.rows, axis=0), characters])
-
-    def gradients(self, embeddings: Weights, by_inputs: np.ndarray) -> Weights:
-        """The gradients by the embeddings, from those by :meth:`inputs`."""
-        by_word, by_characters = np.hsplit(by_inputs, 2)
-        by_gram = np.repeat(by_characters * self._scales(), np.diff(self.bounds), axis=0)
-        return {
-            "word": add_rows(self.rows, by_word, len(embeddings["word"])),
-            "gram": add_rows(self.grams, by_gram, len(embeddings["gram"])),
-        }
-
-    def _scales(self) -> np.ndarray:
-        return np.maximum(np.diff(self.bounds), 1).astype(np.float32)[:, None] ** -0.5
-
-
 def fit_model(texts: pa.Array, toxic: np.ndarray, seed: int) -> ToxicityModel | None:
     """Train on labelled texts. There is no model unless both toxic and clean ones have words."""
     random, words = np.random.default_rng(seed), Words.of(texts)
@@ -95,21 +74,29 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, seed: int) -> ToxicityModel |
     if len(np.unique(toxic[text])) < 2:
         return None
     model = _initial_model(words, toxic, random)
-    spellings = model.spell(words)
-    network, embeddings = Adam(model.network), Adam(model.embeddings)
-    labels = np.repeat(np.float32([1, 0]), _BATCH // 2)
-    suspicion = spellings.inputs(model.embeddings)[:, [0, _EMBEDDING]].sum(1)[windows].max(0)
+    spellings, optimiser, labels = model.spell(words), Adam(model.network), np.repeat(np.float32([1, 0]), _BATCH // 2)
+    suspicion = model.inputs(spellings)[:, [0, _EMBEDDING]].sum(1)[windows].max(0)
     for turn in range(_ROUNDS):
-        if turn:
-            suspicion = model.log_odds(spellings, windows)
         for step, chosen in enumerate(_batches(suspicion, text, toxic, random), turn * _STEPS):
             used, local = np.unique(np.append(windows[:, chosen], PADDING), return_inverse=True)
-            batch, local = spellings.take(used), local[:-1].reshape(len(windows), -1)
-            by_network, by_inputs = recurrent.gradients(model.network, batch.inputs(model.embeddings), local, labels)
+            batch, local = spellings[:, used], local[:-1].reshape(len(windows), -1)
+            inputs = model.inputs(batch) + _NOISE * random.standard_normal((len(used), 2 * _EMBEDDING), np.float32)
+            by_network, by_inputs = recurrent.gradients(model.network, inputs, local, labels)
             left = 1 - step / (_ROUNDS * _STEPS)
-            network.step(by_network, _RATE * left)
-            embeddings.step(batch.gradients(model.embeddings, by_inputs), _EMBEDDING_RATE * left)
-    return model
+            optimiser.step(by_network, _RATE * left)
+            _move_embeddings(model.embeddings, batch, -_EMBEDDING_RATE * left * by_inputs)
+        suspicion = model.log_odds(spellings, windows)
+    outcomes = toxic[np.unique(text)]
+    verdict = fit_logistic(_summaries(suspicion, text), outcomes, np.ones(len(outcomes)), model.verdict, _VERDICT_SPREAD)
+    return replace(model, verdict=verdict)
+
+
+def _summaries(log_odds: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """What the verdict weighs, for each text that has windows. A short text's last window stands in for more."""
+    chances = sigmoid(log_odds[np.lexsort((-log_odds, text))].astype(float))
+    sizes = np.unique(text, return_counts=True)[1]
+    worst = chances[bounds_of(sizes)[:-1, None] + np.minimum(np.arange(_WORST), sizes[:, None] - 1)]
+    return np.column_stack([worst, sizes**-0.5, np.ones(len(sizes))])
 
 
 def _batches(suspicion: np.ndarray, text: np.ndarray, toxic: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -119,26 +106,38 @@ def _batches(suspicion: np.ndarray, text: np.ndarray, toxic: np.ndarray, random:
     return np.hstack([random.choice(pool, (_STEPS, _BATCH // 4)) for pool in pools])
 
 
+def _move_embeddings(embeddings: Weights, spellings: np.ndarray, steps: np.ndarray) -> None:
+    """Pass steps for the inputs on to each word's embedding, and to the n-gram that supplied each maximum."""
+    by_word, by_characters = np.hsplit(steps, 2)
+    winners = np.take_along_axis(spellings[1:].T, embeddings["gram"][spellings[1:]].argmax(0), axis=1)
+    np.add.at(embeddings["word"], spellings[0], by_word)
+    np.add.at(embeddings["gram"], (winners, np.arange(_EMBEDDING)), by_characters)
+
+
 def _initial_model(words: Words, toxic: np.ndarray, random: np.random.Generator) -> ToxicityModel:
-    """Random weights, but for one coordinate of each embedding: how strongly it goes with toxic texts."""
-    gram_numbers, grams = pd.factorize(words.grams)
-    everything = Spellings(np.arange(len(words.hashes)), gram_numbers, words.gram_bounds)
-    word_texts, gram_texts = np.zeros((2, len(words.hashes))), np.zeros((2, len(grams)))
+    """Random weights, but for one coordinate of each embedding: how strongly it goes with toxic texts.
+
+    A word is sighted once in each text that has it, and an n-gram with each of its words.
+    """
+    by_word = np.zeros((2, len(words.hashes)))
     for label, sequence in zip(toxic.astype(int), np.split(words.sequence - 1, words.bounds[1:-1])):
-        word_texts[label, sequence] += 1
-        gram_texts[label, everything.take(sequence).grams] += 1
+        by_word[label, sequence] += 1
+    numbers, grams = pd.factorize(words.grams.ravel())
+    by_gram = np.array([np.bincount(numbers, (sightings * (words.grams != 0)).ravel()) for sightings in by_word])
 
     known, embeddings = [], {}
-    for name, keys, texts in (("word", words.hashes, word_texts), ("gram", grams, gram_texts)):
-        kept = np.argsort(-texts.sum(0), kind="stable")[: min(_MOST_EMBEDDINGS, (texts.sum(0) >= _LEAST_TEXTS).sum())]
+    for name, keys, sightings in (("word", words.hashes, by_word), ("gram", grams, by_gram)):
+        total = sightings.sum(0)
+        kept = np.argsort(-total, kind="stable")[: min(_MOST_EMBEDDINGS, (total >= _LEAST_SIGHTINGS).sum())]
         known.append(pd.Index(keys[kept]))
         embeddings[name] = random.normal(0, 0.01, (len(kept) + 1, _EMBEDDING)).astype(np.float32)
-        embeddings[name][1:, 0] = _association(*texts[:, kept])
-    return ToxicityModel(*known, embeddings, recurrent.initial_weights(2 * _EMBEDDING, _UNITS, random))
+        embeddings[name][1:, 0] += _association(*sightings[:, kept])
+    network = recurrent.initial_weights(2 * _EMBEDDING, _UNITS, random)
+    return ToxicityModel(*known, embeddings, network, np.array(_PLAIN_VERDICT))
 
 
 def _association(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """How far the toxic share of the texts with a feature surely lies above the usual one (Wilson's lower bound)."""
+    """How far the toxic share of a feature's sightings surely lies above the usual one (Wilson's lower bound)."""
     size, usual, z = clean + toxic, (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2), 2.5
     least = (toxic + z * z / 2 - z * np.sqrt(toxic * clean / size + z * z / 4)) / (size + z * z)
     return 4 * np.maximum((least - usual) / (1 - usual), 0) ** 2

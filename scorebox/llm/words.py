@@ -10,11 +10,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from scorebox.llm.arrays import bounds_of, expand, flat_bytes, hash_spans, integers_at, runs_of
+from scorebox.llm.arrays import expand, flat_bytes, hash_spans, integers_at, runs_of
 from scorebox.llm.recurrent import PADDING
 
 WINDOW, STRIDE = 40, 32
-_GRAM_BYTES = 5
+# The lengths, in bytes, of the beginnings and the endings by which a word is spelled.
+_BEGINNINGS, _ENDINGS = (3, 4, 5, 6, 7, 8), (4, 6)
 # Words are made of ASCII letters and digits and of all characters beyond ASCII.
 _IN_WORD = np.isin(np.arange(256), [*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x100)])
 
@@ -23,14 +24,14 @@ _IN_WORD = np.isin(np.arange(256), [*(string.ascii_letters + string.digits).enco
 class Words:
     """Some texts in lower case. ``sequence`` numbers each word from 1 among the distinct ones.
 
-    The distinct words have ``hashes``, and ``grams``: every five bytes of the word with a zero byte at each end.
+    The distinct words have ``hashes``, and a column of ``grams`` each: their beginnings and endings, which they
+    share with their inflections and compounds. One that is longer than the word is 0.
     """
 
     sequence: np.ndarray
     bounds: np.ndarray
     hashes: np.ndarray
     grams: np.ndarray
-    gram_bounds: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
@@ -41,7 +42,7 @@ class Words:
         example = np.empty(len(hashes), np.int64)
         example[numbers] = np.arange(len(numbers))
         grams = _grams(data, starts[example], lengths[example])
-        return cls((numbers + 1).astype(np.int32), np.searchsorted(starts, bounds), hashes, *grams)
+        return cls((numbers + 1).astype(np.int32), np.searchsorted(starts, bounds), hashes, grams)
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """Overlapping windows, one to a column, that cover every word of every text, and the text of each."""
@@ -52,12 +53,10 @@ class Words:
         return np.where(places < self.bounds[text + 1], self.sequence.take(places, mode="clip"), PADDING), text
 
 
-def _grams(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.maximum(lengths + 3 - _GRAM_BYTES, 1)
-    word, place = expand(counts)
-    bounds = bounds_of(counts)
-    masks = (1 << 8 * np.arange(_GRAM_BYTES + 1)) - 1
-    grams = integers_at(np.insert(data, 0, 0), "<i8")[starts[word] + place] & masks[-1]
-    grams[bounds[:-1]] &= ~0xFF
-    grams[bounds[1:] - 1] &= masks[np.minimum(lengths + 1, _GRAM_BYTES - 1)]
-    return grams, bounds
+def _grams(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Beginnings fill an integer from its top and endings from its bottom, which keeps the two apart."""
+    integers = integers_at(data, "<u8")
+    first = integers[starts]
+    beginnings = [first << 8 * (8 - size) for size in _BEGINNINGS]
+    endings = [integers[starts + np.maximum(lengths - size, 0)] & (1 << 8 * size) - 1 for size in _ENDINGS]
+    return np.array(beginnings + endings) * (lengths >= np.array(_BEGINNINGS + _ENDINGS)[:, None])
