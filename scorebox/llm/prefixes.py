@@ -56,10 +56,10 @@ def build_profiles(
     # The shingles that no other set has come first, so positions are counted back from the end.
     bounds, before = bounds_of(np.bincount(owner)), bounds_of(weights)
     positions = size[owner] - (before[bounds[owner + 1]] - before[:-1])
-    overlap = -(-percent * size // 100)
-    beyond = positions - (size - overlap)[owner]
-    matches = _cheapest_matches(owner, beyond, weights, frequencies - 1, overlap)
-    leading = beyond < matches[owner]
+    # A prefix must serve the smallest possible partner, but its cost is judged for the usual one of equal size.
+    least, usual = -(-percent * size // 100), -(-2 * percent * size // (100 + percent))
+    matches = _cheapest_matches(owner, positions - (size - usual)[owner], weights, frequencies - 1, least)
+    leading = positions < (size - least + matches)[owner]
     prefix = pa.record_batch({"token": tokens, "position": positions, "weight": weights}).to_struct_array()
     return pa.table(
         {
@@ -79,13 +79,15 @@ def _cheapest_matches(
 ) -> np.ndarray:
     """For each set, the number of matches with the lowest estimated cost of reading entries and verifying.
 
-    A token begins ``beyond`` shingles after the last of the shortest prefix, and brings in its ``rivals``. The
-    share of them that reach the required matches is estimated by the share of the matches that the token supplies.
+    A token begins ``beyond`` shingles after the last of the shortest prefix, and meets its ``rivals``. Only those
+    met in the shortest prefix can be candidates. The share of them that reach the required matches is estimated
+    by the share of the matches that the token supplies.
     """
     verification, costs = _VERIFICATION_COST + np.bincount(owner), []
     for level in _MATCH_LEVELS:
         required = np.minimum(level, most)[owner]
         supplied = np.clip(np.minimum(weights, required - beyond), 0, required)
-        entries, candidates = (np.bincount(owner, rivals * share) for share in (supplied > 0, supplied / required))
+        entries = np.bincount(owner, rivals * (supplied > 0))
+        candidates = np.bincount(owner, rivals * (beyond <= 0) * supplied / required)
         costs.append(entries + verification * candidates)
     return np.minimum(np.take(_MATCH_LEVELS, np.argmin(costs, axis=0)), most)
