@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, IntegralType
 
 _DATE = r"\A(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
 _NUMBER = r"\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z"
@@ -44,5 +44,11 @@ def parse_integer(text: Column, kind: DataType, what: str) -> Column:
     return F.coalesce(text.try_cast(kind), F.transform(F.array(text), unusual)[0])
 
 
+def parse_as(text: Column, kind: DataType, what: str) -> Column:
+    """Text as a number, date or boolean, exactly even for a long integer ending in ``.0``. Junk fails the job."""
+    plain = F.regexp_replace(text, r"\.0+\z", "") if isinstance(kind, IntegralType) else text
+    return F.coalesce(plain.try_cast(kind), _fail_unless_null(text, f"{what} is not of type {kind.simpleString()}: "))
+
+
 def _fail_unless_null(value: Column, message: str) -> Column:
     return F.when(value.isNotNull(), F.raise_error(F.concat(F.lit(message), value.cast("string"))))

@@ -13,7 +13,7 @@ from scorebox.analytics.dashboard import match_totals
 from scorebox.analytics.matches import match_sheets
 from scorebox.model import audit, dimensions, fact, feed
 from scorebox.operators.profiling import row_counts
-from scorebox.plans import extracts, seasons
+from scorebox.plans import extracts, refresh, seasons
 from scorebox.schemas import LINE_NO
 from scorebox.sources.catalog import CatalogWarehouse
 from scorebox.sources.dataset import read_deliveries, read_match_updates, read_matches, read_raw, read_star
@@ -84,11 +84,12 @@ def restaged_match_sheets(spark: SparkSession, data_dir: str, target: str | None
     return match_sheets(read_staged(spark, staging, fact_has_id=True))
 
 
-def copy_to_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def copy_to_catalog(spark: SparkSession, data_dir: str, target: str | None = None, check: bool = True) -> DataFrame:
     """Replace the five tables of the catalog database ``target``, or of a new one, and count their rows."""
     if target:
         warehouse = CatalogWarehouse(spark, target)
     else:
         warehouse = CatalogWarehouse(spark, f"scorebox_{uuid.uuid4().hex}", scratch_path(spark, "catalog"))
-    warehouse.replace(read_star(spark, data_dir))
+    # The constraints protect what a database already holds, so a new one takes the tables as they are.
+    refresh.load_star(read_star(spark, data_dir), warehouse, check=check and bool(target))
     return row_counts(warehouse.read().tables())

@@ -1,17 +1,15 @@
-"""What raw and staged CSV have in common: the dialect, and recovering the order of records in files."""
+"""Writing CSV in files of bounded size, and recovering the order of their records."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import Any
-from urllib.parse import unquote
+import re
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.operators.frames import from_rows, stack
+from scorebox.operators.frames import from_rows
 from scorebox.operators.profiling import write_counted
-from scorebox.storage import materialize, require_replaceable, temporary_path
+from scorebox.storage import materialize, require_replaceable
 
 # Quotes inside a quoted field are doubled, a field may span lines, and padding is part of the value.
 DIALECT = {
@@ -24,6 +22,9 @@ DIALECT = {
 # The most chunks whose offsets are broadcast: about 100 MB, and enough for 250 TB of text.
 MAX_BROADCAST_CHUNKS = 2_000_000
 
+# Spark reads a file of this dialect in one task, so no file gets more rows than this.
+ROWS_PER_FILE = 2_000_000
+
 
 def write_csv(rows: DataFrame, path: str, null: str = "") -> int:
     """Write a folder of headered CSV files in place of any earlier one, and say how many rows went in.
@@ -31,79 +32,30 @@ def write_csv(rows: DataFrame, path: str, null: str = "") -> int:
     Reading the files in name order gives the rows in the frame's order.
     """
     require_replaceable(rows.sparkSession, path)
-    return write_counted(rows, lambda to: to.options(header=True, nullValue=null, **DIALECT).csv(path, "overwrite"))
+    options = {"header": True, "nullValue": null, "maxRecordsPerFile": ROWS_PER_FILE, **DIALECT}
+    return write_counted(rows, lambda to: to.options(**options).csv(path, "overwrite"))
 
 
-def pin_origin(scan: DataFrame) -> DataFrame:
-    """Store a file scan with each row's ``_chunk``, the stretch of a ``_file`` that one task read from its
-    ``_block`` offset on, and a ``_row`` that counts up through the chunk.
+def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
+    """Store a scan of the files of :func:`write_csv`, and number its rows from 1 without shuffling them."""
+    file = F.col("_metadata.file_path")
+    origin = {"_file": file, "_chunk": F.xxhash64(file), "_row": F.monotonically_increasing_id()}
+    stored = materialize(scan.withColumns(origin), "records")
+    files = stored.groupBy("_file", "_chunk").agg(F.min("_row"), F.count("*")).collect()
+    shifts, start = [], 1
+    for _, chunk, first, size in sorted(files, key=lambda found: _in_writing_order(found["_file"])):
+        shifts.append((chunk, start - first))
+        start += size
+    number = (F.col("_row") + F.col("_shift")).alias(name)
+    return with_chunk_facts(stored, shifts, "_shift bigint").select(number, *scan.columns)
 
-    Storing it fixes the counter for good, and the text is parsed once however often the rows are used.
-    """
-    file, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    chunked = scan.withColumns({"_file": file, "_block": block, "_chunk": F.xxhash64(file, block)})
-    return materialize(chunked.withColumn("_row", F.monotonically_increasing_id()), "records")
 
+def with_chunk_facts(rows: DataFrame, facts: list[tuple], schema: str) -> DataFrame:
+    """Add to each row what is known about its ``_chunk``, the stretch of a file that one task read."""
+    lookup = from_rows(rows.sparkSession, facts, f"_chunk bigint, {schema}")
+    return rows.join(F.broadcast(lookup) if len(facts) <= MAX_BROADCAST_CHUNKS else lookup, "_chunk")
 
-def number_in_file_order(
-    pinned: DataFrame, name: str, file_order: Callable[[str], Any] = unquote, headers: bool = False
-) -> DataFrame:
-    """Number pinned rows from 1 through all files, without shuffling them.
 
-    Files are sorted by ``file_order`` of their URLs. With ``headers`` the first row of each file takes no
-    number and gets null.
-    """
-    offsets, start = [], 1
-    for chunk in _chunks(pinned, file_order):
-        skipped = int(headers and chunk["_block"] == 0)
-        offsets.append((chunk["_chunk"], chunk["first"] + skipped, start))
-        start += chunk["size"] - skipped
-    step = F.col("_row") - F.col("_first")
-    placed = _with_chunk_facts(pinned, offsets, "_first bigint, _start bigint")
-    return placed.withColumn(name, F.when(step >= 0, F.col("_start") + step))
-
-
-def split_at_records(spark: SparkSession, path: str) -> str:
-    """Copy CSV files into pieces of ordinary task size, each with its header, and return their folder.
-
-    Spark gives a whole file to one task when fields may span lines. Plain lines can be read in parallel,
-    though, and a chunk of them starts inside a field exactly when an odd number of quotes came before it.
-    Such a chunk hands its lines back to the piece before, up to the end of that record. Pieces sort by path.
-    """
-    lines = pin_origin(spark.read.text(path, lineSep="\n"))
-    flips = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
-    first_flip = F.min(F.when(flips, F.col("_row")))
-    chunks = _chunks(lines, unquote, F.count_if(flips).alias("flips"), first_flip.alias("first_flip"))
-    routes, open_piece, inside = [], 0, False
-    for piece, chunk in enumerate(chunks):
-        inside = inside and chunk["_block"] > 0
-        piece = open_piece if inside and not chunk["flips"] else piece
-        routes.append((chunk["_chunk"], chunk["first"], chunk["first_flip"] if inside else -1, open_piece, piece))
-        open_piece, inside = piece, inside != (chunk["flips"] % 2 == 1)
-
-    routed = _with_chunk_facts(lines, routes, "first bigint, hand_back bigint, previous bigint, piece bigint")
-    opens_chunk = F.col("_row") == F.col("first")
-    is_header = opens_chunk & (F.col("_block") == 0)
-    piece = F.when(F.col("_row") <= F.col("hand_back"), F.col("previous")).otherwise(F.col("piece"))
-    body = routed.where(~is_header).select(piece.alias("piece"), "_block", "_row", "value")
-    header = F.max(F.when(is_header, F.col("value"))).over(Window.partitionBy("_file"))
-    heads = routed.where(opens_chunk).select("piece", header.alias("value")).distinct()
-
-    folder = temporary_path(spark, "pieces")
-    pieces = stack([body, heads]).withColumn("piece", F.lpad("piece", 12, "0")).repartition("piece")
-    in_order = pieces.sortWithinPartitions("piece", "_block", "_row").select("piece", "value")
-    in_order.write.partitionBy("piece").text(folder, lineSep="\n")
-    return folder
-
-
-def _chunks(pinned: DataFrame, file_order: Callable[[str], Any], *measures: Column) -> list[Row]:
-    """One summary row for each chunk, in reading order. There are as many as Spark planned file splits."""
-    sizes = pinned.groupBy("_file", "_block", "_chunk").agg(
-        F.min("_row").alias("first"), F.count("*").alias("size"), *measures
-    )
-    return sorted(sizes.collect(), key=lambda chunk: (file_order(chunk["_file"]), chunk["_block"]))
-
-
-def _with_chunk_facts(pinned: DataFrame, facts: list[tuple], schema: str) -> DataFrame:
-    lookup = from_rows(pinned.sparkSession, facts, f"_chunk bigint, {schema}")
-    return pinned.join(F.broadcast(lookup) if len(facts) <= MAX_BROADCAST_CHUNKS else lookup, "_chunk")
+def _in_writing_order(file: str) -> str:
+    """Spark pads the numbers in file names to a few digits only, yet part-100000 must come after part-99999."""
+    return re.sub(r"(?<=/part-)\d+|(?<=-c)\d+(?=\.csv)", lambda digits: digits[0].zfill(12), file)

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -13,19 +11,8 @@ from pyspark.sql.types import StructField, StructType
 from scorebox.functions.parsing import parse_integer
 from scorebox.functions.text import is_marker
 from scorebox.operators.frames import column
-from scorebox.operators.joins import join_lookup
 from scorebox.schemas import LINE_NO, TEXT
-from scorebox.sources.csv_files import DIALECT, number_in_file_order, pin_origin, split_at_records
-from scorebox.storage import materialize
-
-SPLIT_ABOVE_BYTES = 512 * 1024 * 1024
-
-# How Spark words it when a file's header differs from the first file's.
-_OTHER_HEADER = "CSV header does not conform"
-
-
-class HeaderError(ValueError):
-    """A raw file lacks a required column, or its columns are not those of the other files."""
+from scorebox.sources.csv_records import read_records
 
 
 def null_markers(rows: DataFrame) -> DataFrame:
@@ -34,12 +21,6 @@ def null_markers(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.when(~is_marker(name), column(name)) for name in texts})
 
 
-def require_columns(path: str, header: Sequence[str], required: StructType) -> None:
-    """Raise :class:`HeaderError`, naming every required column that a header lacks."""
-    if missing := [name for name in required.names if name not in header]:
-        raise HeaderError(f"{path} lacks the required column(s) {', '.join(missing)}")
-
-
 def text_schema(names: Sequence[str]) -> StructType:
     """A schema that reads every column as text."""
     return StructType([StructField(name, TEXT) for name in names])
@@ -52,39 +33,11 @@ def typed(texts: DataFrame, required: StructType) -> DataFrame:
     return null_markers(texts).withColumns(parsed)
 
 
-def read_raw_csv(
-    spark: SparkSession, path: str, required: StructType, split_above: int = SPLIT_ABOVE_BYTES
-) -> DataFrame:
-    """Read a headered CSV file, or a folder of them, with each record's place in ``line_no``.
+def read_raw_csv(spark: SparkSession, path: str, required: StructType) -> DataFrame:
+    """Read a headered CSV file of any size, or a folder of them, with each record's place in ``line_no``.
 
     Files count in the order of their names. Each is bound by its own header, so they may order the same
-    columns differently. A missing required column fails at once; a record with the wrong number of fields,
-    or with junk in a number column, fails the job. Files over ``split_above`` bytes are read in pieces.
+    columns differently. A short record is padded with nulls. A missing required column, a record with too many
+    fields or junk in a number column fails the read.
     """
-    names = spark.read.options(header=True, **DIALECT).csv(path).columns
-    require_columns(path, names, required)
-    if LINE_NO in names:
-        raise HeaderError(f"{path} has a column {LINE_NO}, which is the name kept for a record's place.")
-    if not spark.read.format("binaryFile").load(path).where(F.col("length") > split_above).isEmpty():
-        path = split_at_records(spark, path)
-
-    reader = spark.read.schema(text_schema(names)).options(mode="FAILFAST", recursiveFileLookup=True, **DIALECT)
-    try:
-        pinned = pin_origin(typed(reader.csv(path, header=True, enforceSchema=False), required))
-    except (Py4JJavaError, PySparkException) as failure:
-        if _OTHER_HEADER not in str(failure):
-            raise
-        return materialize(typed(_bound_by_file(reader.csv(path, header=False)), required), "records")
-    return number_in_file_order(pinned, LINE_NO).select(LINE_NO, *map(column, names))
-
-
-def _bound_by_file(scan: DataFrame) -> DataFrame:
-    """The slower way for files that disagree on column order: read headers as rows, and follow each one."""
-    fields = F.array(*map(column, scan.columns))
-    numbered = number_in_file_order(pin_origin(scan), LINE_NO, headers=True)
-    headers = materialize(numbered.where(F.col(LINE_NO).isNull()).select("_file", fields.alias("_header")), "headers")
-    if stranger := headers.where(F.sort_array("_header") != F.sort_array(F.lit(scan.columns))).first():
-        raise HeaderError(f"{stranger['_file']} does not have the columns {', '.join(scan.columns)}")
-    records = join_lookup(numbered.dropna(subset=LINE_NO), headers, "_file")
-    records = records.select(LINE_NO, F.map_from_arrays("_header", fields).alias("record"))
-    return records.select(LINE_NO, *(F.col("record")[name].alias(name) for name in scan.columns))
+    return read_records(spark, path, LINE_NO, required.names, lambda texts: typed(texts, required))
