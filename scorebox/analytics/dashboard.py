@@ -6,7 +6,7 @@ then. Rankings sort on the rounded figure that the user sees, and break ties by
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,10 @@ from scorebox.operators.frames import named, stack
 from scorebox.operators.joins import join_lookup, prune_by, total_through
 from scorebox.operators.ranking import leaders, with_place
 from scorebox.schemas import Star
+from scorebox.storage import materialize
 
 CARDS = ("matches", "runs", "wickets", "sixes")
+_ROLES = ("batsman_id", "bowler_id")
 
 
 def seasons(match: DataFrame) -> DataFrame:
@@ -32,17 +34,15 @@ def match_totals(match: DataFrame, fact: DataFrame, scope: Scope = ALL_SEASONS)
 
     All four are null for a match without balls, and ``runs`` also when none of its totals is known.
     """
-    matches = scope.matches(match)
-    if scope.year is not None:
-        fact = prune_by(fact, matches.select("match_id"), "match_id")
-    totals = fact.groupBy("match_id").agg(scoring.balls().alias("balls"), *named(_ball_cards()))
+    matches, balls = scope.matches(match), _in_scope(fact, match, scope)
+    totals = _subtotals(balls).groupBy("match_id").agg(*named(_sums("balls", "runs", "wickets", "sixes")))
     return matches.join(totals, "match_id", "left")
 
 
 def kpis(match: DataFrame, fact: DataFrame, scope: Scope = ALL_SEASONS) -> DataFrame:
     """The headline cards. Matches count with or without balls, and a figure is 0 when nothing counts."""
     matches = scope.matches(match).select("match_id", *scope.keys)
-    played = total_through(fact, matches, "match_id", scope.keys, _ball_cards())
+    played = total_through(_subtotals(fact), matches, "match_id", scope.keys, _sums("runs", "wickets", "sixes"))
     listed = matches.groupBy(*scope.keys).agg(F.count("*").alias("matches"))
     rows = scope.with_requested(scope.spread(stack([played, listed])))
     return rows.groupBy("scope").agg(*(F.coalesce(F.sum(card), F.lit(0)).alias(card) for card in CARDS))
@@ -50,7 +50,7 @@ def kpis(match: DataFrame, fact: DataFrame, scope: Scope = ALL_SEASONS) -> DataF
 
 def batter_runs(star: Star, scope: Scope = ALL_SEASONS) -> DataFrame:
     """The ``runs`` off the bat under every player name; null if none of them is known."""
-    return _by_player_name(star, scope, "batsman_id", {"runs": F.sum("runs_scored")})
+    return _by_player_name(star, scope, "batsman_id", "off_bat").withColumnRenamed("off_bat", "runs")
 
 
 def top_run_scorers(star: Star, scope: Scope = ALL_SEASONS, limit: int = 10) -> DataFrame:
@@ -61,7 +61,7 @@ def top_run_scorers(star: Star, scope: Scope = ALL_SEASONS, limit: int = 10) ->
 
 def bowler_economies(star: Star, scope: Scope = ALL_SEASONS) -> DataFrame:
     """``balls``, ``runs`` and ``economy`` under every player name: all runs conceded per six deliveries."""
-    totals = _by_player_name(star, scope, "bowler_id", {"balls": scoring.balls(), "runs": F.sum("total_runs")})
+    totals = _by_player_name(star, scope, "bowler_id", "balls", "runs")
     return totals.withColumn("economy", rounded_ratio(F.col("runs") * scoring.BALLS_PER_OVER, F.col("balls"), 2))
 
 
@@ -118,7 +118,11 @@ def venue_scoring(star: Star, scope: Scope = ALL_SEASONS, limit: int = 12, min_m
 
 
 def panels(star: Star, scope: Scope) -> DataFrame:
-    """All five panels in one shape: ``(scope, panel, place, label, value, sample_size)``."""
+    """All five panels in one shape: ``(scope, panel, place, label, value, sample_size)``.
+
+    The fact is read once, for one season only where that is asked, and all panels share its subtotals.
+    """
+    star = replace(star, fact=materialize(ball_subtotals(star, scope), "subtotals"))
     cards = kpis(star.match, star.fact, scope).unpivot("scope", list(CARDS), "card", "figure")
     cards = cards.withColumn("place", F.array_position(F.lit(list(CARDS)), F.col("card")).cast("int"))
     return stack([
@@ -130,17 +134,46 @@ def panels(star: Star, scope: Scope) -> DataFrame:
     ])
 
 
-def _ball_cards() -> dict[str, Column]:
-    return {"runs": F.sum("total_runs"), "wickets": scoring.wickets(), "sixes": scoring.hits(6)}
+def season_panel(match: DataFrame) -> DataFrame:
+    """The :func:`seasons` in the shape of a panel, which is the same for every scope."""
+    listed = seasons(match).withColumns({"scope": F.lit(ALL), "year": F.col("season").cast("string")})
+    return _panel("seasons", listed, "year", "season").drop("scope")
+
+
+def ball_subtotals(star: Star, scope: Scope) -> DataFrame:
+    """What the panels need of the fact, which they all take in its place: a row for each match, role and player."""
+    balls = _subtotals(_in_scope(star.fact, star.match, scope))
+    by_role = balls.groupingSets([["match_id", role] for role in _ROLES], "match_id", *_ROLES)
+    role = F.when(F.grouping("batsman_id") == 0, "batsman_id").otherwise("bowler_id")
+    return by_role.agg(role.alias("role"), *named(_sums("balls", "runs", "off_bat", "wickets", "sixes")))
+
+
+def _subtotals(fact: DataFrame, role: str = "bowler_id") -> DataFrame:
+    """Figures that add up to the whole and tell the players of one role apart. A ball is its own subtotal."""
+    if "role" in fact.columns:
+        return fact.where(F.col("role") == role)
+    counts = {"balls": F.lit(True), "wickets": F.col("is_wicket"), "sixes": F.col("runs_scored") == 6}
+    counted = fact.withColumns({name: F.when(condition, 1).otherwise(0) for name, condition in counts.items()})
+    return counted.withColumnsRenamed({"total_runs": "runs", "runs_scored": "off_bat"})
+
+
+def _in_scope(fact: DataFrame, match: DataFrame, scope: Scope) -> DataFrame:
+    if scope.year is None or "role" in fact.columns:
+        return fact
+    return prune_by(fact, scope.matches(match).select("match_id"), "match_id")
+
+
+def _sums(*figures: str) -> dict[str, Column]:
+    return {name: F.sum(name) for name in figures}
 
 
-def _by_player_name(star: Star, scope: Scope, role: str, totals: Mapping[str, Column]) -> DataFrame:
+def _by_player_name(star: Star, scope: Scope, role: str, *figures: str) -> DataFrame:
     """Totals over the balls of known matches and players. Ids that share a name merge."""
     matches = scope.matches(star.match).select("match_id", *scope.keys)
-    balls = star.fact.withColumnRenamed(role, "player_id")
-    per_id = total_through(balls, matches, "match_id", [*scope.keys, "player_id"], totals)
+    balls = _subtotals(star.fact, role).withColumnRenamed(role, "player_id")
+    per_id = total_through(balls, matches, "match_id", [*scope.keys, "player_id"], _sums(*figures))
     per_name = scope.spread(per_id.join(star.player, "player_id")).groupBy("scope", "player_name")
-    return per_name.agg(*(F.sum(name).alias(name) for name in totals))
+    return per_name.agg(*named(_sums(*figures)))
 
 
 def _panel(name: str, rows: DataFrame, label: str, value: str, sample_size: str | None = None) -> DataFrame:

@@ -72,7 +72,7 @@ def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_balls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balls whose match is null or unknown."""
     star = read_star(spark, data_dir)
-    return join_lookup(star.fact, star.match.select("match_id"), "match_id", "left_anti")
+    return join_lookup(star.fact, star.match.select("match_id"), "match_id", "left_anti", skewed_like=star.fact)
 
 
 def balls_without_player(spark: SparkSession, data_dir: str) -> DataFrame:

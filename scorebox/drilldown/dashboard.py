@@ -45,19 +45,20 @@ def team_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
 def counted_balls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balls of known matches, which are the ones that the headline cards count."""
     star = read_star(spark, data_dir)
-    return join_lookup(star.fact, star.match.select("match_id"), "match_id", "left_semi")
+    return join_lookup(star.fact, star.match.select("match_id"), "match_id", "left_semi", skewed_like=star.fact)
 
 
 def balls_with_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counted balls, each with the season that it counts in."""
     star = read_star(spark, data_dir)
-    return join_lookup(star.fact, star.match.select("match_id", "season"), "match_id")
+    return join_lookup(star.fact, star.match.select("match_id", "season"), "match_id", skewed_like=star.fact)
 
 
 def balls_with_batter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counted balls of known batters, with the name and season that their runs go to."""
-    batters = read_star(spark, data_dir).player.withColumnRenamed("player_id", "batsman_id")
-    balls = join_lookup(balls_with_season(spark, data_dir), batters, "batsman_id")
+    star = read_star(spark, data_dir)
+    batters = star.player.withColumnRenamed("player_id", "batsman_id")
+    balls = join_lookup(balls_with_season(spark, data_dir), batters, "batsman_id", skewed_like=star.fact)
     return balls.select("id", "season", "player_name", "runs_scored")
 
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebox.functions.parsing import parse_date, parse_number, whole_or_null
+from scorebox.functions.parsing import parse_date, parse_number, whole_or_fail
 from scorebox.functions.scoring import wicket_flag
 from scorebox.functions.text import is_label, stripped_name
 from scorebox.model import cleaning, dimensions
 from scorebox.model.fact import with_fact_measures
 from scorebox.operators.frames import named, stack
 from scorebox.operators.joins import replace_values, translate
-from scorebox.operators.keys import assign_keys, distinct_values, keys_by_name, stripped_names
+from scorebox.operators.keys import assign_keys, distinct_values, keys_by_name, one_per_name, stripped_names
 from scorebox.operators.ordering import number_rows
 from scorebox.schemas import LINE_NO, POSITION
 from scorebox.sources.dataset import read_aliases, read_ball_feed, read_deliveries, read_matches, read_star
@@ -67,8 +67,8 @@ def city_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_player_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the warehouse has today for each live event's players; null for a newcomer."""
     events = read_ball_feed(spark, data_dir).select("event_id", *cleaning.BALL_PLAYERS)
-    keys = keys_by_name(read_star(spark, data_dir).player)
-    return translate(events, keys, {"batter": "batsman_id", "bowler": "bowler_id"})
+    keys = keys_by_name(one_per_name(read_star(spark, data_dir).player))
+    return translate(events, keys, {"batter": "batsman_id", "bowler": "bowler_id"}, skewed_like=events)
 
 
 def reload_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,13 +89,13 @@ def margin_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whole_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every match record's margin as a whole number. A number without one would stop the transform."""
-    return margin_readings(spark, data_dir).withColumn("whole_margin", whole_or_null(F.col("margin")))
+    """Every match record's margin as a whole number. A fraction fails, as it does in the transform."""
+    return margin_readings(spark, data_dir).withColumn("whole_margin", whole_or_fail(F.col("margin"), "result_margin"))
 
 
 def split_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every match record's margin, filed under the kind of its result."""
-    return read_matches(spark, data_dir).select(LINE_NO, "result", *named(dimensions.margins(strict=False)))
+    return read_matches(spark, data_dir).select(LINE_NO, "result", *named(dimensions.margins()))
 
 
 def date_readings(spark: SparkSession, data_dir: str) -> DataFrame:

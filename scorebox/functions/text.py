@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,4 +45,4 @@ def stripped_name(text: Column) -> Column:
 
 def is_label(text: Column, label: str) -> Column:
     """Whether the text is the label in any mix of cases. Padding matters."""
-    return text.rlike(rf"(?iu)\A{re.escape(label)}\z")
+    return F.lower(text) == label.lower()

@@ -26,7 +26,7 @@ def train_wicket_chance(star: Star, model_dir: str, before: int = FIRST_SCORED_S
     with temporary_tables(star.fact.sparkSession):
         kinds = ["season", *DUEL, "phase", "is_wicket"]
         examples = total_through(_judged_balls(star), seasons, "match_id", kinds, {"balls": scoring.balls()})
-        examples = materialize(examples, "examples")
+        examples = stored = materialize(examples, "examples")
         fell = scoring.runs(F.when(F.col("is_wicket"), F.col("balls")))
         rated = join_lookup(examples, examples.groupBy("phase").agg((fell / F.sum("balls")).alias("rate")), "phase")
         for role in DUEL:
@@ -37,16 +37,17 @@ def train_wicket_chance(star: Star, model_dir: str, before: int = FIRST_SCORED_S
             records.groupBy(role).agg(_risk(role, F.sum("fell"), F.sum("due"))).write.parquet(child(model_dir, role))
             elsewhere = (F.sum(name).over(Window.partitionBy(role)) - F.col(name) for name in ("fell", "due"))
             risks = records.select(role, "season", _risk(role, *elsewhere))
-            examples = join_lookup(examples, risks, [role, "season"], "left")
+            examples = join_lookup(examples, risks, [role, "season"], "left", skewed_like=stored)
         fit_chance(examples, _features(), F.col("is_wicket"), child(model_dir, "chance"), F.col("balls"), penalty=1e-4)
 
 
 def wicket_chances(star: Star, model_dir: str, since: int = FIRST_SCORED_SEASON) -> DataFrame:
     """``(id, is_wicket, probability)`` for every ball. An unknown player counts as average."""
     seasons = star.match.where(F.col("season") >= since).select("match_id")
-    balls = join_lookup(_judged_balls(star), seasons, "match_id", "left_semi")
+    balls = join_lookup(_judged_balls(star), seasons, "match_id", "left_semi", skewed_like=star.fact)
     for role in DUEL:
-        balls = join_lookup(balls, balls.sparkSession.read.parquet(child(model_dir, role)), role, "left")
+        risks = balls.sparkSession.read.parquet(child(model_dir, role))
+        balls = join_lookup(balls, risks, role, "left", skewed_like=star.fact)
     return balls.select("id", "is_wicket", load_chance(child(model_dir, "chance"))(_features()).alias("probability"))
 
 

@@ -76,9 +76,14 @@ def ball_swings(star: Star, model_dir: str) -> DataFrame:
 def player_impacts(star: Star, model_dir: str) -> DataFrame:
     """All known players, placed by ``win_impact``: the wins that their balls were worth to their side.
 
-    A ball's swing is credited to its batter and debited to its bowler, so the impacts add up to nothing.
+    A ball's swing is credited to its batter and debited to its bowler, and only balls between two known players
+    count, so the impacts add up to nothing.
     """
-    roles = ball_swings(star, model_dir).unpivot("swing", ["batsman_id", "bowler_id"], "role", "player_id")
+    duels = ball_swings(star, model_dir)
+    for role in ("batsman_id", "bowler_id"):
+        known = star.player.select(F.col("player_id").alias(role))
+        duels = join_lookup(duels, known, role, "left_semi", skewed_like=star.fact)
+    roles = duels.unpivot("swing", ["batsman_id", "bowler_id"], "role", "player_id")
     bats = F.col("role") == "batsman_id"
     totals = roles.groupBy("player_id").agg(
         F.count_if(bats).alias("balls_faced"),

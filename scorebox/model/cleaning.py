@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.operators.dedup import drop_repeats, keep_first
-from scorebox.operators.joins import join_lookup, replace_values
+from scorebox.operators.joins import replace_values, without_orphans
 from scorebox.schemas import LINE_NO
 
 MATCH_TEAMS = ("team1", "team2", "toss_winner", "winner")
@@ -51,4 +51,4 @@ def clean_deliveries(deliveries: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def loadable_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """The records that become fact rows: distinct, complete and of a known match. No value is changed."""
-    return join_lookup(distinct_deliveries(deliveries), match_ids(matches), "match_id", "left_semi")
+    return distinct_deliveries(without_orphans(deliveries, match_ids(matches), "match_id"))

@@ -47,7 +47,7 @@ def fact_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ball fact table, with resolved keys, no orphans and ids in source order."""
     raw = read_raw(spark, data_dir)
     players, teams = dimensions.ball_dimensions(raw)
-    balls = fact.resolve_balls(fact.fact_records(raw), players, teams, raw.aliases)
+    balls = fact.resolve_balls(fact.fact_records(raw), players, teams, raw.aliases, raw.deliveries)
     return fact.with_ids(fact.in_source_order(balls, raw))
 
 

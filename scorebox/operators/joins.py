@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -9,11 +10,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.operators.frames import columns_of, named
+from scorebox.operators.frames import named, stack
 from scorebox.session import shuffle_partitions
+from scorebox.storage import materialize
 
 # A hot key is split into shares so small that this many make up one task's work.
 SHARES_PER_TASK = 4
+# Wanted keys are summed up in this many cells, which keeps the filter on their ranges short.
+RANGE_CELLS = 16
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -31,20 +35,25 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows to a lookup that has one row for each key. Null keys match nothing.
 
-    A lookup of checked size is broadcast. A larger one is shuffled, and rows with a null key stay spread out.
-    So do those of hot keys, if ``skewed_like`` is given: a cheap frame whose keys are as frequent as those of
-    the rows, such as the table they were read from.
+    A lookup of checked size is broadcast, and a larger one is shuffled. Hot keys and null keys are then salted if
+    ``skewed_like`` is given: a cheap frame whose keys are as frequent as the rows', such as the table they come
+    from. Otherwise adaptive execution splits them, for which the join needs a shuffle of its own on both sides.
+    Comparing with ``<=>`` hashes the key differently from any aggregation, so the join always has one.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = lookup.dropna(subset=keys)
     small = fits_broadcast(lookup)
-    if not small:
-        rows, lookup = _salted(rows, lookup, keys, skewed_like)
-        keys = [*keys, "_salt"]
+    if not small and how in ("inner", "left_semi"):
+        rows = rows.dropna(subset=keys)
+    if not small and skewed_like is not None:
+        (rows, lookup), keys = _salted(rows, lookup, keys, skewed_like), [*keys, "_salt"]
     theirs = {key: f"_lookup_{key}" for key in keys}
     lookup = lookup.withColumnsRenamed(theirs)
-    equal = [F.col(key) == F.col(theirs[key]) for key in keys]
-    return rows.join(F.broadcast(lookup) if small else lookup, equal, how).drop("_salt", *theirs.values())
+    if small:
+        lookup, equal = F.broadcast(lookup), [F.col(key) == F.col(theirs[key]) for key in keys]
+    else:
+        equal = [F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys]
+    return rows.join(lookup, equal, how).drop("_salt", *theirs.values())
 
 
 def _salted(
@@ -54,30 +63,71 @@ def _salted(
 
     A row's salt comes from the number of its task, which is the same when that task is run again.
     """
+    # Keys are compared by a hash, for which both sides must have the same types.
+    code = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    ways = F.lit(1)
+    for number, codes in ({} if skewed_like is None else _hot_keys(skewed_like.dropna(subset=keys), code)).items():
+        ways = F.when(code.isin(codes), number).otherwise(ways)
     task, keyless = F.spark_partition_id(), reduce(or_, (F.col(key).isNull() for key in keys))
-    if skewed_like is None:
-        ways = F.lit(1)
-    else:
-        hot, ways = F.broadcast(_hot_keys(skewed_like, keys)), F.coalesce("_ways", F.lit(1))
-        rows, lookup = (side.join(hot, keys, "left").select(*columns_of(side), "_ways") for side in (rows, lookup))
-    rows = rows.withColumn("_salt", F.when(keyless, task).otherwise(task % ways))
-    return rows.drop("_ways"), lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop("_ways")
+    return (
+        rows.withColumn("_salt", F.when(keyless, task).otherwise(task % ways)),
+        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))),
+    )
+
 
+def _hot_keys(rows: DataFrame, code: Column) -> dict[int, list[int]]:
+    """The keys that hold more than one share of the rows, by the power of two of ways to split them.
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that hold more than one share of the rows, of which there are fewer than shares, and the number
-    of ``_ways`` to split each.
+    There are fewer of them than shares.
     """
     shares = SHARES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    ways = F.ceil(F.col("count") * shares / rows.agg(F.count("*")).scalar()).cast("int")
-    return rows.dropna(subset=keys).groupBy(*keys).count().select(*keys, ways.alias("_ways")).where("_ways > 1")
+    counts = rows.select(code.alias("code")).rollup("code").count()
+    largest, hot = counts.orderBy(F.desc("count"), "code").limit(shares).collect(), defaultdict(list)
+    for key, count in largest[1:]:
+        if (filled := -(-count * shares // largest[0]["count"])) > 1:
+            hot[1 << (filled - 1).bit_length()].append(key)
+    return hot
 
 
 def prune_by(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
-    """Drop rows early that a later join would drop anyway, but only if that takes no shuffle."""
+    """Drop rows early that a later join on an integer key would drop anyway, without a shuffle.
+
+    However many keys are wanted, the few ranges that they fill reach the scan, which skips the files and row
+    groups outside them. Keys that fit a broadcast are also matched one by one.
+    """
+    ranges = (F.col(on).between(low, high) for low, high in _filled_ranges(wanted, on))
+    rows = rows.where(reduce(or_, ranges, F.lit(False)))
     return join_lookup(rows, wanted, on, "left_semi") if fits_broadcast(wanted) else rows
 
 
+def _filled_ranges(keys: DataFrame, name: str) -> list[list[int]]:
+    """Ranges that cover all keys: one for each run of filled cells, when their span is cut into equal cells."""
+    low, high = keys.agg(F.min(name), F.max(name)).first()
+    if low is None:
+        return []
+    cell = F.shiftright(F.col(name).cast("long"), ((high - low) // RANGE_CELLS).bit_length())
+    ranges, previous = [], None
+    for number, first, last in sorted(keys.dropna(subset=name).groupBy(cell).agg(F.min(name), F.max(name)).collect()):
+        if number - 1 != previous:
+            ranges.append([first, last])
+        ranges[-1][1], previous = last, number
+    return ranges
+
+
+def without_orphans(rows: DataFrame, parents: DataFrame, on: str) -> DataFrame:
+    """The rows whose key is among the parents', where nearly all are.
+
+    Parents too many to broadcast are compared with the rows' distinct keys instead. The rows themselves then meet
+    only the few keys that lack a parent, and are not shuffled as long as those fit a broadcast.
+    """
+    if fits_broadcast(parents):
+        return join_lookup(rows, parents, on, "left_semi")
+    keyed = rows.dropna(subset=on)
+    both = stack([keyed.select(on), parents.select(on, F.lit(True).alias("_parent"))])
+    orphans = materialize(both.groupBy(on).agg(F.count("_parent").alias("_n")).where("_n = 0").select(on), "orphans")
+    return join_lookup(keyed, orphans, on, "left_anti", skewed_like=keyed)
+
+
 def total_through(
     rows: DataFrame,
     lookup: DataFrame,

@@ -28,9 +28,12 @@ def assign_keys(members: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def keys_by_name(dimension: DataFrame) -> DataFrame:
-    """A ``(name, key)`` lookup for a dimension that starts with its key and name.
+    """A ``(name, key)`` lookup for a dimension that starts with its key and a name that no two members share."""
+    key, name = dimension.columns[:2]
+    return dimension.select(name, key)
+
 
-    A name that several members share leads to the smallest of their keys.
-    """
+def one_per_name(dimension: DataFrame) -> DataFrame:
+    """The key and name of a standing dimension, with the smallest key for a name that several members share."""
     key, name = dimension.columns[:2]
-    return dimension.groupBy(name).agg(F.min(key).alias(key))
+    return dimension.groupBy(name).agg(F.min(key).alias(key)).select(key, name)

@@ -22,7 +22,7 @@ def season_table(spark: SparkSession, path: str) -> ParquetTable:
 
 def store_by_season(star: Star, table: ParquetTable) -> None:
     """Write the whole fact. Balls whose match is unknown or has no season go under a null season."""
-    balls = join_lookup(star.fact, star.match.select("match_id", "season"), "match_id", "left")
+    balls = join_lookup(star.fact, star.match.select("match_id", "season"), "match_id", "left", skewed_like=star.fact)
     table.replace(balls, gather=False)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorebox.functions import scoring
 from scorebox.model.cleaning import BALL_PLAYERS
 from scorebox.model.feed import current_balls
-from scorebox.operators.joins import prune_by
+from scorebox.operators.joins import join_lookup, prune_by
 from scorebox.schemas import POSITION
 
 
@@ -34,7 +34,8 @@ def against_fact(events: DataFrame, fact: DataFrame) -> DataFrame:
     would differ, and the net ``run_change``.
     """
     fed = current_balls(events.select("event_id", *POSITION, *BALL_PLAYERS, "total_runs"))
-    stored = prune_by(fact, events.select("match_id").distinct(), "match_id").groupBy(*POSITION).agg(
+    live = events.select("match_id").distinct()
+    stored = join_lookup(prune_by(fact, live, "match_id"), live, "match_id", "left_semi").groupBy(*POSITION).agg(
         scoring.balls().alias("copies"), scoring.runs().alias("stored_runs")
     )
     return fed.join(stored, list(POSITION), "left").groupBy("match_id").agg(

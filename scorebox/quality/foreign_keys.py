@@ -46,7 +46,7 @@ def mark_broken(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
     rows = tables[table].withColumn("broken", F.lit(False))
     for key in (key for key in FOREIGN_KEYS if key.table == table):
         members = tables[key.parent].select(F.col(PRIMARY_KEYS[key.parent]).alias(key.column)).distinct()
-        rows = join_lookup(rows, members.withColumn("_found", F.lit(True)), key.column, "left")
+        rows = join_lookup(rows, members.withColumn("_found", F.lit(True)), key.column, "left", tables[table])
         lost = F.col(key.column).isNotNull() & F.col("_found").isNull()
         rows = rows.withColumn("broken", F.col("broken") | lost).drop("_found")
     return rows

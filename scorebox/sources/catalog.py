@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,9 +39,14 @@ class CatalogWarehouse:
             rows.select(*TABLES[table].names).write.insertInto(self._name(table), overwrite=True)
         return dict(row_counts(self.read().tables()).collect())
 
-    def read(self) -> Star:
-        """The stored tables."""
-        return Star.of(lambda table: self.spark.table(self._name(table)))
+    def read(self, season: int | None = None) -> Star:
+        """The stored tables, with the matches of one season only if one is given."""
+        star = Star.of(lambda table: self.spark.table(self._name(table)))
+        return star if season is None else replace(star, match=star.match.where(star.match["season"] == season))
+
+    def seasons(self) -> DataFrame:
+        """The distinct ``season`` values of the stored matches."""
+        return self.read().match.select("season").distinct()
 
     def describe(self) -> DataFrame:
         """``(table_name, column_name, ordinal, data_type, n_rows)`` for the tables as the catalog has them."""

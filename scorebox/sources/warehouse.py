@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorebox.operators.frames import from_rows
 from scorebox.schemas import TABLES, Star
@@ -20,8 +21,11 @@ class NotLoaded(FileNotFoundError):
 class Warehouse(Protocol):
     """A home for the five tables: a Parquet folder, a catalog database or a relational database."""
 
-    def read(self) -> Star:
-        """The stored tables."""
+    def read(self, season: int | None = None) -> Star:
+        """The stored tables. With a season: only its matches, and as few other balls as the storage allows."""
+
+    def seasons(self) -> DataFrame:
+        """The distinct ``season`` values of the stored matches."""
 
     def replace(self, star: Star) -> dict[str, int]:
         """Replace all five tables, parents first, and return the rows that each now holds."""
@@ -57,10 +61,17 @@ class ParquetWarehouse:
         """One live table, for merges."""
         return star_table(self.spark, self._live(), table)
 
-    def read(self) -> Star:
-        """The live tables."""
+    def read(self, season: int | None = None) -> Star:
+        """The live tables. With a season: only its matches, and the partitions of the fact that hold their balls."""
         live = self._live()
-        return Star.of(lambda table: star_table(self.spark, live, table).read())
+        team, venue, player, match, fact = (star_table(self.spark, live, table) for table in TABLES)
+        matches = match.read() if season is None else match.read().where(F.col("season") == season)
+        balls = fact.read(None if season is None else fact.partitions_of(matches))
+        return Star(team.read(), venue.read(), player.read(), matches, balls)
+
+    def seasons(self) -> DataFrame:
+        """The distinct ``season`` values of the live matches."""
+        return self.table("dim_match").read().select("season").distinct()
 
     def replace(self, star: Star) -> dict[str, int]:
         """Write all five tables, parents first, and then switch readers over to them."""

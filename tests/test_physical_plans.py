@@ -7,11 +7,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from scorebox.analytics import dashboard
 from scorebox.analytics import queries as analytics
+from scorebox.analytics.scope import ALL_AND_EACH, Scope
 from scorebox.model import queries as model
-from scorebox.operators.joins import join_lookup
+from scorebox.model.star import build_staged_star
+from scorebox.operators.joins import join_lookup, prune_by
 from scorebox.operators.ordering import number_rows, running_totals
 from scorebox.session import settings
+from scorebox.sources.dataset import read_raw, read_star
 from tests.compare import data_dir
 
 
@@ -66,3 +70,35 @@ def test_numbering_and_running_totals_spread_one_group_over_the_tasks(spark, as_
     rows = spark.range(20_000).withColumn("k", F.lit("everything"))
     assert largest_share(number_rows(rows, "n", ["id"])) < 0.6
     assert largest_share(running_totals(rows, {"n": F.col("id")}, ["id"], ["k"])) < 0.4
+
+
+def test_a_hot_key_and_null_keys_are_spread_without_adaptive_execution(spark, as_if_large):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
+    rows, lookup = spark.range(0, 30_000, numPartitions=24).withColumn("k", key), spark.range(30_000).toDF("k")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "24"}):
+        joined = join_lookup(rows, lookup.withColumn("v", F.col("k") + 1), "k", "left", skewed_like=rows)
+        assert largest_share(joined.withColumn("n", F.coalesce("v", "id"))) < 0.15
+        assert joined.where("v <=> k + 1").count() == joined.count() == 30_000
+
+
+def test_the_balls_are_shuffled_for_repeats_two_players_and_their_order_only(spark, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1500"}):
+        plan = plan_of(build_staged_star(read_raw(spark, data_dir("sf0.1"))).fact)
+    shuffles = re.findall(r"Exchange \w+\((?:coalesce\()?(match_id|batter|bowler|direct)", plan)
+    assert shuffles == ["direct", "bowler", "batter", "match_id"]
+
+
+def test_all_panels_share_one_scan_of_the_fact(spark, plan_of):
+    star = read_star(spark, data_dir("sf0.001"))
+    assert plan_of(dashboard.ball_subtotals(star, ALL_AND_EACH)).count("wh_fact") == 1
+    assert "wh_fact" not in plan_of(dashboard.panels(star, ALL_AND_EACH))
+
+
+def test_one_season_filters_the_scan_of_the_fact_without_any_broadcast(spark, as_if_large, plan_of):
+    plan = plan_of(dashboard.ball_subtotals(read_star(spark, data_dir("sf0.1")), Scope.of(2024)))
+    assert re.search(r"wh_fact.*PushedFilters: .*GreaterThanOrEqual\(match_id", plan) and "Broadcast" not in plan
+
+
+def test_pruning_keeps_every_wanted_key_and_little_else(spark, as_if_large):
+    wanted = spark.range(-90_000, -89_900).union(spark.range(500, 600))
+    assert prune_by(spark.range(-100_000, 100_000), wanted, "id").count() == 200
