@@ -17,7 +17,7 @@ from scorebox.model.fact import BALL_COLUMNS, resolve_balls
 from scorebox.model.feed import current_balls, current_matches
 from scorebox.operators.frames import columns_of
 from scorebox.operators.joins import join_lookup
-from scorebox.operators.keys import assign_keys, distinct_values, stripped_names
+from scorebox.operators.keys import assign_keys, distinct_values, one_per_name, stripped_names
 from scorebox.operators.ordering import number_rows
 from scorebox.schemas import POSITION
 from scorebox.sources.parquet_table import ParquetTable
@@ -43,8 +43,9 @@ def merge_matches(
     """
     match.recover()
     with temporary_tables(match.spark):
-        rows = match_dimension(current_matches(updates, aliases), teams, venues, strict=False)
-        stored = match.read(match.partitions_of(updates.select(F.col("id").alias("match_id"))))
+        newest = current_matches(updates, aliases)
+        rows = match_dimension(newest, one_per_name(teams), one_per_name(venues), strict=False)
+        stored = match.read_matching(updates.select(F.col("id").alias("match_id")), "match_id")
         changes = materialize(rows.subtract(stored), "changes")
         if changed := changes.count():
             match.upsert(changes, ["match_id"])
@@ -71,8 +72,9 @@ def merge_balls(
     with temporary_tables(fact.spark):
         current = materialize(current_balls(events), "balls")
         _add_players(player, current)
-        balls = resolve_balls(current, player.read(), teams, aliases).select(*BALL_COLUMNS)
-        changes = materialize(_changed_balls(balls, fact.read(fact.partitions_of(current))), "changes")
+        members = one_per_name(player.read()), one_per_name(teams)
+        balls = resolve_balls(current, *members, aliases, source=current).select(*BALL_COLUMNS)
+        changes = materialize(_changed_balls(balls, fact.read_matching(current, "match_id")), "changes")
         if changed := changes.count():
             added = number_rows(changes.where(F.col("id").isNull()).drop("id"), "id", POSITION)
             added = added.withColumn("id", F.col("id") + _greatest_id(fact))

@@ -15,19 +15,18 @@ from scorebox.operators.frames import column, columns_of, from_rows, stack
 from scorebox.operators.joins import join_lookup
 from scorebox.operators.profiling import write_counted
 from scorebox.session import session_like
-from scorebox.storage import child, list_names, read_note, require_replaceable, write_note
+from scorebox.storage import child, list_names, locate, require_replaceable
 
-IDS_PER_BUCKET = 16_384
-BUCKETS = 1_024
+IDS_PER_BUCKET = 4_096
 
-# Readers of a table skip folders that start with an underscore.
-_PENDING, _UNAPPLIED = "_pending", "unapplied"
+# Where Spark keeps new partitions, hidden from readers, until it has renamed each into its place.
+_STAGING = ".spark-staging-"
 
 _FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": True}
 
 
 class Layout(NamedTuple):
-    """The name of a table's partition column, and its value for a row: one of few integers or dates."""
+    """The name of a table's partition column, and its value for a row: an integer or a date."""
 
     name: str
     value: Column
@@ -38,13 +37,12 @@ def by_column(name: str) -> Layout:
     return Layout(name, F.col(name))
 
 
-def by_id_range(id_column: str) -> Layout:
-    """Partition by runs of neighbouring ids, wrapped around a fixed number of buckets.
+def by_id_range(id_column: str, width: int = IDS_PER_BUCKET) -> Layout:
+    """Partition by runs of ``width`` neighbouring ids, so that a partition's size does not grow with the history.
 
     New and recent ids lie together, so a day's changes touch a few buckets, where hashing would touch all.
     """
-    run = F.call_function("div", F.col(id_column), F.lit(IDS_PER_BUCKET))
-    return Layout("bucket", F.pmod(run, BUCKETS).cast("int"))
+    return Layout("bucket", F.call_function("div", F.col(id_column), F.lit(width)))
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -75,6 +73,14 @@ class ParquetTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*map(column, self.schema.names))
 
+    def read_keyed(self, partitions: Sequence, keys: DataFrame) -> DataFrame:
+        """The rows of some partitions that have one of the keys, in the columns that ``keys`` has."""
+        return join_lookup(self.read(partitions), keys, keys.columns, "left_semi")
+
+    def read_matching(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """The stored rows that share their partition and their ``id_column`` with any of these rows."""
+        return self.read_keyed(self.partitions_of(rows), rows.select(id_column).distinct())
+
     def greatest(self, name: str) -> int | None:
         """The greatest value of an integer column, from the statistics in the files' footers."""
         footers = session_like(self.spark, _FROM_FOOTERS)
@@ -95,7 +101,7 @@ class ParquetTable:
     def replace_partitions(self, rows: DataFrame) -> int:
         """Make these rows the content of the partitions they fall in, and return their number.
 
-        All other files are left alone. For rows that come from this very table, use :meth:`rewrite`.
+        All other files are left alone. The rows are written once, and each partition is then renamed into place.
         """
         return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
@@ -111,37 +117,40 @@ class ParquetTable:
     def not_yet_stored(self, rows: DataFrame, id_column: str) -> DataFrame:
         """The distinct rows that no stored row equals. Appending just these makes a repeated batch harmless.
 
-        The rows may lack some of the table's columns. ``id_column`` must be filled: its range lets Parquet
-        skip most of what the rows' partitions hold.
+        The rows may lack some of the table's columns. ``id_column`` must be filled: only stored rows with the
+        same ids are compared.
         """
-        spans = rows.groupBy(self.layout.value).agg(F.min(id_column), F.max(id_column)).collect()
-        if not spans:
-            return rows
-        touched, lows, highs = zip(*spans)
-        near = self.read(touched).where(F.col(id_column).between(min(lows), max(highs)))
+        near = self.read_matching(rows, id_column)
         both = stack([rows, near.select(*columns_of(rows), F.lit(True).alias("_stored"))])
         tallied = both.groupBy(*columns_of(rows)).agg(F.count("_stored").alias("_stored"))
         return tallied.where(F.col("_stored") == 0).drop("_stored")
 
     def rewrite(self, partitions: Sequence, change: Callable[[DataFrame], DataFrame]) -> int:
-        """Replace some partitions with ``change(their rows)``, and return the number of new rows.
+        """Replace some partitions with ``change(their rows)``, and return the number of new rows."""
+        self.recover()
+        return self.replace_partitions(change(self.read(partitions)))
+
+    def renew(self, partitions: Sequence, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of :meth:`read_keyed` with ``change(them)``. The partitions' others are just copied."""
+
+        def changed(stored: DataFrame) -> DataFrame:
+            theirs, others = (join_lookup(stored, keys, keys.columns, how) for how in ("left_semi", "left_anti"))
+            return others.unionByName(change(theirs))
 
-        Spark swaps partitions in one by one, and dying halfway could lose one. So the new rows are first
-        written in full beside the table's own, from where :meth:`recover` can finish the swap.
+        self.rewrite(partitions, changed)
+
+    def recover(self) -> None:
+        """Put in place any partition that a killed writer had finished but not renamed, its old one being gone.
+
+        A writer does this before it reads the table.
         """
-        self.recover()
-        self._pending().replace(change(self.read(partitions)))
-        write_note(self.spark, child(self.path, _PENDING, "state"), _UNAPPLIED)
-        return self.recover()
-
-    def recover(self) -> int:
-        """Finish a :meth:`rewrite` that was cut short, if any. A writer does this before it reads the table."""
-        state = child(self.path, _PENDING, "state")
-        if read_note(self.spark, state) != _UNAPPLIED:
-            return 0
-        written = self.replace_partitions(self._pending().read())
-        write_note(self.spark, state, "applied")
-        return written
+        system, table = locate(self.spark, self.path)
+        _, finished = locate(self.spark, child(self.path, f"{_STAGING}*", "_SUCCESS"))
+        for marker in sorted(system.globStatus(finished) or [], key=lambda found: -found.getModificationTime()):
+            for staged in system.listStatus(marker.getPath().getParent()):
+                place = table.suffix(f"/{staged.getPath().getName()}")
+                if "=" in place.getName() and not system.exists(place) and not system.rename(staged.getPath(), place):
+                    raise RuntimeError(f"The partition {place.toString()} could not be restored.")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list:
         """Rewrite the partitions that the changes touch with ``combine(their rows)``, and return them."""
@@ -158,9 +167,6 @@ class ParquetTable:
     def _folder_of(self, value: int | date | None) -> str:
         return f"{self.layout.name}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
 
-    def _pending(self) -> ParquetTable:
-        return ParquetTable(self.spark, child(self.path, _PENDING, "rows"), self.schema)
-
     def _write(self, rows: DataFrame, mode: str, gather: bool = True, **options: str) -> int:
         rows, partition_by = rows.select(*map(column, self.schema.names)), None
         if self.layout:

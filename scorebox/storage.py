@@ -15,7 +15,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 # What Spark leaves in a table's folder: data files, partition folders and its own bookkeeping.
-_TABLE_ENTRY = re.compile(r"part-\d|\w+=|_SUCCESS|_temporary|_pending|\.spark-staging")
+_TABLE_ENTRY = re.compile(r"part-\d|\w+=|_SUCCESS|_temporary|\.spark-staging")
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 

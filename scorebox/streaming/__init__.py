@@ -2,5 +2,5 @@
 
 Jobs about a stretch of time hold their state behind a watermark. Jobs that must honour a correction or a
 repeat however late it comes keep their memory in the stored table instead, so that no state grows without
-bound, and read back only the partitions that a batch touches.
+bound, read back only the partitions that a batch touches, and work again only on its own matches.
 """

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from scorebox.operators.frames import from_rows, stack
 from scorebox.session import settings
 from scorebox.sources.parquet_table import ParquetTable
 from scorebox.storage import cached, child, locate, temporary_tables
 
+log = logging.getLogger(__name__)
+
+_LOSSES = "stream string, batch bigint, n_rows bigint"
+_POLL_SECONDS = 5
+
 # On a local disk Spark's default way of saving progress starts several shell commands for every file, and
 # writes checksums that Hadoop's local file system keeps anyway.
 _ON_LOCAL_DISK = {
@@ -50,14 +59,39 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result as stored."""
-        running = self.start(availableNow=True)
+        self.run(availableNow=True)
+        return self.result.read()
+
+    def run(self, **trigger: object) -> None:
+        """Run the streams until all have ended or one fails, and keep the account of :meth:`losses` meanwhile."""
+        running, noted = dict(zip(self.writers, self.start(**trigger))), set()
         try:
-            for query in running:
-                query.awaitTermination()
+            while running:
+                for name, query in list(running.items()):
+                    if query.awaitTermination(_POLL_SECONDS):
+                        del running[name]
+                    for batch in query.recentProgress:
+                        lost = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+                        if lost and (name, batch.batchId) not in noted:
+                            noted.add((name, batch.batchId))
+                            self._note_loss(name, batch.batchId, lost)
         finally:
-            for query in running:
+            for query in running.values():
                 query.stop()
-        return self.result.read()
+
+    def losses(self) -> DataFrame:
+        """``(stream, batch, n_rows)`` for the batches with rows that landed behind the watermark and count nowhere.
+
+        Rows that a stream had already merged, such as redeliveries of one event, are counted as one.
+        """
+        return self._losses().read().distinct()
+
+    def _note_loss(self, stream: str, batch: int, rows: int) -> None:
+        log.warning("batch %d of %s lost %d row(s) that landed behind the watermark", batch, stream, rows)
+        self._losses().append(from_rows(self.result.spark, [(stream, batch, rows)], _LOSSES))
+
+    def _losses(self) -> ParquetTable:
+        return ParquetTable(self.result.spark, child(self.folder, "losses"), StructType.fromDDL(_LOSSES))
 
 
 def each_batch(stream: DataFrame, apply: Callable[[DataFrame], object]) -> DataStreamWriter:
@@ -65,14 +99,31 @@ def each_batch(stream: DataFrame, apply: Callable[[DataFrame], object]) -> DataS
 
     After a failure Spark offers the last batch again, so applying one twice must change nothing.
     """
+    return each_numbered_batch(stream, lambda batch, _number: apply(batch))
+
 
-    def handle(batch: DataFrame, _number: int) -> None:
+def each_numbered_batch(stream: DataFrame, apply: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """Like :func:`each_batch`, with the batch's number, which is the same when the batch is offered again."""
+
+    def handle(batch: DataFrame, number: int) -> None:
         with temporary_tables(batch.sparkSession), cached(batch):
-            apply(batch)
+            apply(batch, number)
 
     return stream.writeStream.outputMode("update").foreachBatch(handle)
 
 
+def add_once(totals: ParquetTable, changes: DataFrame, key: str, number: int) -> None:
+    """Add a batch's changes to stored totals. Each total notes its last ``batch``, and takes none a second time."""
+    last = F.coalesce(F.max("batch"), F.lit(-1))
+    sums = [
+        F.when(last < number, F.sum(name)).otherwise(F.max_by(name, "batch")).alias(name)
+        for name in changes.drop(key).columns
+    ]
+    noted = F.greatest(last, F.lit(number)).alias("batch")
+    with cached(changes):
+        totals.merge(changes, lambda stored: stack([stored, changes]).groupBy(key).agg(*sums, noted))
+
+
 def appended_to(stream: DataFrame, path: str) -> DataStreamWriter:
     """Append a stream's finished rows to a Parquet folder exactly once."""
     return stream.writeStream.format("parquet").option("path", path)

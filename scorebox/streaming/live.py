@@ -2,86 +2,106 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from scorebox.functions import scoring
 from scorebox.functions.text import stripped_name
 from scorebox.model.fact import with_fact_measures
 from scorebox.model.feed import placed_events
-from scorebox.operators.frames import named
+from scorebox.operators.frames import named, stack
+from scorebox.operators.joins import prune_by
 from scorebox.operators.ranking import leaders
 from scorebox.schemas import POSITION
-from scorebox.sources.parquet_table import ParquetTable, by_column, by_id_range
-from scorebox.storage import child
-from scorebox.streaming.job import StreamJob, each_batch
+from scorebox.sources.parquet_table import Layout, ParquetTable, by_column, by_id_range
+from scorebox.storage import child, materialize
+from scorebox.streaming.job import StreamJob, add_once, each_batch, each_numbered_batch
 
 _BALL = ("event_id", "batter", "runs_scored", "total_runs", "is_wicket")
+# The batters' totals are divided by name, so that a small batch rewrites only some of them.
+_BATTER_SHELVES = 16
 
 
 def live_scoreboard(events: DataFrame, folder: str) -> StreamJob:
-    """Keep every innings' score and latest ball current, and count the balls that were ``corrected``."""
+    """Keep every innings' score and latest ball current, and count the balls that were ``corrected``.
+
+    Only the matches of a batch are added up again.
+    """
     balls = _ball_table(events, folder)
     board = ParquetTable(balls.spark, child(folder, "scoreboard"), _scoreboard(balls.read([])).schema, balls.layout)
-    writer = _track_balls(events, balls, lambda current: board.replace_partitions(_scoreboard(current)))
-    return StreamJob(folder, board, {"scoreboard": writer})
+
+    def apply(batch: DataFrame) -> None:
+        if touched := balls.partitions_of(batch):
+            playing = batch.select("match_id").distinct()
+            balls.renew(touched, playing, lambda before: _newest(before.unionByName(batch)))
+            board.renew(touched, playing, lambda _: _scoreboard(balls.read_keyed(touched, playing)))
+
+    return StreamJob(folder, board, {"scoreboard": each_batch(_versions(events), apply)})
 
 
 def live_top_run_scorers(events: DataFrame, folder: str, limit: int = 10) -> StreamJob:
     """Publish the leading batters after each batch. A correction takes runs back from whoever had them.
 
-    Runs are kept as subtotals for each bucket of matches, so only the buckets in play are summed afresh.
+    Each batter's total moves by what the batch changes in its own matches, so no other ball is read.
     """
     balls = _ball_table(events, folder)
+    schema = StructType.fromDDL("player_name string, runs bigint, balls bigint, batch bigint")
+    shelf = Layout("shelf", F.pmod(F.xxhash64("player_name"), _BATTER_SHELVES))
+    batters = ParquetTable(balls.spark, child(folder, "batters"), schema, shelf)
 
-    def subtotals(current: DataFrame) -> DataFrame:
-        batters = current.withColumn(*balls.layout).groupBy(balls.layout.name, "batter")
-        return batters.agg(scoring.runs("runs_scored").alias("runs"), scoring.balls().alias("balls"))
+    def credit(played: DataFrame, sign: int) -> DataFrame:
+        names = played.groupBy(stripped_name(F.col("batter")).alias("player_name"))
+        return names.agg((sign * scoring.runs("runs_scored")).alias("runs"), (sign * scoring.balls()).alias("balls"))
 
-    def leading(batters: DataFrame) -> DataFrame:
-        names = batters.withColumn("player_name", stripped_name(F.col("batter"))).dropna(subset="player_name")
-        totals = names.groupBy("player_name").agg(F.sum("runs").alias("runs"), F.sum("balls").alias("balls"))
-        return leaders(totals, [F.desc("runs"), "player_name"], limit).select("place", *totals.columns)
+    def leading() -> DataFrame:
+        best = leaders(batters.read().where(F.col("balls") > 0), [F.desc("runs"), "player_name"], limit)
+        return best.select("place", "player_name", "runs", "balls")
 
-    shape = subtotals(balls.read([]))
-    batters = ParquetTable(balls.spark, child(folder, "batters"), shape.schema, by_column(balls.layout.name))
-    top = ParquetTable(balls.spark, child(folder, "top_run_scorers"), leading(shape).schema)
+    top = ParquetTable(balls.spark, child(folder, "top_run_scorers"), leading().schema)
 
-    def publish(current: DataFrame) -> None:
-        batters.replace_partitions(subtotals(current))
-        top.replace(leading(batters.read()))
+    def apply(batch: DataFrame, number: int) -> None:
+        if touched := balls.partitions_of(batch):
+            balls.recover()
+            playing = batch.select("match_id").distinct()
+            before = balls.read_keyed(touched, playing)
+            current = _newest(before.unionByName(batch))
+            # The totals go first: until the balls are stored, a repeated batch finds the same changes.
+            add_once(batters, stack([credit(current, 1), credit(before, -1)]).dropna(), "player_name", number)
+            balls.renew(touched, playing, lambda _: current)
+            top.replace(leading())
 
-    return StreamJob(folder, top, {"top_run_scorers": _track_balls(events, balls, publish)})
+    return StreamJob(folder, top, {"top_run_scorers": each_numbered_batch(_versions(events), apply)})
 
 
 def live_season_kpis(fact: DataFrame, match: DataFrame, folder: str) -> StreamJob:
     """Keep each season's matches seen, runs, wickets and sixes current as fact rows are appended.
 
-    The running state is one row for each match, which makes the count of matches exact. Seasons are summed
-    from subtotals for each bucket of matches, of which a batch renews only its own.
+    The stream holds no state. A table of the batch in which each match first came makes their count exact.
     """
-    spark, layout = fact.sparkSession, by_id_range("match_id")
+    spark = fact.sparkSession
     figures = {"runs": scoring.runs(), "wickets": scoring.wickets(), "sixes": scoring.hits(6)}
-    running = fact.dropna(subset="match_id").groupBy("match_id").agg(F.lit(1).alias("matches_seen"), *named(figures))
-    per_match = ParquetTable(spark, child(folder, "matches"), running.schema, layout)
-    sums = [F.sum(name).alias(name) for name in ("matches_seen", *figures)]
+    shown = StructType.fromDDL("season int, matches_seen bigint, runs bigint, wickets bigint, sixes bigint")
+    debuts = StructType.fromDDL("match_id bigint, batch bigint")
+    seen = ParquetTable(spark, child(folder, "matches"), debuts, by_id_range("match_id"))
+    kpis = ParquetTable(spark, child(folder, "kpis"), StructType([*shown, debuts["batch"]]), by_column("season"))
 
-    def subtotals(matches: DataFrame) -> DataFrame:
-        dated = matches.join(match.select("match_id", "season"), "match_id")
-        return dated.withColumn(*layout).groupBy(layout.name, "season").agg(*sums)
+    def apply(batch: DataFrame, number: int) -> None:
+        played = materialize(batch.dropna(subset="match_id").groupBy("match_id").agg(*named(figures)), "played")
+        seasons = prune_by(match.select("match_id", "season"), played.select("match_id"), "match_id")
+        played = played.join(seen.read_matching(played, "match_id"), "match_id", "left")
+        first_time = F.count_if(F.coalesce("batch", F.lit(number)) == number).alias("matches_seen")
+        changes = played.join(seasons, "match_id").groupBy("season").agg(first_time, *map(_total, figures))
+        add_once(kpis, changes, "season", number)
+        seen.append(played.where(F.col("batch").isNull()).withColumn("batch", F.lit(number).cast("long")))
 
-    shape = subtotals(per_match.read([]))
-    buckets = ParquetTable(spark, child(folder, "buckets"), shape.schema, by_column(layout.name))
-    kpis = ParquetTable(spark, child(folder, "kpis"), shape.drop(layout.name).schema)
+    return StreamJob(folder, replace(kpis, schema=shown), {"kpis": each_numbered_batch(fact, apply)})
 
-    def apply(changed: DataFrame) -> None:
-        buckets.replace_partitions(subtotals(per_match.read(per_match.upsert(changed, ["match_id"]))))
-        kpis.replace(buckets.read().groupBy("season").agg(*sums))
 
-    return StreamJob(folder, kpis, {"kpis": each_batch(running, apply)})
+def _total(name: str) -> Column:
+    return F.sum(name).alias(name)
 
 
 def _versions(events: DataFrame) -> DataFrame:
@@ -101,15 +121,6 @@ def _ball_table(events: DataFrame, folder: str) -> ParquetTable:
     return ParquetTable(events.sparkSession, child(folder, "balls"), _versions(events).schema, by_id_range("match_id"))
 
 
-def _track_balls(events: DataFrame, balls: ParquetTable, then: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """Merge each batch into the table of current balls, then pass on the balls of the buckets it touched."""
-
-    def apply(batch: DataFrame) -> None:
-        then(balls.read(balls.merge(batch, lambda stored: _newest(stored.unionByName(batch)))))
-
-    return each_batch(_versions(events), apply)
-
-
 def _scoreboard(current: DataFrame) -> DataFrame:
     return current.groupBy("match_id", "inning").agg(
         scoring.balls().alias("balls"),

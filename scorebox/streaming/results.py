@@ -38,6 +38,8 @@ def balls_to_results(updates: DataFrame, events: DataFrame, folder: str, hours:
     def apply(batch: DataFrame) -> None:
         play.append(play.not_yet_stored(batch.dropna(subset="event_id").select(*balls.columns), "event_id"))
         if touched := support.partitions_of(batch):
-            support.rewrite(touched, lambda stored: supported(stack([stored, batch]), play.read(touched)))
+            matches = batch.select("match_id").distinct()
+            played = play.read_keyed(touched, matches)
+            support.renew(touched, matches, lambda stored: supported(stack([stored, batch]), played))
 
     return StreamJob(folder, support, {"results": each_batch(stack([results, balls]), apply)})

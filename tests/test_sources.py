@@ -12,18 +12,29 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from hypothesis import Phase, given
+from hypothesis import settings as trials
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorebox import storage
 from scorebox.operators.frames import from_rows
+from scorebox.plans import refresh
+from scorebox.plans.extracts import dashboard_page
+from scorebox.plans.queries import copy_to_catalog
+from scorebox.schemas import TABLES
 from scorebox.session import settings
+from scorebox.sources import csv_files
 from scorebox.sources.catalog import CatalogWarehouse
+from scorebox.sources.csv_records import HeaderError
 from scorebox.sources.jdbc import JdbcWarehouse
 from scorebox.sources.landing import MissingInput, manifest, require_inputs
 from scorebox.sources.parquet_table import ParquetTable, by_id_range, store
-from scorebox.sources.raw_csv import HeaderError, read_raw_csv
-from scorebox.sources.staged_csv import StagingIncomplete, read_staged, with_row_ids, write_staged
+from scorebox.sources.raw_csv import read_raw_csv
+from scorebox.sources.staged_csv import StagingIncomplete, read_staged, write_staged
+from scorebox.sources.warehouse import ParquetWarehouse
+from tests.compare import data_dir
 from tests.rows import files_under, rows, star_of, write_files
 
 AWKWARD_TEXTS = [
@@ -76,10 +87,34 @@ def test_a_large_file_is_split_between_records(spark, tmp_path, required, line_e
     halves = {"a": range(70), "b": range(70, 120)}
     files = {name: as_csv([("id", "name"), *((n, names[n]) for n in part)], line_end) for name, part in halves.items()}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        read = read_raw_csv(spark, write_files(tmp_path, **files), required, split_above=100)
+        read = read_raw_csv(spark, write_files(tmp_path, **files), required)
     assert rows(read) == [(n + 1, n, name) for n, name in enumerate(names)]
 
 
+FIELDS = ["", "plain", 'a 5" gap', '"a,b"', '""', '"x""y"', '"over\n7,fake\n\n8,more"', '"a\r\nb"', '"\n"', '"q"r"', "雨"]
+LINES = st.tuples(st.lists(st.sampled_from(FIELDS), max_size=3).map(",".join), st.sampled_from(["\n", "\r\n"]))
+
+
+@trials(deadline=None, max_examples=8, phases=[Phase.generate])
+@given(lines=st.lists(LINES.map("".join), min_size=12, max_size=60), pieces=st.integers(1, 24), batch=st.integers(1, 9))
+def test_records_are_those_of_pythons_reader_at_any_split_size(spark, tmp_path_factory, lines, pieces, batch):
+    text = "".join(["\n\r\na,b,c\r\n", *lines, "unended"])
+    records = filter(None, list(csv.reader(io.StringIO(text, newline="")))[3:])
+    expected = [(n, *(field or None for field in [*record, "", ""][:3])) for n, record in enumerate(records, start=1)]
+    split = len(text) // pieces + 1
+    tiny = {"spark.sql.files.maxPartitionBytes": split, "spark.sql.execution.arrow.maxRecordsPerBatch": batch}
+    with settings(spark, tiny):
+        read = read_raw_csv(spark, write_files(tmp_path_factory.mktemp("raw"), only=text), StructType())
+    assert rows(read) == expected
+
+
+def test_a_bare_quote_leaves_the_work_spread(spark, tmp_path, required):
+    text = 'id,name\n0,a 5" gap\n' + "".join(f"{n},plain\n" for n in range(1, 400))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        read = read_raw_csv(spark, write_files(tmp_path, only=text), required)
+    assert read.count() == 400 and len(read.inputFiles()) >= 13
+
+
 @pytest.mark.parametrize(
     ("files", "error", "message"),
     [
@@ -88,6 +123,7 @@ def test_a_large_file_is_split_between_records(spark, tmp_path, required, line_e
         ({"a": "id,name,x\n1,a,x\n", "b": "id,name,y\n2,b,y\n"}, HeaderError, "does not have the columns"),
         ({"a": "id,name\none,a\n"}, Exception, "id is not of type bigint: one"),
         ({"a": "id,name\n1,a,surplus\n"}, Exception, "MALFORMED"),
+        ({"a": 'id,name\n1,"open\n2,b\n'}, Exception, "never closed"),
     ],
 )
 def test_unusable_raw_files_are_refused(spark, tmp_path, required, files, error, message):
@@ -113,11 +149,12 @@ def test_staging_twice_changes_no_value(spark, tmp_path, awkward_star):
     assert contents(read_staged(spark, str(tmp_path), fact_has_id=True)) == contents(awkward_star)
 
 
-def test_fact_ids_follow_the_staged_order(spark, tmp_path, as_if_large):
+def test_fact_ids_follow_the_staged_order(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 10)
     star = star_of(spark, balls=[{"ball": 300 - n} for n in range(300)])
     write_staged(replace(star, fact=star.fact.orderBy("id").drop("id")), str(tmp_path))
-    assert len(files_under(tmp_path / "fact_deliveries")) > 1
-    assert rows(with_row_ids(read_staged(spark, str(tmp_path)).fact)) == rows(star.fact)
+    assert len(files_under(tmp_path / "fact_deliveries")) >= 30
+    assert rows(read_staged(spark, str(tmp_path)).fact) == rows(star.fact)
 
 
 @pytest.mark.parametrize(
@@ -154,6 +191,15 @@ def test_changes_touch_only_their_own_partitions(spark, tmp_path, required):
     assert len(untouched) == 2 and untouched.items() <= files_under(table.path).items()
 
 
+def test_a_change_costs_one_write_of_the_same_size_after_the_history_has_grown(spark, tmp_path, required, monkeypatch):
+    table, write, written = ParquetTable(spark, str(tmp_path), required, by_id_range("id")), ParquetTable._write, []
+    monkeypatch.setattr(ParquetTable, "_write", lambda *args, **options: written.append(write(*args, **options)))
+    for eras in (1, 10):
+        table.replace(from_rows(spark, [(era * 2**24 + n, "old") for era in range(eras) for n in range(20)], required))
+        table.upsert(from_rows(spark, [(7, "new")], required), ["id"])
+    assert written == [20, 20, 200, 20]
+
+
 def test_the_greatest_id_ignores_empty_files(spark, tmp_path, required):
     table = ParquetTable(spark, str(tmp_path / "table"), required)
     assert table.greatest("id") is None
@@ -163,17 +209,11 @@ def test_the_greatest_id_ignores_empty_files(spark, tmp_path, required):
     assert table.greatest("id") == -3
 
 
-def test_a_rewrite_that_dies_in_the_swap_is_finished_by_the_next(spark, tmp_path, required, monkeypatch):
+def test_a_rewrite_that_dies_in_the_swap_is_finished_by_the_next(spark, tmp_path, required):
     table = ParquetTable(spark, str(tmp_path), required, by_id_range("id"))
-    table.replace(from_rows(spark, [(1, "kept"), (2, "old")], required))
-
-    def dies_with_the_partition_gone(self, _rows):
-        self.empty_partition(0)
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ParquetTable, "replace_partitions", dies_with_the_partition_gone)
-        table.upsert(from_rows(spark, [(2, "new")], required), ["id"])
+    # What Spark leaves when it is killed after removing an old partition and before renaming the new one.
+    staged = replace(table, path=str(tmp_path / ".spark-staging-killed"))
+    staged.replace(from_rows(spark, [(1, "kept"), (2, "new")], required))
     assert rows(table.read()) == []
     table.upsert(from_rows(spark, [(3, "next")], required), ["id"])
     assert rows(table.read()) == [(1, "kept"), (2, "new"), (3, "next")]
@@ -241,6 +281,55 @@ def test_rows_that_a_rerun_task_sent_twice_are_loaded_afresh(database, awkward_s
     assert not glitches and rows(database.read_table("dim_team")) == rows(awkward_star.team)
 
 
+def single_files(folder: Path, **records: dict) -> str:
+    """Five staged files, each with its header and the record given for its table, if any."""
+
+    def content(table: str) -> str:
+        names = [name for name in TABLES[table].names if name != "id"]
+        return as_csv([names, *([[records[table].get(name) for name in names]] if table in records else [])])
+
+    return write_files(folder, **{table: content(table) for table in TABLES})
+
+
+def test_single_staged_files_hold_markers_and_integers_as_floats(spark, tmp_path):
+    ball = {"match_id": f"{2**62 + 1}.0", "ball": "3.0", "is_wicket": "True", "wicket_type": "NA"}
+    star = read_staged(spark, single_files(tmp_path, fact_deliveries=ball, dim_team={"team_id": 1, "team_name": " NA"}))
+    assert rows(star.fact, "id", *ball) == [(1, 2**62 + 1, 3, True, None)] and rows(star.team) == [(1, " NA")]
+
+
+@pytest.mark.parametrize(
+    ("kind", "table", "damaged"),
+    [("folder", "fact_deliveries", "is_wicket"), ("catalog", "dim_match", "date"), ("jdbc", "fact_deliveries", "over")],
+)
+def test_a_bad_staged_value_leaves_all_five_tables_as_they_were(spark, tmp_path, database, awkward_star, kind, table, damaged):
+    warehouse = {
+        "folder": ParquetWarehouse(spark, str(tmp_path / "warehouse")),
+        "catalog": CatalogWarehouse(spark, "intact", str(tmp_path / "catalog")),
+        "jdbc": database,
+    }[kind]
+    warehouse.replace(awkward_star)
+    files = single_files(tmp_path / "files", **{table: {damaged: "JUNK"}})
+    for name in TABLES:
+        write_files(tmp_path / "folders" / name, part=Path(files, f"{name}.csv").read_text())
+    for staging in (files, str(tmp_path / "folders")):
+        with pytest.raises(Exception, match="JUNK"):
+            refresh.load(spark, staging, warehouse, check=False)
+    assert contents(warehouse.read()) == contents(awkward_star)
+
+
+def test_a_copy_into_a_standing_catalog_checks_the_constraints(spark):
+    with pytest.raises(refresh.LoadRefused):
+        copy_to_catalog(spark, data_dir("sf0.001"), target="standing")
+
+
+def test_a_dashboard_page_asks_the_database_for_one_season(database, awkward_star, monkeypatch):
+    database.replace(awkward_star)
+    read, asked = JdbcWarehouse.read_table, set()
+    monkeypatch.setattr(JdbcWarehouse, "read_table", lambda *args: asked.add(args[2]) or read(*args))
+    page = dashboard_page(database, "2024").where("label IN ('wickets', '2023', '2024')")
+    assert rows(page, "label", "value") == [("2023", 2023), ("2024", 2024), ("wickets", 1)] and asked == {2024}
+
+
 @pytest.mark.parametrize("url", [None, "", "postgresql://host/db"])
 def test_a_database_needs_its_settings(spark, url):
     with pytest.raises(ValueError, match="connection is required"):

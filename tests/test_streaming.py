@@ -13,9 +13,10 @@ from scorebox.cli import main
 from scorebox.operators.frames import from_rows
 from scorebox.schemas import BALL_FEED, MATCH_UPDATES, TABLES, TEAM_ALIASES
 from scorebox.session import settings
+from scorebox.sources.parquet_table import ParquetTable
 from scorebox.streaming import event_time, ingest, live, results
 from scorebox.streaming.inputs import parquet_stream, send_heartbeat
-from tests.rows import ALIASES_CSV, DELIVERIES_CSV, MATCHES_CSV, rows, star_of, table, write_files
+from tests.rows import ALIASES_CSV, DELIVERIES_CSV, MATCHES_CSV, files_under, rows, star_of, table, write_files
 
 
 class Inbox:
@@ -122,6 +123,29 @@ def test_a_correction_takes_runs_back(feed, folder):
     assert rows(job.catch_up()) == [(1, "Ann", 6, 1), (2, "Cy", 1, 1)]
     feed.land(event(4, ball=1, batter=" Cy", batsman_runs=4))
     assert rows(job.catch_up()) == [(1, "Cy", 5, 2)]
+    assert rows(after_a_crash(job)) == [(1, "Cy", 5, 2)]
+
+
+def test_runs_are_not_added_twice_if_a_batch_dies_between_its_writes(feed, folder, monkeypatch):
+    job = live.live_top_run_scorers(feed.stream, folder)
+    feed.land(event(1, batsman_runs=6))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(ParquetTable, "renew", lambda *_: 1 / 0)
+        job.catch_up()
+    assert rows(job.catch_up()) == [(1, "Ann", 6, 1)]
+
+
+@pytest.mark.parametrize("start", [live.live_scoreboard, live.live_top_run_scorers])
+def test_a_batch_reads_and_writes_no_ball_of_a_distant_match(feed, folder, monkeypatch, start):
+    job, read, opened = start(feed.stream, folder), ParquetTable.read, []
+    feed.land(*(event(era + 1, match_id=1 + era * 2**24) for era in range(10)))
+    job.catch_up()
+    distant = {name: at for name, at in files_under(f"{folder}/balls").items() if not name.startswith("bucket=0/")}
+    feed.land(event(11))
+    monkeypatch.setattr(ParquetTable, "read", lambda *args: opened.extend(read(*args).inputFiles()) or read(*args))
+    job.catch_up()
+    assert {Path(file).parent.name for file in opened if "/balls/" in file} == {"bucket=0"}
+    assert len(distant) == 9 and distant.items() <= files_under(f"{folder}/balls").items()
 
 
 def test_season_totals_count_a_match_once_across_batches(spark, tmp_path, folder):
@@ -147,6 +171,14 @@ def test_windows_take_the_slowest_timely_event_after_the_fastest_clock(spark, fe
     assert rows(spark.read.parquet(f"{folder}/untimely"), "event_id") == [(5,), (6,), (7,), (8,)]
 
 
+def test_an_event_that_lands_behind_the_watermark_is_reported(feed, folder):
+    job = event_time.play_sessions(feed.stream, folder)
+    for number, minute in enumerate([500, 501, 0]):
+        feed.land(event(number, minute))
+    job.catch_up()
+    assert rows(job.losses()) == [("sessions", 2, 1)]
+
+
 def test_a_delayed_event_joins_two_sessions(spark, feed, folder):
     feed.land(event(1, 0), event(2, 30), event(3, 45.01))
     feed.land(event(3, 45.01), event(4, 15, delay=60))
