@@ -13,6 +13,9 @@ from scorebox.operators.joins import join_lookup, replace_values
 from scorebox.session import shuffle_partitions
 from scorebox.storage import materialize
 
+# Shorter forms must be equal to belong together, since short names are close by chance.
+MIN_LENGTH = 8
+
 
 def plain_form(spelling: Column) -> Column:
     """A spelling in composed Unicode and lower case, stripped, with one space for each run of white space."""
@@ -40,27 +43,42 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
 
 
 def name_clusters(deliveries: DataFrame) -> DataFrame:
-    """The :func:`cluster_spellings` of every batter's and bowler's name as it is written."""
-    return cluster_spellings(deliveries.unpivot([], list(BALL_PLAYERS), "role", "spelling"), F.col("spelling"))
+    """``(spelling, uses, canonical, cluster_size)`` for every batter's and bowler's name as it is written.
+
+    Spellings belong together if a chain of equal or one-edit plain forms connects them. The most used is canonical.
+    """
+    written = deliveries.unpivot([], list(BALL_PLAYERS), "role", "spelling")
+    return _named_clusters(_grouped(_counted(written), F.col("spelling"), "form"), ["form"])
 
 
 def venue_clusters(matches: DataFrame) -> DataFrame:
-    """The :func:`cluster_spellings` of every venue. A town after a comma is not part of the ground's name."""
-    return cluster_spellings(matches.select(F.col("venue").alias("spelling")), F.substring_index("spelling", ",", 1))
+    """Like :func:`name_clusters` for venues, comparing the ground's name and the town after its comma separately.
 
+    Grounds of one name in different towns stay apart. A spelling without a town joins them only if there is one.
+    """
+    ground = F.substring_index("spelling", ",", 1)
+    spellings = _grouped(_counted(matches.select(F.col("venue").alias("spelling"))), ground, "form")
+    spellings = _grouped(spellings, F.substr("spelling", F.length(ground) + 2), "town")
+    towns = spellings.where("town <> ''").groupBy("form").agg(F.min("town").alias("only"), F.max("town").alias("last"))
+    spellings = join_lookup(spellings, towns.where(F.col("only") == F.col("last")), "form", "left")
+    return _named_clusters(spellings.withColumn("town", F.coalesce("only", "town")), ["form", "town"])
 
-def cluster_spellings(written: DataFrame, name: Column, min_length: int = 8) -> DataFrame:
-    """``(spelling, uses, canonical, cluster_size)`` for a column ``spelling``, compared by the ``name`` in it.
 
-    Spellings belong together if a chain of equal or one-edit plain forms connects them. Forms shorter than
-    ``min_length`` must be equal, since short names are close by chance. The most used spelling is canonical.
-    """
-    uses = written.dropna(subset="spelling").groupBy("spelling").agg(F.count("*").alias("uses"))
-    spellings = materialize(uses.withColumn("form", plain_form(name)), "spellings").where("form <> ''")
-    forms = spellings.where(F.length("form") >= min_length).select("form").distinct()
-    clustered = replace_values(spellings, connected_components(one_edit_links(forms)), ["form"])
-    clusters = clustered.groupBy("form").agg(
+def _counted(written: DataFrame) -> DataFrame:
+    return written.dropna(subset="spelling").groupBy("spelling").agg(F.count("*").alias("uses"))
+
+
+def _grouped(spellings: DataFrame, part: Column, group: str) -> DataFrame:
+    """Add a ``group`` that is equal where a chain of equal or one-edit plain forms connects a part of spellings."""
+    spellings = materialize(spellings.withColumn(group, plain_form(part)), "spellings")
+    forms = spellings.select(F.col(group).alias("form")).where(F.length("form") >= MIN_LENGTH).distinct()
+    return replace_values(spellings, connected_components(one_edit_links(forms)), [group])
+
+
+def _named_clusters(spellings: DataFrame, keys: list[str]) -> DataFrame:
+    spellings = spellings.where("form <> ''")
+    clusters = spellings.groupBy(*keys).agg(
         F.min_by("spelling", F.struct(-F.col("uses"), "spelling")).alias("canonical"),
         F.count("*").alias("cluster_size"),
     )
-    return join_lookup(clustered, clusters, "form").drop("form")
+    return join_lookup(spellings, clusters, keys).select("spelling", "uses", "canonical", "cluster_size")

@@ -6,9 +6,7 @@ is bounded by the size of the league and by the calendar, not by the data.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -25,10 +23,10 @@ ELO_SPREAD = 400.0
 MAX_NEWTON_STEPS = 200
 
 
-def pair_records(match: DataFrame, period: str) -> DataFrame:
-    """``games`` and ``wins`` of each team against each opponent in each season, or on each date."""
-    sides = from_both_sides(decided(match).dropna(subset=period))
-    return sides.groupBy(period, "team_id", "opponent_id").agg(
+def pair_records(match: DataFrame) -> DataFrame:
+    """``games`` and ``wins`` of each team against each opponent in each season."""
+    sides = from_both_sides(decided(match).dropna(subset="season"))
+    return sides.groupBy("season", "team_id", "opponent_id").agg(
         F.count("*").alias("games"), F.count_if(F.col("winner_id") == F.col("team_id")).alias("wins")
     )
 
@@ -39,34 +37,48 @@ def team_strength(match: DataFrame) -> DataFrame:
     One imaginary draw against a team of strength 1 fixes the scale and keeps an unbeaten team finite.
     """
     schema = "season int, team_id bigint, games bigint, wins bigint, strength double"
-    return pair_records(match, "season").groupBy("season").applyInPandas(_fit_season, schema)
+    return pair_records(match).groupBy("season").applyInPandas(_fit_season, schema)
+
+
+def daily_records(match: DataFrame) -> DataFrame:
+    """One row for each date. Its ``records`` list each two teams that met, their games and the first one's wins."""
+    sides = F.least("team1_id", "team2_id").alias("low"), F.greatest("team1_id", "team2_id").alias("high")
+    pairs = decided(match).dropna(subset="date").select("date", "winner_id", *sides).groupBy("date", "low", "high").agg(
+        F.count("*").alias("games"), F.count_if(F.col("winner_id") == F.col("low")).alias("wins")
+    )
+    records = F.flatten(F.sort_array(F.collect_list(F.array("low", "high", "games", "wins"))))
+    return pairs.groupBy("date").agg(records.alias("records"))
 
 
 def team_elo(match: DataFrame, k: float = 20.0) -> DataFrame:
     """Each team's Elo rating after every day it played. It moves by ``k`` times the day's mean surprise.
 
-    A day depends on the day before, so the daily pair records pass through one task in date order. That task
-    holds one day's records and one rating for each team.
+    A day depends on the day before, so the :func:`daily_records` pass through one task in date order.
     """
-
-    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rating = defaultdict(lambda: ELO_START)
-        records = chain.from_iterable(batch.itertuples() for batch in batches)
-        for _, year in groupby(records, lambda record: record.date.year):
-            rated = []
-            for date, day in groupby(year, lambda record: record.date):
-                games, surprise = Counter(), Counter()
-                for record in day:
-                    expected = 1 / (1 + 10 ** ((rating[record.opponent_id] - rating[record.team_id]) / ELO_SPREAD))
-                    games[record.team_id] += record.games
-                    surprise[record.team_id] += record.wins - record.games * expected
-                for team in games:
-                    rating[team] += k * surprise[team] / games[team]
-                    rated.append((team, date, games[team], rating[team]))
-            yield pd.DataFrame(rated, columns=["team_id", "date", "games", "rating"])
-
-    days = pair_records(match, "date").repartition(1).sortWithinPartitions("date", "team_id", "opponent_id")
-    return days.mapInPandas(follow, "team_id bigint, date date, games bigint, rating double")
+    days = daily_records(match).repartition(1).sortWithinPartitions("date")
+    schema = "date date, team_id array<bigint>, games array<bigint>, rating array<double>"
+    rated = days.mapInPandas(lambda batches: _follow_days(batches, k), schema)
+    teams = rated.select("date", F.inline(F.arrays_zip("team_id", "games", "rating")))
+    return teams.select("team_id", "date", "games", "rating")
+
+
+def _follow_days(batches: Iterator[pd.DataFrame], k: float) -> Iterator[pd.DataFrame]:
+    """For each day in turn: the teams that played, their games and their ratings afterwards."""
+    teams, ratings = np.zeros(0, np.int64), np.zeros(0)
+    for days in batches:
+        rated = []
+        for records in days["records"]:
+            low, high, games, wins = records.reshape(-1, 4).T
+            playing, side = np.unique(np.append(low, high), return_inverse=True)
+            new = np.setdiff1d(playing, teams, assume_unique=True)
+            ratings, teams = np.insert(ratings, np.searchsorted(teams, new), ELO_START), np.union1d(teams, new)
+            slots = np.searchsorted(teams, playing)
+            own, theirs = ratings[slots[side]].reshape(2, -1)
+            surprise = wins - games / (1 + 10 ** ((theirs - own) / ELO_SPREAD))
+            played = np.bincount(side, np.tile(games, 2)).astype(np.int64)
+            ratings[slots] += k * np.bincount(side, np.append(surprise, -surprise)) / played
+            rated.append((playing, played, ratings[slots]))
+        yield pd.DataFrame(rated, columns=["team_id", "games", "rating"]).assign(date=days["date"])
 
 
 def _fit_season(records: pd.DataFrame) -> pd.DataFrame:
@@ -83,5 +95,5 @@ def _fit_season(records: pd.DataFrame) -> pd.DataFrame:
         step = np.linalg.solve(np.diag(coupling.sum(axis=1) + draws * (1 - draws)) - coupling, unexplained)
         level += step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-11:
-            break
-    return teams.assign(strength=np.exp(level))
+            return teams.assign(strength=np.exp(level))
+    raise RuntimeError(f"The team strengths did not settle in {MAX_NEWTON_STEPS} steps.")

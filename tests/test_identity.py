@@ -81,6 +81,12 @@ def test_a_ground_is_one_venue_with_or_without_its_town(spark):
     assert rows(clusters, "canonical", "uses") == [("East Oval", 1), *[("North Park", n) for n in (1, 1, 2)]]
 
 
+def test_grounds_of_one_name_in_different_towns_stay_apart(spark):
+    venues = ["East Oval, Alphaville", "East Oval, Alphaville", "East Oval, Alphavile", "East Oval, Beta", "East Oval"]
+    clusters = spellings.venue_clusters(from_rows(spark, [(venue,) for venue in venues], "venue string"))
+    assert [name for (name,) in rows(clusters, "canonical")] == ["East Oval", *venues[:2], "East Oval, Beta"]
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_the_known_renames_are_found_without_the_alias_table(spark, name):
     known = ask_duckdb(data_dir(name), "FROM team_aliases WHERE old_name IN (SELECT team1 FROM raw_matches)")

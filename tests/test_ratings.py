@@ -103,3 +103,14 @@ def test_elo_moves_by_the_mean_surprise_of_each_day(spark, matches):
             expected[team, day, len(values)] = rating[team]
     found = {tuple(row[:3]): row.rating for row in teams.team_elo(star_of(spark, matches=matches).match).collect()}
     assert found == pytest.approx(expected, rel=1e-12)
+
+
+def test_the_serial_step_of_elo_sees_one_row_per_date(spark, matches):
+    days = teams.daily_records(star_of(spark, matches=matches * 10).match)
+    assert days.count() == len({match["date"] for match, _, _ in sides(matches)})
+
+
+def test_strengths_that_have_not_settled_are_an_error(spark, matches, monkeypatch):
+    monkeypatch.setattr(teams, "MAX_NEWTON_STEPS", 1)
+    with pytest.raises(Exception, match="did not settle"):
+        teams.team_strength(star_of(spark, matches=matches).match).collect()
