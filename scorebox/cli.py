@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebox import schemas
 from scorebox.analytics.adhoc import run_sql
-from scorebox.analytics.dashboard import panels
-from scorebox.analytics.scope import ALL, Scope
+from scorebox.analytics.scope import ALL
 from scorebox.catalogue import named_queries
 from scorebox.model.star import Rules
-from scorebox.plans import merge, refresh
+from scorebox.plans import extracts, merge, refresh, update
 from scorebox.quality.gate import ChecksFailed
 from scorebox.quality.suites import Expectations
 from scorebox.session import build_session
@@ -28,6 +27,7 @@ from scorebox.sources.jdbc import JdbcWarehouse
 from scorebox.sources.landing import read_alias_file
 from scorebox.sources.raw_csv import read_raw_csv
 from scorebox.sources.warehouse import ParquetWarehouse, Warehouse
+from scorebox.storage import temporary_tables
 from scorebox.streaming import event_time, ingest, inputs, live, results
 from scorebox.streaming.job import StreamJob
 
@@ -49,7 +49,7 @@ _OPTIONS = {
     "--warehouse": dict(required=True, help="a folder, catalog:DATABASE or a JDBC URL"),
     "--jdbc-options": dict(type=Path, help="JSON file of Spark JDBC options, such as user and password"),
     "--aliases": dict(help="CSV file of old_name,new_name"),
-    "--strip-lookups": dict(action="store_true", help="resolve padded names in ball records"),
+    "--strip-lookups": dict(action="store_true", help="resolve padded player and team names"),
     "--missing-is-not-out": dict(action="store_true", help="read a missing wicket flag as no wicket"),
     "--date-pattern": dict(help="Spark pattern of the match dates, if not year-month-day"),
     "--no-constraints": dict(action="store_true", help="load even if keys are broken"),
@@ -64,6 +64,7 @@ _OPTIONS = {
     "--bind": dict(action="append", default=[], metavar="NAME=VALUE", help="value for a :NAME marker"),
     "--updates": dict(required=True, help="Parquet folder of match updates"),
     "--events": dict(required=True, help="Parquet folder of scoring events"),
+    "--serving": dict(required=True, help="folder of the dashboard's serving table"),
     "--matches": dict(required=True, help="raw match CSV"),
     "--deliveries": dict(required=True, help="folder where raw ball CSV files land"),
     "--header": dict(default=",".join(schemas.RAW_DELIVERIES.names), help="the header line of those files"),
@@ -86,11 +87,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     try:
-        args.handler(spark or build_session(), args)
+        spark = spark or build_session()
+        with temporary_tables(spark):
+            args.handler(spark, args)
     except ChecksFailed as failure:
         log.error("%s", failure)
         return 1
-    except (FileNotFoundError, ValueError, PySparkException, Py4JJavaError) as problem:
+    except (OSError, RuntimeError, ValueError, PySparkException, Py4JJavaError) as problem:
         log.error("%s", problem)
         return 2
     return 0
@@ -104,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
         "validate": (_validate, *_WAREHOUSE, *_EXPECTED),
         "create-schema": (_create_schema, *_WAREHOUSE),
         "merge": (_merge, "--warehouse", "--updates", "--events", "--aliases"),
+        "update": (_update, "--warehouse", "--serving", "--updates", "--events", "--aliases", *_EXPECTED),
         "dashboard": (_dashboard, *_WAREHOUSE, "--season", *_RESULT),
         "sql": (_sql, "statement", *_WAREHOUSE, "--bind", *_RESULT),
         "query": (_query, "name", "--data", "--target", *_RESULT),
@@ -152,15 +156,17 @@ def _create_schema(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge both feeds into a warehouse folder."""
-    warehouse, aliases = ParquetWarehouse(spark, args.warehouse), read_alias_file(spark, args.aliases)
-    updates = spark.read.schema(schemas.MATCH_UPDATES).parquet(args.updates)
-    merge.merge_feeds(warehouse, updates, spark.read.schema(schemas.BALL_FEED).parquet(args.events), aliases)
+    merge.merge_feeds(ParquetWarehouse(spark, args.warehouse), *_feeds(spark, args))
+
+
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge both feeds, validate, and renew the dashboard's serving table."""
+    update.run_update(ParquetWarehouse(spark, args.warehouse), args.serving, *_feeds(spark, args), _expectations(args))
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Compute the five dashboard panels for one season or for all."""
-    scope = Scope.of(args.season)
-    _deliver(panels(_warehouse(spark, args).read(), scope).drop("scope").orderBy("panel", "place"), args)
+    """Compute the dashboard's page for one season or for all."""
+    _deliver(extracts.dashboard_page(_warehouse(spark, args), args.season).orderBy("panel", "place"), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -225,6 +231,11 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return ParquetWarehouse(spark, args.warehouse)
 
 
+def _feeds(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame, DataFrame]:
+    updates = spark.read.schema(schemas.MATCH_UPDATES).parquet(args.updates)
+    return updates, spark.read.schema(schemas.BALL_FEED).parquet(args.events), read_alias_file(spark, args.aliases)
+
+
 def _rules(args: argparse.Namespace) -> Rules:
     return Rules(args.strip_lookups, not args.missing_is_not_out, args.date_pattern)
 
@@ -244,7 +255,6 @@ def _follow(job: StreamJob, args: argparse.Namespace) -> None:
     if args.tasks:
         job = job.with_tasks(args.tasks)
     if args.every:
-        job.start(processingTime=args.every)
-        job.result.spark.streams.awaitAnyTermination()
+        job.run(processingTime=args.every)
     else:
         job.catch_up()

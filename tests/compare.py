@@ -17,6 +17,8 @@ from scorebox.catalogue import queries_in
 
 def data_dir(name: str, or_else: str | None = None) -> str:
     """One of the data sets under ``TEST_DATA_DIR``. Only the one with odd rows is optional."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     folder = Path(os.environ["TEST_DATA_DIR"]) / name
     if name == "odd" and not folder.exists():
         return data_dir(or_else) if or_else else pytest.skip("There is no data set with odd rows here.")

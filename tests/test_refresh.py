@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from scorebox.analytics import dashboard
 from scorebox.analytics.scope import ALL_AND_EACH
 from scorebox.cli import main
+from scorebox.drilldown import transform
 from scorebox.model import audit, dimensions, fact
 from scorebox.model.star import Rules, build_star
 from scorebox.plans import refresh
 from scorebox.quality.gate import ChecksFailed
 from scorebox.sources.landing import MissingInput, read_alias_file, read_landing
 from scorebox.sources.warehouse import ParquetWarehouse
+from scorebox.storage import list_names, shared_folder
 from tests.rows import ALIASES_CSV, DELIVERIES_CSV, MATCHES_CSV, files_under, rows, star_of, write_files
 
 FACT = [
@@ -122,6 +124,33 @@ def test_forgiving_rules(raw):
     assert rows(star.fact.where("id > 3"), "id", "batsman_id", "is_wicket") == [(4, 1, False), (5, 4, False)]
 
 
+def test_stripping_lookups_reaches_the_matches_and_comes_before_renaming(raw):
+    padded = raw.matches.withColumn("team1", F.concat("team1", F.lit(" ")))
+    star = build_star(replace(raw, matches=padded), Rules(strip_lookups=True))
+    assert rows(star.match, "team1_id") == [(1,), (1,), (2,)] and star.team.count() == 4
+
+
+@pytest.mark.parametrize("step", [transform.whole_margins, transform.split_margins])
+def test_the_single_steps_also_fail_on_a_fractional_margin(spark, raw, tmp_path, step):
+    raw.matches.withColumn("result_margin", F.lit("12.5")).write.parquet(str(tmp_path / "raw_matches.parquet"))
+    with pytest.raises(Exception, match="not a whole number"):
+        step(spark, str(tmp_path)).collect()
+
+
+def test_a_job_that_cannot_be_done_is_not_taken_for_failed_checks(spark, tmp_path, monkeypatch):
+    def gives_up(_self):
+        raise RuntimeError("gave up")
+
+    monkeypatch.setattr(ParquetWarehouse, "recreate", gives_up)
+    assert main(["create-schema", "--warehouse", str(tmp_path)], spark) == 2
+
+
+def test_a_query_from_the_command_line_leaves_no_intermediate_tables(spark, first_run):
+    before = list_names(spark, shared_folder(spark))
+    assert main(["query", "dashboard_one_season", "--data", first_run[1].root], spark) == 0
+    assert list_names(spark, shared_folder(spark)) == before
+
+
 def test_records_beyond_repair_are_set_aside_whole(raw):
     line = F.col("line_no")
     damage = {
