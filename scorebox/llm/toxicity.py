@@ -55,8 +55,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``: 1 if the score reaches the threshold and 0 otherwise.
 
-    The score rests on the worst few of all the text's overlapping windows, so length does not dilute it. It is
-    0 for a text that is null or has no words, and for all texts if there is no model. Nothing is shuffled. Repeated
+    All the overlapping windows of a text are scored, however long it is, and the worst weigh most. The score is 0
+    for a text that is null or has no words, and for all texts if there is no model. Nothing is shuffled. Repeated
     rows stay, and so do all other columns, null or not, except those named like the new ones.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -1,6 +1,6 @@
 """The toxicity classifier and its training: word and character embeddings in front of :mod:`.recurrent`.
 
-The network scores every window of a text, and the text is judged by its few worst ones. Labels belong to whole
+The network scores every window of a text, and the text is judged mainly by its worst ones. Labels belong to whole
 texts, so training alternates between finding each text's worst window and learning from those.
 """
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from scorebox.llm import recurrent
 from scorebox.llm.adam import Adam
-from scorebox.llm.arrays import bounds_of, sigmoid
+from scorebox.llm.arrays import bounds_of, segment_sums, sigmoid
 from scorebox.llm.logistic import fit_logistic
 from scorebox.llm.recurrent import PADDING, Weights
 from scorebox.llm.words import Words
@@ -22,14 +22,16 @@ from scorebox.llm.words import Words
 _EMBEDDING, _UNITS = 4, 8
 # A word or n-gram gets an embedding if it was seen at least so often, and at most so many of each kind do.
 _LEAST_SIGHTINGS, _MOST_EMBEDDINGS = 3, 100_000
+# Initial embeddings level off here, so that the insults of the largest language do not drown out the others.
+_STRONGEST = 2.5
 _WINDOWS_AT_ONCE = 1024
 _ROUNDS, _STEPS, _BATCH, _RATE = 2, 100, 64, 0.03
 # Embeddings take plain gradient steps, so that a word moves only as far as attention blames it. Together with
 # noise on the inputs, that keeps the rare words of single texts from being learned by heart.
 _EMBEDDING_RATE, _NOISE = 0.5, 0.3
-# The verdict weighs so many of a text's worst windows, its shortness and a constant. Where the labels call for
-# nothing else, the worst window decides alone.
-_WORST, _PLAIN_VERDICT, _VERDICT_SPREAD = 3, (10.0, 0.0, 0.0, 0.0, -5.0), 3.0
+# The verdict weighs so many of a text's worst windows, the mean of all, its shortness and a constant. Where the
+# labels call for nothing else, the worst window decides alone.
+_WORST, _PLAIN_VERDICT, _VERDICT_SPREAD = 3, (10.0, 0.0, 0.0, 0.0, 0.0, -5.0), 3.0
 
 
 @dataclass(frozen=True)
@@ -95,8 +97,9 @@ def _summaries(log_odds: np.ndarray, text: np.ndarray) -> np.ndarray:
     """What the verdict weighs, for each text that has windows. A short text's last window stands in for more."""
     chances = sigmoid(log_odds[np.lexsort((-log_odds, text))].astype(float))
     sizes = np.unique(text, return_counts=True)[1]
-    worst = chances[bounds_of(sizes)[:-1, None] + np.minimum(np.arange(_WORST), sizes[:, None] - 1)]
-    return np.column_stack([worst, sizes**-0.5, np.ones(len(sizes))])
+    bounds = bounds_of(sizes)
+    worst = chances[bounds[:-1, None] + np.minimum(np.arange(_WORST), sizes[:, None] - 1)]
+    return np.sqrt(np.column_stack([worst, segment_sums(chances, bounds) / sizes, 1 / sizes, np.ones(len(sizes))]))
 
 
 def _batches(suspicion: np.ndarray, text: np.ndarray, toxic: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -140,4 +143,4 @@ def _association(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """How far the toxic share of a feature's sightings surely lies above the usual one (Wilson's lower bound)."""
     size, usual, z = clean + toxic, (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2), 2.5
     least = (toxic + z * z / 2 - z * np.sqrt(toxic * clean / size + z * z / 4)) / (size + z * z)
-    return 4 * np.maximum((least - usual) / (1 - usual), 0) ** 2
+    return _STRONGEST * np.tanh(4 * np.maximum((least - usual) / (1 - usual), 0) ** 2)
