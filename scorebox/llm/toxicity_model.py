@@ -25,10 +25,10 @@ _LEAST_SIGHTINGS, _MOST_EMBEDDINGS = 3, 100_000
 # Initial embeddings level off here, so that the insults of the largest language do not drown out the others.
 _STRONGEST = 2.5
 _WINDOWS_AT_ONCE = 1024
-_ROUNDS, _STEPS, _BATCH, _RATE = 2, 100, 64, 0.03
+_ROUNDS, _STEPS, _BATCH, _RATE = 3, 100, 64, 0.03
 # Embeddings take plain gradient steps, so that a word moves only as far as attention blames it. Together with
 # noise on the inputs, that keeps the rare words of single texts from being learned by heart.
-_EMBEDDING_RATE, _NOISE = 0.5, 0.3
+_EMBEDDING_RATE, _NOISE = 1.5, 0.3
 # The verdict weighs so many of a text's worst windows, the mean of all, its shortness and a constant. Where the
 # labels call for nothing else, the worst window decides alone.
 _WORST, _PLAIN_VERDICT, _VERDICT_SPREAD = 3, (10.0, 0.0, 0.0, 0.0, 0.0, -5.0), 3.0
@@ -89,7 +89,9 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, seed: int) -> ToxicityModel |
             _move_embeddings(model.embeddings, batch, -_EMBEDDING_RATE * left * by_inputs)
         suspicion = model.log_odds(spellings, windows)
     outcomes = toxic[np.unique(text)]
-    verdict = fit_logistic(_summaries(suspicion, text), outcomes, np.ones(len(outcomes)), model.verdict, _VERDICT_SPREAD)
+    # The rarer kind counts for more, halfway to an even balance.
+    counts = np.sqrt(0.5 / np.where(outcomes, outcomes.mean(), 1 - outcomes.mean()))
+    verdict = fit_logistic(_summaries(suspicion, text), outcomes, counts, model.verdict, _VERDICT_SPREAD)
     return replace(model, verdict=verdict)
 
 
