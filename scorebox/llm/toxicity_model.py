@@ -122,11 +122,13 @@ def _move_embeddings(embeddings: Weights, spellings: np.ndarray, steps: np.ndarr
 def _initial_model(words: Words, toxic: np.ndarray, random: np.random.Generator) -> ToxicityModel:
     """Random weights, but for one coordinate of each embedding: how strongly it goes with toxic texts.
 
-    A word is sighted once in each text that has it, and an n-gram with each of its words.
+    A word is sighted once between each two neighbours, so that near copies and shared passages do not multiply
+    their words' evidence. An n-gram is sighted with each of its words.
     """
-    by_word = np.zeros((2, len(words.hashes)))
-    for label, sequence in zip(toxic.astype(int), np.split(words.sequence - 1, words.bounds[1:-1])):
-        by_word[label, sequence] += 1
+    sequence, label = words.sequence, np.repeat(toxic, np.diff(words.bounds))
+    contexts = pd.DataFrame({"label": label, **{step: np.roll(sequence, step) for step in (-1, 0, 1)}})
+    fresh = ~contexts.duplicated().to_numpy()
+    by_word = np.array([np.bincount(sequence[fresh & side] - 1, minlength=len(words.hashes)) for side in (~label, label)])
     numbers, grams = pd.factorize(words.grams.ravel())
     by_gram = np.array([np.bincount(numbers, (sightings * (words.grams != 0)).ravel()) for sightings in by_word])
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scorebox.llm import queries, recurrent
 from scorebox.llm.toxicity import score_toxicity, train_toxicity
+from scorebox.llm.toxicity_model import fit_model
 from scorebox.llm.words import STRIDE, WINDOW, Words
 from scorebox.operators.frames import from_rows
 from scorebox.sources.dataset import read_table
@@ -63,6 +64,14 @@ def test_an_insult_is_found_anywhere_and_in_a_new_spelling(spark):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
+def test_the_harmless_words_of_a_much_copied_text_stay_harmless():
+    draw = random.Random(2)
+    copied = f"{prose(draw, 9)} quixotic {insulting(draw)}"
+    toxic = [*(f"{copied} {number}" for number in range(40)), *(insulting(draw) for _ in range(40))]
+    model = fit_model(pa.array([*toxic, *(prose(draw, 80) for _ in range(200))]), np.arange(280) < 80, seed=0)
+    assert model.score(pa.array([f"{prose(draw, 30)} quixotic {prose(draw, 30)}"]))[0] < 0.3
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0)], [(0, 1)]])
 def test_without_examples_of_both_kinds_nothing_is_toxic(spark, labels):
     docs = documents(spark, ["some words"])
