@@ -53,9 +53,13 @@ _CHUNK_CHARS = 1 << 16
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """What the markup says of an element. It holds the lines from ``first`` up to ``end``."""
+    """What the markup says of an element. It holds the lines from ``first`` up to ``end``.
+
+    Its ``kind`` is its tag together with its classes.
+    """
 
     tag: str
+    kind: str
     first: int
     end: int = 0
     furniture: bool = False
@@ -87,7 +91,7 @@ class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.elements = [Element("html", 0)]
+        self.elements = [Element("html", "html", 0)]
         self._open, self._open_tags = self.elements[:], Counter()
         self._parts: list[str] = []
         self._tags = self._linked = 0
@@ -132,13 +136,16 @@ class _LineReader(HTMLParser):
 
     def _describe(self, tag: str, attributes: dict[str, str]) -> Element:
         parent, role = self._open[-1], attributes.get("role", "").lower()
-        words = _words_of(f"{attributes.get('class', '')} {attributes.get('id', '')}")
+        # The id of a heading usually repeats its text.
+        classes, name = attributes.get("class", ""), "" if tag in HEADINGS else attributes.get("id", "")
+        words = _words_of(f"{classes} {name}")
         marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS | {role} & _FURNITURE_ROLES
         if self._open_tags["article"] or words & _ARTICLE_WORDS - {"main"}:
             marks -= {"header"}
         hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")) is not None
         return Element(
             tag,
+            kind=f"{tag} {classes}".strip(),
             first=len(self.lines),
             furniture=bool(marks) and tag not in ("html", "body"),
             article=tag in ("article", "main") or role in ("article", "main") or bool(words & _ARTICLE_WORDS),

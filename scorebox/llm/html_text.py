@@ -7,6 +7,9 @@ which reaches to the ends of the element that holds them, so that headings and s
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,8 +19,8 @@ from scorebox.llm.tasks import annotate
 
 # Where a page marks its article, text elsewhere counts for this much.
 _OUTSIDE_WEIGHT = 0.1
-# The region holds at least this share of the dense text; less will do for an element marked as the article.
-_REGION_SHARE, _ARTICLE_SHARE = 0.8, 0.5
+# The region holds more than this share of the dense text: in any element, an article, or one with the headline.
+_PLAIN_SHARE, _ARTICLE_SHARE, _TITLED_SHARE = 0.7, 0.5, 0.25
 # A line with this share of its text in links is a menu entry, unless it is a paragraph or a heading.
 _MENU_SHARE = 0.7
 _PROSE = HEADINGS | {"p"}
@@ -51,7 +54,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     amounts = np.maximum(plain, 1) * wanted * np.where(in_article, 1, _OUTSIDE_WEIGHT)
     ratios = smooth(amounts / [max(line.tags, 1) for line in lines], sigma)
     levels = np.log1p(ratios / ratios.max() * 100) * wanted
-    region = _region(elements, amounts * (levels >= dense_threshold(levels)))
+    region = _region(elements, lines, amounts * (levels >= dense_threshold(levels)), wanted)
     return "\n".join(line.text for line, keep in zip(lines[region], wanted[region]) if keep)
 
 
@@ -74,29 +77,40 @@ def dense_threshold(values: np.ndarray) -> float:
     return ordered[spread.argmax() + 1]
 
 
-def _region(elements: list[Element], dense: np.ndarray) -> slice:
-    """The lines of the article, or else of the innermost container, that holds most of the dense text."""
-    before = [0.0, *np.cumsum(dense / dense.sum()).tolist()]
+def _region(elements: list[Element], lines: list[Line], dense: np.ndarray, wanted: np.ndarray) -> slice:
+    """The lines of the innermost element that holds enough of the dense text, with a headline just before it."""
+    is_headline = wanted & [line.block == "h1" for line in lines]
+    shares, body, headlines = map(_totals, (dense / dense.sum(), dense * ~is_headline / dense.sum(), is_headline))
+    containers = [element for element in elements if element.tag in CONTAINERS]
+    articles = [e for e in containers if e.tag == "article" and shares(e) > _ARTICLE_SHARE]
+    if articles:
+        return slice(articles[-1].first, articles[-1].end)
+
+    titled = [e for e in containers if headlines(e) and body(e) > _TITLED_SHARE]
+    outer = max(reversed(titled), key=headlines, default=containers[0])
+    inner = [e for e in containers if outer.first <= e.first < e.end - 1 < outer.end]
+    # An element is only a part of the article if dense text goes on in others of its kind, such as further sections.
+    parts = Counter(e.kind for e in inner if e.kind != "div" and body(e) > 0)
+    chosen = [outer, *(e for e in inner if body(e) > _PLAIN_SHARE * body(outer) and parts[e.kind] < 2)][-1]
+    # Sparse lines at either end are part of the text only if they are marked up as such.
+    solid = np.flatnonzero((dense > 0) | [line.block not in CONTAINERS for line in lines])
+    solid = solid[(solid >= chosen.first) & (solid < chosen.end)]
+    before = np.flatnonzero(wanted[: solid[0]])[-1:]
+    return slice(before[0] if is_headline[before].any() else solid[0], solid[-1] + 1)
 
-    def holds(element: Element, share: float) -> bool:
-        return element.tag in CONTAINERS and before[element.end] - before[element.first] > share
 
-    holders = [element for element in elements if holds(element, _ARTICLE_SHARE)]
-    articles = [element for element in holders if element.tag == "article"]
-    containers = [e for e in holders if e.end - e.first > 1 and holds(e, _REGION_SHARE)]
-    chosen = (articles or containers or holders)[-1]
-    headlines = [e.first for e in elements if e.tag == "h1" and e.first < e.end == chosen.first and not articles]
-    return slice(min([chosen.first, *headlines]), chosen.end)
+def _totals(values: Sequence[float]) -> Callable[[Element], float]:
+    """A function that sums the values of an element's lines."""
+    before = [0, *np.cumsum(values).tolist()]
+    return lambda element: before[element.end] - before[element.first]
 
 
 def _furniture(elements: list[Element], lines: list[Line], plain: np.ndarray) -> list[Element]:
     """The marked elements, but for wrappers: those with the headline and most of the text, whatever their name."""
-    text = [0.0, *np.cumsum(plain).tolist()]
-    headlines = [0, *np.cumsum([line.block == "h1" for line in lines]).tolist()]
+    text, headlines, half = _totals(plain), _totals([line.block == "h1" for line in lines]), plain.sum() / 2
 
     def wraps(element: Element) -> bool:
-        most = 2 * (text[element.end] - text[element.first]) > text[-1]
-        return most and element.tag in CONTAINERS and headlines[element.end] > headlines[element.first]
+        return element.tag in CONTAINERS and text(element) > half and headlines(element) > 0
 
     return [element for element in elements if element.furniture and not wraps(element)]
 

@@ -112,8 +112,8 @@ def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
     required = F.least(own["matches"], other["matches"])
     room = F.least(own["size"] - own["position"], other["size"] - other["position"]) - overlap + required
     possible = meetings.where((room > 0) & (F.least(own["size"], other["size"]) >= overlap))
-    pairs = possible.groupBy(F.least("own.node", "other.node").alias("a"), F.greatest("own.node", "other.node").alias("b"))
-    enough = pairs.agg((F.sum(F.least("weight", room)) >= F.max(required)).alias("enough"))
+    ends = F.least("own.node", "other.node").alias("a"), F.greatest("own.node", "other.node").alias("b")
+    enough = possible.groupBy(*ends).agg((F.sum(F.least("weight", room)) >= F.max(required)).alias("enough"))
     return materialize(enough.where("enough").drop("enough"), "candidates")
 
 
@@ -121,8 +121,8 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     """``(a, b, similarity)`` for the candidates that link."""
     contents = sets.select("node", F.struct("size", F.map_from_arrays("tokens", "weights").alias("weights")))
     pairs = translate(candidates, contents, {"a": "own", "b": "other"}, skewed_like=candidates)
-    common = F.map_zip_with("own.weights", "other.weights", lambda _, own, other: F.when(own == other, own).otherwise(0))
-    overlap = F.aggregate(F.map_values(common), F.lit(0).cast("long"), lambda total, weight: total + weight)
-    pairs = pairs.withColumn("overlap", overlap).withColumn("joint", F.expr("own.size + other.size - overlap"))
-    linked = pairs.where(F.expr("own.size + other.size") * percent <= F.col("overlap") * (100 + percent))
-    return linked.select("a", "b", (F.col("overlap") / F.col("joint")).alias("similarity"))
+    common = F.map_zip_with("own.weights", "other.weights", lambda _, a, b: F.when(a == b, a).otherwise(0))
+    shared = F.aggregate(F.map_values(common), F.lit(0).cast("long"), lambda total, weight: total + weight)
+    overlap, union = F.col("overlap"), F.expr("own.size + other.size - overlap")
+    linked = pairs.withColumn("overlap", shared).where(100 * overlap >= percent * union)
+    return linked.select("a", "b", (overlap / union).alias("similarity"))

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.llm.arrays import sigmoid, slices_of
+from scorebox.llm.arrays import sigmoid, slices_of, softmax
 from scorebox.llm.kneser_ney import CharacterModels, count_grams, estimate
 from scorebox.llm.logistic import fit_logistic
 from scorebox.llm.tasks import annotate, ship_library, text_of
@@ -48,7 +48,9 @@ class LanguageIdentifier:
         if not self.models.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.full(len(texts), np.nan)
         best, lowest, read = bits.argmin(1), bits.min(1), sizes > 0
-        scores = sigmoid((_evidence(lowest - self.usual[best], sizes) * self.odds).sum(1))
+        fits = sigmoid((_evidence(lowest - self.usual[best], sizes) * self.odds).sum(1))
+        # Languages that fit about equally well share that probability, in proportion to the text's likelihood.
+        scores = fits * softmax(-np.log(2) * bits * sizes[:, None], axis=1).max(1)
         names = np.array(self.models.languages, object)[best]
         return np.where(read, names, UNDETERMINED), scores * read, np.where(read, lowest, np.nan)
 

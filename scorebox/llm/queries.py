@@ -83,7 +83,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str, every: int = 20, k: int
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document states, and the sentences that show it."""
-    return scan_licenses(read_table(spark, data_dir, "documents")).select("doc_id", "license", "licenses", "sentence_ids")
+    docs = read_table(spark, data_dir, "documents")
+    return scan_licenses(docs).select("doc_id", "license", "licenses", "sentence_ids")
 
 
 def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

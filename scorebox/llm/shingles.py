@@ -57,7 +57,8 @@ def shingle_corpus(docs: DataFrame, width: int) -> ShingledCorpus:
         sample = list_array(shingles[np.repeat(sampled, sizes)], bounds_of(sizes * sampled))
         return doc_ids, pa.array(nodes, mask=sizes == 0), sizes, sample
 
-    members = materialize(map_texts(docs, "doc_id long, node long, n_shingles long, seen array<long>", surveyed), "sets")
+    members = map_texts(docs, "doc_id long, node long, n_shingles long, seen array<long>", surveyed)
+    members = materialize(members, "sets")
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(shuffle_partitions(docs.sparkSession), -(-total // SHINGLES_PER_BUCKET))
     hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(members))

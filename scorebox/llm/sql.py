@@ -17,7 +17,8 @@ DUPLICATE_TEXTS = rf"""
             translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS w
         FROM documents),
     shingles AS (
-        SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
+        SELECT DISTINCT doc_id,
+               unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS s
         FROM words WHERE len(w) > 0),
     sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
     links AS (

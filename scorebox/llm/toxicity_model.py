@@ -127,8 +127,8 @@ def _initial_model(words: Words, toxic: np.ndarray, random: np.random.Generator)
     """
     sequence, label = words.sequence, np.repeat(toxic, np.diff(words.bounds))
     contexts = pd.DataFrame({"label": label, **{step: np.roll(sequence, step) for step in (-1, 0, 1)}})
-    fresh = ~contexts.duplicated().to_numpy()
-    by_word = np.array([np.bincount(sequence[fresh & side] - 1, minlength=len(words.hashes)) for side in (~label, label)])
+    fresh, size = ~contexts.duplicated().to_numpy(), len(words.hashes)
+    by_word = np.array([np.bincount(sequence[fresh & side] - 1, minlength=size) for side in (~label, label)])
     numbers, grams = pd.factorize(words.grams.ravel())
     by_gram = np.array([np.bincount(numbers, (sightings * (words.grams != 0)).ravel()) for sightings in by_word])
 

@@ -114,7 +114,8 @@ def _verify(tile: pa.Table, cosine: float, probes: int) -> pa.Table:
     guest, host = guest[once], host[once]
 
     links = np.bincount(np.append(guest, host), copies[np.append(host, guest)], len(nodes)).astype(np.int64)
-    return pa.table({"a": nodes, "b": nodes[local_components(guest, host, len(nodes))], "links": links}).filter(links > 0)
+    centres = nodes[local_components(guest, host, len(nodes))]
+    return pa.table({"a": nodes, "b": centres, "links": links}).filter(links > 0)
 
 
 def _calls_on(visits: np.ndarray, guest: np.ndarray, host: np.ndarray) -> np.ndarray:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from scorebox.operators.frames import from_rows
 
 ODD_TEXTS = [
-    None, "", " ", "\n\n", "a", "It's  we'll 'tis\tdone.\r\n", "trailing space ", " two  spaces   three\n\n\nbreaks \n x",
+    None, "", " ", "\n\n", "a", "It's  we'll 'tis\tdone.\r\n", "trailing space ",
     "naïve café   wide　雨が降る 🏏🏏 \u0085next", "\x00\x1c \x1f control", "12345 3.14 a1b2", "x" * 3000,
-    "same again", "same again", "before<|endoftext|>after", "a  ", "b",
+    "same again", "same again", "before<|endoftext|>after", "a  ", "b", " two  spaces   three\n\n\nbreaks \n x",
 ]
 # Names that the operators use for their results or on the way there.
 CLASHING = (

@@ -27,10 +27,13 @@ MENU = "<ul>" + "<li><a href=/x>Fixtures and results</a>" * 5 + "</ul>"
     "page",
     [
         f"<title>t</title><header>Site</header><nav>{MENU}</nav><article>{STORY}</article><footer>{LONG * 9}</footer>",
-        f"<div>{MENU}</div><div><span>Sale</span> <b>now</b></div><div>{STORY}</div><div><i>Made</i> by <u>us</u></div>",
+        f"<div>{MENU}</div><div><i>Sale</i> <b>now</b></div><div>{STORY}</div><div><i>Made</i> by <u>us</u></div>",
+        f"<div><div>{STORY}</div><div>{f'<div><a href=/u>Ann</a><p>{LONG}</p></div>' * 4}</div></div>",
+        f"<div>Site</div>{MENU}{STORY.replace('</h1>', '</h1><div class=ad>Buy</div><div>')}</div>{MENU}<div>Us</div>",
+        "<div>" + STORY.replace("</h1>", "</h1><section>").replace("<h2>", "</section><section><h2>") + "</div>Us",
         f"<table><tr><td>{MENU}<td>{STORY}<td><b>Weather</b><br><i>fine</i></table>",
         f"<main><article>{STORY}</article><section id=comments><article><p>{LONG * 9}</p></article></section></main>",
-        f"<div class=cookie-notice><p>{LONG * 3}</p></div><div class=x>{STORY}</div><div class=sideBar>{LONG * 3}</div>",
+        f"<div class=cookie-notice><p>{LONG * 3}</p></div><div>{STORY}</div><div class=sideBar>{LONG * 3}</div>",
         f"<body class=comments-open><form><div class='page has-sidebar'>{MENU}<div>{STORY}</div></div></form>",
         f"<article>{STORY}<div class=ad>{LONG}</div><form><p>{LONG}</p><button>Go</button></form>{MENU}</article>",
         f"<script>let p = '<p>{LONG}</p>'</script><style>p {{}}</style><!-- {LONG} --><p hidden>{LONG}</p>{STORY}",
@@ -42,7 +45,7 @@ def test_the_article_is_found_in_many_layouts(page):
 
 
 def test_references_and_white_space_are_resolved_within_blocks():
-    page = "<article><header><h1> Fish &amp;\n\tchips </h1></header><p>un<b>bro</b>ken &#x1F3CF; &lt;b&gt;<br>next</article>"
+    page = "<article><header><h1> Fish &amp;\n\tchips </h1></header><p>un<b>bro</b>ken &#x1F3CF; &lt;b&gt;<br>next"
     assert main_text(page) == "Fish & chips\nunbroken 🏏 <b>\nnext"
 
 
@@ -62,8 +65,10 @@ def test_no_markup_is_too_broken_to_read(parts):
 
 
 def test_odd_pages(spark):
-    pages = [None, "", "<nav>Home</nav>", "<p>é🏏", "<p>é🏏", "<div>" * 5000 + f"<p>{LONG}" * 3000, f"<p>&#{'1' * 5000};"]
-    frame = from_rows(spark, [(n, page, "clash", None) for n, page in enumerate(pages)], "n int, html string, text string, url string")
+    deep_and_long = "<div>" * 5000 + f"<p>{LONG}" * 3000
+    pages = [None, "", "<nav>Home</nav>", "<p>é🏏", "<p>é🏏", deep_and_long, f"<p>&#{'1' * 5000};"]
+    records = [(n, page, "clash", None) for n, page in enumerate(pages)]
+    frame = from_rows(spark, records, "n int, html string, text string, url string")
     texts = ["", "", "", "é🏏", "é🏏", "\n".join([LONG] * 3000), "�"]
     assert rows(extract_text(frame), "n", "text", "n_chars") == [(n, text, len(text)) for n, text in enumerate(texts)]
     assert extract_text(frame.limit(0)).isEmpty()
@@ -76,5 +81,6 @@ def test_the_given_pages_yield_their_articles(spark):
         return "\n".join(filter(None, blocks))
 
     folder = data_dir("odd", or_else="sf0.01")
-    expected = [(page_id, article(page)) for page_id, page in rows(read_table(spark, folder, "pages"), "page_id", "html")]
+    pages = rows(read_table(spark, folder, "pages"), "page_id", "html")
+    expected = [(page_id, article(page)) for page_id, page in pages]
     assert rows(queries.page_texts(spark, folder), "page_id", "text") == expected

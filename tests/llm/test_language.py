@@ -64,7 +64,8 @@ def test_known_languages_are_named_and_others_rejected(spark):
     identifier = train_identifier(cluttered(from_rows(spark, taught + odd, "text string, lang string")))
 
     late = f"{prose(draw, 2000)} {prose(draw, 200_000, SYLLABLES['shut'])}"
-    texts = [prose(draw, 3).upper(), late, prose(draw, 50, ("zyx", "qow", "vub")), "雨が降る" * 20, None, "", "12 + 3 🏏"]
+    unknown = [prose(draw, 50, ("zyx", "qow", "vub")), "雨が降る" * 20]
+    texts = [prose(draw, 3).upper(), late, *unknown, None, "", "12 + 3 🏏"]
     found = rows(identify(documents(spark, texts), identifier), "doc_id", "lang_pred", "rejected", "score")
     assert [row[1:3] for row in found[:2]] == [("open", False), ("shut", False)]
     assert all(name in SYLLABLES and rejected and score < 0.05 for _, name, rejected, score in found[2:4])

@@ -18,7 +18,9 @@ PERMISSION = """/* Copyright (c) 2020 A. Nobody
 """
 SOURCE = " * 1. Redistributions of source code must retain the above copyright\n *    notice, and so on.\n"
 BINARY = " * 2. Redistributions in binary form must reproduce the above copyright notice.\n"
-NAMES = " * 3. Neither the name of Nobody Inc. nor any other may be used to endorse or promote products\n * derived from this software.\n"
+NAMES = """ * 3. Neither the name of Nobody Inc. nor any other may be used to endorse or promote products
+ * derived from this software.
+"""
 FREE = "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software:\n\n"
 KEEP = "The above copyright notice and this permission notice shall be included in all copies.\n\n"
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
@@ -35,7 +37,7 @@ CASES = {
         "GPL-2.0-or-later"
     ],
     "Released under the GNU Lesser General Public Licence (LGPL) v2.1.": ["LGPL-2.1"],
-    "LICENSED UNDER GPLv3! Text is available under CC BY-NC-SA 4.0. Licensed under GPLv3.": ["GPL-3.0", "CC-BY-NC-SA-4.0"],
+    "LICENSED UNDER GPLv3! Available under CC BY-NC-SA 4.0. Licensed under GPLv3.": ["GPL-3.0", "CC-BY-NC-SA-4.0"],
     "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": ["CC-BY-NC-4.0"],
     "This form is subject to the terms of the Mozilla Public License, v. 2.0. If not, ask.": ["MPL-2.0"],
     "// SPDX-License-Identifier: MIT\nint main": ["MIT"],

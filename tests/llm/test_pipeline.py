@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 import corpus_pipeline
 from scorebox.operators.frames import from_rows, stack
 from scorebox.sources.dataset import read_table
@@ -19,7 +17,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     given, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     toxic, clean = ({doc_id for (doc_id,) in rows(labels.where(f"toxic = {n}"), "doc_id")} for n in (1, 0))
     # Rows made up for the test: without text, without letters, in an unknown language, and without an id.
-    odd = from_rows(spark, [(-1, None), (-2, "1 2 3"), (-3, "雨が降る" * 50), (None, "the")], "doc_id long, text string")
+    records = [(-1, None), (-2, "1 2 3"), (-3, "雨が降る" * 50), (None, "the")]
+    odd = from_rows(spark, records, "doc_id long, text string")
     docs, kept = cluttered(stack([given, given.where("doc_id < 20"), odd])), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, folder), name)

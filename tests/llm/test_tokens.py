@@ -94,7 +94,10 @@ def test_forgetting_chunks_changes_no_token():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=25), st.text("abc", min_size=1, max_size=40))
+@given(
+    tokens=st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=25),
+    piece=st.text("abc", min_size=1, max_size=40),
+)
 def test_backtracking_equals_merging_for_any_ranks(tokens, piece):
     spellings = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
     ranks = {token: rank for rank, token in enumerate(spellings)}

@@ -57,7 +57,8 @@ def test_an_insult_is_found_anywhere_and_in_a_new_spelling(spark):
     model = train_toxicity(documents(spark, texts), from_rows(spark, labels, "doc_id long, toxic int"), max_texts=150)
 
     long = prose(draw, 100_000)
-    tried = [insulting(draw).upper(), insulting(draw, "xyz"), f"{long} {insulting(draw)}", long, "ka", "ka", None, "", "?!"]
+    tried = [insulting(draw).upper(), insulting(draw, "xyz"), f"{long} {insulting(draw)}"]
+    tried += [long, "ka", "ka", None, "", "?!"]
     scored = rows(score_toxicity(documents(spark, tried), model), "doc_id", "predicted", "score")
     assert [predicted for _, predicted, _ in scored] == [1, 1, 1, 0, 0, 0, 0, 0, 0]
     assert scored[4][2] == pytest.approx(scored[5][2], abs=1e-6) and [score for _, _, score in scored[6:]] == [0, 0, 0]
@@ -81,6 +82,7 @@ def test_without_examples_of_both_kinds_nothing_is_toxic(spark, labels):
 
 def test_held_out_documents_are_classified(spark):
     folder = data_dir("sf0.1")
-    scored = queries.toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    labels = read_table(spark, folder, "labels")
+    scored = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
     caught, flagged, toxic = scored.agg(F.sum(F.expr("predicted * toxic")), F.sum("predicted"), F.sum("toxic")).first()
     assert caught > 0.95 * toxic and caught > 0.95 * flagged
