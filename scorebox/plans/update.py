@@ -25,6 +25,6 @@ def run_update(
     The merges stay, and running again with the same feeds changes nothing.
     """
     merge_feeds(warehouse, updates, events, aliases)
-    star = warehouse.read()
-    _, report = side_by_side(warehouse.spark, lambda: publish_dashboard(star, serving), lambda: validate(star, expected))
+    spark, star = warehouse.spark, warehouse.read()
+    _, report = side_by_side(spark, lambda: publish_dashboard(star, serving), lambda: validate(star, expected))
     return report

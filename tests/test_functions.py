@@ -42,7 +42,7 @@ def test_stripping_agrees_with_python(spark):
 
 
 def test_labels_ignore_case_but_not_padding(spark):
-    expected = {"runs": True, "RuNs": True, " runs": False, "runs\n": False, "reruns": False, "runſ": False, None: None}
+    expected = {"runs": True, "RuNs": True, None: None, **dict.fromkeys([" runs", "runs\n", "reruns", "runſ"], False)}
     assert applied(spark, text.is_label(F.col("x"), "runs"), expected) == expected
 
 

@@ -91,7 +91,9 @@ def test_a_large_file_is_split_between_records(spark, tmp_path, required, line_e
     assert rows(read) == [(n + 1, n, name) for n, name in enumerate(names)]
 
 
-FIELDS = ["", "plain", 'a 5" gap', '"a,b"', '""', '"x""y"', '"over\n7,fake\n\n8,more"', '"a\r\nb"', '"\n"', '"q"r"', "雨"]
+FIELDS = [
+    "", "plain", 'a 5" gap', '"a,b"', '""', '"x""y"', '"over\n7,fake\n\n8,more"', '"a\r\nb"', '"\n"', '"q"r"', "雨",
+]
 LINES = st.tuples(st.lists(st.sampled_from(FIELDS), max_size=3).map(",".join), st.sampled_from(["\n", "\r\n"]))
 
 
@@ -301,7 +303,7 @@ def test_single_staged_files_hold_markers_and_integers_as_floats(spark, tmp_path
     ("kind", "table", "damaged"),
     [("folder", "fact_deliveries", "is_wicket"), ("catalog", "dim_match", "date"), ("jdbc", "fact_deliveries", "over")],
 )
-def test_a_bad_staged_value_leaves_all_five_tables_as_they_were(spark, tmp_path, database, awkward_star, kind, table, damaged):
+def test_a_bad_staged_value_leaves_all_tables_intact(spark, tmp_path, database, awkward_star, kind, table, damaged):
     warehouse = {
         "folder": ParquetWarehouse(spark, str(tmp_path / "warehouse")),
         "catalog": CatalogWarehouse(spark, "intact", str(tmp_path / "catalog")),
