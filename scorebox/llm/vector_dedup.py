@@ -1,8 +1,9 @@
 """Near duplicates among embeddings: pairs that meet in :mod:`.cross_polytope` buckets, verified by their cosine.
 
-Equal vectors are one ``node``. A crowded bucket is split into tiles of bounded size, and a tile reports only how
-many links each node has there and a spanning forest of them, so pairs never leave a task. A pair that meets in
-several buckets counts in the first.
+Equal vectors are one ``node``. Around the centre of a large group of near copies, all vectors within half the
+threshold's angle are a ``core``: they link with each other for certain and are never compared. What is left of a
+crowded bucket is split into tiles of bounded size. A tile reports only how many links each node has there and a
+spanning forest of them, so pairs never leave a task. A pair that meets in several buckets counts in the first.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ from scorebox.llm.arrays import list_array
 from scorebox.llm.components import components, local_components, with_component_ids
 from scorebox.llm.cross_polytope import CrossPolytope
 from scorebox.llm.tasks import stored_result
-from scorebox.llm.vectors import directions, is_usable, matrix, usual_shape
+from scorebox.llm.vectors import directions, drawn, is_usable, matrix, usual_shape
 from scorebox.operators.joins import join_lookup
 from scorebox.storage import materialize
 
 # Tables get so many buckets that one holds at most about BUCKET unrelated vectors; a tile has TILE to a side.
 BUCKET, TILE = 128, 512
 _HASHED_AT_ONCE = 1024
+# Centres are sought in a sample, where so many vectors must be near one. They only save work, and add no link.
+_CENTRE_SAMPLE, _LEAST_NEAR, _NO_CORE = 4096, 6, -1
 
 
 @stored_result
@@ -50,11 +53,13 @@ def near_duplicate_vectors(
     nodes = vectors.where(comparable).groupBy(node, "label")
     nodes = materialize(nodes.agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies")), "nodes")
 
-    largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    largest, size = nodes.groupBy("label").count().agg(F.max("count"), F.sum("count")).fillna(0).first()
     family = CrossPolytope.tuned(dimensions, largest / BUCKET, cosine, recall, probes, seed)
-    tiles = _tiles(materialize(_hashed(nodes, family), "hashed"), probes).groupBy("bucket", "low", "high")
+    sample = matrix(drawn(nodes, "node", size, _CENTRE_SAMPLE, seed).toArrow()["embedding"]).reshape(-1, dimensions)
+    nodes = materialize(_hashed(nodes, family, _centres(directions(sample), cosine), cosine), "hashed")
+    tiles = _tiles(nodes, probes).groupBy("bucket", "low", "high")
     found = tiles.applyInArrow(lambda tile: _verify(tile, cosine, probes), "a long, b long, links long")
-    found = materialize(found, "found")
+    found = materialize(found.union(_core_links(nodes)), "found")
 
     counts = found.select("a", "links").union(nodes.where("copies > 1").selectExpr("node", "copies - 1"))
     counts = counts.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("n_links"))
@@ -67,43 +72,77 @@ def near_duplicate_vectors(
     )
 
 
-def _hashed(nodes: DataFrame, family: CrossPolytope) -> DataFrame:
-    """Add ``visits``: the buckets that a node probes, table after table."""
+def _centres(units: np.ndarray, cosine: float) -> np.ndarray:
+    """The mean directions of the groups of near copies in a sample, the largest first."""
+    near = np.vstack([block @ units.T >= cosine for block in np.array_split(units, 16)])
+    free, centres = np.ones(len(units), bool), [units[:0]]
+    for row in np.argsort(-near.sum(1), kind="stable"):
+        if free[row] and (group := near[row] & free).sum() >= _LEAST_NEAR:
+            centres.append(directions(units[group].mean(0, keepdims=True)))
+            free &= ~group
+    return np.vstack(centres)
 
-    def visits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+
+def _hashed(nodes: DataFrame, family: CrossPolytope, centres: np.ndarray, cosine: float) -> DataFrame:
+    """Add each node's ``core``, and its ``visits``: the buckets that it probes, table after table."""
+    half_angle = np.sqrt((1 + cosine) / 2) + 1e-9
+
+    def placed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for start in range(0, len(batch), _HASHED_AT_ONCE):
-                buckets = family.buckets(directions(matrix(batch.slice(start, _HASHED_AT_ONCE))))
-                yield list_array(buckets.ravel(), np.arange(len(buckets) + 1) * buckets[0].size)
+                units = directions(matrix(batch.slice(start, _HASHED_AT_ONCE)))
+                buckets, within = family.buckets(units), np.insert(units @ centres.T >= half_angle, 0, False, axis=1)
+                visits = list_array(buckets.ravel(), np.arange(len(units) + 1) * buckets[0].size)
+                yield pa.record_batch({"visits": visits, "core": within.argmax(1) + _NO_CORE}).to_struct_array()
+
+    place = F.arrow_udf(placed, "struct<visits: array<long>, core: long>")("embedding")
+    return nodes.withColumn("place", place).select(*nodes.columns, "place.*")
+
 
-    return nodes.withColumn("visits", F.arrow_udf(visits, "array<long>")("embedding"))
+def _core_links(nodes: DataFrame) -> DataFrame:
+    """What :func:`_verify` would report if each core were one tile."""
+    inside = nodes.where(F.col("core") != _NO_CORE)
+    cores = inside.groupBy("label", "core").agg(F.min("node").alias("b"), F.sum("copies").alias("size"))
+    return join_lookup(inside, cores, ["label", "core"], skewed_like=inside).selectExpr("node", "b", "size - copies")
 
 
 def _tiles(nodes: DataFrame, probes: int) -> DataFrame:
-    """Each visit in the tiles of its ``bucket``: one for each two blocks, ``low`` and ``high``, of the visitors."""
+    """Each visit in the tiles of its ``bucket``: one for each two blocks, ``low`` and ``high``, of the visitors.
+
+    The blocks of the bucket's largest core come last, and only face those of the ``loose`` visitors.
+    """
     table = F.call_function("div", F.col("pos"), F.lit(probes))
     visits = nodes.select("*", F.posexplode("visits")).select(
-        "node", "embedding", "copies", "visits",
+        "node", "embedding", "copies", "visits", "core",
         table.alias("table"),
         (F.col("pos") % probes == 0).alias("home"),
         F.struct("label", table.alias("table"), "col").alias("bucket"),
     )
-    crowded = visits.groupBy("bucket").agg(F.ceil(F.count("*") / TILE).alias("blocks")).where("blocks > 1")
-    visits = join_lookup(visits, materialize(crowded, "crowded"), "bucket", "left", skewed_like=visits)
-    blocks = F.coalesce("blocks", F.lit(1))
-    visits = visits.withColumn("block", F.pmod("node", blocks))
-    visits = visits.withColumn("facing", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    main = F.max(F.struct(F.when(F.col("core") != _NO_CORE, F.col("count")).otherwise(0).alias("size"), "core"))
+    crowded = visits.groupBy("bucket", "core").count().groupBy("bucket").agg(
+        F.when(main["size"] > 0, main["core"]).alias("main"),
+        F.ceil(main["size"] / TILE).alias("packed"),
+        F.ceil((F.sum("count") - main["size"]) / TILE).alias("loose"),
+    )
+    crowded = materialize(crowded.where("packed > 0 OR loose > 1"), "crowded")
+    visits = join_lookup(visits, crowded, "bucket", "left", skewed_like=visits).fillna({"packed": 0, "loose": 1})
+
+    in_main, loose, packed = F.col("core") == F.col("main"), F.col("loose"), F.col("packed")
+    block = F.when(in_main, loose + F.pmod("node", packed)).otherwise(F.pmod("node", loose))
+    facing = F.explode(F.sequence(F.lit(0), F.when(in_main, loose).otherwise(loose + packed) - 1))
+    visits = visits.where(loose > 0).withColumn("block", block).withColumn("facing", facing)
     corners = {"low": F.least("block", "facing"), "high": F.greatest("block", "facing")}
-    return visits.withColumns(corners).drop("blocks", "facing")
+    return visits.withColumns(corners).drop("main", "packed", "loose", "facing")
 
 
 def _verify(tile: pa.Table, cosine: float, probes: int) -> pa.Table:
     """For each node ``a`` with links in a tile: their number, and one node ``b`` for all that they connect."""
-    nodes, copies, block, home = (tile[name].to_numpy() for name in ("node", "copies", "block", "home"))
-    units, hosts = directions(matrix(tile["embedding"])), np.flatnonzero(home)
+    nodes, copies, block, core = (tile[name].to_numpy() for name in ("node", "copies", "block", "core"))
+    units, hosts = directions(matrix(tile["embedding"])), np.flatnonzero(tile["home"].to_numpy())
     guest, host = np.nonzero(units @ units[hosts].T >= cosine)
     host = hosts[host]
     apart = guest != host if tile["low"][0] == tile["high"][0] else block[guest] != block[host]
+    apart &= (core[guest] != core[host]) | (core[guest] == _NO_CORE)
     guest, host = guest[apart], host[apart]
 
     visits, table = matrix(tile["visits"], np.int64).reshape(len(nodes), -1, probes), tile["table"][0].as_py()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from scorebox.llm.arrays import list_array
 from scorebox.llm.partitioning import Router
 from scorebox.llm.tasks import ship_library
-from scorebox.llm.vectors import is_usable, matrix, usual_shape
+from scorebox.llm.vectors import drawn, is_usable, matrix, usual_shape
 from scorebox.operators.frames import from_rows
 from scorebox.storage import materialize
 
@@ -63,7 +63,7 @@ def build_index(
     ship_library(vectors.sparkSession)
     size, dimensions = usual_shape(vectors)
     rows = _usable(vectors, dimensions)
-    sample = matrix(_drawn(rows, size, sample_rows, seed).toArrow()["embedding"]).reshape(-1, dimensions)
+    sample = matrix(drawn(rows, "vec_id", size, sample_rows, seed).toArrow()["embedding"]).reshape(-1, dimensions)
     sample = np.unique(sample, axis=0) if len(sample) else np.ones((1, dimensions))
     parts = max(1, min(math.isqrt(size) // 2, len(sample) // _SAMPLE_PER_PART))
     router = Router.fit(sample, parts, seed)
@@ -74,7 +74,7 @@ def build_index(
     rows = materialize(rows.withColumn("part", F.arrow_udf(home, "long")("embedding")), "index")
     counts = dict(rows.groupBy("part").count().collect())
     index = VectorIndex(rows, router, np.array([counts.get(part, 0) for part in range(parts)]), dimensions, parts, 1.0)
-    return _calibrated(index, _drawn(rows, size, trial_queries, seed + 1), k, recall)
+    return _calibrated(index, drawn(rows, "vec_id", size, trial_queries, seed + 1), k, recall)
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -92,12 +92,6 @@ def _usable(vectors: DataFrame, dimensions: int) -> DataFrame:
     return rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 
-def _drawn(rows: DataFrame, size: int, wanted: int, seed: int) -> DataFrame:
-    """The ``wanted`` rows with the smallest hash. Most are filtered out first, so that few meet in one task."""
-    lot = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(2**40)) / 2**40
-    return rows.where(lot * size < 8 * wanted).orderBy(lot, "vec_id").limit(wanted).select("vec_id", "embedding")
-
-
 def _calibrated(index: VectorIndex, trials: DataFrame, k: int, recall: float) -> VectorIndex:
     """Search all parts, see at which probe each true neighbour turned up, and keep as few probes as will do."""
     turned_up = dict(_nearest(index, trials, k).groupBy("probe").count().collect())

@@ -23,6 +23,12 @@ def usual_shape(vectors: DataFrame) -> tuple[int, int]:
     return tuple(lengths.agg(F.max(F.struct("count", "length"))).first()[0] or (0, 1))
 
 
+def drawn(rows: DataFrame, key: str, size: int, wanted: int, seed: int) -> DataFrame:
+    """The ``wanted`` of about ``size`` rows whose key has the smallest hash. Few others reach the task that picks."""
+    lot = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(2**40)) / 2**40
+    return rows.where(lot * size < 8 * wanted).orderBy(lot, key).limit(wanted).select(key, "embedding")
+
+
 def matrix(lists: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """Lists of equal length as the rows of a matrix."""
     values = np.asarray(pc.list_flatten(lists), dtype)

@@ -53,6 +53,16 @@ def test_links_equal_those_of_all_pairs_in_crowded_buckets(spark, as_if_large, m
     assert rows(found) == [(n, linked[n].sum(), group, group == n) for n, group in enumerate(groups)]
 
 
+def test_a_tight_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    tiled, sizes, random = vector_dedup._tiles, [], np.random.default_rng(5)
+    monkeypatch.setattr(vector_dedup, "TILE", 20)
+    monkeypatch.setattr(vector_dedup, "_tiles", lambda *args: sizes.append(tiled(*args).count()) or tiled(*args))
+    vectors = np.vstack([1 + 0.05 * random.normal(size=(1000, 32)), random.normal(size=(200, 32))])
+    found = vector_dedup.near_duplicate_vectors(embeddings(spark, [(n, v, 0) for n, v in enumerate(vectors.tolist())]))
+    assert rows(found, "n_links", "component_id") == [*((0, n) for n in range(1000, 1200)), *[(999, 0)] * 1000]
+    assert sizes[0] < 25 * len(vectors)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     ones = [1.0] * 3
     odd = [(10 + n, vector, 1) for n, vector in enumerate(unusable_vectors(3) * 2)]
