@@ -7,7 +7,7 @@ under a token are tried, except those that the first sweep has already connected
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.llm.components import components, with_component_ids
@@ -36,7 +36,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = WIDTH, percent: int = PE
     spokes = join_lookup(entries, hubs, "token", skewed_like=entries).where("own.node != other.node")
     groups = components(_verified(_candidates(spokes, percent), sets, percent))
 
-    strangers = _meetings(join_lookup(sets, groups, "node", "left"))
+    strangers = _meetings(join_lookup(sets, groups, "node", "left"), percent)
     bridges = materialize(_verified(_candidates(strangers, percent), sets, percent).select("a", "b"), "bridges")
     if not bridges.isEmpty():
         groups = components(bridges.union(groups))
@@ -51,7 +51,8 @@ def similar_pairs(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -
     with a null id are left out. A group of different texts that are all alike has as many links as pairs.
     """
     members, sets = _profiled(docs.dropna(subset="doc_id"), width, percent)
-    links = _verified(_candidates(_meetings(sets.withColumn("component", F.col("node"))), percent), sets, percent)
+    everyone = _meetings(sets.withColumn("component", F.col("node")), percent)
+    links = _verified(_candidates(everyone, percent), sets, percent)
     links, smallest = materialize(links, "links"), members.groupBy("node").agg(F.min("doc_id").alias("first"))
     different = translate(links, smallest, {"a": "first", "b": "doc_id"}, links).select("first", "doc_id", "similarity")
     equal = join_lookup(members, smallest, "node", skewed_like=members).select("first", "doc_id", F.lit(1.0))
@@ -60,12 +61,16 @@ def similar_pairs(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that have the smallest id of their group.
+    """One row of ``docs``, with all its columns, from each group: the one with the smallest id.
 
-    Of rows that share such an id, one stays. Rows with a null id cannot be named as kept, and go.
+    A null id counts as the largest. Rows with the same id and text are one document, even if the text is empty.
     """
-    kept = near_duplicate_groups(docs, width, percent).where("doc_id = component_id")
-    return docs.dropDuplicates(["doc_id"]).join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
+    groups = near_duplicate_groups(keyed.select(F.col("key").alias("doc_id"), "row.text"), width, percent)
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    first = F.min_by("key", F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("key")
+    kept = groups.join(keyed.select("key", "row.doc_id").distinct(), "key").groupBy("component_id").agg(first)
+    return keyed.dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
 
 
 def _profiled(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -81,19 +86,24 @@ def _entries(sets: DataFrame, *more: str) -> DataFrame:
     return sets.select("*", F.inline("prefix")).select("token", "weight", own, *more)
 
 
-def _meetings(sets: DataFrame) -> DataFrame:
+def _meetings(sets: DataFrame, percent: int) -> DataFrame:
     """Each two entries with the same token whose sets are not known to be of one ``component``, once.
 
-    Under a token, only the sets outside its largest component look for partners.
+    Under a token, only the sets outside its largest component look for partners. An entry is left out if it
+    comes too late in its prefix even for the smallest set there.
     """
     entries = _entries(sets.withColumn("component", F.coalesce("component", "node")), "component")
     entries = materialize(entries, "entries")
-    census = entries.groupBy("token", "component").count().groupBy("token").agg(
+    counted = entries.groupBy("token", "component").agg(F.count("*").alias("count"), F.min("own.size").alias("size"))
+    census = counted.groupBy("token").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
         F.ceil((F.sum("count") - F.max("count")) / TILE).alias("rows"),
         F.ceil(F.sum("count") / TILE).alias("columns"),
+        F.min("size").alias("smallest"),
     )
-    mixed = materialize(join_lookup(entries, census.where(F.col("rows") > 0), "token", skewed_like=entries), "mixed")
+    mixed = join_lookup(entries, census.where(F.col("rows") > 0), "token", skewed_like=entries)
+    needed = _needed_overlap(F.expr("own.size + smallest"), percent)
+    mixed = materialize(mixed.where(F.expr("own.size - own.position + own.matches") > needed), "mixed")
 
     def tiled(fixed: str, repeated: str) -> DataFrame:
         placed = mixed.withColumn(fixed, F.pmod(F.xxhash64("own.node"), F.col(fixed)))
@@ -108,7 +118,7 @@ def _meetings(sets: DataFrame) -> DataFrame:
 def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
     """The ``(a, b)`` whose prefixes, cut to what their two sizes call for, have the matches that both promise."""
     own, other = F.col("own"), F.col("other")
-    overlap = F.call_function("div", percent * (own["size"] + other["size"]) + percent + 99, F.lit(100 + percent))
+    overlap = _needed_overlap(own["size"] + other["size"], percent)
     required = F.least(own["matches"], other["matches"])
     room = F.least(own["size"] - own["position"], other["size"] - other["position"]) - overlap + required
     possible = meetings.where((room > 0) & (F.least(own["size"], other["size"]) >= overlap))
@@ -117,6 +127,11 @@ def _candidates(meetings: DataFrame, percent: int) -> DataFrame:
     return materialize(enough.where("enough").drop("enough"), "candidates")
 
 
+def _needed_overlap(sizes: Column, percent: int) -> Column:
+    """The fewest shingles that two sets must share, by the sum of their sizes."""
+    return F.call_function("div", percent * sizes + percent + 99, F.lit(100 + percent))
+
+
 def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``(a, b, similarity)`` for the candidates that link."""
     contents = sets.select("node", F.struct("size", F.map_from_arrays("tokens", "weights").alias("weights")))

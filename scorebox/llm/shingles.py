@@ -145,6 +145,6 @@ def _shared_tokens(shingles: np.ndarray, nodes: np.ndarray, hot: pd.Series, buck
 def _dealt(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """Records as one row of lists for each bucket, which is far cheaper to shuffle than a row for each."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    sizes = np.bincount(buckets)
-    lists = {name: list_array(values[order], bounds_of(sizes[sizes > 0])) for name, values in columns.items()}
-    return pa.record_batch({"bucket": np.flatnonzero(sizes), **lists})
+    bounds = np.flatnonzero(np.diff(buckets[order], prepend=-1, append=-2))
+    lists = {name: list_array(values[order], bounds) for name, values in columns.items()}
+    return pa.record_batch({"bucket": buckets[order[bounds[:-1]]], **lists})

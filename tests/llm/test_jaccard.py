@@ -87,6 +87,14 @@ def test_odd_ids_and_very_long_texts(spark):
     ]
 
 
+def test_exactly_one_row_of_each_group_is_kept_whatever_the_ids(spark):
+    records = [(None, "a"), (3, "A"), (3, "b"), (1, "b"), (1, "c"), (None, "d"), (None, "d"), (4, None), (4, None)]
+    docs = documents(spark, [text for _, text in records], [doc_id for doc_id, _ in records])
+    kept = jaccard.drop_near_duplicates(docs)
+    assert rows(kept, "doc_id", "text") == [(None, "d"), (1, "b"), (1, "c"), (3, "A"), (4, None)]
+    assert kept.dtypes == docs.dtypes
+
+
 def test_no_documents_give_no_groups(spark):
     assert jaccard.near_duplicate_groups(documents(spark, [])).isEmpty()
 

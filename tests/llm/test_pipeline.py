@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import corpus_pipeline
 from scorebox.operators.frames import from_rows, stack
 from scorebox.sources.dataset import read_table
@@ -27,9 +29,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
     assert len(toxic & kept["toxicity"].keys()) < 0.1 * len(toxic) and {-1, -2, -3} <= kept["toxicity"].keys()
     assert len(clean & kept["language"].keys()) > 0.97 * len(clean) and not {-1, -2, -3} & kept["language"].keys()
-    ids = [doc_id for doc_id in kept["language"] if doc_id is not None]
+    ids = sorted(kept["language"], key=lambda doc_id: doc_id is None)
     groups = smallest_reachable(len(ids), all_links([shingle_set(kept["language"][doc_id]) for doc_id in ids], 75))
-    assert rows(docs, "doc_id") == [(ids[group],) for group in sorted(set(groups))]
+    assert Counter(rows(docs, "doc_id")) == {(ids[group],): 1 for group in groups}
     assert rows(corpus_pipeline.pack(spark, docs, folder).where("piece = 0"), "doc_id") == rows(docs, "doc_id")
 
 
