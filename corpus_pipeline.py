@@ -35,7 +35,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: one row with its smallest id. Null ids go."""
+    """Keep one document of each group of near duplicates: one row with its smallest id, or else a null one."""
     return drop_near_duplicates(docs)
 
 
