@@ -8,11 +8,17 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are worked on in slices of about this size, which bounds the temporary arrays of a task.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 2 << 20
 # So many spans are hashed together, which keeps the work in the processor's cache.
 _SPANS_AT_ONCE = 8192
 
 
+def release_memory() -> None:
+    """Give back what Arrow and the C library hold in reserve. An idle Python worker would keep it for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive segments begins, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

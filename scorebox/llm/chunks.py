@@ -40,7 +40,7 @@ class ChunkEncoder:
     Answers are found by a hash of the chunk and confirmed by its bytes.
     """
 
-    def __init__(self, encode_chunks: Callable[[pa.Array], pa.Array], memory: int = 64 << 20):
+    def __init__(self, encode_chunks: Callable[[pa.Array], pa.Array], memory: int = 40 << 20):
         self._encode_chunks, self._memory = encode_chunks, memory
         self._chunks = self._ids = pa.array([b""])
         self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)

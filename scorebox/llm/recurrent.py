@@ -1,7 +1,7 @@
 """A bidirectional gated recurrent network with attention pooling, and its gradients, in numpy.
 
-It reads windows of words. A window is a column of row numbers in a table of input vectors, so that a word's
-input is projected once however often it occurs. Arrays run over step, direction, gate, window and unit.
+It reads windows of words. A window is a column of row numbers in a table of input vectors. Arrays run over step,
+direction, gate, window and unit.
 """
 
 from __future__ import annotations
@@ -29,14 +29,9 @@ def initial_weights(inputs: int, units: int, random: np.random.Generator) -> Wei
     return {name: weight.astype(np.float32) for name, weight in weights.items()}
 
 
-def project(weights: Weights, inputs: np.ndarray) -> np.ndarray:
-    """What each input vector adds to each gate of each direction."""
-    return inputs @ weights["input"] + weights["bias"]
-
-
-def log_odds(weights: Weights, projected: np.ndarray, windows: np.ndarray) -> np.ndarray:
+def log_odds(weights: Weights, inputs: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """The network's verdict on each window."""
-    attention, votes = _pool(weights, _recur(weights, projected, windows), windows)
+    attention, votes = _pool(weights, _recur(weights, inputs, windows), windows)
     return (attention * votes).sum(0) + weights["offset"]
 
 
@@ -45,7 +40,7 @@ def gradients(
 ) -> tuple[Weights, np.ndarray]:
     """The gradients of the mean cross-entropy of labelled windows, by the weights and by the input vectors."""
     tape: list[tuple] = []
-    states = _recur(weights, project(weights, inputs), windows, tape)
+    states = _recur(weights, inputs, windows, tape)
     attention, votes = _pool(weights, states, windows)
     pooled = (attention * votes).sum(0)
     d_odds = (sigmoid(pooled + weights["offset"]) - labels) / len(labels)
@@ -81,13 +76,13 @@ def gradients(
     return by_weights, by_inputs.astype(inputs.dtype)
 
 
-def _recur(weights: Weights, projected: np.ndarray, windows: np.ndarray, tape: list | None = None) -> np.ndarray:
+def _recur(weights: Weights, inputs: np.ndarray, windows: np.ndarray, tape: list | None = None) -> np.ndarray:
     """The states of both directions, each in the order in which it reads. ``tape`` gets what gradients need."""
-    state = np.zeros((2, windows.shape[1], projected.shape[-1]), projected.dtype)
-    states, given = np.empty((len(windows), *state.shape), state.dtype), np.empty((2, 3, *state.shape[1:]), state.dtype)
+    state = np.zeros((2, windows.shape[1], weights["bias"].shape[-1]), inputs.dtype)
+    states = np.empty((len(windows), *state.shape), state.dtype)
+    bias = np.repeat(weights["bias"], windows.shape[1], axis=2)
     for step, words in enumerate(_both_ways(windows)):
-        for direction in range(2):
-            projected[direction].take(words[direction], axis=1, out=given[direction], mode="clip")
+        given = inputs.take(words, axis=0)[:, None] @ weights["input"] + bias
         carried = state[:, None] @ weights["recurrent"]
         update, reset = sigmoid(given[:, :2] + carried[:, :2]).swapaxes(0, 1)
         candidate = np.tanh(given[:, 2] + reset * carried[:, 2])

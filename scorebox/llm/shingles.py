@@ -19,7 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebox.llm.arrays import bounds_of, expand, flat_bytes, hash_spans, list_array, mix, runs_of, segment_sums
+from scorebox.llm.arrays import (
+    bounds_of, expand, flat_bytes, hash_spans, list_array, mix, release_memory, runs_of, segment_sums,
+)
 from scorebox.llm.tasks import map_texts
 from scorebox.session import shuffle_partitions
 from scorebox.storage import materialize
@@ -125,6 +127,7 @@ def _hot_shingles(members: DataFrame) -> pd.Series:
 
 def _shared_tokens(shingles: np.ndarray, nodes: np.ndarray, hot: pd.Series, buckets: int) -> pa.Table:
     """Turn one bucket's postings into weighted tokens, leaving out the shingles that only one set has."""
+    release_memory()
     which, distinct = pd.factorize(shingles)
     estimate = hot.reindex(distinct, fill_value=0).to_numpy()
     repeated = np.flatnonzero(((np.bincount(which) > 1) | (estimate > 0))[which])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from scorebox.llm.arrays import slices_of
+from scorebox.llm.arrays import release_memory, slices_of
 from scorebox.operators.frames import column
 from scorebox.session import settings
 from scorebox.storage import qualified, scratch_path, temporary_path, temporary_tables, write_bytes
@@ -67,6 +67,7 @@ def annotate(rows: DataFrame, text: str, fields: str, describe: Callable[[pa.Arr
         for texts in batches:
             for part in slices_of(texts):
                 yield pa.record_batch(list(describe(texts[part])), arrow_schema).to_struct_array()
+                release_memory()
 
     # Declared so, the function is not evaluated a second time for a later filter on its result.
     once = F.arrow_udf(described, schema).asNondeterministic()
@@ -84,6 +85,7 @@ def map_texts(docs: DataFrame, schema: str, convert: Callable[[pa.Array, pa.Arra
         for batch in batches:
             for part in slices_of(batch["text"]):
                 yield pa.record_batch(list(convert(*batch[part].columns)), arrow_schema)
+                release_memory()
 
     return docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text")).mapInArrow(converted, schema)
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebox.llm.arrays import release_memory
 from scorebox.llm.tasks import annotate, text_of
 from scorebox.llm.toxicity_model import ToxicityModel, fit_model
 from scorebox.operators.frames import from_rows, stack
@@ -46,8 +50,9 @@ def train_toxicity(
             room[label] -= size
             chosen.append((key, bool(label)))
     wanted = F.broadcast(from_rows(docs.sparkSession, chosen, "key long, toxic boolean"))
-    sample = keyed.join(wanted, "key").select("key", "text", "toxic").distinct().toArrow().sort_by("key")
-    return fit_model(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), seed)
+    sample = keyed.join(wanted, "key").select("key", "text", "toxic").distinct()
+    fitted = sample.repartition(1).mapInArrow(lambda batches: _fitted(batches, seed), "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else None
 
 
 def score_toxicity(
@@ -66,3 +71,12 @@ def score_toxicity(
         return scores, (scores >= threshold).astype(np.int32)
 
     return annotate(docs, text, "score double, predicted int", describe)
+
+
+def _fitted(sample: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """Train on the bounded sample in a task, where there is more memory to spare than on the submitting machine."""
+    if batches := list(sample):
+        rows = pa.Table.from_batches(batches).sort_by("key")
+        model = fit_model(rows["text"].combine_chunks(), rows["toxic"].to_numpy(), seed)
+        release_memory()
+        yield pa.record_batch({"model": [pickle.dumps(model)]})

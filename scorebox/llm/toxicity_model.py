@@ -7,6 +7,7 @@ texts, so training alternates between finding each text's worst window and learn
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,8 +21,9 @@ from scorebox.llm.recurrent import PADDING, Weights
 from scorebox.llm.words import Words
 
 _EMBEDDING, _UNITS = 4, 8
-# A word or n-gram gets an embedding if it was seen at least so often, and at most so many of each kind do.
-_LEAST_SIGHTINGS, _MOST_EMBEDDINGS = 3, 100_000
+# An embedding takes so many sightings, and only so many words and n-grams of each length get one.
+_LEAST_SIGHTINGS, _MOST_WORDS, _MOST_GRAMS = 3, 100_000, 40_000
+_SCATTER = 0x9E3779B1
 # Initial embeddings level off here, so that the insults of the largest language do not drown out the others.
 _STRONGEST = 2.5
 _WINDOWS_AT_ONCE = 1024
@@ -59,14 +61,14 @@ class ToxicityModel:
 
     def inputs(self, spellings: np.ndarray) -> np.ndarray:
         """Each word's own embedding beside the maximum of those of its n-grams."""
-        characters = self.embeddings["gram"].take(spellings[1:], axis=0).max(0)
+        characters = reduce(np.maximum, (self.embeddings["gram"].take(rows, axis=0) for rows in spellings[1:]))
         return np.hstack([self.embeddings["word"].take(spellings[0], axis=0), characters])
 
     def log_odds(self, spellings: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """What the network makes of any number of windows."""
-        projected = recurrent.project(self.network, self.inputs(spellings))
+        inputs = self.inputs(spellings)
         parts = np.array_split(windows, windows.shape[1] // _WINDOWS_AT_ONCE + 1, axis=1)
-        return np.concatenate([recurrent.log_odds(self.network, projected, part) for part in parts])
+        return np.concatenate([recurrent.log_odds(self.network, inputs, part) for part in parts])
 
 
 def fit_model(texts: pa.Array, toxic: np.ndarray, seed: int) -> ToxicityModel | None:
@@ -120,29 +122,42 @@ def _move_embeddings(embeddings: Weights, spellings: np.ndarray, steps: np.ndarr
 
 
 def _initial_model(words: Words, toxic: np.ndarray, random: np.random.Generator) -> ToxicityModel:
-    """Random weights, but for one coordinate of each embedding: how strongly it goes with toxic texts.
-
-    A word is sighted once between each two neighbours, so that near copies and shared passages do not multiply
-    their words' evidence. An n-gram is sighted with each of its words.
-    """
-    sequence, label = words.sequence, np.repeat(toxic, np.diff(words.bounds))
-    contexts = pd.DataFrame({"label": label, **{step: np.roll(sequence, step) for step in (-1, 0, 1)}})
-    fresh, size = ~contexts.duplicated().to_numpy(), len(words.hashes)
-    by_word = np.array([np.bincount(sequence[fresh & side] - 1, minlength=size) for side in (~label, label)])
-    numbers, grams = pd.factorize(words.grams.ravel())
-    by_gram = np.array([np.bincount(numbers, (sightings * (words.grams != 0)).ravel()) for sightings in by_word])
-
+    """Random weights, but for one coordinate of each embedding: how strongly it goes with toxic texts."""
+    by_word = _sightings(words, toxic)
+    parts = [_frequent(grams[grams != 0], by_word[:, grams != 0], _MOST_GRAMS) for grams in words.grams]
+    tables = {"word": _frequent(words.hashes, by_word, _MOST_WORDS), "gram": _frequent(*map(np.hstack, zip(*parts)))}
     known, embeddings = [], {}
-    for name, keys, sightings in (("word", words.hashes, by_word), ("gram", grams, by_gram)):
-        total = sightings.sum(0)
-        kept = np.argsort(-total, kind="stable")[: min(_MOST_EMBEDDINGS, (total >= _LEAST_SIGHTINGS).sum())]
-        known.append(pd.Index(keys[kept]))
-        embeddings[name] = random.normal(0, 0.01, (len(kept) + 1, _EMBEDDING)).astype(np.float32)
-        embeddings[name][1:, 0] += _association(*sightings[:, kept])
+    for name, (keys, sightings) in tables.items():
+        known.append(pd.Index(keys))
+        embeddings[name] = random.normal(0, 0.01, (len(keys) + 1, _EMBEDDING)).astype(np.float32)
+        embeddings[name][1:, 0] += _association(*sightings)
     network = recurrent.initial_weights(2 * _EMBEDDING, _UNITS, random)
     return ToxicityModel(*known, embeddings, network, np.array(_PLAIN_VERDICT))
 
 
+def _sightings(words: Words, toxic: np.ndarray) -> np.ndarray:
+    """How often each distinct word is seen in clean texts (row 0) and in toxic ones (row 1).
+
+    A word counts once between each two neighbours, so that near copies and shared passages do not multiply the
+    evidence for their words.
+    """
+    sequence = words.sequence.view(np.uint32)
+    neighbours = np.roll(sequence, 1) * np.uint32(_SCATTER) + np.roll(sequence, -1)
+    cases = np.column_stack([neighbours, 2 * (sequence - 1) + np.repeat(toxic, np.diff(words.bounds))])
+    whole = cases.view(np.uint64).ravel()
+    whole.sort()
+    fresh = np.insert(whole[1:] != whole[:-1], 0, True)
+    return np.bincount(cases[fresh, 1], minlength=2 * len(words.hashes)).reshape(-1, 2).T
+
+
+def _frequent(keys: np.ndarray, sightings: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys that were seen often enough, the most frequent first, with their summed sightings."""
+    numbers, distinct = pd.factorize(keys)
+    sums = np.array([np.bincount(numbers, row) for row in sightings])
+    kept = np.argsort(-sums.sum(0), kind="stable")[: (sums.sum(0) >= _LEAST_SIGHTINGS).sum()][:most]
+    return distinct[kept], sums[:, kept]
+
+
 def _association(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """How far the toxic share of a feature's sightings surely lies above the usual one (Wilson's lower bound)."""
     size, usual, z = clean + toxic, (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2), 2.5

@@ -31,7 +31,7 @@ def test_gradients_equal_finite_differences():
     inputs, windows, labels = random.normal(size=(4, 3)), np.array([[1, 3], [2, 3], [1, 0], [3, 0]]), np.array([1, 0])
 
     def loss() -> float:
-        odds = recurrent.log_odds(weights, recurrent.project(weights, inputs), windows)
+        odds = recurrent.log_odds(weights, inputs, windows)
         return np.mean(np.logaddexp(0, odds) - labels * odds)
 
     by_weights, by_inputs = recurrent.gradients(weights, inputs, windows, labels)
