@@ -50,7 +50,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     wanted = ~_covered(_furniture(elements, lines, plain), len(lines)) & [not _is_menu_entry(line) for line in lines]
     if not wanted.any():
         return ""
-    in_article = _covered([element for element in elements if element.article], len(lines))
+    in_article = _covered(_marked_as_article(elements, lines), len(lines))
     amounts = np.maximum(plain, 1) * wanted * np.where(in_article, 1, _OUTSIDE_WEIGHT)
     ratios = smooth(amounts / [max(line.tags, 1) for line in lines], sigma)
     levels = np.log1p(ratios / ratios.max() * 100) * wanted
@@ -105,6 +105,12 @@ def _totals(values: Sequence[float]) -> Callable[[Element], float]:
     return lambda element: before[element.end] - before[element.first]
 
 
+def _marked_as_article(elements: list[Element], lines: list[Line]) -> list[Element]:
+    """An ``<article>`` with the headline is the surest mark. Without one, any mark will do."""
+    headlines = _totals([line.block == "h1" for line in lines])
+    return [e for e in elements if e.tag == "article" and headlines(e)] or [e for e in elements if e.article]
+
+
 def _furniture(elements: list[Element], lines: list[Line], plain: np.ndarray) -> list[Element]:
     """The marked elements, but for wrappers: those with the headline and most of the text, whatever their name."""
     text, headlines, half = _totals(plain), _totals([line.block == "h1" for line in lines]), plain.sum() / 2

@@ -52,14 +52,14 @@ def shingle_corpus(docs: DataFrame, width: int) -> ShingledCorpus:
     """Find the shared shingles of all documents. The texts are read twice and never shuffled."""
     every = SAMPLE_EVERY
 
-    def surveyed(doc_ids: pa.Array, texts: pa.Array) -> tuple:
+    def summarised(doc_ids: pa.Array, texts: pa.Array) -> tuple:
         shingles, bounds = shingle_sets(texts, width)
         nodes, sizes = segment_sums(shingles, bounds), np.diff(bounds)
         sampled = nodes % every == 0
         sample = list_array(shingles[np.repeat(sampled, sizes)], bounds_of(sizes * sampled))
         return doc_ids, pa.array(nodes, mask=sizes == 0), sizes, sample
 
-    members = map_texts(docs, "doc_id long, node long, n_shingles long, seen array<long>", surveyed)
+    members = map_texts(docs, "doc_id long, node long, n_shingles long, seen array<long>", summarised)
     members = materialize(members, "sets")
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(shuffle_partitions(docs.sparkSession), -(-total // SHINGLES_PER_BUCKET))

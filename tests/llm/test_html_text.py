@@ -33,6 +33,7 @@ MENU = "<ul>" + "<li><a href=/x>Fixtures and results</a>" * 5 + "</ul>"
         "<div>" + STORY.replace("</h1>", "</h1><section>").replace("<h2>", "</section><section><h2>") + "</div>Us",
         f"<table><tr><td>{MENU}<td>{STORY}<td><b>Weather</b><br><i>fine</i></table>",
         f"<main><article>{STORY}</article><section id=comments><article><p>{LONG * 9}</p></article></section></main>",
+        f"<main><article>{STORY}</article><div>{f'<article><p>{LONG * 3}</p></article>' * 4}</div></main>",
         f"<div class=cookie-notice><p>{LONG * 3}</p></div><div>{STORY}</div><div class=sideBar>{LONG * 3}</div>",
         f"<body class=comments-open><form><div class='page has-sidebar'>{MENU}<div>{STORY}</div></div></form>",
         f"<article>{STORY}<div class=ad>{LONG}</div><form><p>{LONG}</p><button>Go</button></form>{MENU}</article>",
