@@ -56,9 +56,7 @@ def join_lookup(
     return rows.join(lookup, equal, how).drop("_salt", *theirs.values())
 
 
-def _salted(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], skewed_like: DataFrame | None
-) -> tuple[DataFrame, DataFrame]:
+def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str], skewed_like: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``_salt`` to join on; the lookup row of a hot key is repeated for each of its salts.
 
     A row's salt comes from the number of its task, which is the same when that task is run again.
@@ -66,7 +64,7 @@ def _salted(
     # Keys are compared by a hash, for which both sides must have the same types.
     code = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     ways = F.lit(1)
-    for number, codes in ({} if skewed_like is None else _hot_keys(skewed_like.dropna(subset=keys), code)).items():
+    for number, codes in _hot_keys(skewed_like.dropna(subset=keys), code).items():
         ways = F.when(code.isin(codes), number).otherwise(ways)
     task, keyless = F.spark_partition_id(), reduce(or_, (F.col(key).isNull() for key in keys))
     return (
