@@ -9,7 +9,7 @@ from scorebox.analytics.innings import INNINGS, ball_by_ball, first_innings
 from scorebox.functions import scoring
 from scorebox.functions.scoring import BALLS_PER_OVER, OVERS_PER_INNINGS, WICKETS_PER_INNINGS
 from scorebox.learning.linear import FIRST_SCORED_SEASON, fit_chance, load_chance
-from scorebox.operators.joins import join_lookup
+from scorebox.operators.joins import join_lookup, prune_by
 from scorebox.operators.ordering import number_rows
 from scorebox.schemas import Star
 from scorebox.storage import child
@@ -17,13 +17,15 @@ from scorebox.storage import child
 SETTING, CHASING = 1, 2
 
 
-def over_starts(star: Star, inning: int) -> DataFrame:
-    """The state at the start of each over of one regular innings, in dated matches that were won.
+def over_starts(star: Star, inning: int, seasons: Column) -> DataFrame:
+    """The state at the start of each over of one regular innings, in the matches of some seasons that were won.
 
     ``lead`` is the runs so far when setting a total, and minus the runs still needed when chasing one.
     ``won`` says whether the batting side, the innings' smallest team id, went on to win.
     """
-    overs = star.fact.where(F.col("inning").between(SETTING, inning)).groupBy(*INNINGS, "over").agg(
+    outcomes = star.match.where(seasons).select("match_id", "winner_id").dropna()
+    balls = prune_by(star.fact, outcomes.select("match_id"), "match_id")
+    overs = balls.where(F.col("inning").between(SETTING, inning)).groupBy(*INNINGS, "over").agg(
         scoring.runs().alias("runs"), scoring.wickets().alias("wickets"), F.min("batting_team_id").alias("team")
     )
     whole_match = Window.partitionBy("match_id")
@@ -38,20 +40,19 @@ def over_starts(star: Star, inning: int) -> DataFrame:
         (F.sum("runs").over(so_far) - F.col("runs") - F.col("target")).alias("lead"),
         (F.sum("wickets").over(so_far) - F.col("wickets")).alias("wickets_down"),
     )
-    outcomes = star.match.select("match_id", "season", "winner_id").dropna()
     return join_lookup(states, outcomes, "match_id").withColumn("won", F.col("team") == F.col("winner_id"))
 
 
 def train_win_chance(star: Star, inning: int, model_dir: str, before: int = FIRST_SCORED_SEASON) -> None:
     """Learn the batting side's chance of winning in one of the two regular innings."""
-    states = over_starts(star, inning).where(F.col("season") < before)
+    states = over_starts(star, inning, F.col("season") < before)
     fit_chance(states, _over_features(inning), F.col("won"), _model_path(model_dir, inning))
 
 
 def chase_chances(star: Star, model_dir: str, since: int = FIRST_SCORED_SEASON) -> DataFrame:
     """The chasing side's ``win_probability`` at the start of each over, beside whether it ``won``."""
     chance = load_chance(_model_path(model_dir, CHASING))(_over_features(CHASING))
-    states = over_starts(star, CHASING).where(F.col("season") >= since).withColumn("runs_needed", -F.col("lead"))
+    states = over_starts(star, CHASING, F.col("season") >= since).withColumn("runs_needed", -F.col("lead"))
     return states.select("match_id", "over", "runs_needed", "wickets_down", "won", chance.alias("win_probability"))
 
 
