@@ -98,14 +98,13 @@ LINES = st.tuples(st.lists(st.sampled_from(FIELDS), max_size=3).map(",".join), s
 
 
 @trials(deadline=None, max_examples=8, phases=[Phase.generate])
-@given(lines=st.lists(LINES.map("".join), min_size=12, max_size=60), pieces=st.integers(1, 24), batch=st.integers(1, 9))
+@given(lines=st.lists(LINES.map("".join), min_size=12, max_size=60), pieces=st.integers(1, 40), batch=st.integers(1, 9))
 def test_records_are_those_of_pythons_reader_at_any_split_size(spark, tmp_path_factory, lines, pieces, batch):
     text = "".join(["\n\r\na,b,c\r\n", *lines, "unended"])
     records = filter(None, list(csv.reader(io.StringIO(text, newline="")))[3:])
     expected = [(n, *(field or None for field in [*record, "", ""][:3])) for n, record in enumerate(records, start=1)]
-    split = len(text) // pieces + 1
-    tiny = {"spark.sql.files.maxPartitionBytes": split, "spark.sql.execution.arrow.maxRecordsPerBatch": batch}
-    with settings(spark, tiny):
+    tiny = {"spark.sql.files.minPartitionNum": pieces, "spark.sql.files.openCostInBytes": 1}
+    with settings(spark, {**tiny, "spark.sql.execution.arrow.maxRecordsPerBatch": batch}):
         read = read_raw_csv(spark, write_files(tmp_path_factory.mktemp("raw"), only=text), StructType())
     assert rows(read) == expected
 
