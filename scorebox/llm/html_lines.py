@@ -55,13 +55,14 @@ _CHUNK_CHARS = 1 << 16
 class Element:
     """What the markup says of an element. It holds the lines from ``first`` up to ``end``.
 
-    Its ``kind`` is its tag together with its classes.
+    Its ``kind`` is its tag together with its classes, and its ``holder`` is the nearest container around it.
     """
 
     tag: str
     kind: str
     first: int
     end: int = 0
+    holder: Element | None = None
     furniture: bool = False
     article: bool = False
     unseen: bool = False
@@ -70,12 +71,16 @@ class Element:
 
 @dataclass(slots=True)
 class Line:
-    """The text of one block, the tags met since the line before, and how many characters lie in links."""
+    """The text of one block, the tags met since the line before, and how many characters lie in links.
+
+    ``block`` is the tag of that block, and ``holder`` the nearest container, which may be the block itself.
+    """
 
     text: str
     tags: int
     linked: int
     block: str
+    holder: Element
 
 
 def read_page(html: str) -> tuple[list[Line], list[Element]]:
@@ -95,7 +100,7 @@ class _LineReader(HTMLParser):
         self._open, self._open_tags = self.elements[:], Counter()
         self._parts: list[str] = []
         self._tags = self._linked = 0
-        self._blocks = ["html"]
+        self._blocks, self._containers = ["html"], self.elements[:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._open[-1].unseen:
@@ -113,6 +118,8 @@ class _LineReader(HTMLParser):
         if tag in _BLOCKS:
             self._blocks.append(tag)
             self.elements.append(element)
+        if tag in CONTAINERS:
+            self._containers.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
@@ -138,7 +145,8 @@ class _LineReader(HTMLParser):
         parent, role = self._open[-1], attributes.get("role", "").lower()
         # The id of a heading usually repeats its text.
         classes, name = attributes.get("class", ""), "" if tag in HEADINGS else attributes.get("id", "")
-        words = _words_of(f"{classes} {name}")
+        # In a program listing, names such as "comment" only choose a colour.
+        words = frozenset() if self._open_tags["pre"] and tag not in _BLOCKS else _words_of(f"{classes} {name}")
         marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS | {role} & _FURNITURE_ROLES
         if self._open_tags["article"] or words & _ARTICLE_WORDS - {"main"}:
             marks -= {"header"}
@@ -147,6 +155,7 @@ class _LineReader(HTMLParser):
             tag,
             kind=f"{tag} {classes}".strip(),
             first=len(self.lines),
+            holder=self._containers[-1],
             furniture=bool(marks) and tag not in ("html", "body"),
             article=tag in ("article", "main") or role in ("article", "main") or bool(words & _ARTICLE_WORDS),
             unseen=parent.unseen or hidden or tag in _UNSEEN or bool(marks) and tag not in _BLOCKS,
@@ -166,12 +175,15 @@ class _LineReader(HTMLParser):
             if not element.unseen:
                 self._end_line()
             self._blocks.pop()
+        if element.tag in CONTAINERS:
+            self._containers.pop()
         element.end = len(self.lines)
         return element.tag
 
     def _end_line(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            self.lines.append(Line(text, self._tags, min(self._linked, len(text)), self._blocks[-1]))
+            linked = min(self._linked, len(text))
+            self.lines.append(Line(text, self._tags, linked, self._blocks[-1], self._containers[-1]))
             self._tags = 0
         self._parts, self._linked = [], 0
 

@@ -1,29 +1,25 @@
 """The main text of web pages, found by tag ratios (after Weninger, Hsu and Han, WWW 2010).
 
-Each line gets the ratio of its text to its tags. The ratios are smoothed with a Gaussian, and two-means
-clustering finds the threshold between dense lines and the rest. The dense lines select the content region,
-which reaches to the ends of the element that holds them, so that headings and short paragraphs stay.
+Each line gets the ratio of its text to its tags, discounted if it looks like :mod:`.html_furniture`. The ratios
+are smoothed with a Gaussian, and two-means clustering finds the threshold between dense lines and the rest. The
+dense lines select the content region, which reaches to the ends of the element that holds them, so that headings
+and short paragraphs stay.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from scorebox.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, read_page
+from scorebox.llm.html_furniture import line_weights, totals
+from scorebox.llm.html_lines import CONTAINERS, Element, Line, read_page
 from scorebox.llm.tasks import annotate
 
-# Where a page marks its article, text elsewhere counts for this much.
-_OUTSIDE_WEIGHT = 0.1
 # The region holds more than this share of the dense text: in any element, an article, or one with the headline.
 _PLAIN_SHARE, _ARTICLE_SHARE, _TITLED_SHARE = 0.7, 0.5, 0.25
-# A line with this share of its text in links is a menu entry, unless it is a paragraph or a heading.
-_MENU_SHARE = 0.7
-_PROSE = HEADINGS | {"p"}
 
 
 def extract_text(pages: DataFrame, html: str = "html", sigma: float = 1.0) -> DataFrame:
@@ -46,12 +42,10 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     lines, elements = read_page(html)
     if not lines:
         return ""
-    plain = np.array([len(line.text) - line.linked for line in lines], float)
-    wanted = ~_covered(_furniture(elements, lines, plain), len(lines)) & [not _is_menu_entry(line) for line in lines]
-    if not wanted.any():
+    weights = line_weights(lines, elements)
+    if not (wanted := weights > 0).any():
         return ""
-    in_article = _covered(_marked_as_article(elements, lines), len(lines))
-    amounts = np.maximum(plain, 1) * wanted * np.where(in_article, 1, _OUTSIDE_WEIGHT)
+    amounts = weights * [max(len(line.text) - line.linked, 1) for line in lines]
     ratios = smooth(amounts / [max(line.tags, 1) for line in lines], sigma)
     levels = np.log1p(ratios / ratios.max() * 100) * wanted
     region = _region(elements, lines, amounts * (levels >= dense_threshold(levels)), wanted)
@@ -80,7 +74,7 @@ def dense_threshold(values: np.ndarray) -> float:
 def _region(elements: list[Element], lines: list[Line], dense: np.ndarray, wanted: np.ndarray) -> slice:
     """The lines of the innermost element that holds enough of the dense text, with a headline just before it."""
     is_headline = wanted & [line.block == "h1" for line in lines]
-    shares, body, headlines = map(_totals, (dense / dense.sum(), dense * ~is_headline / dense.sum(), is_headline))
+    shares, body, headlines = map(totals, (dense / dense.sum(), dense * ~is_headline / dense.sum(), is_headline))
     containers = [element for element in elements if element.tag in CONTAINERS]
     articles = [e for e in containers if e.tag == "article" and shares(e) > _ARTICLE_SHARE]
     if articles:
@@ -97,38 +91,3 @@ def _region(elements: list[Element], lines: list[Line], dense: np.ndarray, wante
     solid = solid[(solid >= chosen.first) & (solid < chosen.end)]
     before = np.flatnonzero(wanted[: solid[0]])[-1:]
     return slice(before[0] if is_headline[before].any() else solid[0], solid[-1] + 1)
-
-
-def _totals(values: Sequence[float]) -> Callable[[Element], float]:
-    """A function that sums the values of an element's lines."""
-    before = [0, *np.cumsum(values).tolist()]
-    return lambda element: before[element.end] - before[element.first]
-
-
-def _marked_as_article(elements: list[Element], lines: list[Line]) -> list[Element]:
-    """An ``<article>`` with the headline is the surest mark. Without one, any mark will do."""
-    headlines = _totals([line.block == "h1" for line in lines])
-    return [e for e in elements if e.tag == "article" and headlines(e)] or [e for e in elements if e.article]
-
-
-def _furniture(elements: list[Element], lines: list[Line], plain: np.ndarray) -> list[Element]:
-    """The marked elements, but for wrappers: those with the headline and most of the text, whatever their name."""
-    text, headlines, half = _totals(plain), _totals([line.block == "h1" for line in lines]), plain.sum() / 2
-
-    def wraps(element: Element) -> bool:
-        return element.tag in CONTAINERS and text(element) > half and headlines(element) > 0
-
-    return [element for element in elements if element.furniture and not wraps(element)]
-
-
-def _covered(elements: list[Element], size: int) -> np.ndarray:
-    """Whether each line lies in one of the elements."""
-    steps = np.zeros(size + 1, int)
-    for element in elements:
-        steps[element.first] += 1
-        steps[element.end] -= 1
-    return np.cumsum(steps[:-1]) > 0
-
-
-def _is_menu_entry(line: Line) -> bool:
-    return line.linked >= _MENU_SHARE * len(line.text) and line.block not in _PROSE

@@ -15,6 +15,7 @@ from scorebox.llm.html_text import dense_threshold, extract_text, main_text, smo
 from scorebox.operators.frames import from_rows
 from scorebox.sources.dataset import read_table
 from tests.compare import data_dir
+from tests.llm.pages import MARKINGS, random_page
 from tests.rows import rows
 
 LONG = "The pitch was dry and the ball turned early, so both captains asked their spinners to bowl long spells."
@@ -45,6 +46,25 @@ def test_the_article_is_found_in_many_layouts(page):
     assert main_text(page) == TOLD
 
 
+@pytest.mark.parametrize("marking", MARKINGS)
+def test_random_sites_yield_their_articles(marking):
+    for page, told in (random_page(seed, marking) for seed in range(300)):
+        assert main_text(page) == told
+
+
+@pytest.mark.parametrize(
+    ("markup", "told"),
+    [
+        (f"<div>{f'<div><p>Step<p>{LONG}</div>' * 2}</div><p>End.", ["Step", LONG, "Step", LONG, "End."]),
+        (f"<div>{f'<div><h2>Part</h2><p>{LONG}</div>' * 2}</div>", ["Part", LONG, "Part", LONG]),
+        (f"<div>{LONG}</div><p>End.", [LONG, "End."]),
+        ("<pre>runs += 4 <span class=code-comment># a boundary</span></pre>", ["runs += 4 # a boundary"]),
+    ],
+)
+def test_parts_of_an_article_that_resemble_furniture_stay(markup, told):
+    assert main_text(f"{MENU}<div><h1>Day one</h1><p>{LONG}</p>{markup}</div>").splitlines() == ["Day one", LONG, *told]
+
+
 def test_references_and_white_space_are_resolved_within_blocks():
     page = "<article><header><h1> Fish &amp;\n\tchips </h1></header><p>un<b>bro</b>ken &#x1F3CF; &lt;b&gt;<br>next"
     assert main_text(page) == "Fish & chips\nunbroken 🏏 <b>\nnext"
