@@ -63,8 +63,13 @@ def surplus_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     *leading, last = key
     filled = F.coalesce(*(F.when(F.col(name).isNull(), False) for name in key), F.lit(True))
-    bit = F.when(filled, F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(last, 64).cast("int")))
-    words = rows.groupBy(*leading, F.shiftright(last, 6)).agg(
-        (F.count("*") - F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0))).alias("surplus")
+    word, bit = as_bit(F.col(last))
+    words = rows.groupBy(*leading, word).agg(
+        (F.count("*") - F.coalesce(F.bit_count(F.bit_or(F.when(filled, bit))), F.lit(0))).alias("surplus")
     )
     return words.agg(F.coalesce(F.sum("surplus"), F.lit(0)).alias("value"))
+
+
+def as_bit(key: Column) -> tuple[Column, Column]:
+    """An integer as the number of a 64-bit word and one bit of that word."""
+    return F.shiftright(key, 6), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, 64).cast("int"))

@@ -1,21 +1,21 @@
 """Checks as data. Each measures one number and says which values pass.
 
-A report has one ``(check_name, value, passed)`` row for each check, whatever the others found. Checks of
-the same kind on the same table share a scan.
+A report has one ``(check_name, value, passed)`` row for each check, whatever the others found. A table's
+row counts, foreign keys and one-column unique keys share one scan, and so do its other aggregates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.operators.frames import stack
-from scorebox.operators.profiling import surplus_rows
-from scorebox.quality.foreign_keys import foreign_key_counts
-from scorebox.schemas import ForeignKey
+from scorebox.operators.profiling import as_bit, surplus_rows
+from scorebox.schemas import PRIMARY_KEYS, ForeignKey
 
 
 def is_zero(value: Column) -> Column:
@@ -25,7 +25,7 @@ def is_zero(value: Column) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class Measure:
-    """Any aggregate over one table, such as ``F.count_if(F.col("over") > 19)``."""
+    """Any aggregate over one table, such as ``F.count_distinct("season")``."""
 
     name: str
     table: str
@@ -33,6 +33,16 @@ class Measure:
     passes: Callable[[Column], Column] = is_zero
 
 
+@dataclass(frozen=True, eq=False)
+class RowCount:
+    """The rows of one table that meet a condition, such as ``F.col("over") > 19``."""
+
+    name: str
+    table: str
+    condition: Column
+    passes: Callable[[Column], Column] = is_zero
+
+
 @dataclass(frozen=True)
 class UniqueKey:
     """The rows that repeat a key of integer columns, or have a null in it. Passes at 0."""
@@ -50,30 +60,89 @@ class Orphans:
     key: ForeignKey
     null_allowed: bool = True
 
+    @property
+    def table(self) -> str:
+        """The table that holds the key."""
+        return self.key.table
+
 
-Check = Measure | UniqueKey | Orphans
+Check = Measure | RowCount | UniqueKey | Orphans
 
 
-def not_null(name: str, table: str, column: str) -> Measure:
+def not_null(name: str, table: str, column: str) -> RowCount:
     """The rows where a column is null. Passes at 0."""
-    return Measure(name, table, F.count_if(F.col(column).isNull()))
+    return RowCount(name, table, F.col(column).isNull())
 
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """The report of the checks on the named tables."""
     if len({check.name for check in checks}) != len(checks) or not checks:
         raise ValueError("Give at least one check, and a different name to each.")
-    measures, keys, orphans = ([c for c in checks if isinstance(c, kind)] for kind in (Measure, UniqueKey, Orphans))
-    reports = []
-    for table in dict.fromkeys(measure.table for measure in measures):
-        reports.append(_report(tables[table], (measure for measure in measures if measure.table == table)))
+    return stack(
+        report
+        for table in dict.fromkeys(check.table for check in checks)
+        for report in _table_reports(tables, table, [check for check in checks if check.table == table])
+    )
+
+
+def _table_reports(tables: Mapping[str, DataFrame], table: str, checks: Sequence[Check]) -> Iterator[DataFrame]:
+    measures, counts, keys, orphans = ([c for c in checks if isinstance(c, kind)] for kind in get_args(Check))
+    if keyed := [*orphans, *(key for key in keys if len(key.columns) == 1)]:
+        yield _keyed_report(tables, table, keyed, counts)
+    else:
+        measures += [Measure(count.name, table, F.count_if(count.condition), count.passes) for count in counts]
+    if measures:
+        yield _report(tables[table], measures)
     for key in keys:
-        surplus = surplus_rows(tables[key.table], key.columns).select(F.lit(key.name).alias("check_name"), "value")
-        reports.append(surplus.withColumn("passed", is_zero(F.col("value"))))
-    if orphans:
-        counts = foreign_key_counts(tables, list(dict.fromkeys(check.key for check in orphans)))
-        reports.append(_report(counts, map(_orphan_measure, orphans)))
-    return stack(reports)
+        if len(key.columns) > 1:
+            yield _report(surplus_rows(tables[table], key.columns), [Measure(key.name, table, F.sum("value"))])
+
+
+def _keyed_report(
+    tables: Mapping[str, DataFrame], table: str, keyed: Sequence[UniqueKey | Orphans], counts: Sequence[RowCount]
+) -> DataFrame:
+    """Reduce a table to subtotals for each value of each key, so that only those meet the parent tables.
+
+    Every row is in one subtotal of each key, so the row counts are summed over those of the first.
+    """
+    flags = {f"meets_{number}": count for number, count in enumerate(counts)}
+    cells = tables[table].select(
+        F.inline(F.array(*(_key_cell(number, check) for number, check in enumerate(keyed)))),
+        *(count.condition.alias(flag) for flag, count in flags.items()),
+    )
+    subtotals = cells.groupBy("number", "id").agg(
+        (F.count("*") - F.coalesce(F.bit_count(F.bit_or("bit")), F.lit(0))).alias("n_rows"),
+        *(F.count_if(flag).alias(flag) for flag in flags),
+    )
+
+    def total(number: int, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("number") == number, value)), F.lit(0))
+
+    measures = [Measure(count.name, table, total(0, F.col(flag)), count.passes) for flag, count in flags.items()]
+    for number, check in enumerate(keyed):
+        excused = F.col("found") | (F.col("id").isNull() & F.lit(isinstance(check, Orphans) and check.null_allowed))
+        measures.append(Measure(check.name, table, total(number, F.when(~excused, F.col("n_rows")))))
+    parents = [check.key.parent if isinstance(check, Orphans) else None for check in keyed]
+    return _report(_with_found(subtotals, tables, parents), measures)
+
+
+def _key_cell(number: int, check: UniqueKey | Orphans) -> Column:
+    """A foreign key as its value. A unique key is a bit of a word instead, and each bit excuses one row."""
+    value, bit = as_bit(F.col(*check.columns)) if isinstance(check, UniqueKey) else (F.col(check.key.column), F.lit(0))
+    return F.struct(F.lit(number).alias("number"), value.alias("id"), bit.alias("bit"))
+
+
+def _with_found(subtotals: DataFrame, tables: Mapping[str, DataFrame], parents: list[str | None]) -> DataFrame:
+    """Add ``found``: whether the ``id`` is in the table that ``parents`` names for the key of that ``number``."""
+    members = [
+        tables[name].select(F.lit(name).alias("parent"), F.col(PRIMARY_KEYS[name]).alias("id"))
+        for name in dict.fromkeys(filter(None, parents))
+    ]
+    if not members:
+        return subtotals.withColumn("found", F.lit(False))
+    known = stack(members).distinct().withColumn("found", F.lit(True))
+    sought = subtotals.withColumn("parent", F.lit(parents)[F.col("number")])
+    return sought.join(known, ["parent", "id"], "left").fillna({"found": False})
 
 
 def _report(rows: DataFrame, measures: Iterable[Measure]) -> DataFrame:
@@ -86,10 +155,3 @@ def _report(rows: DataFrame, measures: Iterable[Measure]) -> DataFrame:
         for measure in measures
     ]
     return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
-
-
-def _orphan_measure(check: Orphans) -> Measure:
-    """The check as an aggregate over the output of :func:`foreign_key_counts`."""
-    ours = (F.col("table_name") == check.key.table) & (F.col("column_name") == check.key.column)
-    lost = F.col("orphan_rows") if check.null_allowed else F.col("orphan_rows") + F.col("null_rows")
-    return Measure(check.name, check.key.table, F.sum(F.when(ours, lost)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebox.functions.scoring import RUN_RANGE, out_of_range
-from scorebox.quality.checks import Check, Measure, Orphans, UniqueKey, not_null, run_checks
+from scorebox.quality.checks import Check, Measure, Orphans, RowCount, UniqueKey, not_null, run_checks
 from scorebox.quality.gate import enforce
 from scorebox.schemas import FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_NAMES, ForeignKey, Star
 
@@ -27,14 +27,14 @@ def health_checks(expected: Expectations = Expectations()) -> list[Check]:
     """The nine checks of completeness, integrity and validity. A ball without a key counts as an orphan."""
     fact = "fact_deliveries"
     return [
-        Measure("fact_not_empty", fact, F.count("*"), lambda rows: rows > 0),
+        RowCount("fact_not_empty", fact, F.lit(True), lambda rows: rows > 0),
         Measure("match_not_empty", "dim_match", F.count("*"), lambda rows: rows > 0),
         Measure("team_count", "dim_team", F.count("*"), lambda teams: teams == expected.teams),
         Orphans("orphan_match", ForeignKey(fact, "match_id", "dim_match"), null_allowed=False),
         Orphans("orphan_batsman", ForeignKey(fact, "batsman_id", "dim_player"), null_allowed=False),
         not_null("null_batsman", fact, "batsman_id"),
         not_null("null_bowler", fact, "bowler_id"),
-        Measure("runs_range", fact, F.count_if(out_of_range(F.col("runs_scored"), expected.run_range))),
+        RowCount("runs_range", fact, out_of_range(F.col("runs_scored"), expected.run_range)),
         Measure("season_count", "dim_match", F.count_distinct("season"), lambda n: n == expected.seasons),
     ]
 

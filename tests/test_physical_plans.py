@@ -14,6 +14,8 @@ from scorebox.model import queries as model
 from scorebox.model.star import build_staged_star
 from scorebox.operators.joins import join_lookup, prune_by
 from scorebox.operators.ordering import number_rows, running_totals
+from scorebox.quality.checks import run_checks
+from scorebox.quality.suites import constraints, health_checks
 from scorebox.session import settings
 from scorebox.sources.dataset import read_raw, read_star
 from tests.compare import data_dir
@@ -94,6 +96,11 @@ def test_all_panels_share_one_scan_of_the_fact(spark, plan_of):
     assert "wh_fact" not in plan_of(dashboard.panels(star, ALL_AND_EACH))
 
 
+@pytest.mark.parametrize("suite", [health_checks, constraints])
+def test_a_suite_of_checks_scans_the_fact_once(spark, as_if_large, plan_of, suite):
+    assert plan_of(run_checks(read_star(spark, data_dir("sf0.001")).tables(), suite())).count("wh_fact") == 1
+
+
 def test_one_season_filters_the_scan_of_the_fact_without_any_broadcast(spark, as_if_large, plan_of):
     plan = plan_of(dashboard.ball_subtotals(read_star(spark, data_dir("sf0.1")), Scope.of(2024)))
     assert re.search(r"wh_fact.*PushedFilters: .*GreaterThanOrEqual\(match_id", plan) and "Broadcast" not in plan

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebox.quality import consistency
-from scorebox.quality.checks import Measure
+from scorebox.quality.checks import Measure, run_checks
 from scorebox.quality.foreign_keys import without_broken_rows
 from scorebox.quality.gate import ChecksFailed
-from scorebox.quality.suites import Expectations, validate
+from scorebox.quality.suites import Expectations, constraints, validate
 from tests.rows import rows, star_of
 
 BALL = {"match_id": 1, "batsman_id": 1, "bowler_id": 1, "runs_scored": 0}
@@ -46,6 +46,14 @@ def test_callers_can_add_checks_and_narrow_the_run_range(spark):
     assert failure.value.failed == {"undated": 2, "runs_range": 1}
 
 
+def test_keys_that_share_a_scan_are_counted_apart(spark, either_size):
+    balls = [BALL | {"id": n, "bowler_id": n} for n in (1, 1, 64, 65, -1, None)]
+    report = run_checks(star_of(spark, **SOUND | {"balls": balls}).tables(), constraints())
+    assert rows(report.where("NOT passed"), "check_name", "value") == [
+        ("deliveries_key", 2), ("fact_deliveries.bowler_id", 3)
+    ]
+
+
 def test_dropping_a_broken_match_drops_its_balls(spark, either_size):
     balls = [{"match_id": 1}, {"match_id": 2}, {"bowler_id": 9}, {}]
     sound = without_broken_rows(star_of(spark, teams="A", matches=[{"winner_id": 1}, {"winner_id": 2}], balls=balls))
