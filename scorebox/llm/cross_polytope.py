@@ -1,7 +1,8 @@
 """Cross-polytope hashing for cosine similarity (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, NIPS 2015).
 
 A vector is rotated by three rounds of random signs and the fast Hadamard transform, and hashed to the nearest
-signed axis. A bucket combines several such hashes. A vector also probes the buckets that it missed most narrowly.
+signed axis. A bucket combines several such hashes, the last of which looks at only as many axes as the wanted
+number of buckets calls for. A vector also probes the buckets that it missed most narrowly.
 """
 
 from __future__ import annotations
@@ -21,16 +22,20 @@ _TRIAL_PAIRS = 4000
 
 @dataclass(frozen=True)
 class CrossPolytope:
-    """Hash tables whose random ``signs`` run over table, hash, round and dimension."""
+    """Hash tables whose random ``signs`` run over table, hash, round and dimension. The last hash has ``last_axes``."""
 
     signs: np.ndarray
     probes: int
+    last_axes: int
 
     @classmethod
-    def draw(cls, dimensions: int, tables: int, hashes: int, probes: int, seed: int) -> CrossPolytope:
-        """New random tables."""
-        shape = (tables, hashes, _ROUNDS, _width(dimensions), 1)
-        return cls(np.random.default_rng(seed).choice(np.float32([-1, 1]), shape), probes)
+    def draw(cls, dimensions: int, tables: int, buckets: float, probes: int, seed: int) -> CrossPolytope:
+        """New random tables of one whole hash, or with one to two times ``buckets`` buckets if that is more."""
+        width, buckets, hashes = _width(dimensions), max(buckets, 2 * _width(dimensions)), 1
+        while (2 * width) ** hashes < buckets:
+            hashes += 1
+        signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), (tables, hashes, _ROUNDS, width, 1))
+        return cls(signs, probes, math.ceil(buckets / (2 * width) ** (hashes - 1) / 2))
 
     @classmethod
     def tuned(
@@ -40,15 +45,14 @@ class CrossPolytope:
 
         What one table finds is measured on random pairs at just that cosine. Closer pairs are found more often.
         """
-        hashes = math.ceil(math.log(max(buckets, 2), 2 * _width(dimensions)))
         first, second = np.random.default_rng(seed).normal(size=(2, _TRIAL_PAIRS, _width(dimensions)))
         first = directions(first)
         across = directions(second - first * (first * second).sum(1, keepdims=True))
-        trial = cls.draw(dimensions, 1, hashes, probes, seed)
+        trial = cls.draw(dimensions, 1, buckets, probes, seed)
         own, other = (trial.buckets(side)[:, 0] for side in (first, cosine * first + (1 - cosine**2) ** 0.5 * across))
         found = ((own == other[:, :1]) | (other == own[:, :1])).any(1).sum()
         tables = math.ceil(math.log(1 - recall) / math.log(1 - (found + 1) / (_TRIAL_PAIRS + 2)))
-        return cls.draw(dimensions, tables, hashes, probes, seed)
+        return cls.draw(dimensions, tables, buckets, probes, seed)
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The buckets of unit vectors, by vector, table and probe. The first probe is the vector's home."""
@@ -60,10 +64,10 @@ class CrossPolytope:
         """The cheapest combinations of axes, where an axis costs the square of what it lacks to the nearest."""
         size = columns.shape[1]
         buckets, costs = np.zeros((size, 1), np.int64), np.zeros((size, 1), np.float32)
-        for signs in table:
-            rotated = rotate(columns, signs).T
+        for number, signs in enumerate(table, 1):
+            rotated = rotate(columns, signs)[: self.last_axes if number == len(table) else None].T
             nearness = np.hstack([rotated, -rotated])
-            axes = np.argpartition(-nearness, range(self.probes), axis=1)[:, : self.probes]
+            axes = np.argpartition(-nearness, range(min(self.probes, nearness.shape[1])), axis=1)[:, : self.probes]
             nearness = np.take_along_axis(nearness, axes, 1)
             costs = (costs[:, :, None] + (nearness[:, :1] - nearness)[:, None] ** 2).reshape(size, -1)
             buckets = (buckets[:, :, None] * 2 * len(columns) + axes[:, None]).reshape(size, -1)

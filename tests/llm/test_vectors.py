@@ -37,6 +37,13 @@ def test_tables_of_any_size_find_pairs_at_the_threshold(buckets):
     assert (own[1:, 0, 0] == own[:-1, 0, 0]).mean() < 0.02
 
 
+@pytest.mark.parametrize("buckets", [130, 300, 1000])
+def test_buckets_keep_their_size_when_one_hash_no_longer_suffices(buckets):
+    units = directions(np.random.default_rng(6).normal(size=(20 * buckets, 64)))
+    homes = CrossPolytope.draw(64, 1, buckets, 3, 0).buckets(units)[:, 0, 0]
+    assert buckets <= len(np.unique(homes)) <= 2 * buckets
+
+
 def test_links_equal_those_of_all_pairs_in_crowded_buckets(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(vector_dedup, "TILE", 25)
     random = np.random.default_rng(2)
