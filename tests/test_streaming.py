@@ -11,11 +11,11 @@ import pytest
 
 from scorebox.cli import main
 from scorebox.operators.frames import from_rows
-from scorebox.schemas import BALL_FEED, MATCH_UPDATES, TABLES, TEAM_ALIASES
+from scorebox.schemas import BALL_FEED, MATCH_UPDATES, RAW_DELIVERIES, TABLES, TEAM_ALIASES
 from scorebox.session import settings
 from scorebox.sources.parquet_table import ParquetTable
 from scorebox.streaming import event_time, ingest, live, results
-from scorebox.streaming.inputs import parquet_stream, send_heartbeat
+from scorebox.streaming.inputs import parquet_stream, raw_delivery_stream, send_heartbeat
 from tests.rows import ALIASES_CSV, DELIVERIES_CSV, MATCHES_CSV, files_under, rows, star_of, table, write_files
 
 
@@ -88,6 +88,21 @@ def test_ingest_drops_repeats_across_runs_but_not_rows_made_equal_by_renaming(sp
     ]
 
 
+def test_the_raw_stream_pads_short_records_and_refuses_long_ones(spark, tmp_path):
+    header = [*RAW_DELIVERIES.names, "note"]
+
+    def catch_up(name: str, *records: str) -> list[tuple]:
+        landing = write_files(tmp_path / "in", **{name: "\n".join([",".join(header), *records])})
+        writer = raw_delivery_stream(spark, landing, header).writeStream.trigger(availableNow=True)
+        writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+        return rows(spark.read.parquet(str(tmp_path / "out")), "match_id", "batter", "note")
+
+    full = "3" + "," * (len(header) - 1)
+    assert catch_up("a", '1,1,0,1,"A,\nB"', "2", f"{full}x") == [(1, "A,\nB", None), (2, None, None), (3, None, "x")]
+    with pytest.raises(Exception, match="more than 14 fields"):
+        catch_up("b", f"{full},")
+
+
 def test_the_archive_keeps_each_event_once(feed, folder):
     feed.land(event(1), event(1), event(2, delay=3 * 24 * 60))
     ingest.archive_feed(feed.stream, folder).catch_up()
