@@ -23,6 +23,7 @@ from scorebox.llm.vectors import directions, drawn, is_usable, matrix, usual_sha
 from scorebox.operators.joins import join_lookup
 from scorebox.storage import materialize
 
+COSINE = 0.93
 # Tables get so many buckets that one holds at most about BUCKET unrelated vectors; a tile has TILE to a side.
 BUCKET, TILE = 128, 512
 _HASHED_AT_ONCE = 1024
@@ -32,7 +33,7 @@ _CENTRE_SAMPLE, _LEAST_NEAR, _NO_CORE = 4096, 6, -1
 
 @stored_result
 def near_duplicate_vectors(
-    vectors: DataFrame, cosine: float = 0.93, recall: float = 0.999, probes: int = 3, seed: int = 0
+    vectors: DataFrame, cosine: float = COSINE, recall: float = 0.999, probes: int = 3, seed: int = 0
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``(vec_id, embedding, label)``.
 
