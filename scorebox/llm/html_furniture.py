@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -22,13 +23,29 @@ _LEAST_ENTRIES, _SIDEBAR_SHARE = 3, 0.25
 # The line that names a comment's author is at most so long, and a comment that stands alone has at most so many lines.
 _BYLINE_CHARS, _LONE_COMMENT_LINES = 60, 3
 _BYLINE_BLOCKS = frozenset("div p h4 h5 h6 header".split())
+# A line is surely a paragraph, and no motto, if it is longer than this.
+_PARAGRAPH_CHARS = 100
 
 
-def line_weights(lines: list[Line], elements: list[Element]) -> np.ndarray:
+def find_headlines(lines: list[Line]) -> np.ndarray:
+    """Whether each line may be the article's headline.
+
+    An ``<h1>`` that is all link is usually the site's name. If there is no other, the headline is the first
+    ``<h1>`` or ``<h2>`` that stands right above a paragraph.
+    """
+    top = np.array([line.block == "h1" for line in lines])
+    if (unlinked := top & [line.linked < len(line.text) for line in lines]).any():
+        return unlinked
+    for number, (line, below) in enumerate(pairwise(lines)):
+        if line.block in ("h1", "h2") and len(below.text) - below.linked > _PARAGRAPH_CHARS:
+            return np.arange(len(lines)) == number
+    return top
+
+
+def line_weights(lines: list[Line], elements: list[Element], is_headline: np.ndarray) -> np.ndarray:
     """How much each line's text counts in the search for the article. Furniture has 0 and is never kept."""
     size, plain = len(lines), np.array([len(line.text) - line.linked for line in lines])
     entries = np.array([line.linked >= _MENU_SHARE * len(line.text) and line.block not in _PROSE for line in lines])
-    is_headline = np.array([line.block == "h1" for line in lines])
     headlines = totals(is_headline)
     wanted = ~entries & ~_covered(_marked_furniture(elements, plain, headlines), size)
     # An <article> with the headline is the surest mark, so nothing inside it is judged by shape.
@@ -36,7 +53,7 @@ def line_weights(lines: list[Line], elements: list[Element]) -> np.ndarray:
     unsure = ~_covered(sure, size)
 
     begun = np.arange(size) >= (is_headline & wanted).argmax()
-    lead = (begun & wanted & ~is_headline & (plain > _BYLINE_CHARS)).argmax()
+    lead = np.append(begun & wanted & ~is_headline & (plain > _BYLINE_CHARS), True).argmax()
     wanted &= ~(unsure & _covered(_comment_threads(elements, lines, lead), size))
     wanted &= ~(unsure & _inserts(lines, plain * wanted))
     marked = _covered(sure or [element for element in elements if element.article], size)
@@ -76,8 +93,7 @@ def _comment_threads(elements: list[Element], lines: list[Line], lead: int) -> I
         title = thread.first < alike[0].first and lines[thread.first].block in HEADINGS - {"h1"}
         filled = thread.first > lead and title + length == thread.end - thread.first
         resumes = thread.end < len(lines) and lines[thread.end].holder is lines[thread.first - 1].holder
-        led = len(lines[lead].text) > _BYLINE_CHARS
-        if led and filled and not resumes and (len(alike) > 1 or length <= _LONE_COMMENT_LINES):
+        if filled and not resumes and (len(alike) > 1 or length <= _LONE_COMMENT_LINES):
             yield thread
 
 

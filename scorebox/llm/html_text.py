@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from scorebox.llm.html_furniture import line_weights, totals
+from scorebox.llm.html_furniture import find_headlines, line_weights, totals
 from scorebox.llm.html_lines import CONTAINERS, Element, Line, read_page
 from scorebox.llm.tasks import annotate
 
@@ -42,13 +42,14 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     lines, elements = read_page(html)
     if not lines:
         return ""
-    weights = line_weights(lines, elements)
+    is_headline = find_headlines(lines)
+    weights = line_weights(lines, elements, is_headline)
     if not (wanted := weights > 0).any():
         return ""
     amounts = weights * [max(len(line.text) - line.linked, 1) for line in lines]
     ratios = smooth(amounts / [max(line.tags, 1) for line in lines], sigma)
     levels = np.log1p(ratios / ratios.max() * 100) * wanted
-    region = _region(elements, lines, amounts * (levels >= dense_threshold(levels)), wanted)
+    region = _region(elements, lines, amounts * (levels >= dense_threshold(levels)), wanted, is_headline & wanted)
     return "\n".join(line.text for line, keep in zip(lines[region], wanted[region]) if keep)
 
 
@@ -71,9 +72,10 @@ def dense_threshold(values: np.ndarray) -> float:
     return ordered[spread.argmax() + 1]
 
 
-def _region(elements: list[Element], lines: list[Line], dense: np.ndarray, wanted: np.ndarray) -> slice:
+def _region(
+    elements: list[Element], lines: list[Line], dense: np.ndarray, wanted: np.ndarray, is_headline: np.ndarray
+) -> slice:
     """The lines of the innermost element that holds enough of the dense text, with a headline just before it."""
-    is_headline = wanted & [line.block == "h1" for line in lines]
     shares, body, headlines = map(totals, (dense / dense.sum(), dense * ~is_headline / dense.sum(), is_headline))
     containers = [element for element in elements if element.tag in CONTAINERS]
     articles = [e for e in containers if e.tag == "article" and shares(e) > _ARTICLE_SHARE]

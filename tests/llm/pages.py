@@ -20,9 +20,10 @@ def random_page(seed: int, marking: str) -> tuple[str, str]:
 class _Site:
     def __init__(self, draw: random.Random, marking: str):
         self.draw, self.marking, self.told, self.codes = draw, marking, [], {}
+        self.logo, self.headline = draw.choice([("div", "h1"), ("div", "h1"), ("h1", "h1"), ("h1", "h2"), ("p", "h2")])
 
     def page(self) -> str:
-        top = self.part("header", f"<a href=/>{self.words(1, 2)}</a><p>{self.words(3, 8)}</p>")
+        top = self.part("header", f"<{self.logo}>{self.link()}</{self.logo}><p>{self.words(3, 8)}</p>")
         notice = self.part("cookie-notice", f"<p>{self.words(15, 40)} {self.link()}</p><button>OK</button>")
         footer = self.part("footer", f"{self.maybe(self.menu())}<p>&copy; 2020 {self.words(4, 30)}</p>")
         columns = [self.main(), self.maybe(self.sidebar())]
@@ -33,7 +34,7 @@ class _Site:
         return f"<html><head><title>{self.words(2, 5)}</title></head><body>{''.join(parts)}</body></html>"
 
     def main(self) -> str:
-        headline = self.block("h1", 2, 9)
+        headline = self.block(self.headline, 2, 9)
         blocks = [self.block("p", 25, 90), *(self.passage() for _ in range(self.draw.choice([0, 1, 3, 8, 20])))]
         blocks.insert(self.draw.randint(1, len(blocks)), self.maybe(self.advert(), 0.3))
         body = self.draw.choice(["{}", "{}", self.part("post-body", "{}")]).format("".join(blocks))
