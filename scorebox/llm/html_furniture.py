@@ -68,13 +68,14 @@ def totals(values: Sequence[float]) -> Callable[[Element], float]:
 
 
 def _marked_furniture(elements: list[Element], plain: np.ndarray, headlines: Callable) -> list[Element]:
-    """The marked elements, but for wrappers: those with the headline and most of the text, whatever their name."""
-    text, half = totals(plain), plain.sum() / 2
+    """The marked elements, but for wrappers, whatever their name.
 
-    def wraps(element: Element) -> bool:
-        return element.tag in CONTAINERS and text(element) > half and headlines(element) > 0
-
-    return [element for element in elements if element.furniture and not wraps(element)]
+    A wrapper holds the headline, and either most of the page's text or more than lies outside all marks.
+    """
+    marked = [element for element in elements if element.furniture]
+    unmarked = plain[~_covered(marked, len(plain))].sum()
+    text, enough = totals(plain), min(plain.sum() / 2, max(unmarked, _PARAGRAPH_CHARS))
+    return [e for e in marked if not (e.tag in CONTAINERS and text(e) > enough and headlines(e))]
 
 
 def _comment_threads(elements: list[Element], lines: list[Line], lead: int) -> Iterator[Element]:

@@ -39,6 +39,7 @@ MENU = "<ul>" + "<li><a href=/x>Fixtures and results</a>" * 5 + "</ul>"
         f"<body class=comments-open><form><div class='page has-sidebar'>{MENU}<div>{STORY}</div></div></form>",
         f"<article>{STORY}<div class=ad>{LONG}</div><form><p>{LONG}</p><button>Go</button></form>{MENU}</article>",
         f"<script>let p = '<p>{LONG}</p>'</script><style>p {{}}</style><!-- {LONG} --><p hidden>{LONG}</p>{STORY}",
+        f"<div class=left-sidebar-layout>{STORY}</div><div id=comments><p>{LONG * 9}</p></div><div>Us</div>",
         f"<![odd[ x ]]></div></b><article>{STORY}",
     ],
 )
