@@ -2,6 +2,7 @@
 
 Every vector is filed in its most probable part. A query goes to several of its most probable parts, and is
 compared exactly with all vectors there. How many parts that takes is measured on the indexed data.
+Small parts share a ``shelf``, so that a query travels once to all those that it probes there.
 """
 
 from __future__ import annotations
@@ -9,10 +10,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +31,7 @@ BLOCK_VALUES = 1 << 20
 _SCORES_AT_ONCE = 1 << 20
 # A part is learned from at least so many vectors of the sample.
 _SAMPLE_PER_PART = 16
+_VISITS = "array<struct<shelf: int, parts: array<int>, probes: array<int>>>"
 
 
 @dataclass(frozen=True)
@@ -103,20 +107,22 @@ def _calibrated(index: VectorIndex, trials: DataFrame, k: int, recall: float) ->
 
 
 def _nearest(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
-    """Each part is a grid of tiles, with a block of its vectors in each row and one of its queries in each column."""
+    """Each shelf is a grid of tiles, with a block of its vectors in each row and one of its queries in each column."""
     block = max(1, BLOCK_VALUES // index.dimensions)
-    visits = materialize(_routed(index, queries, k), "queries")
-    visits = visits.select("vec_id", "embedding", F.posexplode("parts").alias("probe", "part"))
-    visited = visits.groupBy("part").count().collect()
-    shapes = [(part, int(index.sizes[part]) // block + 1, count // block + 1) for part, count in visited]
+    shelves = _shelves(index.sizes, block)
+    visits = materialize(_routed(index, shelves, queries, k), "queries")
+    visits = visits.select("vec_id", "embedding", F.inline("visits"))
+    shelved = index.rows.withColumn("shelf", F.lit(shelves)[F.col("part").cast("int")])
+    sizes, visited = np.bincount(shelves, index.sizes), visits.groupBy("shelf").count().collect()
+    shapes = [(shelf, int(sizes[shelf]) // block + 1, count // block + 1) for shelf, count in visited]
 
     def tiled(side: DataFrame, fixed: str, repeated: str):
-        grid = from_rows(side.sparkSession, shapes, "part long, row long, column long")
-        side = side.join(F.broadcast(grid), "part").withColumn(fixed, F.pmod(F.xxhash64("vec_id"), F.col(fixed)))
+        grid = from_rows(side.sparkSession, shapes, "shelf int, row long, column long")
+        side = side.join(F.broadcast(grid), "shelf").withColumn(fixed, F.pmod(F.xxhash64("vec_id"), F.col(fixed)))
         side = side.withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(repeated) - 1)))
-        return side.groupBy("part", "row", "column")
+        return side.groupBy("shelf", "row", "column")
 
-    tiles = tiled(visits, "column", "row").cogroup(tiled(index.rows, "row", "column"))
+    tiles = tiled(visits, "column", "row").cogroup(tiled(shelved, "row", "column"))
     found = tiles.applyInArrow(
         lambda asking, held: _best_in_tile(asking, held, k), "query_id long, vec_id long, score double, probe int"
     )
@@ -124,50 +130,82 @@ def _nearest(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
     return found.select("query_id", rank.alias("rank"), "vec_id", "score", "probe").where(F.col("rank") <= k)
 
 
-def _routed(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
-    """Add the ``parts`` that each query probes, the most probable first."""
+def _shelves(sizes: np.ndarray, block: int) -> np.ndarray:
+    """The shelf of each part. Parts with neighbouring numbers are near each other, and fill a shelf up to a block."""
+    opens, filled = [], 0
+    for size in sizes.tolist():
+        opens.append(filled + size >= block)
+        filled = size if opens[-1] else filled + size
+    return np.cumsum(opens, dtype=np.int32)
+
+
+def _routed(index: VectorIndex, shelves: np.ndarray, queries: DataFrame, k: int) -> DataFrame:
+    """Add each query's ``visits``: the parts that it probes on a shelf, and their ranks among all that it probes."""
     router, sizes, probes = index.router, index.sizes, index.probes
+    step = max(1, _SCORES_AT_ONCE // len(sizes))
 
-    def parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for embeddings in batches:
+    def visits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for embeddings in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
             ranking = router.ranking(matrix(embeddings))
-            wanted = (np.arange(len(sizes)) < probes) | (sizes[ranking].cumsum(1) - sizes[ranking] <= k)
-            yield list_array(ranking[wanted], np.append(0, wanted.sum(1).cumsum()))
+            wanted = np.maximum(probes, (sizes[ranking].cumsum(1) - sizes[ranking] <= k).sum(1, keepdims=True))
+            ranks = np.argsort(ranking, axis=1).astype(np.int32)
+            query, part = np.nonzero(ranks < wanted)
+            firsts = np.flatnonzero(np.diff(query, prepend=-1) | np.diff(shelves[part], prepend=-1))
+            lists = (list_array(of, np.append(firsts, len(part))) for of in (part.astype(np.int32), ranks[query, part]))
+            stops = pa.record_batch([shelves[part[firsts]], *lists], ["shelf", "parts", "probes"]).to_struct_array()
+            yield list_array(stops, np.searchsorted(query[firsts], np.arange(len(ranks) + 1)))
 
-    return queries.withColumn("parts", F.arrow_udf(parts, "array<long>")("embedding"))
+    return queries.withColumn("visits", F.arrow_udf(visits, _VISITS)("embedding"))
 
 
 def _best_in_tile(asking: pa.Table, held: pa.Table, k: int) -> pa.Table:
-    """The ``k`` best of a tile's vectors for each of its queries."""
-    held = held.sort_by("vec_id")
-    queries, vectors = matrix(asking["embedding"]), matrix(held["embedding"])
+    """For each of a tile's queries, the ``k`` best of the tile's vectors in the parts that it probes."""
+    held = held.sort_by([("part", "ascending"), ("vec_id", "ascending")])
+    queries, vectors, homes = matrix(asking["embedding"]), matrix(held["embedding"]), held["part"].to_numpy()
     # Of equal vectors, only those with the smallest ids can be anyone's nearest.
     spelled = pd.Series([vector.tobytes() for vector in vectors], dtype=object)
-    rivals = spelled.groupby(spelled, sort=False).cumcount().to_numpy() <= k
+    rivals = spelled.groupby([homes, spelled], sort=False).cumcount().to_numpy() <= k
     vectors, vec_ids, query_ids = vectors[rivals], held["vec_id"].to_numpy()[rivals], asking["vec_id"].to_numpy()
+    parts, firsts, homes = np.unique(homes[rivals], return_index=True, return_inverse=True)
+    probes = _probe_ranks(asking, parts)
 
-    query, row = _shortlist(queries, vectors, k + 1)
+    query, row = _shortlist(queries, vectors, [*firsts, len(vectors)], probes >= 0, k + 1)
     other = query_ids[query] != vec_ids[row]
     query, row, scores = query[other], row[other], np.zeros(other.sum())
     # A matrix product's rounding depends on the shape of the tile, so the scores are summed again in a fixed order.
     for own, theirs in zip(queries.T.copy(), vectors.T.copy()):
         scores += own[query] * theirs[row]
-    order = np.lexsort((row, -scores, query))
+    order = np.lexsort((vec_ids[row], -scores, query))
     best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-    query, probes = query[best], asking["probe"].to_numpy()
+    query, row, scores = query[best], row[best], scores[best]
     return pa.table(
-        {"query_id": query_ids[query], "vec_id": vec_ids[row[best]], "score": scores[best], "probe": probes[query]}
+        {"query_id": query_ids[query], "vec_id": vec_ids[row], "score": scores, "probe": probes[query, homes[row]]}
     )
 
 
-def _shortlist(queries: np.ndarray, vectors: np.ndarray, length: int) -> np.ndarray:
-    """The pairs of query and vector, in that order, that are among the query's best or within rounding of them."""
+def _probe_ranks(asking: pa.Table, parts: np.ndarray) -> np.ndarray:
+    """The rank at which each query probes each of some parts, or -1 if it does not."""
+    ranks = np.full((len(asking), len(parts)), -1, np.int32)
+    query = np.repeat(np.arange(len(asking)), pc.list_value_length(asking["parts"]).to_numpy())
+    place = pd.Index(parts).get_indexer(pc.list_flatten(asking["parts"]).to_numpy())
+    ranks[query[place >= 0], place[place >= 0]] = pc.list_flatten(asking["probes"]).to_numpy()[place >= 0]
+    return ranks
+
+
+def _shortlist(queries: np.ndarray, vectors: np.ndarray, bounds: list, probed: np.ndarray, length: int) -> np.ndarray:
+    """The pairs of query and vector, in that order, that are among the query's best or within rounding of them.
+
+    A part's vectors lie between two ``bounds``, and are only compared with the queries by which it is ``probed``.
+    """
     pairs = [np.zeros((0, 2), np.int64)]
     if len(queries) and len(vectors):
         length, step = min(length, len(vectors)), max(1, _SCORES_AT_ONCE // len(vectors))
         rounding = 1e-12 * np.abs(queries).sum(1, keepdims=True) * np.abs(vectors).max()
         for start in range(0, len(queries), step):
-            scores = queries[start : start + step] @ vectors.T
-            bar = np.partition(scores, -length, axis=1)[:, [-length]] - rounding[start : start + step]
-            pairs.append(np.argwhere(scores >= bar) + [start, 0])
+            some = slice(start, start + step)
+            scores = np.full((len(queries[some]), len(vectors)), -np.inf)
+            for (first, end), visitors in zip(pairwise(bounds), probed[some].T):
+                scores[visitors, first:end] = queries[some][visitors] @ vectors[first:end].T
+            bar = np.partition(scores, -length, axis=1)[:, [-length]] - rounding[some]
+            pairs.append(np.argwhere((scores >= bar) & (scores > -np.inf)) + [start, 0])
     return np.vstack(pairs).T

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -109,6 +111,16 @@ def test_clustered_vectors_of_any_length_need_few_probes(spark, monkeypatch):
     assert index.sizes.sum() == 2000 and index.probes <= len(index.sizes) / 3
 
 
+def test_results_do_not_depend_on_how_parts_share_shelves(spark, monkeypatch):
+    vectors = np.random.default_rng(7).integers(-2, 3, (600, 6)).astype(float)
+    frame = embeddings(spark, [(n, vector, None) for n, vector in enumerate(vectors.tolist())])
+    index, found = replace(vector_search.build_index(frame, k=5), probes=2), []
+    for block in (20, 150, 1000):
+        monkeypatch.setattr(vector_search, "BLOCK_VALUES", 6 * block)
+        found.append(rows(vector_search.search(index, frame.where("vec_id % 5 = 0"), k=5)))
+    assert found[0] == found[1] == found[2] and len(found[0]) == 600
+
+
 def test_ties_go_to_the_smaller_id_and_odd_vectors_take_no_part(spark):
     odd = [(100 + n, vector, None) for n, vector in enumerate(unusable_vectors(2))]
     copies = [(n, [1.0, 1.0], None) for n in range(30, 0, -1)]
