@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from scorebox.functions.parsing import parse_as
+from scorebox.model import cleaning
+from scorebox.model.star import build_star
+from scorebox.operators import bundles, ordering
 from scorebox.operators.frames import from_rows
-from scorebox.schemas import LONG
+from scorebox.schemas import LONG, RAW_DELIVERIES, RAW_MATCHES, TEAM_ALIASES
+from scorebox.session import settings
+from scorebox.sources.dataset import read_raw
 from tests.rows import rows
 
 
@@ -18,3 +26,60 @@ def test_the_usual_zero_fraction_is_cut_off_without_a_pattern(spark, capsys):
     assert rows(parsed) == list(enumerate([7, 7, -7, 2**63 - 1, None]))
     parsed.explain()
     assert "regexp_replace(text" not in capsys.readouterr().out
+
+
+def ball(match, number, batter="Ann"):
+    return (match, 1, number // 6, number % 6, batter, f"Bowler {number // 6}", "Reds", "Blues", 1, 0, 1, 0, None)
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    """A long innings, a short one with a padded name, an orphan, a ball without a match, and six late repeats."""
+    path = tmp_path_factory.mktemp("data")
+    balls = [*(ball(1, n) for n in range(30)), ball(2, 0, "Bea"), ball(2, 1, " Bea"), ball(9, 0), ball(None, 0)]
+    matches = [(n, "2024", "Ely", "2024-05-01", "Reds", "Blues", "Reds", "Reds", "runs", "4", "Oval") for n in (1, 2)]
+    tables = {"raw_deliveries": ([*balls, *[ball(1, 0)] * 6], RAW_DELIVERIES), "raw_matches": (matches, RAW_MATCHES)}
+    for name, (records, schema) in tables.items():
+        numbered = [(line, *record) for line, record in enumerate(records, start=1)]
+        frame = from_rows(spark, numbered, f"line_no bigint, {schema.toDDL()}")
+        frame.withColumn("extras_type", F.lit("NA")).write.parquet(f"{path}/{name}.parquet")
+    from_rows(spark, [("Pinks", "Reds")], TEAM_ALIASES).write.parquet(f"{path}/team_aliases.parquet")
+    return str(path)
+
+
+def star_fact(spark, folder):
+    return build_star(read_raw(spark, folder)).fact
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        star_fact,
+    ],
+)
+def test_balls_are_shuffled_by_innings_and_not_by_all_their_columns(spark, folder, monkeypatch, capsys, query):
+    # So few balls would go to a single task, whose plan names no key.
+    monkeypatch.setattr(ordering, "SMALL_GROUP", 7)
+    write = DataFrameWriter.parquet
+
+    def explained(writer, *arguments):
+        writer._df.explain()
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    query(spark, folder).explain()
+    keys = " ".join(re.findall("Exchange hashpartitioning.*", capsys.readouterr().out))
+    assert "_bundle" in keys and not re.search("dismissal_kind|_record", keys)
+
+
+def test_bundles_look_up_names_without_moving_the_balls_again(spark, folder, monkeypatch, capsys):
+    monkeypatch.setattr(cleaning, "LONGEST_INNINGS", 10)
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 4)
+    source = cleaning.by_innings(read_raw(spark, folder).deliveries)
+    ids = from_rows(spark, [("Ann", 1), ("Bea", 2)], "name string, id int")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = bundles.translate_gathered(cleaning.distinct_deliveries(source), ids, {"batter": "id"}, source)
+        found.explain()
+        assert rows(found, "line_no", "id") == [*((n, 1) for n in range(1, 31)), (31, 2), (32, None), (33, 1)]
+        assert len(set(rows(found.where("match_id = 1").select(F.spark_partition_id(), "id")))) > 5
+    assert re.findall(r"Exchange hashpartitioning\(_bundle#\w+, (\d+)\)", capsys.readouterr().out) == ["10", "10"]

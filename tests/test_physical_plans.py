@@ -86,8 +86,9 @@ def test_a_hot_key_and_null_keys_are_spread_without_adaptive_execution(spark, as
 def test_the_balls_are_shuffled_for_repeats_two_players_and_their_order_only(spark, plan_of):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1500"}):
         plan = plan_of(build_staged_star(read_raw(spark, data_dir("sf0.1"))).fact)
-    shuffles = re.findall(r"Exchange \w+\((?:coalesce\()?(match_id|batter|bowler|direct)", plan)
-    assert shuffles == ["direct", "bowler", "batter", "match_id"]
+    shuffles = re.findall(r"Exchange \w+\((?:coalesce\()?(match_id|batter|bowler|direct|_bundle|_key)", plan)
+    # The balls move for their order and into bundles. The last three shuffles hold only each bundle's names.
+    assert shuffles == ["direct", "_bundle", "_bundle", "_key", "_bundle"]
 
 
 def test_all_panels_share_one_scan_of_the_fact(spark, plan_of):
