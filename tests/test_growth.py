@@ -9,10 +9,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from scorebox.functions.parsing import parse_as
-from scorebox.model import cleaning
+from scorebox.model import audit, cleaning
 from scorebox.model.star import build_star
 from scorebox.operators import bundles, ordering
 from scorebox.operators.frames import from_rows
+from scorebox.plans import queries as plans
 from scorebox.schemas import LONG, RAW_DELIVERIES, RAW_MATCHES, TEAM_ALIASES
 from scorebox.session import settings
 from scorebox.sources.dataset import read_raw
@@ -55,6 +56,7 @@ def star_fact(spark, folder):
     "query",
     [
         star_fact,
+        plans.quarantine_deliveries,
     ],
 )
 def test_balls_are_shuffled_by_innings_and_not_by_all_their_columns(spark, folder, monkeypatch, capsys, query):
@@ -83,3 +85,13 @@ def test_bundles_look_up_names_without_moving_the_balls_again(spark, folder, mon
         assert rows(found, "line_no", "id") == [*((n, 1) for n in range(1, 31)), (31, 2), (32, None), (33, 1)]
         assert len(set(rows(found.where("match_id = 1").select(F.spark_partition_id(), "id")))) > 5
     assert re.findall(r"Exchange hashpartitioning\(_bundle#\w+, (\d+)\)", capsys.readouterr().out) == ["10", "10"]
+
+
+@pytest.mark.parametrize(("limit", "value"), [("MAX_CROWDED", 1), ("MAX_CROWDED", 0), ("ROWS_PER_TASK", 5)])
+def test_repeats_are_found_in_overlong_innings_and_among_many_copies(spark, folder, monkeypatch, limit, value):
+    monkeypatch.setattr(cleaning, "LONGEST_INNINGS", 10)
+    monkeypatch.setattr(bundles, limit, value)
+    raw = read_raw(spark, folder)
+    assert bundles.is_bundled(cleaning.by_innings(raw.deliveries)) == (value == 1)
+    rejected = rows(audit.rejected_deliveries(raw.deliveries, raw.matches), "line_no", "reason", "first_line_no")
+    assert rejected == [(33, "orphan", None), (34, "no_match_id", None), *((n, "repeat", 1) for n in range(35, 41))]
