@@ -11,7 +11,9 @@ from scorebox.session import session_like, shuffle_partitions, side_by_side
 from scorebox.storage import cached, materialize, reopened
 
 PASSES_PER_CYCLE = 8
+# A task is worth starting for the first number of links, and is given up to the second.
 LINKS_PER_TASK = 50_000
+MAX_LINKS_PER_TASK = 2_000_000
 
 # wave0 is what the values do not explain yet. Each further wave is the one before, passed along the links.
 _WAVES = [f"wave{number}" for number in range(PASSES_PER_CYCLE + 1)]
@@ -35,7 +37,9 @@ def solve_fixed_point(
     start = constants.select("node", F.lit(0.0).alias("value"), F.col("value").alias("wave0"))
     state, stored = side_by_side(spark, lambda: materialize(start, "state"), lambda: materialize(links, "links"))
     n_links = stored.count()
-    tasks = max(1, min(shuffle_partitions(spark), n_links // LINKS_PER_TASK))
+    # Every task of every pass sends back its metrics, so tasks outnumber the cores only if the links need it.
+    cores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    tasks = max(min(cores, n_links // LINKS_PER_TASK), n_links // MAX_LINKS_PER_TASK + 1)
     # With a fixed number of partitions the links stay where they are, and a pass is a single shuffle.
     solver = session_like(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": tasks})
     state = reopened(state, solver)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from scorebox.functions.parsing import parse_as
 from scorebox.model import audit, cleaning
 from scorebox.model.star import build_star
-from scorebox.operators import bundles, ordering
+from scorebox.operators import bundles, fixed_point, ordering
 from scorebox.operators.frames import from_rows
 from scorebox.plans import queries as plans
 from scorebox.schemas import LONG, RAW_DELIVERIES, RAW_MATCHES, TEAM_ALIASES
@@ -95,3 +96,28 @@ def test_repeats_are_found_in_overlong_innings_and_among_many_copies(spark, fold
     assert bundles.is_bundled(cleaning.by_innings(raw.deliveries)) == (value == 1)
     rejected = rows(audit.rejected_deliveries(raw.deliveries, raw.matches), "line_no", "reason", "first_line_no")
     assert rejected == [(33, "orphan", None), (34, "no_match_id", None), *((n, "repeat", 1) for n in range(35, 41))]
+
+
+@pytest.fixture
+def most_tasks(spark, monkeypatch):
+    """Run a step in a session of many shuffle partitions, and say how many tasks its largest stage had."""
+    monkeypatch.setattr(fixed_point, "LINKS_PER_TASK", 1)
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def run(step) -> int:
+        context.setLocalProperty("spark.jobGroup.id", group)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(10 * context.defaultParallelism)}):
+            step()
+        tracker = context.statusTracker()
+        stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+        return max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+    yield run
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_the_passes_of_a_fixed_point_do_not_grow_with_the_shuffle_partitions(spark, most_tasks):
+    cores = spark.sparkContext.defaultParallelism
+    nodes = spark.range(10 * cores).selectExpr("id AS node", "1d AS value")
+    ring = nodes.selectExpr("node AS source", f"(node + 1) % {10 * cores} AS target", "0.5d AS weight")
+    assert most_tasks(lambda: fixed_point.solve_fixed_point(nodes, ring)) <= 3 * cores
