@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from scorebox.functions.parsing import parse_as
+from scorebox.identity.namesakes import appearances
 from scorebox.model import audit, cleaning
 from scorebox.model.star import build_star
 from scorebox.operators import bundles, fixed_point, ordering
@@ -53,11 +54,16 @@ def star_fact(spark, folder):
     return build_star(read_raw(spark, folder)).fact
 
 
+def line_ups(spark, folder):
+    return appearances(read_raw(spark, folder))
+
+
 @pytest.mark.parametrize(
     "query",
     [
         star_fact,
         plans.quarantine_deliveries,
+        line_ups,
     ],
 )
 def test_balls_are_shuffled_by_innings_and_not_by_all_their_columns(spark, folder, monkeypatch, capsys, query):
