@@ -104,6 +104,13 @@ def test_repeats_are_found_in_overlong_innings_and_among_many_copies(spark, fold
     assert rejected == [(33, "orphan", None), (34, "no_match_id", None), *((n, "repeat", 1) for n in range(35, 41))]
 
 
+def test_the_fact_is_sorted_by_more_tasks_as_the_balls_grow(spark, folder, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 4)
+    fact = star_fact(spark, folder)
+    assert rows(fact, "id", "batsman_id") == [*((n, 1) for n in range(1, 31)), (31, 2), (32, None)]
+    assert len(fact.inputFiles()) == 8
+
+
 @pytest.fixture
 def most_tasks(spark, monkeypatch):
     """Run a step in a session of many shuffle partitions, and say how many tasks its largest stage had."""
