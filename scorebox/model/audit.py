@@ -23,13 +23,17 @@ from scorebox.storage import materialize
 
 
 def stage_counts(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """``(stage, n_rows)``: how many records are left after each cleaning step, from one pass over each file."""
-    records = deliveries.groupBy(*columns_of(deliveries, LINE_NO)).agg(F.count("*").alias("_copies"))
-    ball_stages = _with_known_match(records, matches).agg(
+    """``(stage, n_rows)``: how many records are left after each cleaning step, from one shuffle of each file."""
+    balls = gathered(cleaning.by_innings(deliveries))
+    records = balls.groupBy(*columns_of(balls, LINE_NO)).agg(F.count("*").alias("_copies"))
+    per_match = records.groupBy("match_id").agg(
         F.sum("_copies").alias("deliveries_read"),
         F.sum(F.when(is_complete(), F.col("_copies"))).alias("deliveries_complete"),
         F.count_if(is_complete()).alias("deliveries_distinct"),
-        F.count_if(is_complete() & F.col("_known")).alias("fact_deliveries"),
+    )
+    ball_stages = _with_known_match(per_match, matches).agg(
+        *(F.sum(stage).alias(stage) for stage in per_match.columns[1:]),
+        F.sum(F.when(F.col("_known"), F.col("deliveries_distinct"))).alias("fact_deliveries"),
     )
     per_id = matches.groupBy("id").count()
     match_stages = per_id.agg(F.sum("count").alias("matches_read"), F.count("*").alias("dim_match"))

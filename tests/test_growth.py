@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scorebox.functions.parsing import parse_as
 from scorebox.identity.namesakes import appearances
 from scorebox.model import audit, cleaning
+from scorebox.model import queries as model
 from scorebox.model.star import build_star
 from scorebox.operators import bundles, fixed_point, ordering
 from scorebox.operators.frames import from_rows
@@ -64,6 +65,7 @@ def line_ups(spark, folder):
         star_fact,
         plans.quarantine_deliveries,
         line_ups,
+        model.audit_row_counts,
     ],
 )
 def test_balls_are_shuffled_by_innings_and_not_by_all_their_columns(spark, folder, monkeypatch, capsys, query):
