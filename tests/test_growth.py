@@ -20,6 +20,7 @@ from scorebox.plans import queries as plans
 from scorebox.schemas import LONG, RAW_DELIVERIES, RAW_MATCHES, TEAM_ALIASES
 from scorebox.session import settings
 from scorebox.sources.dataset import read_raw
+from scorebox.sources.parquet_table import ParquetTable, by_id_range
 from tests.rows import rows
 
 
@@ -136,3 +137,13 @@ def test_the_passes_of_a_fixed_point_do_not_grow_with_the_shuffle_partitions(spa
     nodes = spark.range(10 * cores).selectExpr("id AS node", "1d AS value")
     ring = nodes.selectExpr("node AS source", f"(node + 1) % {10 * cores} AS target", "0.5d AS weight")
     assert most_tasks(lambda: fixed_point.solve_fixed_point(nodes, ring)) <= 3 * cores
+
+
+def test_new_rows_are_appended_once_and_into_few_files(spark, tmp_path, either_size):
+    first = from_rows(spark, [(1, "a"), (1, "a"), (2, None), (9_000, "c")], "id bigint, name string")
+    second = from_rows(spark, [(1, "a"), (1, "b"), (2, None), (3, None), (3, None)], first.schema)
+    table = ParquetTable(spark, str(tmp_path), first.schema, by_id_range("id"))
+    for batch in (first, second):
+        table.append_new(batch, "id", lambda new: new)
+    assert rows(table.read()) == [(1, "a"), (1, "b"), (2, None), (3, None), (9_000, "c")]
+    assert len(table.read().inputFiles()) == 3
