@@ -67,6 +67,7 @@ def line_ups(spark, folder):
         plans.quarantine_deliveries,
         line_ups,
         model.audit_row_counts,
+        plans.fact_deliveries_repaired,
     ],
 )
 def test_balls_are_shuffled_by_innings_and_not_by_all_their_columns(spark, folder, monkeypatch, capsys, query):
