@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from scorebox.analytics import queries as analytics
 from scorebox.functions.parsing import parse_as
 from scorebox.identity.namesakes import appearances
 from scorebox.model import audit, cleaning
@@ -68,6 +69,7 @@ def line_ups(spark, folder):
         line_ups,
         model.audit_row_counts,
         plans.fact_deliveries_repaired,
+        analytics.raw_to_dashboard,
     ],
 )
 def test_balls_are_shuffled_by_innings_and_not_by_all_their_columns(spark, folder, monkeypatch, capsys, query):
