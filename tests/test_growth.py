@@ -70,6 +70,7 @@ def line_ups(spark, folder):
         model.audit_row_counts,
         plans.fact_deliveries_repaired,
         analytics.raw_to_dashboard,
+        model.clean_deliveries,
     ],
 )
 def test_balls_are_shuffled_by_innings_and_not_by_all_their_columns(spark, folder, monkeypatch, capsys, query):
