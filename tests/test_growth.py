@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from scorebox.analytics import queries as analytics
+from scorebox.drilldown import transform
 from scorebox.functions.parsing import parse_as
 from scorebox.identity.namesakes import appearances
 from scorebox.model import audit, cleaning
@@ -71,6 +72,7 @@ def line_ups(spark, folder):
         plans.fact_deliveries_repaired,
         analytics.raw_to_dashboard,
         model.clean_deliveries,
+        transform.distinct_ball_records,
     ],
 )
 def test_balls_are_shuffled_by_innings_and_not_by_all_their_columns(spark, folder, monkeypatch, capsys, query):
