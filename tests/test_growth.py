@@ -19,6 +19,7 @@ from scorebox.model.star import build_star
 from scorebox.operators import bundles, fixed_point, ordering
 from scorebox.operators.frames import from_rows
 from scorebox.plans import queries as plans
+from scorebox.ratings.players import scoring_effects
 from scorebox.schemas import LONG, RAW_DELIVERIES, RAW_MATCHES, TEAM_ALIASES
 from scorebox.session import settings
 from scorebox.sources.dataset import read_raw
@@ -145,6 +146,12 @@ def test_the_passes_of_a_fixed_point_do_not_grow_with_the_shuffle_partitions(spa
     assert most_tasks(lambda: fixed_point.solve_fixed_point(nodes, ring)) <= 3 * cores
 
 
+def test_the_passes_of_the_scoring_effects_do_not_grow_with_the_shuffle_partitions(spark, most_tasks):
+    cores = spark.sparkContext.defaultParallelism
+    duels = spark.range(10 * cores).selectExpr("id AS batsman_id", "id AS bowler_id", "6 AS balls", "id % 9 AS runs")
+    assert most_tasks(lambda: scoring_effects(duels)) <= 3 * cores
+
+
 def test_new_rows_are_appended_once_and_into_few_files(spark, tmp_path, either_size):
     first = from_rows(spark, [(1, "a"), (1, "a"), (2, None), (9_000, "c")], "id bigint, name string")
     second = from_rows(spark, [(1, "a"), (1, "b"), (2, None), (3, None), (3, None)], first.schema)
