@@ -74,6 +74,7 @@ def line_ups(spark, folder):
         analytics.raw_to_dashboard,
         model.clean_deliveries,
         transform.distinct_ball_records,
+        model.fact_deliveries,
     ],
 )
 def test_balls_are_shuffled_by_innings_and_not_by_all_their_columns(spark, folder, monkeypatch, capsys, query):
