@@ -75,6 +75,7 @@ def line_ups(spark, folder):
         model.clean_deliveries,
         transform.distinct_ball_records,
         model.fact_deliveries,
+        analytics.official_economy,
     ],
 )
 def test_balls_are_shuffled_by_innings_and_not_by_all_their_columns(spark, folder, monkeypatch, capsys, query):
