@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from scorebox.functions import scoring
 from scorebox.functions.text import stripped_name
-from scorebox.model.cleaning import loadable_deliveries
+from scorebox.model.cleaning import by_innings, loadable_deliveries
 from scorebox.model.dimensions import match_days
+from scorebox.operators.bundles import BUNDLE, is_bundled
 from scorebox.operators.components import connected_components, links_within
 from scorebox.operators.joins import join_lookup, replace_values
 from scorebox.operators.ordering import number_rows
@@ -35,13 +36,15 @@ def appearances(raw: Raw) -> DataFrame:
         F.struct(F.lit(False).alias("bats"), F.col("bowler").alias("player_name"), F.col("bowling_team").alias("team")),
     )
     side = ["match_id", "inning", "bats"]
-    records = loadable_deliveries(raw.deliveries, raw.matches)
-    written = records.select("match_id", "inning", "batsman_runs", F.inline(roles))
-    spells = written.groupBy(*side, "player_name", "team").agg(
+    records = loadable_deliveries(by_innings(raw.deliveries), raw.matches)
+    # Spells are only ever added up, so each bundle can total its own where its repeats were dropped.
+    bundle = [BUNDLE] if is_bundled(records) else []
+    written = records.select(*bundle, "match_id", "inning", "batsman_runs", F.inline(roles))
+    spells = written.groupBy(*bundle, *side, "player_name", "team").agg(
         scoring.balls().alias("balls"), scoring.runs("batsman_runs").alias("runs")
     )
     spells = spells.withColumns({name: stripped_name(F.col(name)) for name in ("player_name", "team")})
-    spells = materialize(replace_values(spells, raw.aliases, ["team"]), "spells")
+    spells = materialize(replace_values(spells.drop(BUNDLE), raw.aliases, ["team"]), "spells")
 
     votes = spells.dropna(subset="team").groupBy(*side, "team").agg(F.sum("balls").alias("votes"))
     agreed = votes.groupBy(*side).agg(F.max_by("team", F.struct("votes", "team")).alias("agreed"))
@@ -62,14 +65,16 @@ def with_squads(played: DataFrame) -> DataFrame:
     meet in a grouping. No two line-ups are ever compared, and one shared name cannot join two squads.
     """
     played = played.withColumn("squad", F.xxhash64("match_id", "team"))
-    name = F.xxhash64("player_name")
+    name = F.col("name")
     picks = F.array(*(F.min_by(name, F.xxhash64(name, F.lit(seed))) for seed in range(PICKS_PER_LINE_UP)))
 
     def trio(_: Column, index: Column) -> Column:
         # With these steps, no two trios have more than one pick in common.
         return F.sort_array(F.array(*(F.col("picks")[(index + step) % PICKS_PER_LINE_UP] for step in (0, 1, 3))))
 
-    picked = played.groupBy("squad", "team").agg(picks.alias("picks")).withColumn("trios", F.transform("picks", trio))
+    # A line-up has fewer names than picks, so the names are shuffled before any pick is made.
+    names = played.select("squad", "team", F.xxhash64("player_name").alias("name")).repartition("squad")
+    picked = names.groupBy("squad", "team").agg(picks.alias("picks")).withColumn("trios", F.transform("picks", trio))
     picked = picked.select("squad", "team", F.explode(F.array_distinct("trios")).alias("trio"))
     full = picked.where(F.size(F.array_distinct("trio")) == 3).select("squad", F.xxhash64("team", "trio").alias("trio"))
     squads = connected_components(links_within(materialize(full, "trios"), "trio", "squad"))
@@ -82,10 +87,15 @@ def tell_apart(played: DataFrame, min_matches: int = 3) -> DataFrame:
     Stints of fewer than ``min_matches`` dated matches are no evidence that a name is shared.
     """
     played = materialize(with_squads(materialize(played, "appearances")), "appearances")
-    stints = played.dropna(subset="date").groupBy("player_name", "squad", F.year("date")).agg(
-        F.min("date").alias("joined"), F.date_add(F.max("date"), 1).alias("left"), F.count("*").alias("matches")
+    stints = played.groupBy("player_name", "squad", F.year("date").alias("season")).agg(
+        F.min("date").alias("joined"),
+        F.date_add(F.max("date"), 1).alias("left"),
+        F.count("*").alias("matches"),
+        F.min("match_id").alias("opener"),
     )
-    moves = stints.where(F.col("matches") >= min_matches).unpivot("player_name", ["joined", "left"], "move", "date")
+    stints = materialize(stints, "stints")
+    evidence = stints.dropna(subset="season").where(F.col("matches") >= min_matches)
+    moves = evidence.unpivot("player_name", ["joined", "left"], "move", "date")
     change = F.sum(F.when(F.col("move") == "joined", 1).otherwise(-1))
     active = moves.groupBy("player_name", "date").agg(
         F.sum(change).over(Window.partitionBy("player_name").orderBy("date")).alias("active")
@@ -93,11 +103,14 @@ def tell_apart(played: DataFrame, min_matches: int = 3) -> DataFrame:
     names = active.groupBy("player_name").agg((F.max("active") > 1).alias("shared"))
 
     bearer = F.when(F.col("shared"), F.col("squad")).otherwise(0)
-    borne = join_lookup(played, names, "player_name", "left").withColumn("bearer", bearer)
-    debuts = borne.groupBy("player_name", "bearer").agg(F.min("date").alias("debut"), F.min("match_id").alias("opener"))
+    earliest = [F.min(name).alias(name) for name in ("debut", "opener")]
+    members = stints.withColumnRenamed("joined", "debut").groupBy("player_name", "squad").agg(*earliest)
+    borne = materialize(join_lookup(members, names, "player_name", "left").withColumn("bearer", bearer), "members")
+    debuts = borne.groupBy("player_name", "bearer").agg(*earliest)
     numbers = number_rows(materialize(debuts, "bearers"), "namesake", ["debut", "opener", "bearer"], ["player_name"])
     numbered = join_lookup(borne, numbers.drop("debut", "opener"), ["player_name", "bearer"])
-    return numbered.drop("squad", "shared", "bearer")
+    member = ["player_name", "squad"]
+    return join_lookup(played, numbered.select(*member, "namesake"), member).drop("squad")
 
 
 def separate_careers(raw: Raw) -> DataFrame:

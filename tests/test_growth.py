@@ -162,3 +162,19 @@ def test_new_rows_are_appended_once_and_into_few_files(spark, tmp_path, either_s
         table.append_new(batch, "id", lambda new: new)
     assert rows(table.read()) == [(1, "a"), (1, "b"), (2, None), (3, None), (9_000, "c")]
     assert len(table.read().inputFiles()) == 3
+
+
+def test_spells_are_totalled_where_their_repeats_were_dropped(spark, folder, monkeypatch, capsys):
+    monkeypatch.setattr(ordering, "SMALL_GROUP", 7)
+    write = DataFrameWriter.parquet
+
+    def explained(writer, path):
+        if "spells" in path:
+            writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    played = line_ups(spark, folder)
+    keys = " ".join(re.findall("Exchange hashpartitioning.*", capsys.readouterr().out))
+    assert "_bundle" in keys and "player_name" not in keys
+    assert rows(played.where("balls_faced > 0"), "player_name", "balls_faced") == [("Ann", 30), ("Bea", 2)]
