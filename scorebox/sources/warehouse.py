@@ -86,7 +86,8 @@ class ParquetWarehouse:
 
     def write_table(self, folder: str, table: str, rows: DataFrame) -> int:
         """Write one table of the idle copy, and return its number of rows."""
-        return star_table(self.spark, folder, table).replace(rows)
+        stored = star_table(self.spark, folder, table)
+        return stored.reload(rows) if table == "fact_deliveries" else stored.replace(rows)
 
     def _live(self) -> str:
         if version := self.version():
