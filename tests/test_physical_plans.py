@@ -13,7 +13,7 @@ from scorebox.analytics.scope import ALL_AND_EACH, Scope
 from scorebox.model import queries as model
 from scorebox.model.star import build_staged_star
 from scorebox.operators.joins import join_lookup, prune_by
-from scorebox.operators.ordering import number_rows, running_totals
+from scorebox.operators.ordering import number_rows, running_totals, sort_by_counter
 from scorebox.quality.checks import run_checks
 from scorebox.quality.suites import constraints, health_checks
 from scorebox.session import settings
@@ -110,3 +110,10 @@ def test_one_season_filters_the_scan_of_the_fact_without_any_broadcast(spark, as
 def test_pruning_keeps_every_wanted_key_and_little_else(spark, as_if_large):
     wanted = spark.range(-90_000, -89_900).union(spark.range(500, 600))
     assert prune_by(spark.range(-100_000, 100_000), wanted, "id").count() == 200
+
+
+def test_sorting_by_a_counter_shuffles_parcels_instead_of_rows(spark, as_if_large, plan_of):
+    source = spark.range(99, -1, -1, numPartitions=3)
+    in_order = sort_by_counter(source, "id", source)
+    assert re.findall(r"Exchange .*\n\W*(\w+)", plan_of(in_order)) == ["MapInArrow"]
+    assert [row.id for row in in_order.collect()] == list(range(100))
