@@ -45,9 +45,9 @@ def dim_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ball fact table, with resolved keys, no orphans and ids in source order."""
-    raw = fact.with_innings(read_raw(spark, data_dir))
+    raw = read_raw(spark, data_dir)
     players, teams = dimensions.ball_dimensions(raw)
-    balls = fact.resolve_balls(fact.fact_records(raw), players, teams, raw.aliases, raw.deliveries)
+    balls = fact.fact_balls(raw, players, teams)
     return fact.with_ids(fact.in_source_order(balls, raw))
 
 
